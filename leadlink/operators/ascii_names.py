@@ -1,0 +1,44 @@
+"""ASCII spellings of text in any script, from the Unicode transliteration rules (ICU) that ship with Spark.
+
+Spark offers no expression for these rules. Only the distinct characters of the data are spelled
+with them, and executors apply the resulting table. Unicode itself bounds that table's size.
+"""
+
+from __future__ import annotations
+
+import re
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadlink.functions import text
+
+_RULES = "NFKC; Any-Latin; NFKD; Latin-ASCII; Lower"
+
+
+def with_ascii_spelling(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the normalised ``column`` spelled character by character in a-z, 0-9 and spaces.
+
+    Characters without a spelling are dropped, and the result is null if nothing is left. ``rows``
+    is scanned twice.
+    """
+    spark = rows.sparkSession
+    normalized = text.normalize(column)
+    foreign = F.array_distinct(F.regexp_extract_all(normalized, F.lit(r"\P{ASCII}"), 0))
+    alphabet = rows.where(~text.is_ascii(column)).select(F.explode(foreign)).distinct()
+    table = spark.sparkContext.broadcast(_spellings(spark, [row[0] for row in alphabet.collect()]))
+
+    @F.arrow_udf("string")
+    def spell(texts: pa.Array) -> pa.Array:
+        return pa.array([value and value.translate(table.value) for value in texts.to_pylist()], pa.string())
+
+    return rows.withColumn(name, spell(normalized)).withColumn(name, text.normalize(name))
+
+
+def _spellings(spark: SparkSession, characters: list[str]) -> dict[int, str]:
+    if not characters:
+        return {}
+    rules = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(_RULES)
+    spelled = rules.transliterate("\n".join(characters)).split("\n")
+    return {ord(old): re.sub("[^a-z0-9]", "", new) for old, new in zip(characters, spelled, strict=True)}

@@ -147,8 +147,18 @@ def changes(published: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def count_accepted(accepted: DataFrame) -> DataFrame:
+    """Pairs, leads and grids per market and source of working rows, and the pairs with an active account."""
+    return accepted.groupBy("global_entity_id", "lead_source").agg(
+        F.count("*").alias("n_pairs"),
+        F.count_distinct("left_row_id").alias("n_leads"),
+        F.count_distinct("sf_grid_id").alias("n_grids"),
+        F.count_if(F.col("sf_status") == ACTIVE_ACCOUNT).alias("n_active"),
+    )
+
+
 def count_matches(matches: DataFrame) -> DataFrame:
-    """Rows, leads, matched leads and grids per market and source of a published or working table."""
+    """Rows, leads, matched leads and grids per market and source of a published table."""
     return (
         matches.groupBy("global_entity_id", "lead_source")
         .agg(

@@ -118,6 +118,14 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return postprocess.count_matches(Steps(spark, data_dir).table("published_matches"))
 
 
+def working_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the accepted pairs and their distinct leads and CRM records per market and source.
+
+    Many more pairs than leads mean that postprocessing, not the model, decides that source's matches.
+    """
+    return postprocess.count_accepted(Steps(spark, data_dir).accepted())
+
+
 def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the leads and CRM records that accepted pairs connect, which exposes wrongly merged businesses."""
     return link_clusters(Steps(spark, data_dir).scores().where(score_log.is_accepted()))

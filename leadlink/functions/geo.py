@@ -71,15 +71,16 @@ class SearchGrid:
     """
 
     def __init__(self, radius_km: Column) -> None:
-        self._angle = F.least(radius_km * (_CELL_MARGIN / EARTH_RADIUS_KM), F.lit(math.pi / 2))
+        self._angle = radius_km * (_CELL_MARGIN / EARTH_RADIUS_KM)
 
     def band_position(self, lat: Column) -> Column:
         return F.radians(lat) / (2 * self._angle)
 
     def column_count(self, band: Column) -> Column:
-        poleward_edge = F.least((F.abs(band + 0.5) + 0.5) * 2 * self._angle, F.lit(math.pi / 2))
+        """A band within reach of a pole has two columns, so that its nearest two are all of it."""
+        poleward_edge = (F.abs(band + 0.5) + 0.5) * 2 * self._angle
         longitude_reach = F.asin(F.least(F.sin(self._angle) / F.cos(poleward_edge), F.lit(1.0)))
-        return F.floor(math.pi / longitude_reach)
+        return F.when(poleward_edge + self._angle < math.pi / 2, F.floor(math.pi / longitude_reach)).otherwise(2)
 
     @staticmethod
     def column_position(lng: Column, column_count: Column) -> Column:

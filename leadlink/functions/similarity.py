@@ -71,28 +71,31 @@ def _may_share_token(left: Column, right: Column) -> Column:
     return (F.shiftleft(overlap, 32) != 0) & (F.shiftright(overlap, 32) != 0)
 
 
-def profile_score(left: Column, right: Column) -> Column:
-    """The token-set score of two profiles, from 0 to 1; null if either is null."""
-    shorter = F.least(left["length"], right["length"])
-    longer = F.greatest(left["length"], right["length"])
-
-    def unshared(tokens: Column) -> Column:
-        return F.array(
-            F.array_join(F.array_except(tokens[0], tokens[1]), " "),
-            F.array_join(F.array_except(tokens[1], tokens[0]), " "),
-        )
+def _score_of_tokens(left: Column, right: Column, left_length: Column, right_length: Column) -> Column:
+    """The score of two non-empty lists of sorted distinct tokens, given the length of each as one text."""
+    shorter, longer = F.least(left_length, right_length), F.greatest(left_length, right_length)
 
     def best_ratio(rest: Column) -> Column:
-        shared = F.greatest(left["length"] - F.length(rest[0]) - 1, F.lit(0))
+        shared = F.greatest(left_length - F.length(rest[0]) - 1, F.lit(0))
         ratio = F.greatest(1 - (shorter - shared) / shorter, 1 - F.levenshtein(rest[0], rest[1]) / longer)
         return F.when(F.array_contains(rest, ""), 1.0).otherwise(ratio)
 
+    unshared = F.array_except(left, right), F.array_except(right, left)
+    return let(F.array(*[F.array_join(tokens, " ") for tokens in unshared]), best_ratio)
+
+
+def profile_score(left: Column, right: Column) -> Column:
+    """The token-set score of two profiles, from 0 to 1; null if either is null."""
+    lengths = left["length"], right["length"]
+    by_tokens = let(
+        F.array(profile_tokens(left), profile_tokens(right)), lambda tokens: _score_of_tokens(tokens[0], tokens[1], *lengths)
+    )
     return (
         F.when(left.isNull() | right.isNull(), None)
-        .when(shorter == 0, 0.0)
+        .when(F.least(*lengths) == 0, 0.0)
         .when(left["text"] == right["text"], 1.0)
-        .when(~_may_share_token(left, right), 1 - F.levenshtein(left["text"], right["text"]) / longer)
-        .otherwise(let(let(F.array(profile_tokens(left), profile_tokens(right)), unshared), best_ratio))
+        .when(_may_share_token(left, right), by_tokens)
+        .otherwise(1 - F.levenshtein(left["text"], right["text"]) / F.greatest(*lengths))
     )
 
 
@@ -113,9 +116,14 @@ def may_reach(left: Column, right: Column, threshold: float) -> Column:
 
 def token_set_score(left: Column | str, right: Column | str) -> Column:
     """The token-set score of two texts: null if either is null, 0 if either has no token."""
-    return let(
-        F.transform(F.array(left, right), token_profile), lambda profiles: profile_score(profiles[0], profiles[1])
-    )
+
+    def score(tokens: Column) -> Column:
+        n_combinations = F.array_size(tokens[0]).cast("long") * F.array_size(tokens[1])
+        lengths = F.transform(tokens, lambda of_one: F.length(F.array_join(of_one, " ")))
+        by_tokens = let(lengths, lambda length: _score_of_tokens(tokens[0], tokens[1], length[0], length[1]))
+        return F.when(n_combinations > 0, by_tokens).when(n_combinations == 0, 0.0)
+
+    return let(F.array(sorted_tokens(left), sorted_tokens(right)), score)
 
 
 def trigram_jaccard(left: Column, right: Column) -> Column:

@@ -46,8 +46,13 @@ def normalize(text: Column | str) -> Column:
 
 def without_stop_words(normalized: Column | str, stop_words: Column | str) -> Column:
     """Drop the listed tokens, keeping order and repeats of the others; null if none is left."""
-    kept = F.filter(F.split(normalized, " "), lambda token: ~is_true(F.array_contains(stop_words, token)))
-    return _null_if_empty(F.array_join(kept, " "))
+
+    def keep(tokens: Column) -> Column:
+        # One pass over the long list finds the few stop words that this text has.
+        present = F.array_intersect(stop_words, tokens)
+        return let(present, lambda unwanted: F.filter(tokens, lambda token: ~is_true(F.array_contains(unwanted, token))))
+
+    return _null_if_empty(F.array_join(let(F.split(normalized, " "), keep), " "))
 
 
 def phonetic(normalized: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadlink.functions import row_ids
 from leadlink.functions.columns import first_that_applies
 from leadlink.operators.listings import current_versions
+from leadlink.operators.skew import join_settings
 
 KEPT = "kept"
 
@@ -39,19 +40,21 @@ def screen_listings(
     ``lead_id`` alone, so the listings are shuffled for them once at most.
     """
     feed = ["country_iso", "lead_source"]
-    wanted = listings.drop("global_entity_id").join(market_sources, feed, "left_semi")
+    wanted = join_settings(listings.drop("global_entity_id"), market_sources.select(*feed), feed, "left_semi")
     account_columns = ("branch_type", "revenue_model__c", "translated_account_name__c", "legal_name__c")
     rejected = rejected_leads.select("lead_id", F.lit(True).alias("is_rejected")).distinct()
 
     def in_own_market(record: str) -> Column:
         return F.when(F.col(f"{record}.global_entity_id") == F.col("global_entity_id"), F.col(record))
 
-    return (
+    looked_up = (
         current_versions(wanted)
         .join(_crm_records(crm_accounts, record_types, "account", *account_columns), "lead_id", "left")
         .join(_crm_records(crm_leads, record_types, "prospect"), "lead_id", "left")
         .join(rejected, "lead_id", "left")
-        .join(market_sources, feed)
+    )
+    return (
+        join_settings(looked_up, market_sources, feed, "inner")
         .withColumns({"account": in_own_market("account"), "prospect": in_own_market("prospect")})
         .withColumn("outcome", _outcome())
     )
@@ -61,7 +64,7 @@ def _crm_records(records: DataFrame, record_types: DataFrame, name: str, *column
     """One row per grid, with what the rules need to know about it in the struct ``name``."""
     columns = ("global_entity_id", "record_type", "special_characteristics__c", *columns)
     return (
-        records.join(record_types, "recordtypeid", "left")
+        join_settings(records, record_types, ["recordtypeid"])
         .select(F.col("grid__c").alias("lead_id"), *columns)
         .distinct()
         .select("lead_id", F.struct(*columns).alias(name))
@@ -93,17 +96,23 @@ def _outcome() -> Column:
 
 def still_unmatched(screened: DataFrame, published_matches: DataFrame) -> DataFrame:
     """The leads that some earlier run published without a match, in whichever market."""
-    lead = ["lead_provider", "lead_source", "lead_id"]
-    unmatched = published_matches.where(F.col("sf_grid_id").isNull()).select(*lead).distinct()
-    return screened.join(unmatched, lead, "left_semi")
+    origin = F.struct("lead_provider", "lead_source")
+    # Keyed by ``lead_id`` alone, this join shares the shuffle of the lookups before it.
+    unmatched = published_matches.where(F.isnull("sf_grid_id")).groupBy("lead_id")
+    joined = screened.join(unmatched.agg(F.collect_set(origin).alias("origins")), "lead_id")
+    return joined.where(F.array_contains("origins", origin)).drop("origins")
 
 
-def recently_changed(screened: DataFrame, run_date: date, lookback_days: int) -> DataFrame:
-    """The records changed at their source on or after the first day (UTC) of the lookback."""
+def recently_changed(listings: DataFrame, run_date: date, lookback_days: int) -> DataFrame:
+    """The versions changed at their source on or after the first day (UTC) of the lookback.
+
+    If a lead has any such version, its current one is among them. The filter can therefore be
+    applied to the raw feed, where it reaches the scan.
+    """
     if lookback_days < 0:
         raise ValueError("the lookback cannot be negative")
     first_day = run_date - timedelta(days=lookback_days)
-    return screened.where(F.col("last_updated") >= F.lit(first_day.isoformat()).cast("timestamp_ntz"))
+    return listings.where(F.col("last_updated") >= F.lit(first_day.isoformat()).cast("timestamp_ntz"))
 
 
 def input_rows(screened: DataFrame) -> DataFrame:

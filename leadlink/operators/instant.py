@@ -9,6 +9,7 @@ from leadlink.operators import pairs
 from leadlink.operators.features import with_features
 from leadlink.operators.preprocess import prepare_columns
 from leadlink.operators.scoring import with_match_prob
+from leadlink.operators.skew import join_settings
 from leadlink.operators.spatial import radius_join
 from leadlink.session import materialize
 from leadlink.settings import DEFAULT_RULES, LEFT, RIGHT
@@ -41,8 +42,9 @@ def answer_requests(
         "phone AS phone_number",
         "latitude AS lat",
         "longitude AS lng",
-    ).join(settings.distinct(), "global_entity_id")
-    leads = materialize(pairs.as_side(prepare_columns(submitted), LEFT), "requests")
+    )
+    prepared = prepare_columns(join_settings(submitted, settings, ["global_entity_id"], "inner"))
+    leads = materialize(pairs.as_side(prepared, LEFT), "requests")
     around = radius_join(
         pairs.with_name_profiles(leads, LEFT), pairs.with_name_profiles(records, RIGHT), ["global_entity_id"], radius_km
     )

@@ -1,7 +1,4 @@
-"""Market settings: which sources a market matches and which words it ignores.
-
-The settings are joined without a hint. Spark broadcasts them after checking their stored size.
-"""
+"""Market settings: which sources a market matches and which words it ignores."""
 
 from __future__ import annotations
 
@@ -10,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlink.operators.skew import join_settings
 from leadlink.settings import CRM_SOURCE, LEFT, RIGHT, SIDES, require_known
 
 Names = Sequence[str] | None
@@ -24,12 +22,13 @@ def among(column: Column | str, names: Names) -> Column:
     return (F.col(column) if isinstance(column, str) else column).isin(list(names))
 
 
-def check_markets(settings: DataFrame, markets: Sequence[str]) -> None:
-    """Refuse markets that have no settings."""
-    found = settings.where(among("global_entity_id", markets)).select("global_entity_id").distinct()
-    unknown = set(markets) - {row.global_entity_id for row in found.take(len(markets))}
-    if unknown:
+def countries_of(settings: DataFrame, markets: Sequence[str]) -> list[str]:
+    """The countries of these markets, refusing any market that has no settings."""
+    found = settings.where(among("global_entity_id", markets)).select("global_entity_id", "country_code").distinct()
+    countries = dict(found.collect())
+    if unknown := set(markets) - set(countries):
         raise ValueError(f"unknown market: {', '.join(sorted(unknown))}")
+    return sorted(set(countries.values()) - {None})
 
 
 def market_sources(
@@ -39,7 +38,7 @@ def market_sources(
     lead_sources: Names = None,
     right_source: str = CRM_SOURCE,
 ) -> DataFrame:
-    """One row per market, side and source that feeds that side of the market."""
+    """Each market with its sides and the sources that feed them, as often as its settings are repeated."""
     require_known("side", sides, SIDES)
     feeds = F.create_map(F.lit(LEFT), F.col("lead_sources"), F.lit(RIGHT), F.array(F.lit(right_source)))
     return (
@@ -53,10 +52,9 @@ def market_sources(
             F.explode("sources").alias("lead_source"),
         )
         .where(among("side", sides) & ((F.col("side") == RIGHT) | among("lead_source", lead_sources)))
-        .distinct()
     )
 
 
 def with_stop_words(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Add the ``stop_words`` of each row's market; null for an unknown market."""
-    return rows.join(settings.select("global_entity_id", "stop_words").distinct(), "global_entity_id", "left")
+    return join_settings(rows, settings.select("global_entity_id", "stop_words"), ["global_entity_id"])

@@ -2,31 +2,48 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.session import task_count
+from leadlink.session import materialize_measured
+from leadlink.sources import files
 
-# One task compares at most about this many rows of a key with as many of the other side.
-TILE_ROWS = 512
-# Only the heaviest keys are tiled, which bounds the size of their broadcast list. Any other key
-# is joined in one piece and holds less than 1 / MAX_TILED_KEYS of all the comparisons.
-MAX_TILED_KEYS = 100_000
+MAX_BROADCAST_FILE_BYTES = 8 << 20
+
+# Work is counted in comparisons. Shuffling and sorting a row costs about as much as this many.
+_WORK_PER_ROW = 20
+_WORK_PER_TASK = 5_000_000
+_MAX_TASKS = 50_000
+# Several tiles per task even out the luck of their hashes.
+_TILES_PER_TASK = 16
+MIN_TILE_WORK = 50_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, where a few keys may dominate ``rows``.
+    """Join ``rows`` to a ``table`` with few rows per key, where a few keys may dominate ``rows``.
 
     Adaptive execution splits a hot partition only if both inputs come straight from a shuffle and
     nothing later relies on the join's partitioning. Neither holds next to an aggregation on the
     same key. Joining on the key's hash as well gives the join a shuffle of its own, so it can
     always be split. Spark still broadcasts ``table`` when it finds it small enough.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
-    return joined.drop("_key_hash")
+    hashed_rows, hashed_table = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
+    return hashed_rows.join(hashed_table, ["_key_hash", *on], how).drop("_key_hash")
+
+
+def join_settings(rows: DataFrame, settings: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join the distinct rows of ``settings``, which derive from one stored table that should be small.
+
+    They are broadcast if that table's files are within ``MAX_BROADCAST_FILE_BYTES``, and otherwise
+    joined like any large table.
+    """
+    paths = settings.inputFiles()
+    if paths and files.total_size(rows.sparkSession, paths) <= MAX_BROADCAST_FILE_BYTES:
+        return rows.join(F.broadcast(settings.coalesce(1).distinct()), list(on), how)
+    return lookup(rows, settings.distinct(), on, how)
 
 
 def tiled_join(
@@ -36,7 +53,7 @@ def tiled_join(
     *,
     left_id: str,
     right_id: str,
-    tile_rows: int = TILE_ROWS,
+    min_tile_work: int = MIN_TILE_WORK,
 ) -> DataFrame:
     """Inner join for keys that repeat on both sides, salted by how heavy each key really is.
 
@@ -45,39 +62,50 @@ def tiled_join(
     from the hash of the two id columns, so a retried task makes the same choice.
 
     A filter on the result becomes part of the join, so refused pairs are never written anywhere.
-    Both inputs are scanned twice, the first time for their keys only.
+    Both inputs are scanned once beforehand, for their keys only.
     """
-    heavy = F.broadcast(_heavy_keys(left, right, on, tile_rows))
-    tile = ["_tile", *on, "_left_slice", "_right_slice"]
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (left, right))
+    heavy_keys, tasks = _plan_tiles(left, right, min_tile_work)
+    slices = ["_left_slice", "_right_slice"]
+    tile = ["_tile", *on, *slices]
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        own_slices, other_slices = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
-        sliced = rows.join(heavy, list(on), "left").select(
+        sliced = rows.join(F.broadcast(heavy_keys), "_key_hash", "left").select(
             "*",
-            F.pmod(F.hash(row_id), own_slices).alias(f"_{own}_slice"),
-            F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_slice"),
-        )
-        sliced = sliced.drop("_left_slices", "_right_slices").withColumn("_tile", F.xxhash64(*tile[1:]))
-        # The cost lies in comparing, not in bytes, so the number of tasks is not left to their size.
-        return sliced.repartition(task_count(rows.sparkSession), *tile)
-
-    pairs = tiled(left, left_id, "left", "right").join(tiled(right, right_id, "right", "left").hint("merge"), tile)
-    return pairs.drop("_tile", "_left_slice", "_right_slice")
-
-
-def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
-    """The keys too large for one tile, with the number of slices that each side needs."""
-    keys = left.select(*on, F.lit(True).alias("_is_left")).unionByName(right.select(*on, F.lit(False).alias("_is_left")))
-    n_left, n_right = F.col("_n_left"), F.col("_n_right")
-    return (
-        keys.groupBy(*on)
-        .agg(F.count_if("_is_left").alias("_n_left"), F.count_if(~F.col("_is_left")).alias("_n_right"))
-        .where(F.greatest(n_left, n_right) > tile_rows)
-        .orderBy(((n_left + 1.0) * (n_right + 1.0)).desc(), *on)
-        .limit(MAX_TILED_KEYS)
-        .select(
-            *on,
-            F.ceil(n_left / tile_rows + 1e-9).cast("int").alias("_left_slices"),
-            F.ceil(n_right / tile_rows + 1e-9).cast("int").alias("_right_slices"),
+            F.pmod(F.hash(row_id), F.coalesce(f"_{own}_slices", F.lit(1))).alias(f"_{own}_slice"),
+            F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_slices", F.lit(1)) - 1)).alias(f"_{other}_slice"),
         )
+        placed = sliced.withColumn("_tile", F.xxhash64("_key_hash", *slices))
+        return placed.drop(*heavy_keys.columns).repartition(tasks, *tile)
+
+    left, right = tiled(left, left_id, "left", "right"), tiled(right, right_id, "right", "left")
+    return left.join(right.hint("merge"), tile).drop("_tile", *slices)
+
+
+def _plan_tiles(left: DataFrame, right: DataFrame, min_tile_work: int) -> tuple[DataFrame, int]:
+    """The slices that each heavy key needs on either side, and the number of tasks for the join.
+
+    A key is heavy if it holds more than one tile's share of all the work. There are thus fewer
+    heavy keys than tiles, ``_MAX_TASKS * _TILES_PER_TASK`` at most, which is safe to broadcast.
+    """
+    keys = left.selectExpr("_key_hash", "true AS is_left").union(right.selectExpr("_key_hash", "false"))
+    n_left, n_right, work = F.col("n_left"), F.col("n_right"), F.col("work")
+    counted = (
+        keys.groupBy("_key_hash")
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .withColumn("work", n_left.cast("double") * n_right + _WORK_PER_ROW * (n_left + n_right))
+    )
+    large, total_work = materialize_measured(counted, "large_keys", F.sum(work), keep=work > min_tile_work)
+
+    # The cost lies in comparing rather than in bytes, so Spark cannot choose the number of tasks.
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * math.ceil((total_work or 1) / _WORK_PER_TASK / cores), _MAX_TASKS)
+    tiles = F.ceil(work / max((total_work or 0) / (tasks * _TILES_PER_TASK), min_tile_work))
+    # Square tiles need the fewest copies of rows.
+    left_slices = F.least(F.ceil(F.sqrt(tiles * (n_left + 1) / (n_right + 1))), tiles)
+    heavy_keys = large.where(tiles > 1).select(
+        "_key_hash",
+        left_slices.cast("int").alias("_left_slices"),
+        F.ceil(tiles / left_slices).cast("int").alias("_right_slices"),
     )
+    return heavy_keys, tasks

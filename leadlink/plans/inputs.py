@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlink.functions import row_ids
-from leadlink.operators import inputs, listings
+from leadlink.operators import listings
 from leadlink.operators.markets import Names
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize, run_side_by_side
-from leadlink.settings import CRM_SOURCE, DEFAULT_LOOKBACK_DAYS, DEFAULT_RUN_DATE, LEFT, RIGHT, SIDES
+from leadlink.settings import CRM_SOURCE, DEFAULT_LOOKBACK_DAYS, DEFAULT_RUN_DATE, LEFT, RIGHT, SIDES, require_known
 from leadlink.sources import outputs
 
 
@@ -43,14 +43,14 @@ def build_input(
 
     A delta keeps only the leads published as unmatched, or the CRM records changed in the lookback.
     """
+    require_known("side", [side], SIDES)
     steps = Steps(spark, data_dir, markets, lead_sources, right_source)
-    screened = steps.screened(side)
-    if delta and side == LEFT:
-        screened = inputs.still_unmatched(screened, steps.table("published_matches"))
-    elif delta:
-        screened = inputs.recently_changed(screened, run_date, lookback_days)
+    if delta:
+        rows = steps.unmatched_leads() if side == LEFT else steps.changed_records(run_date, lookback_days)
+    else:
+        rows = steps.inputs(side)
     table = outputs.INPUT.named(f"{side}_input_delta" if delta else f"{side}_input").at(spark, output_dir)
-    return table.create(inputs.input_rows(screened).drop("side")).read()
+    return table.create(rows.drop("side")).read()
 
 
 def build_left_input(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -3,33 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlink.functions.columns import any_of
 from leadlink.operators import candidates, inputs, labels, listings, pairs, postprocess, score_log, scoring
 from leadlink.operators.features import labelled_features
-from leadlink.operators.markets import Names, check_markets, market_sources
+from leadlink.operators.markets import Names, among, countries_of, market_sources
 from leadlink.operators.preprocess import prepare_sides
 from leadlink.session import materialize
-from leadlink.settings import CRM_SOURCE, DEFAULT_RULES, RIGHT, SIDES, CandidateRules
+from leadlink.settings import CRM_SOURCE, DEFAULT_RULES, LEFT, RIGHT, SIDES, CandidateRules
 from leadlink.sources import sheets
 from leadlink.sources.warehouse import read_input
 
 
-@dataclass(frozen=True)
 class Steps:
     """The input tables in ``data_dir``, narrowed to some markets and lead sources (``None``: all)."""
 
-    spark: SparkSession
-    data_dir: str
-    markets: Names = None
-    lead_sources: Names = None
-    right_source: str = CRM_SOURCE
-
-    def __post_init__(self) -> None:
-        if self.markets is not None:
-            check_markets(self.table("markets"), self.markets)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        markets: Names = None,
+        lead_sources: Names = None,
+        right_source: str = CRM_SOURCE,
+    ) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.markets = markets
+        self.lead_sources = lead_sources
+        self.right_source = right_source
+        self._countries = None if markets is None else countries_of(self.table("markets"), markets)
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
@@ -41,9 +46,22 @@ class Steps:
         """The markets and sources in scope for these sides."""
         return market_sources(self.table("markets"), sides, self.markets, self.lead_sources, self.right_source)
 
-    def screened(self, *sides: str) -> DataFrame:
+    def screened(self, *sides: str, feed: DataFrame | None = None) -> DataFrame:
+        """The judged pairings of listings and markets. The scope is also put as plain filters, for the scan."""
+        sources = {LEFT: self.lead_sources, RIGHT: [self.right_source]}
+        feeds = self.feeds(*sides)
+        in_scope = among("country_iso", self._countries) & any_of(among("lead_source", sources[side]) for side in sides)
         lookups = map(self.table, ("crm_accounts", "crm_leads", "record_types", "rejected_leads"))
-        return inputs.screen_listings(self.table("listings"), self.feeds(*sides), *lookups)
+        return inputs.screen_listings((feed or self.table("listings")).where(in_scope), feeds, *lookups)
+
+    def unmatched_leads(self, published: DataFrame | None = None) -> DataFrame:
+        """The left input rows of a delta run."""
+        return inputs.input_rows(inputs.still_unmatched(self.screened(LEFT), published or self.table("published_matches")))
+
+    def changed_records(self, run_date: date, lookback_days: int) -> DataFrame:
+        """The right input rows of a delta run."""
+        changes = inputs.recently_changed(self.table("listings"), run_date, lookback_days)
+        return inputs.input_rows(self.screened(RIGHT, feed=changes))
 
     def inputs(self, *sides: str) -> DataFrame:
         return inputs.input_rows(self.screened(*sides))

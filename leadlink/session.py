@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Work on names is heavy per byte, so small shuffles should not be merged into few tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run generates more classes than the default cache of 100 holds, and isolation compiles them per session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -66,10 +69,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, name: str, measure: Column) -> tuple[DataFrame, int]:
-    """``materialize``, also returning one aggregate that is computed during the write."""
+def materialize_measured(
+    rows: DataFrame, name: str, measure: Column, keep: Column | None = None
+) -> tuple[DataFrame, float | None]:
+    """``materialize``, also returning one aggregate over all ``rows`` that is computed during the write.
+
+    With ``keep`` only the rows that meet that condition are stored.
+    """
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), name)
+    observed = rows.observe(observation, measure.alias("measure"))
+    stored = materialize(observed if keep is None else observed.where(keep), name)
     return stored, observation.get["measure"]
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The combined length in bytes of files named as ``DataFrame.inputFiles`` names them."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, so that two spellings of one place compare equal."""
     file_system, location = _locate(spark, path)

@@ -7,7 +7,6 @@ and the results depend neither on the order of arrival nor on where batches begi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadlink.operators import instant, listings, postprocess, score_log, sightings
 from leadlink.operators.listings import LEAD_KEY

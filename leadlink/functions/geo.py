@@ -12,6 +12,8 @@ from leadlink.functions.columns import is_true
 
 EARTH_RADIUS_KM = 6371.0
 
+# Larger cells mean fewer copies of the rows near their borders, but more distances to check.
+_RADII_PER_CELL = 6
 # Cells are made slightly too large, so that rounding cannot hide a pair on the very limit.
 _CELL_MARGIN = 1.001
 
@@ -62,26 +64,25 @@ def cartesian_km(point: Point) -> dict[str, Column]:
 
 
 class SearchGrid:
-    """Bands of latitude, each cut into as many columns as keeps them two radii wide.
+    """Bands of latitude, each cut into as many columns as keeps its cells several radii wide.
 
-    Everything within the radius of a point therefore lies in the two bands, and in each of them
-    the two columns, nearest to it. Columns wrap at the date line and widen towards the poles.
-    Positions are fractional: the floor is the cell, and the floor of half a cell less is the
-    first of the two nearest cells.
+    Everything within the radius of a point therefore lies in at most two bands, and in each of
+    them in at most two columns. Columns wrap at the date line and get fewer towards the poles.
     """
 
     def __init__(self, radius_km: Column) -> None:
         self._angle = radius_km * (_CELL_MARGIN / EARTH_RADIUS_KM)
 
-    def band_position(self, lat: Column) -> Column:
-        return F.radians(lat) / (2 * self._angle)
+    def band(self, lat: Column, radii_north: int = 0) -> Column:
+        return F.floor((F.radians(lat) / self._angle + radii_north) / _RADII_PER_CELL)
 
     def column_count(self, band: Column) -> Column:
-        """A band within reach of a pole has two columns, so that its nearest two are all of it."""
-        poleward_edge = (F.abs(band + 0.5) + 0.5) * 2 * self._angle
-        longitude_reach = F.asin(F.least(F.sin(self._angle) / F.cos(poleward_edge), F.lit(1.0)))
-        return F.when(poleward_edge + self._angle < math.pi / 2, F.floor(math.pi / longitude_reach)).otherwise(2)
+        """A band within reach of a pole is a single cell."""
+        poleward_edge = (F.abs(band + 0.5) + 0.5) * _RADII_PER_CELL * self._angle
+        longitude_reach = F.asin(F.sin(self._angle) / F.cos(poleward_edge))
+        fitting = F.floor(2 * math.pi / _RADII_PER_CELL / longitude_reach)
+        return F.greatest(F.when(poleward_edge + self._angle < math.pi / 2, fitting), F.lit(1))
 
     @staticmethod
-    def column_position(lng: Column, column_count: Column) -> Column:
-        return lng / 360 * column_count
+    def column(lng: Column, column_count: Column, radii_east: int = 0) -> Column:
+        return F.pmod(F.floor(lng / 360 * column_count + radii_east / _RADII_PER_CELL), column_count)

@@ -87,9 +87,8 @@ def _score_of_tokens(left: Column, right: Column, left_length: Column, right_len
 def profile_score(left: Column, right: Column) -> Column:
     """The token-set score of two profiles, from 0 to 1; null if either is null."""
     lengths = left["length"], right["length"]
-    by_tokens = let(
-        F.array(profile_tokens(left), profile_tokens(right)), lambda tokens: _score_of_tokens(tokens[0], tokens[1], *lengths)
-    )
+    both = F.array(profile_tokens(left), profile_tokens(right))
+    by_tokens = let(both, lambda tokens: _score_of_tokens(tokens[0], tokens[1], *lengths))
     return (
         F.when(left.isNull() | right.isNull(), None)
         .when(F.least(*lengths) == 0, 0.0)
@@ -118,12 +117,13 @@ def token_set_score(left: Column | str, right: Column | str) -> Column:
     """The token-set score of two texts: null if either is null, 0 if either has no token."""
 
     def score(tokens: Column) -> Column:
-        n_combinations = F.array_size(tokens[0]).cast("long") * F.array_size(tokens[1])
         lengths = F.transform(tokens, lambda of_one: F.length(F.array_join(of_one, " ")))
         by_tokens = let(lengths, lambda length: _score_of_tokens(tokens[0], tokens[1], length[0], length[1]))
-        return F.when(n_combinations > 0, by_tokens).when(n_combinations == 0, 0.0)
+        fewest = F.least(F.size(tokens[0]), F.size(tokens[1]))
+        return F.when(fewest == 0, 0.0).when(tokens[0] == tokens[1], 1.0).otherwise(by_tokens)
 
-    return let(F.array(sorted_tokens(left), sorted_tokens(right)), score)
+    both_given = F.isnotnull(left) & F.isnotnull(right)
+    return F.when(both_given, let(F.array(sorted_tokens(left), sorted_tokens(right)), score))
 
 
 def trigram_jaccard(left: Column, right: Column) -> Column:

@@ -50,7 +50,7 @@ def without_stop_words(normalized: Column | str, stop_words: Column | str) -> Co
     def keep(tokens: Column) -> Column:
         # One pass over the long list finds the few stop words that this text has.
         present = F.array_intersect(stop_words, tokens)
-        return let(present, lambda unwanted: F.filter(tokens, lambda token: ~is_true(F.array_contains(unwanted, token))))
+        return let(present, lambda found: F.filter(tokens, lambda token: ~is_true(F.array_contains(found, token))))
 
     return _null_if_empty(F.array_join(let(F.split(normalized, " "), keep), " "))
 

@@ -26,8 +26,8 @@ def phone_pairs(left: DataFrame, right: DataFrame, city_km: float) -> DataFrame:
         half.withColumnRenamed(f"{side}_phone_number", "phone_number").where(F.isnotnull("phone_number"))
         for side, half in ((LEFT, left), (RIGHT, right))
     )
-    sharing = radius_join(left, right, ["global_entity_id", "phone_number"], city_km, point="city_")
-    sharing = materialize(sharing.select(*PAIR_KEY, "phone_number", pairs.distance_km().alias("haversine")), "phone_pairs")
+    near = radius_join(left, right, ["global_entity_id", "phone_number"], city_km, point="city_")
+    sharing = materialize(near.select(*PAIR_KEY, "phone_number", pairs.distance_km().alias("haversine")), "phone_pairs")
     counted = sharing
     for row_id, partners in (("left_row_id", "n_rights"), ("right_row_id", "n_lefts")):
         counted = lookup(counted, sharing.groupBy(row_id).agg(F.count("*").alias(partners)), [row_id])

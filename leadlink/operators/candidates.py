@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlink.functions import similarity
-from leadlink.functions.columns import any_of, first_that_applies, with_computed
+from leadlink.functions.columns import any_of, first_that_applies, is_true, with_computed
 from leadlink.operators import pairs
 from leadlink.operators.pairs import NAME_COMPARISONS, USUALLY_EQUAL
 from leadlink.operators.spatial import radius_join
@@ -57,7 +57,7 @@ def find_candidates(
     rules: CandidateRules = DEFAULT_RULES,
     condition: Column | None = None,
 ) -> DataFrame:
-    """All candidates among two halves (see ``pairs.as_side``), as ``judge_pairs`` describes them.
+    """All candidates among two halves (see ``pairs.as_side``), with distance, scores and ``candidate_source``.
 
     The stages share a single distance join: a row enters it once for each route that it can take.
     No pair can meet on two routes, so the result needs no de-duplication. Nearly all neighbours are
@@ -77,18 +77,22 @@ def find_candidates(
         point="route_",
         condition=passes if condition is None else condition & passes,
     )
-    return pairs.with_similarities(found.withColumn("candidate_source", _stage()))
+    return pairs.with_similarities(found.withColumn("candidate_source", _stage()), profiled=True)
 
 
 def judge_pairs(known_pairs: DataFrame, rules: CandidateRules = DEFAULT_RULES) -> DataFrame:
     """Tell for pairs that are already at hand whether ``find_candidates`` would find them.
 
-    Adds ``haversine``, the token-set scores and ``candidate_source``, null for a non-candidate.
+    Adds ``haversine``, the token-set scores, the pair's stage as ``candidate_source``, whether it
+    ``is_near`` and ``is_alike`` by the rules, and ``is_candidate`` if it is both.
     """
     km, same_area = pairs.distance_km(), pairs.distance_km("city_") <= rules.city_km
     near = (km <= rules.near_km) | (same_area & (km.isNull() | pairs.same_phone()))
-    verdict = {"candidate_source": F.when(near & _name_or_phone(rules), _stage())}
-    return pairs.with_similarities(with_computed(pairs.with_pair_profiles(known_pairs), verdict))
+    scores = [pairs.name_score(score, profiled=False) for score in NAME_COMPARISONS]
+    alike = pairs.same_phone() | any_of(score >= rules.name_threshold for score in scores)
+    judged = with_computed(known_pairs, {"is_near": is_true(near), "is_alike": is_true(alike)})
+    verdict = {"candidate_source": _stage(), "is_candidate": F.col("is_near") & F.col("is_alike")}
+    return pairs.with_similarities(judged.withColumns(verdict), profiled=False)
 
 
 def _stage() -> Column:
@@ -104,7 +108,7 @@ def _name_or_phone(rules: CandidateRules) -> Column:
         worth_scoring = similarity.may_reach(*profiles, rules.name_threshold)
         if right_name in USUALLY_EQUAL:
             worth_scoring = (pairs.differs(LEFT, left_name) | pairs.differs(RIGHT, right_name)) & worth_scoring
-        tests.append(worth_scoring & (pairs.name_score(score) >= rules.name_threshold))
+        tests.append(worth_scoring & (pairs.name_score(score, profiled=True) >= rules.name_threshold))
     return any_of(tests)
 
 

@@ -61,5 +61,5 @@ def labelled_features(labels: DataFrame, market_settings: DataFrame) -> DataFram
     """The features of judged pairs, computed from the raw values stored with each judgement."""
     in_market = labels.withColumn("global_entity_id", row_ids.field("left_row_id", "global_entity_id"))
     prepared = prepare_columns(prepare_columns(with_stop_words(in_market, market_settings), "left_"), "right_")
-    scored = with_features(pairs.with_similarities(pairs.with_pair_profiles(prepared)))
+    scored = with_features(pairs.with_similarities(prepared, profiled=False))
     return scored.select("pair_id", "left_row_id", "match_label", "labelled_on", "model_type", *FEATURES)

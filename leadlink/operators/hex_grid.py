@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.functions import geo
+from leadlink.functions import geo, hexagons
 from leadlink.functions.geo import EARTH_RADIUS_KM, Point
 from leadlink.settings import CRM_SOURCE
 
@@ -22,24 +22,9 @@ def with_hex_cell(rows: DataFrame, point: Point, edge_km: Column | float) -> Dat
     scale = math.cos(math.radians(_TRUE_SCALE_LATITUDE))
     x = EARTH_RADIUS_KM * scale * F.radians(point.lng)
     y = EARTH_RADIUS_KM * F.sin(F.radians(point.lat)) / scale
-    placed = rows.withColumns({"_q": (x / math.sqrt(3) - y / 3) / edge_km, "_r": y / 1.5 / edge_km})
-
-    # The three coordinates add up to 0; the one that rounding moves most is derived from the others.
-    exact = F.col("_q"), F.col("_r"), -F.col("_q") - F.col("_r")
-    q, r, s = map(F.rint, exact)
-    off_q, off_r, off_s = (F.abs(F.rint(value) - value) for value in exact)
-    derive_q = off_q > F.greatest(off_r, off_s)
-    cell = {
-        "cell_q": F.when(derive_q, -r - s).otherwise(q).cast("long"),
-        "cell_r": F.when(~derive_q & (off_r > off_s), -q - s).otherwise(r).cast("long"),
-    }
-    return placed.withColumns(cell).drop("_q", "_r")
-
-
-def disk_offsets(rings: int) -> list[tuple[int, int]]:
-    """The axial steps to all cells at most ``rings`` away, the cell itself included."""
-    steps = range(-rings, rings + 1)
-    return [(q, r) for q in steps for r in steps if abs(q + r) <= rings]
+    q, r = hexagons.axial(x / (math.sqrt(3) * edge_km), y / (math.sqrt(3) * edge_km))
+    cell_q, cell_r = hexagons.nearest_cell(F.col("cell_q"), F.col("cell_r"))
+    return rows.withColumns({"cell_q": q, "cell_r": r}).withColumns({"cell_q": cell_q, "cell_r": cell_r})
 
 
 def cell_density(leads: DataFrame, edge_km: Mapping[str, float] = EDGE_KM, rings: int = 2) -> DataFrame:
@@ -55,10 +40,9 @@ def cell_density(leads: DataFrame, edge_km: Mapping[str, float] = EDGE_KM, rings
         .agg(F.count_if(~is_crm).alias("n_leads"), F.count_if(is_crm).alias("n_crm"))
     )
     # Each cell hands its counts to the cells around it, which needs no join.
-    q_steps, r_steps = map(list, zip(*disk_offsets(rings), strict=True))
     at_home = (F.col("q_step") == 0) & (F.col("r_step") == 0)
     return (
-        counts.select("*", F.inline(F.arrays_zip(F.lit(q_steps), F.lit(r_steps))).alias("q_step", "r_step"))
+        counts.select("*", F.inline(hexagons.disk_steps(rings)))
         .where(at_home | (F.col("n_crm") > 0))
         .withColumns({"cell_q": F.col("cell_q") + F.col("q_step"), "cell_r": F.col("cell_r") + F.col("r_step")})
         .groupBy(*cell)

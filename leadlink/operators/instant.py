@@ -12,7 +12,7 @@ from leadlink.operators.scoring import with_match_prob
 from leadlink.operators.skew import join_settings
 from leadlink.operators.spatial import radius_join
 from leadlink.session import materialize
-from leadlink.settings import DEFAULT_RULES, LEFT, RIGHT
+from leadlink.settings import DEFAULT_RULES, LEFT
 
 REQUEST_SCHEMA = """
     line_id bigint, global_entity_id string, vendor_name string, address string, phone string,
@@ -20,6 +20,12 @@ REQUEST_SCHEMA = """
 ANSWER_COLUMNS = ("n_compared", "right_row_id", "match_prob", "predicted_label")
 
 
+def searchable(prepared: DataFrame, side: str) -> DataFrame:
+    """Store prepared rows as one half of a pair, with all that can be worked out before they meet the other."""
+    compared = prepared.selectExpr("row_id", "global_entity_id", "country_iso", *pairs.COMPARED_COLUMNS)
+    return materialize(pairs.with_name_profiles(pairs.as_side(compared, side), side), f"{side}_half")
+
+
 def answer_requests(
     requests: DataFrame,
     records: DataFrame,
@@ -30,8 +36,8 @@ def answer_requests(
     """Add ``ANSWER_COLUMNS`` to each request: the likeliest of all ``records`` within the radius.
 
     ``requests`` have the columns of ``REQUEST_SCHEMA`` and are scanned twice. ``records`` is the
-    stored right half (see ``pairs.as_side``). There is no name test, and the best record is
-    returned even if the model refuses it.
+    ``searchable`` CRM side. There is no name test, and the best record is returned even if the
+    model refuses it.
     """
     settings = market_settings.select("global_entity_id", F.col("country_code").alias("country_iso"), "stop_words")
     submitted = requests.selectExpr(
@@ -44,13 +50,10 @@ def answer_requests(
         "longitude AS lng",
     )
     prepared = prepare_columns(join_settings(submitted, settings, ["global_entity_id"], "inner"))
-    leads = materialize(pairs.as_side(prepared, LEFT), "requests")
-    around = radius_join(
-        pairs.with_name_profiles(leads, LEFT), pairs.with_name_profiles(records, RIGHT), ["global_entity_id"], radius_km
-    )
+    around = radius_join(searchable(prepared, LEFT), records, ["global_entity_id"], radius_km)
     offer = F.struct((-F.col("match_prob")).alias("doubt"), *ANSWER_COLUMNS[1:])
     answers = (
-        with_match_prob(with_features(pairs.with_similarities(around)), models)
+        with_match_prob(with_features(pairs.with_similarities(around, profiled=True)), models)
         .groupBy(F.col("left_row_id").alias("line_id"))
         .agg(F.count("*").alias("n_compared"), F.min(offer).alias("best"))
         .select("line_id", "n_compared", "best.*")

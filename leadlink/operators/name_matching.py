@@ -113,5 +113,5 @@ def trigram_neighbours(prepared: DataFrame, threshold: float, miss_chance: float
     )
     proposed = tiled_join(left, right, ["global_entity_id", "band"], left_id="left_name", right_id="right_name")
     jaccard = similarity.trigram_jaccard(F.col("left_name"), F.col("right_name"))
-    checked = with_computed(proposed.drop("band").where("left_name != right_name"), {"jaccard": jaccard})
-    return checked.where(F.col("jaccard") >= threshold).distinct()
+    checked = with_computed(proposed.drop("band").where("left_name != right_name").distinct(), {"jaccard": jaccard})
+    return checked.where(F.col("jaccard") >= threshold)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ NAME_COMPARISONS = {
 # Each variant of the name with the column that it usually equals, whose work can then be reused.
 USUALLY_EQUAL = {"name_stop": "name", "name_local": "name", "name_local_transliterated": "name_local"}
 
+# The prepared columns that candidate rules and features read. The others are there for people.
+COMPARED_COLUMNS = tuple(name for name in PREPARED_COLUMNS if name != "street" and not name.endswith("_phonetic"))
+
 
 def as_side(prepared: DataFrame, side: str) -> DataFrame:
     """Prepared rows as one half of a pair. The market keeps its name, and so does the lead's country."""
@@ -41,9 +45,9 @@ def split_sides(prepared: DataFrame) -> tuple[DataFrame, DataFrame]:
     return left, right
 
 
-def stored_halves(prepared: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """``split_sides`` after storing the rows for repeated scans; only the prepared ``columns`` if any are named."""
-    wanted = prepared.selectExpr("side", "row_id", "global_entity_id", "country_iso", *(columns or PREPARED_COLUMNS))
+def stored_halves(prepared: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``split_sides`` after storing the ids and these prepared ``columns`` for repeated scans."""
+    wanted = prepared.selectExpr("side", "row_id", "global_entity_id", "country_iso", *columns)
     return split_sides(materialize(wanted, "processed"))
 
 
@@ -79,22 +83,19 @@ def with_name_profiles(rows: DataFrame, side: str) -> DataFrame:
     return rows
 
 
-def with_similarities(profiled_pairs: DataFrame) -> DataFrame:
-    """Add ``haversine`` and all token-set scores to pairs that carry name profiles."""
-    scores = {score: name_score(score) for score in NAME_COMPARISONS}
-    return profiled_pairs.withColumns({**scores, "tokenset_street_stop": street_score(), "haversine": distance_km()})
-
-
-def with_pair_profiles(pairs: DataFrame) -> DataFrame:
-    """Name profiles for pairs that were not formed from profiled halves."""
-    return with_name_profiles(with_name_profiles(pairs, LEFT), RIGHT)
+def with_similarities(pairs: DataFrame, *, profiled: bool) -> DataFrame:
+    """Add ``haversine`` and all token-set scores, from the name profiles if the pairs carry them."""
+    scores = {score: name_score(score, profiled=profiled) for score in NAME_COMPARISONS}
+    return pairs.withColumns({**scores, "tokenset_street_stop": street_score(), "haversine": distance_km()})
 
 
 @cache
-def name_score(score: str) -> Column:
-    """One of ``NAME_COMPARISONS``, for pairs that carry name profiles."""
+def name_score(score: str, *, profiled: bool) -> Column:
+    """One of ``NAME_COMPARISONS``. Profiles pay off only where a record takes part in many pairs."""
     left_name, right_name = NAME_COMPARISONS[score]
-    return similarity.profile_score(profile(LEFT, left_name), profile(RIGHT, right_name))
+    if profiled:
+        return similarity.profile_score(profile(LEFT, left_name), profile(RIGHT, right_name))
+    return similarity.token_set_score(f"left_{left_name}", f"right_{right_name}")
 
 
 @cache

@@ -84,7 +84,10 @@ def source_coverage(listings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), *sketches)
         .withColumn("report_month", F.explode(periods))
         .groupBy("lead_source", "report_month")
-        .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted])
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+        )
     )
 
 

@@ -67,7 +67,7 @@ def predictions(features: DataFrame, models: DataFrame, model_name: str | None =
 def _match_prob() -> Column:
     linear = sum_of(F.coalesce(F.col(f"weights.{name}") * F.col(name), F.lit(0.0)) for name in FEATURES)
     values = F.array(*FEATURES).cast("array<double>")
-    boosted = let(values, lambda known: F.aggregate("trees", F.lit(0.0), lambda total, tree: total + _leaf(tree, known)))
+    boosted = let(values, lambda known: F.aggregate("trees", F.lit(0.0), lambda z, tree: z + _leaf(tree, known)))
     return 1 / (1 + F.exp(-(F.col("intercept") + linear + F.when(F.isnull("trees"), 0.0).otherwise(boosted))))
 
 

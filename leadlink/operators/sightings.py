@@ -44,7 +44,9 @@ def visits(sightings: DataFrame) -> DataFrame:
 def presence(visited: DataFrame) -> DataFrame:
     """From ``visits``: when each restaurant was seen, and how widely, how near and whether open on its last day."""
     days = visited.groupBy("rival_rest_id", F.col("ingestion_date").alias("last_seen")).agg(
-        F.count("*").alias("n_locations"), F.min("nearest_km").alias("nearest_km"), F.bool_or("seen_open").alias("seen_open")
+        F.count("*").alias("n_locations"),
+        F.min("nearest_km").alias("nearest_km"),
+        F.bool_or("seen_open").alias("seen_open"),
     )
     last_day = F.max(F.struct("last_seen", "n_locations", "nearest_km", "seen_open"))
     return (

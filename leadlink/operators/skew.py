@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from leadlink.session import materialize_measured
 from leadlink.sources import files
 
 MAX_BROADCAST_FILE_BYTES = 8 << 20
+MAX_LISTED_KEYS = 1_000_000
 
 # Work is counted in comparisons. Shuffling and sorting a row costs about as much as this many.
-_WORK_PER_ROW = 20
-_WORK_PER_TASK = 5_000_000
+_WORK_PER_ROW = 50
+_WORK_PER_TASK = 10_000_000
 _MAX_TASKS = 50_000
 # Several tiles per task even out the luck of their hashes.
 _TILES_PER_TASK = 16
@@ -65,28 +67,36 @@ def tiled_join(
     Both inputs are scanned once beforehand, for their keys only.
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (left, right))
-    heavy_keys, tasks = _plan_tiles(left, right, min_tile_work)
+    tiling = _plan_tiles(left, right, min_tile_work)
     slices = ["_left_slice", "_right_slice"]
     tile = ["_tile", *on, *slices]
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        sliced = rows.join(F.broadcast(heavy_keys), "_key_hash", "left").select(
+        listed = rows.join(F.broadcast(tiling.keys), "_key_hash", "inner" if tiling.lists_all_shared_keys else "left")
+        sliced = listed.select(
             "*",
             F.pmod(F.hash(row_id), F.coalesce(f"_{own}_slices", F.lit(1))).alias(f"_{own}_slice"),
             F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_slices", F.lit(1)) - 1)).alias(f"_{other}_slice"),
         )
         placed = sliced.withColumn("_tile", F.xxhash64("_key_hash", *slices))
-        return placed.drop(*heavy_keys.columns).repartition(tasks, *tile)
+        return placed.drop(*tiling.keys.columns).repartition(tiling.tasks, *tile)
 
     left, right = tiled(left, left_id, "left", "right"), tiled(right, right_id, "right", "left")
     return left.join(right.hint("merge"), tile).drop("_tile", *slices)
 
 
-def _plan_tiles(left: DataFrame, right: DataFrame, min_tile_work: int) -> tuple[DataFrame, int]:
-    """The slices that each heavy key needs on either side, and the number of tasks for the join.
+class _Tiling(NamedTuple):
+    keys: DataFrame
+    lists_all_shared_keys: bool
+    tasks: int
 
-    A key is heavy if it holds more than one tile's share of all the work. There are thus fewer
-    heavy keys than tiles, ``_MAX_TASKS * _TILES_PER_TASK`` at most, which is safe to broadcast.
+
+def _plan_tiles(left: DataFrame, right: DataFrame, min_tile_work: int) -> _Tiling:
+    """The number of tasks for the join, and a bounded list of keys with the slices that each side needs.
+
+    If both sides share at most ``MAX_LISTED_KEYS`` keys, all are listed, and rows without a
+    partner need not be shuffled. Otherwise only the keys with more than one tile's share of the
+    work are, and of these there are fewer than ``_MAX_TASKS * _TILES_PER_TASK``.
     """
     keys = left.selectExpr("_key_hash", "true AS is_left").union(right.selectExpr("_key_hash", "false"))
     n_left, n_right, work = F.col("n_left"), F.col("n_right"), F.col("work")
@@ -95,17 +105,23 @@ def _plan_tiles(left: DataFrame, right: DataFrame, min_tile_work: int) -> tuple[
         .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
         .withColumn("work", n_left.cast("double") * n_right + _WORK_PER_ROW * (n_left + n_right))
     )
-    large, total_work = materialize_measured(counted, "large_keys", F.sum(work), keep=work > min_tile_work)
+    is_shared = F.least(n_left, n_right) > 0
+    measures = F.count_if(is_shared), F.sum(F.when(is_shared, work)), F.sum(work)
+    counted, n_shared, shared_work, all_work = materialize_measured(
+        counted, "key_counts", *measures, keep=is_shared | (work > min_tile_work)
+    )
+    lists_all = n_shared <= MAX_LISTED_KEYS
+    total_work = (shared_work if lists_all else all_work) or 1
 
     # The cost lies in comparing rather than in bytes, so Spark cannot choose the number of tasks.
     cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores * math.ceil((total_work or 1) / _WORK_PER_TASK / cores), _MAX_TASKS)
-    tiles = F.ceil(work / max((total_work or 0) / (tasks * _TILES_PER_TASK), min_tile_work))
+    tasks = min(cores * math.ceil(total_work / _WORK_PER_TASK / cores), _MAX_TASKS)
+    tiles = F.ceil(work / max(total_work / (tasks * _TILES_PER_TASK), min_tile_work))
     # Square tiles need the fewest copies of rows.
     left_slices = F.least(F.ceil(F.sqrt(tiles * (n_left + 1) / (n_right + 1))), tiles)
-    heavy_keys = large.where(tiles > 1).select(
+    listed = counted.where(is_shared if lists_all else tiles > 1).select(
         "_key_hash",
         left_slices.cast("int").alias("_left_slices"),
         F.ceil(tiles / left_slices).cast("int").alias("_right_slices"),
     )
-    return heavy_keys, tasks
+    return _Tiling(listed, lists_all, tasks)

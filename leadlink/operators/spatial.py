@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ def radius_join(
 
     Each side has a ``<side>_row_id`` and its point in ``<side>_<point>lat`` and
     ``<side>_<point>lng``, which is valid or null. The radius may depend on the ``on`` columns.
-    A left row goes to its own grid cell and a right row to the four cells within its reach, so
-    the smaller table belongs on the right. Crowded cells are tiled over many tasks.
+    A left row goes to its own grid cell and a right row to every cell within its reach, fewer than
+    two on average. Crowded cells are tiled over many tasks.
 
     ``condition`` is checked inside the join, after a straight-line test that needs no
     trigonometry and before the exact distance.
@@ -50,7 +51,8 @@ def radius_join(
     if condition is not None:
         wanted &= condition
     wanted &= geo.haversine_km(left_point, right_point) <= radius
-    return pairs.where(wanted).drop("_band", "_column", *[f"_{side}_{axis}" for side in ("left", "right") for axis in "xyz"])
+    positions = [f"_{side}_{axis}" for side in ("left", "right") for axis in "xyz"]
+    return pairs.where(wanted).drop("_band", "_column", *positions)
 
 
 def _positioned(rows: DataFrame, point: Point, side: str) -> DataFrame:
@@ -59,17 +61,17 @@ def _positioned(rows: DataFrame, point: Point, side: str) -> DataFrame:
 
 
 def _in_own_cell(rows: DataFrame, point: Point, grid: SearchGrid) -> DataFrame:
-    columns = grid.column_count(F.col("_band"))
-    banded = rows.withColumn("_band", F.floor(grid.band_position(point.lat)))
-    return banded.withColumn("_column", F.pmod(F.floor(grid.column_position(point.lng, columns)), columns))
+    banded = rows.withColumn("_band", grid.band(point.lat))
+    return banded.withColumn("_column", grid.column(point.lng, grid.column_count(F.col("_band"))))
 
 
 def _in_reachable_cells(rows: DataFrame, point: Point, grid: SearchGrid) -> DataFrame:
-    first_band = F.floor(grid.band_position(point.lat) - 0.5)
-    columns = grid.column_count(F.col("_band"))
-    first_column = F.floor(grid.column_position(point.lng, columns) - 0.5)
+    def on_either_side(cell: Callable[[int], Column]) -> Column:
+        return F.explode(F.array_distinct(F.array(cell(-1), cell(1))))
+
     return (
-        rows.withColumn("_band", F.explode(F.array(first_band, first_band + 1)))
-        .withColumn("_column", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("_column", F.pmod(first_column + F.col("_column"), columns))
+        rows.withColumn("_band", on_either_side(partial(grid.band, point.lat)))
+        .withColumn("_columns", grid.column_count(F.col("_band")))
+        .withColumn("_column", on_either_side(partial(grid.column, point.lng, F.col("_columns"))))
+        .drop("_columns")
     )

@@ -95,8 +95,8 @@ def _solve_in_tasks(observations: DataFrame, state: DataFrame) -> DataFrame:
 def _solve_across_tasks(observations: DataFrame, state: DataFrame) -> DataFrame:
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            terms = pd.DataFrame(_terms(batch[_OBSERVED].to_numpy(float), batch[_TRIAL].to_numpy()), columns=_TRIAL_SUMS)
-            yield terms.groupby(batch[_ID]).sum().reset_index()
+            terms = _terms(batch[_OBSERVED].to_numpy(float), batch[_TRIAL].to_numpy())
+            yield pd.DataFrame(terms, columns=_TRIAL_SUMS).groupby(batch[_ID]).sum().reset_index()
 
     def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -113,8 +113,8 @@ def _solve_across_tasks(observations: DataFrame, state: DataFrame) -> DataFrame:
             .groupBy(_ID)
             .agg(*[F.sum(name).alias(name) for name in _TRIAL_SUMS])
         )
-        stepped = moving.join(sums, _ID).mapInPandas(advance, state.schema)
-        state, n_moving = materialize_measured(stepped.unionByName(state.where(~is_moving)), "state", F.count_if(is_moving))
+        stepped = moving.join(sums, _ID).mapInPandas(advance, state.schema).unionByName(state.where(~is_moving))
+        state, n_moving = materialize_measured(stepped, "state", F.count_if(is_moving))
         if not n_moving:
             break
     return state

@@ -12,7 +12,9 @@ from leadlink.sources.warehouse import read_input
 
 
 def _raw_lines(spark: SparkSession, data_dir: str, sheet_dir: str | None) -> DataFrame:
-    return read_input(spark, data_dir, "audit_lines") if sheet_dir is None else sheets.read_sheet_folder(spark, sheet_dir)
+    if sheet_dir is None:
+        return read_input(spark, data_dir, "audit_lines")
+    return sheets.read_sheet_folder(spark, sheet_dir)
 
 
 def _claim_distances(spark: SparkSession, data_dir: str, sheet_dir: str | None) -> DataFrame:
@@ -43,7 +45,10 @@ def audit_sheet_ingest(
 def distance_audit(
     spark: SparkSession, data_dir: str, *, sheet_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Measure how far each claimed CRM record lies from its lead, exporting CSV to the new folder ``distance_audit``."""
+    """Measure how far each claimed CRM record lies from its lead.
+
+    The result is also exported as CSV to the new folder ``distance_audit``.
+    """
     distances = materialize(_claim_distances(spark, data_dir, sheet_dir).drop("claim_source"), "distances")
     sheets.write_csv(distances, f"{output_dir or scratch_folder(spark)}/distance_audit")
     return distances

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from leadlink.plans import sql_fragments as sql
 from leadlink.plans.audits_sql import GOOD_LINES
-from leadlink.plans.candidates_sql import CANDIDATES_UNION
+from leadlink.plans.candidates_sql import CANDIDATES_UNION, compared
 from leadlink.plans.inputs_sql import DISTINCT_MARKETS, PREPROCESS_SIDES
 from leadlink.plans.publishing_sql import CURRENT_SCORES, POSTPROCESS_WORKING
 from leadlink.plans.sql_fragments import using
@@ -88,6 +88,28 @@ BLOCKING_RECALL = using(
         WHERE match_label = 1""",
 )
 
+CANDIDATE_MISSES = using(
+    """
+    SELECT left_row_id, right_row_id,
+        CASE WHEN left_lat IS NULL THEN 'non_all' WHEN right_lat IS NULL THEN 'geo_non' ELSE 'geo_geo' END AS stage,
+        CASE WHEN haversine IS NULL AND city_km IS NULL THEN 'no_location'
+            WHEN best_name_score >= 0.5 OR left_phone_number = right_phone_number THEN 'too_far'
+            WHEN coalesce(haversine <= 2, city_km <= 40) THEN 'names_differ'
+            ELSE 'too_far_and_names_differ' END AS cause,
+        haversine, city_km, best_name_score, left_name, right_name
+    FROM measured""",
+    records=PREPROCESS_SIDES,
+    missed=f"""SELECT left_row_id, right_row_id
+        FROM ({CURRENT_LABELS}) ANTI JOIN ({CANDIDATES_UNION}) USING (left_row_id, right_row_id)
+        WHERE match_label = 1""",
+    scored=compared("FROM records", "(l.row_id, r.row_id) IN (FROM missed)"),
+    measured=f"""
+        SELECT s.*, {sql.km_between("l.city_", "r.city_")} AS city_km, greatest(tokenset_name, tokenset_name_stop,
+            tokenset_name_local, tokenset_name_local_transliterated, tokenset_name_legal) AS best_name_score
+        FROM scored s JOIN records l ON l.side = 'left' AND l.row_id = left_row_id
+        JOIN records r ON r.side = 'right' AND r.row_id = right_row_id""",
+)
+
 ROW_ID_PARSE = f"""
     SELECT *, {sql.pack("global_entity_id", "lead_provider", "lead_source", "lead_id")} AS repacked FROM (
         SELECT row_id, {sql.is_well_formed("row_id")} AS well_formed, {sql.id_fields("row_id")}

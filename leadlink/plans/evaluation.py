@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadlink.operators import catalogue, evaluation, score_log
+from leadlink.operators import catalogue, evaluation, score_log, scoring
 from leadlink.operators.catalogue import MODEL_KEY
+from leadlink.operators.features import feature_rows
+from leadlink.operators.markets import Names
 from leadlink.plans.steps import Steps
-from leadlink.session import scratch_folder
+from leadlink.session import materialize, scratch_folder
 from leadlink.settings import BOOSTED_MODEL_VERSION, DEFAULT_RUN_DATE, LINEAR_MODEL_VERSION
 from leadlink.sources import outputs
 
@@ -29,10 +30,30 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_version_diff(
-    spark: SparkSession, data_dir: str, *, old_version: str = LINEAR_MODEL_VERSION, new_version: str = BOOSTED_MODEL_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    old_version: str = LINEAR_MODEL_VERSION,
+    new_version: str = BOOSTED_MODEL_VERSION,
+) -> DataFrame:
+    """Compare two model versions on the logged pairs that both have scored."""
+    steps = Steps(spark, data_dir)
+    return evaluation.compare_scores(steps.scores(old_version), steps.scores(new_version))
+
+
+def model_upgrade_effect(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    old_version: str = LINEAR_MODEL_VERSION,
+    new_version: str = BOOSTED_MODEL_VERSION,
+    markets: Names = None,
 ) -> DataFrame:
-    """Compare two model versions on the pairs that both have scored."""
-    return evaluation.compare_versions(Steps(spark, data_dir).table("pair_scores"), old_version, new_version)
+    """Score all current candidates with two stored model versions, to see what switching would change."""
+    steps = Steps(spark, data_dir, markets)
+    features = materialize(feature_rows(steps.candidates()), "features")
+    old, new = (scoring.with_match_prob(features, steps.models(version)) for version in (old_version, new_version))
+    return evaluation.compare_scores(old, new)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 1000) -> DataFrame:
@@ -59,8 +80,8 @@ def catalogue_register(
     table = outputs.REGISTERED_MODELS.at(spark, output_dir)
     if not table.exists():
         table.create(entries.select(*table.columns))
-    scores = score_log.latest_scores(steps.table("pair_scores").where(F.col("model_version") == from_version))
-    thresholds = evaluation.best_thresholds(evaluation.with_labels(scores, steps.labels()), ["model_name", "model_type"])
+    judged = evaluation.with_labels(steps.scores(from_version), steps.labels())
+    thresholds = evaluation.best_thresholds(judged, ["model_name", "model_type"])
     run_name = f"v{new_version}-{run_date:%Y%m%d}"
     table.append(catalogue.retuned_entries(entries, thresholds, from_version, new_version, run_date), label=run_name)
     return table.read_flagging(run_name, "is_new")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from leadlink.plans import sql_fragments as sql
-from leadlink.plans.publishing_sql import CURRENT_SCORES, latest_scores
+from leadlink.plans.prediction_sql import PREDICT_BOOSTED, PREDICT_MATCHES
+from leadlink.plans.publishing_sql import CURRENT_SCORES, MATCH_PROB, latest_scores
 from leadlink.plans.sql_fragments import using
 from leadlink.plans.training_sql import CURRENT_LABELS
 
@@ -29,6 +30,16 @@ def _sweep(scores: str, per: str) -> str:
     return _confusion(tried, f"{per}, threshold_pct", "match_prob >= threshold_pct / 100 - 1e-9")
 
 
+def _compared(old: str, new: str) -> str:
+    return f"""
+        SELECT n.model_name, n.model_type, count(*) AS n_pairs,
+            count(*) FILTER (o.predicted_label < n.predicted_label) AS n_gained,
+            count(*) FILTER (o.predicted_label > n.predicted_label) AS n_lost,
+            avg(abs(n.match_prob - o.match_prob)) AS mean_abs_change,
+            max(abs(n.match_prob - o.match_prob)) AS max_abs_change
+        FROM ({old}) o JOIN ({new}) n USING (left_row_id, right_row_id) GROUP BY ALL"""
+
+
 _SCORES_PER_MODEL = latest_scores(per=f"left_row_id, right_row_id, {_MODEL}")
 _OLD_SCORES, _NEW_SCORES = latest_scores("model_version = '4'"), latest_scores("model_version = '5'")
 
@@ -41,13 +52,10 @@ CLASSIFICATION_METRICS = f"""
 
 THRESHOLD_SWEEP = _sweep(CURRENT_SCORES, "model_type")
 
-MODEL_VERSION_DIFF = f"""
-    SELECT n.model_name, n.model_type, count(*) AS n_pairs,
-        count(*) FILTER (o.predicted_label < n.predicted_label) AS n_gained,
-        count(*) FILTER (o.predicted_label > n.predicted_label) AS n_lost,
-        avg(abs(n.match_prob - o.match_prob)) AS mean_abs_change,
-        max(abs(n.match_prob - o.match_prob)) AS max_abs_change
-    FROM ({_OLD_SCORES}) o JOIN ({_NEW_SCORES}) n USING (left_row_id, right_row_id) GROUP BY ALL"""
+MODEL_VERSION_DIFF = _compared(_OLD_SCORES, _NEW_SCORES)
+MODEL_UPGRADE_EFFECT = _compared(
+    *[f"SELECT *, {MATCH_PROB} AS match_prob FROM ({scores})" for scores in (PREDICT_MATCHES, PREDICT_BOOSTED)]
+)
 
 CATALOGUE_REGISTER = f"""
     SELECT model_type, model_name, model_version, features, threshold, date_modified, false AS is_new

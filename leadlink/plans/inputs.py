@@ -80,7 +80,12 @@ def input_funnel(spark: SparkSession, data_dir: str, *, markets: Names = None) -
 
 
 def preprocess_sides(
-    spark: SparkSession, data_dir: str, *, markets: Names = None, lead_sources: Names = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    markets: Names = None,
+    lead_sources: Names = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Prepare names, streets, phones and points for comparison, in ``left_processed`` and ``right_processed``."""
     prepared = materialize(Steps(spark, data_dir, markets, lead_sources).prepared(*SIDES), "processed")

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlink.functions.geo import Point
 from leadlink.operators import hex_grid, sightings, trilateration
+from leadlink.operators.listings import distinct_deliveries
+from leadlink.operators.world_grid import with_world_cell
 from leadlink.plans.steps import Steps
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the newest day of rival sightings for the restaurants that occur in labelled pairs."""
     steps = Steps(spark, data_dir)
-    return sightings.of_labelled_leads(sightings.latest_day(steps.table("rival_sightings")), steps.table("labelled_pairs"))
+    newest = sightings.latest_day(steps.table("rival_sightings"))
+    return sightings.of_labelled_leads(newest, steps.table("labelled_pairs"))
 
 
 def estimate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +33,15 @@ def relocated_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def hex_cell_counts(spark: SparkSession, data_dir: str, *, rings: int = 2) -> DataFrame:
     """Count leads and nearby CRM records per hexagonal cell, to show where candidate generation gets costly."""
     return hex_grid.cell_density(Steps(spark, data_dir).current_listings(), rings=rings)
+
+
+def global_hex_index(
+    spark: SparkSession, data_dir: str, *, resolutions: Sequence[int] = (8, 5), rings: int = 2
+) -> DataFrame:
+    """Give each listing's point its H3 cell id and that cell's neighbours, for exchange with other systems."""
+    coordinates = ("restaurant_lat", "restaurant_long")
+    indexed = distinct_deliveries(Steps(spark, data_dir).table("listings"), *coordinates)
+    for resolution in resolutions:
+        names = {"cell": f"cell_{resolution}", "neighbours": f"neighbours_{resolution}"}
+        indexed = with_world_cell(indexed, Point.of(*coordinates), resolution, rings, **names)
+    return indexed

@@ -26,11 +26,12 @@ def brand_match(
     """Tie leads to the CRM's brands by name, wherever they are, replacing these markets in ``brand_matches``."""
     steps = Steps(spark, data_dir, markets)
     settings = steps.table("markets")
-    leads = name_matching.with_name_stop(steps.inputs(LEFT), "name", settings).select("row_id", "global_entity_id", "name_stop")
+    leads = name_matching.with_name_stop(steps.inputs(LEFT), "name", settings)
+    leads = leads.select("row_id", "global_entity_id", "name_stop")
     brands = name_matching.brand_names(steps.table("listings"), steps.table("crm_accounts"), settings)
     leads, brands = run_side_by_side(spark, lambda rows: materialize(rows, "names"), [leads, brands])
-    table = outputs.BRAND_MATCHES.at(spark, output_dir)
-    table.upsert(name_matching.match_brands(leads, brands, threshold), clear=steps.feeds(*SIDES))
+    matches = name_matching.match_brands(leads, brands, threshold)
+    table = outputs.BRAND_MATCHES.at(spark, output_dir).upsert(matches, clear=steps.feeds(*SIDES))
     return table.read().drop("global_entity_id")
 
 
@@ -48,8 +49,8 @@ def chain_match(
     names = materialize(steps.prepared(*SIDES).select("side", "row_id", "global_entity_id", "name_stop"), "names")
     leads, records = (names.where(F.col("side") == side) for side in SIDES)
     unmatched = name_matching.without_published_match(leads, steps.table("published_matches"))
-    table = outputs.CHAIN_MATCHES.at(spark, output_dir)
-    table.upsert(name_matching.match_chains(materialize(unmatched, "leads"), records, threshold, min_branches), clear=steps.feeds(*SIDES))
+    matches = name_matching.match_chains(materialize(unmatched, "leads"), records, threshold, min_branches)
+    table = outputs.CHAIN_MATCHES.at(spark, output_dir).upsert(matches, clear=steps.feeds(*SIDES))
     return table.read().drop("global_entity_id")
 
 
@@ -63,7 +64,8 @@ def approx_name_neighbours(
 def name_vector_similarity(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Compare the names of labelled pairs so that rare words weigh most, saving the weights in ``token_weights``."""
     steps = Steps(spark, data_dir)
-    weights = outputs.TOKEN_WEIGHTS.at(spark, output_dir).overwrite(vocabulary.fit_token_weights(steps.current_listings()))
+    fitted = vocabulary.fit_token_weights(steps.current_listings())
+    weights = outputs.TOKEN_WEIGHTS.at(spark, output_dir).overwrite(fitted)
     return vocabulary.cosine_of_names(steps.table("labelled_pairs"), weights.read())
 
 

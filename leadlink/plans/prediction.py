@@ -15,7 +15,7 @@ from leadlink.operators.pairs import PAIR_KEY
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize
 from leadlink.settings import BOOSTED_MODEL_VERSION, LEFT, LINEAR_MODEL_VERSION, RIGHT, require_known
-from leadlink.sources import outputs
+from leadlink.sources import outputs, sheets
 
 
 def build_features(
@@ -63,6 +63,14 @@ def predict_boosted(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return predict_matches(spark, data_dir, model_version=BOOSTED_MODEL_VERSION, **options)
 
 
+def predict_csv(
+    spark: SparkSession, data_dir: str, *, path: str, model_version: str = LINEAR_MODEL_VERSION
+) -> DataFrame:
+    """Try stored models on candidates that were exported as CSV with the columns of the candidates table."""
+    candidates = sheets.read_csv(spark, path, outputs.STAGE_CANDIDATES.schema)
+    return scoring.predictions(feature_rows(candidates), Steps(spark, data_dir).models(model_version))
+
+
 def prediction_cache_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -78,12 +86,13 @@ def prediction_cache_refresh(
     steps = Steps(spark, data_dir, markets)
     cache = outputs.PREDICTION_CACHE.named(f"prediction_cache_v{model_version}").at(spark, output_dir)
     if not cache.exists():
-        logged = score_log.latest_scores(steps.table("pair_scores").where(F.col("model_version") == model_version))
-        cache.create(logged.select(*cache.columns))
+        cache.create(steps.scores(model_version).select(*cache.columns))
     cached = cache.read()
-    candidates = materialize(steps.candidates().selectExpr(*outputs.CANDIDATES.columns()), "candidates")
-    misses = candidates.join(cached, list(PAIR_KEY), "left_anti")
-    fresh = scoring.predictions(feature_rows(misses), steps.models(model_version)).select(*cache.columns)
+    left, right = steps.halves()
+    candidates = materialize(find_candidates(left, right).select(*PAIR_KEY), "candidates")
+    misses = pairs.attach_sides(candidates.join(cached, list(PAIR_KEY), "left_anti"), left, right)
+    features = feature_rows(pairs.with_similarities(misses, profiled=False))
+    fresh = scoring.predictions(features, steps.models(model_version)).select(*cache.columns)
     fresh = cache.append(fresh).read_last_write()
     hits = cached.join(candidates, list(PAIR_KEY), "left_semi")
     return hits.withColumn("from_cache", F.lit(True)).unionByName(fresh.withColumn("from_cache", F.lit(False)))
@@ -92,8 +101,7 @@ def prediction_cache_refresh(
 def instant_match(spark: SparkSession, data_dir: str, *, model_version: str = LINEAR_MODEL_VERSION) -> DataFrame:
     """Answer each good line of the field staff's sheets with the likeliest CRM record around it."""
     steps = Steps(spark, data_dir)
-    answers = instant.answer_requests(steps.claims(), steps.right_half(), steps.table("markets"), steps.models(model_version))
-    return answers.select("line_id", *instant.ANSWER_COLUMNS)
+    return steps.matcher(model_version)(steps.claims()).select("line_id", *instant.ANSWER_COLUMNS)
 
 
 def match_one(
@@ -109,10 +117,9 @@ def match_one(
     model_version: str = LINEAR_MODEL_VERSION,
 ) -> DataFrame:
     """Answer a single match request with the likeliest CRM record around it, as one row."""
-    steps = Steps(spark, data_dir, [market])
-    request = spark.createDataFrame([(0, market, name, address, phone, float(latitude), float(longitude))], instant.REQUEST_SCHEMA)
-    answer = instant.answer_requests(request, steps.right_half(), steps.table("markets"), steps.models(model_version))
-    return answer.select(*instant.ANSWER_COLUMNS)
+    request = (0, market, name, address, phone, float(latitude), float(longitude))
+    answer = Steps(spark, data_dir, [market]).matcher(model_version)
+    return answer(spark.createDataFrame([request], instant.REQUEST_SCHEMA)).select(*instant.ANSWER_COLUMNS)
 
 
 def crm_duplicates(

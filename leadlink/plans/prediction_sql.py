@@ -63,7 +63,8 @@ PREDICT_BOOSTED = predictions(
             UNION ALL
             SELECT w.* REPLACE (CASE WHEN {_TESTED_VALUE} IS NULL THEN if_missing
                 WHEN {_TESTED_VALUE} < split THEN if_below ELSE otherwise END AS place)
-            FROM walk w JOIN nodes n ON (w.entry_id, w.tree, w.place) = (n.entry_id, n.tree, n.place) WHERE leaf IS NULL)
+            FROM walk w JOIN nodes n ON (w.entry_id, w.tree, w.place) = (n.entry_id, n.tree, n.place)
+            WHERE leaf IS NULL)
         SELECT left_row_id, right_row_id, model_name, models.model_type, threshold,
             1 / (1 + exp(-(any_value(intercept) + sum(leaf)))) AS match_prob
         FROM walk JOIN nodes USING (entry_id, tree, place) JOIN models USING (entry_id) GROUP BY ALL""",

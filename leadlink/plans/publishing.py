@@ -36,11 +36,17 @@ def _restaurant_answers(steps: Steps) -> DataFrame:
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the scoring log to each pair's latest usable score, with the probability of a match."""
-    return Steps(spark, data_dir).scores().select(*PAIR_KEY, "score_id", *MODEL_KEY, "predicted_label", "prob", "match_prob")
+    scores = Steps(spark, data_dir).scores()
+    return scores.select(*PAIR_KEY, "score_id", *MODEL_KEY, "predicted_label", "prob", "match_prob")
 
 
 def postprocess_working(
-    spark: SparkSession, data_dir: str, *, markets: Names = None, lead_sources: Names = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    markets: Names = None,
+    lead_sources: Names = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rank each lead's accepted pairs, active accounts first, replacing these markets and sources in ``working``."""
     in_scope = among("global_entity_id", markets) & among("lead_source", lead_sources)
@@ -50,7 +56,12 @@ def postprocess_working(
 
 
 def postprocess_matches(
-    spark: SparkSession, data_dir: str, *, markets: Names = None, lead_sources: Names = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    markets: Names = None,
+    lead_sources: Names = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Give each restaurant lead its final answer, replacing these markets and sources in ``lead_matches``."""
     steps = Steps(spark, data_dir, markets, lead_sources)
@@ -70,7 +81,8 @@ def postprocess_shops(
         history.create(steps.table("published_matches").where(_is_shop()))
     run_name = f"shops-{run_date:%Y%m%d}"
     if not history.has_label(run_name):
-        working = outputs.SHOP_WORKING.at(spark, output_dir).overwrite(postprocess.ranked(steps.accepted().where(_is_shop())))
+        ranked = postprocess.ranked(steps.accepted().where(_is_shop()))
+        working = outputs.SHOP_WORKING.at(spark, output_dir).overwrite(ranked)
         answers = postprocess.lead_answers(steps.inputs(LEFT), working.read())
         history.append(postprocess.as_published(answers, run_date), label=run_name)
     return history.read_flagging(run_name, "appended")
@@ -133,5 +145,5 @@ def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_to_one_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve competing matches: one CRM record per lead, and one lead of each source per record."""
-    working = postprocess.ranked(Steps(spark, data_dir).accepted().select(*PAIR_KEY, "lead_source", "match_priority", "confidence"))
-    return assign_one_to_one(working)
+    accepted = Steps(spark, data_dir).accepted().select(*PAIR_KEY, "lead_source", "match_priority", "confidence")
+    return assign_one_to_one(postprocess.ranked(accepted))

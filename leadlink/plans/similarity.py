@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from leadlink.functions import fuzzy, geo, similarity, text
 from leadlink.functions.geo import Point
+from leadlink.functions.transliteration import transliterate
+from leadlink.operators import evaluation
 from leadlink.operators.candidates import stage_of
+from leadlink.plans.steps import Steps
 from leadlink.session import spread
 from leadlink.sources.warehouse import read_input
 
@@ -68,10 +71,38 @@ def edit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def name_measure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how well each name measure separates matches from non-matches, with and without transliteration."""
+    labels = Steps(spark, data_dir).labels()
+    names = labels.select("match_label", *[text.normalize(name).alias(name) for name in _NAMES])
+    spellings = [
+        F.struct(F.lit(spelling).alias("spelling"), *[spell(F.col(name)).alias(name) for name in _NAMES])
+        for spelling, spell in {"as_written": lambda name: name, "transliterated": transliterate}.items()
+    ]
+    left, right = map(F.col, _NAMES)
+    measures = {
+        "edit_similarity": 1 - similarity.normalized_distance(F.levenshtein(left, right), left, right),
+        "token_set_score": similarity.token_set_score(left, right),
+        "jaro_winkler": fuzzy.jaro_winkler(left, right),
+        "plain_ratio": fuzzy.ratio(left, right),
+        "token_sort_ratio": fuzzy.token_sort_ratio(left, right),
+        "token_set_ratio": fuzzy.token_set_ratio(left, right),
+        "weighted_ratio": fuzzy.weighted_ratio(left, right),
+    }
+    # Scores that are equal on paper should tie, however their last bits were rounded.
+    scored = (
+        names.select("match_label", F.inline(F.array(*spellings)))
+        .withColumns({name: F.round(score, 9) for name, score in measures.items()})
+        .unpivot(["match_label", "spelling"], list(measures), "measure", "score")
+    )
+    return evaluation.area_under_roc(scored, ["measure", "spelling"], "score")
+
+
 def registration_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the company registration numbers that the two sides share."""
     shared = text.shared_registrations("left_registration_number", "right_registration_number")
-    return _pairs(spark, data_dir).select("pair_id", shared.alias("n_shared")).withColumn("has_overlap", F.col("n_shared") > 0)
+    counted = _pairs(spark, data_dir).select("pair_id", shared.alias("n_shared"))
+    return counted.withColumn("has_overlap", F.col("n_shared") > 0)
 
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:

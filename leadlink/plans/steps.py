@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlink.functions.columns import any_of
-from leadlink.operators import candidates, inputs, labels, listings, pairs, postprocess, score_log, scoring
+from leadlink.operators import candidates, inputs, instant, labels, listings, pairs, postprocess, score_log, scoring
 from leadlink.operators.features import labelled_features
 from leadlink.operators.markets import Names, among, countries_of, market_sources
 from leadlink.operators.preprocess import prepare_sides
-from leadlink.session import materialize
 from leadlink.settings import CRM_SOURCE, DEFAULT_RULES, LEFT, RIGHT, SIDES, CandidateRules
 from leadlink.sources import sheets
 from leadlink.sources.warehouse import read_input
@@ -49,14 +48,15 @@ class Steps:
     def screened(self, *sides: str, feed: DataFrame | None = None) -> DataFrame:
         """The judged pairings of listings and markets. The scope is also put as plain filters, for the scan."""
         sources = {LEFT: self.lead_sources, RIGHT: [self.right_source]}
-        feeds = self.feeds(*sides)
+        feed = self.table("listings") if feed is None else feed
         in_scope = among("country_iso", self._countries) & any_of(among("lead_source", sources[side]) for side in sides)
         lookups = map(self.table, ("crm_accounts", "crm_leads", "record_types", "rejected_leads"))
-        return inputs.screen_listings((feed or self.table("listings")).where(in_scope), feeds, *lookups)
+        return inputs.screen_listings(feed.where(in_scope), self.feeds(*sides), *lookups)
 
     def unmatched_leads(self, published: DataFrame | None = None) -> DataFrame:
         """The left input rows of a delta run."""
-        return inputs.input_rows(inputs.still_unmatched(self.screened(LEFT), published or self.table("published_matches")))
+        published = self.table("published_matches") if published is None else published
+        return inputs.input_rows(inputs.still_unmatched(self.screened(LEFT), published))
 
     def changed_records(self, run_date: date, lookback_days: int) -> DataFrame:
         """The right input rows of a delta run."""
@@ -69,12 +69,14 @@ class Steps:
     def prepared(self, *sides: str) -> DataFrame:
         return prepare_sides(self.inputs(*sides), self.table("markets"))
 
-    def halves(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+    def halves(self, columns: Sequence[str] = pairs.COMPARED_COLUMNS) -> tuple[DataFrame, DataFrame]:
         """The prepared leads and CRM records as the two halves of a pair, stored for repeated scans."""
-        return pairs.stored_halves(self.prepared(*SIDES), *columns)
+        return pairs.stored_halves(self.prepared(*SIDES), columns)
 
-    def right_half(self) -> DataFrame:
-        return pairs.as_side(materialize(self.prepared(RIGHT), "processed"), RIGHT)
+    def matcher(self, model_version: str) -> Callable[[DataFrame], DataFrame]:
+        """``instant.answer_requests`` with the CRM side and the models made ready, for any number of calls."""
+        records, models = instant.searchable(self.prepared(RIGHT), RIGHT), self.models(model_version)
+        return lambda requests: instant.answer_requests(requests, records, self.table("markets"), models)
 
     def candidates(self, rules: CandidateRules = DEFAULT_RULES) -> DataFrame:
         return candidates.find_candidates(*self.halves(), rules=rules)
@@ -82,9 +84,10 @@ class Steps:
     def models(self, version: str, thresholds: Mapping[str, float] | None = None) -> DataFrame:
         return scoring.stored_models(self.table("model_catalogue"), version, thresholds)
 
-    def scores(self) -> DataFrame:
-        """The latest usable score of each logged pair."""
-        return score_log.latest_scores(self.table("pair_scores"))
+    def scores(self, model_version: str | None = None) -> DataFrame:
+        """The latest usable score of each logged pair, by any model or by those of one version."""
+        log = self.table("pair_scores")
+        return score_log.latest_scores(log if model_version is None else log.where(log.model_version == model_version))
 
     def priorities(self) -> DataFrame:
         return postprocess.crm_priorities(self.table("crm_accounts"), self.table("crm_leads"))

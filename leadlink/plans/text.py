@@ -33,8 +33,9 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phonetic_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode names and streets by sound, after removing stop words, so that misspellings get equal codes."""
-    prepared = _prepared_deliveries(spark, data_dir)
-    return prepared.selectExpr("listing_id", "name_stop_phonetic AS name_phonetic", "street_stop_phonetic AS street_phonetic")
+    return _prepared_deliveries(spark, data_dir).selectExpr(
+        "listing_id", "name_stop_phonetic AS name_phonetic", "street_stop_phonetic AS street_phonetic"
+    )
 
 
 def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:

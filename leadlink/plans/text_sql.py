@@ -10,7 +10,8 @@ _DELIVERIES = "SELECT DISTINCT ON (listing_id) * FROM listings"
 NORMALIZE_NAMES = f"""
     SELECT listing_id, name_norm, street_norm, {sql.without_stop_words("name_norm")} AS name_stop,
         {sql.without_stop_words("street_norm")} AS street_stop
-    FROM (SELECT *, {sql.normalize("restaurant_name")} AS name_norm, {sql.normalize("restaurant_address")} AS street_norm
+    FROM (SELECT *, {sql.normalize("restaurant_name")} AS name_norm,
+            {sql.normalize("restaurant_address")} AS street_norm
         FROM ({_DELIVERIES}) LEFT JOIN ({DISTINCT_MARKETS}) USING (global_entity_id))"""
 
 PHONETIC_CODES = f"""

@@ -69,17 +69,16 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(
-    rows: DataFrame, name: str, measure: Column, keep: Column | None = None
-) -> tuple[DataFrame, float | None]:
-    """``materialize``, also returning one aggregate over all ``rows`` that is computed during the write.
+def materialize_measured(rows: DataFrame, name: str, *measures: Column, keep: Column | None = None) -> tuple:
+    """The result of ``materialize``, followed by aggregates over ``rows`` that are computed during the write.
 
-    With ``keep`` only the rows that meet that condition are stored.
+    With ``keep`` all rows are measured, but only those that meet that condition are stored.
     """
     observation = Observation()
-    observed = rows.observe(observation, measure.alias("measure"))
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    observed = rows.observe(observation, *[measure.alias(label) for label, measure in named.items()])
     stored = materialize(observed if keep is None else observed.where(keep), name)
-    return stored, observation.get["measure"]
+    return stored, *map(observation.get.get, named)
 
 
 def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:

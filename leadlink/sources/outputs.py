@@ -103,7 +103,9 @@ TRAINED_MODELS = TableSpec("trained_models", INPUT_SCHEMAS["model_catalogue"])
 TRAINING_METRICS = TableSpec(
     "training_metrics", "run_name string, model_type string, data_split string, metric string, metric_value double"
 )
-TUNING_LOG = TableSpec("tuning_log", "run_name string, model_type string, setting string, f1_score double, kept boolean")
+TUNING_LOG = TableSpec(
+    "tuning_log", "run_name string, model_type string, setting string, f1_score double, kept boolean"
+)
 REGISTERED_MODELS = TableSpec(
     "registered_models",
     "model_type string, model_name string, model_version string, features string, threshold double, date_modified date",
@@ -120,7 +122,8 @@ LIVE_LEADS = TableSpec(
 QUARANTINED_FEED = QUARANTINED_LISTINGS.named("quarantined_feed")
 ANSWERS = TableSpec(
     "answers",
-    "line_id bigint, line_status string, n_compared bigint, right_row_id string, match_prob double, predicted_label int",
+    """line_id bigint, line_status string, n_compared bigint, right_row_id string, match_prob double,
+    predicted_label int""",
 )
 LATEST_SCORES = PREDICTION_CACHE.named("latest_scores")
 BEST_MATCHES = TableSpec(

@@ -1,9 +1,10 @@
-"""The CSV sheets in which field staff say which CRM record an unmatched lead really is."""
+"""CSV: exports, and the sheets in which field staff say which CRM record an unmatched lead really is."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadlink.functions.columns import first_that_applies, is_true, with_computed
 from leadlink.operators.ranking import running_total
@@ -82,6 +83,13 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select("line_id", "sheet_name", "received_on", "csv_line")
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read exported rows by the names in their header. Other columns are ignored, and ``null`` is a missing value."""
+    given = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True)
+    columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+    return given.replace(["", "null"], None).select(*columns)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export to a new folder with a header. Every value is quoted, so that ids and post codes stay text."""
     rows.write.csv(

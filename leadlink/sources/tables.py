@@ -149,7 +149,8 @@ class Table:
         if upserts := [write for write in writes[1:] if write.kind == "upsert"]:
             key = F.struct(*self.spec.key).alias("_key")
             newest = self._scan(upserts).groupBy(key).agg(F.max("write").alias("_replaced_by"))
-            rows = lookup(rows.select("*", key), newest, ["_key"]).where("_replaced_by IS NULL OR write >= _replaced_by")
+            rows = lookup(rows.select("*", key), newest, ["_key"])
+            rows = rows.where("_replaced_by IS NULL OR write >= _replaced_by")
         return rows.where("cleared IS NULL")
 
     def _scan(self, writes: list[_Write]) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadlink.session import run_side_by_side
+
 INPUT_SCHEMAS = {
     "listings": """
         listing_id bigint, country_iso string, global_entity_id string, lead_provider string,
@@ -80,6 +82,9 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def check_inputs(spark: SparkSession, data_dir: str, *tables: str) -> None:
     """Refuse stored tables that lack a declared column, which a scan would silently read as null."""
-    for table in tables:
+
+    def check(table: str) -> None:
         stored = spark.read.parquet(input_path(data_dir, table)).schema
         check_columns(table, stored, StructType.fromDDL(INPUT_SCHEMAS[table]), allow_extra=True)
+
+    run_side_by_side(spark, check, tables)

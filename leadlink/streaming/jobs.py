@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlink.operators import instant, listings, postprocess, score_log, sightings
+from leadlink.operators import listings, postprocess, score_log, sightings
 from leadlink.operators.listings import LEAD_KEY
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize
@@ -33,7 +33,9 @@ def stream_listing_upsert(
             live.upsert(changed.where("isdeleted IS NOT TRUE").select(*live.columns), clear=changed.where("isdeleted"))
 
         feed = job.read(data_dir, "listings", batches)
-        newest = listings.newest_version("isdeleted", "restaurant_name", "phone_number", "restaurant_lat", "restaurant_long")
+        newest = listings.newest_version(
+            "isdeleted", "restaurant_name", "phone_number", "restaurant_lat", "restaurant_long"
+        )
         versions = feed.where(listings.has_lead_key()).groupBy(*LEAD_KEY).agg(newest.alias("version"))
         job.start("leads", versions.select(*LEAD_KEY, "version.*"), apply_changes)
         job.start(
@@ -53,14 +55,12 @@ def stream_instant_match(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Answer sheet lines as they arrive, appending to ``answers``. A broken line gets an empty answer."""
-    steps = Steps(spark, data_dir)
-    records, settings, models = steps.right_half(), steps.table("markets"), materialize(steps.models(model_version), "models")
+    match = Steps(spark, data_dir).matcher(model_version)
     with StreamJob(spark, "instant_match", output_dir) as job:
         answers = job.table(outputs.ANSWERS)
 
         def answer(lines: DataFrame, batch_id: int) -> None:
-            answered = instant.answer_requests(lines, records, settings, models)
-            answers.append(answered.select(*answers.columns), label=f"batch-{batch_id}")
+            answers.append(match(lines).select(*answers.columns), label=f"batch-{batch_id}")
 
         job.start("answers", sheets.parse_lines(job.read(data_dir, "audit_lines", batches)), answer)
     return answers.read()
@@ -72,9 +72,9 @@ def stream_best_match(
     """Keep each lead's best match current in ``best_matches``; when a newer score refuses it, the next takes over."""
     priorities = materialize(Steps(spark, data_dir).priorities(), "priorities")
     with StreamJob(spark, "best_match", output_dir) as job:
-        best = job.table(outputs.BEST_MATCHES)
+        latest, best = job.table(outputs.LATEST_SCORES), job.table(outputs.BEST_MATCHES)
         log = job.read(data_dir, "pair_scores", batches).where(postprocess.has_well_formed_ids())
-        refresh = roll_up(job.table(outputs.LATEST_SCORES), best, lambda scores: postprocess.best_matches(scores, priorities))
+        refresh = roll_up(latest, best, lambda scores: postprocess.best_matches(scores, priorities))
         job.start("scores", score_log.latest_predictions(log), refresh)
     return best.read()
 

@@ -218,4 +218,6 @@ def _add_models(catalogue: list[dict]) -> None:
     ]
     for number, (name, model_type, threshold, model_json) in enumerate(newer_entries, 1_000):
         entry = {"entry_id": number, "model_name": name, "model_type": model_type, "model_version": "4"}
-        catalogue.append(entry | {"features": "['haversine', 'b', 'c','d']", "threshold": threshold, "model_json": model_json})
+        catalogue.append(
+            entry | {"features": "['haversine', 'b', 'c','d']", "threshold": threshold, "model_json": model_json}
+        )

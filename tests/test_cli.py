@@ -17,7 +17,8 @@ def parsed(command_line: str) -> dict:
 
 
 def test_options_are_read_by_the_types_of_the_jobs_arguments():
-    assert parsed("match_run_delta in --markets A B --run-date 2024-10-01 --shards 3 --rules near_km=1.5 --dry-run") == {
+    options = "--markets A B --run-date 2024-10-01 --shards 3 --rules near_km=1.5 --dry-run"
+    assert parsed(f"match_run_delta in {options}") == {
         "job": runs.match_run_delta,
         "markets": ["A", "B"],
         "run_date": date(2024, 10, 1),

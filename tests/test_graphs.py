@@ -21,7 +21,9 @@ def test_clusters_of_the_scoring_log(spark, awkward_dir, duck):
 def test_long_chains_hubs_and_self_links_form_clusters(spark):
     chain = [f"c{number}" for number in random.Random(1).sample(range(300), 300)]
     links = [*pairwise(chain), *[(f"s{number}", "zhub") for number in range(300)], ("me", "me"), ("x", "y"), ("y", "x")]
-    assert_same_rows(link_clusters(frame(spark, links, "left_row_id string, right_row_id string")), brute_force.clusters(links))
+    assert_same_rows(
+        link_clusters(frame(spark, links, "left_row_id string, right_row_id string")), brute_force.clusters(links)
+    )
 
 
 def test_assignment_of_the_scoring_log(spark, awkward_dir, duck):
@@ -34,6 +36,8 @@ def test_a_chain_of_displacements_longer_than_one_batch_is_settled_exactly(spark
     chance = random.Random(2)
     chain = [(f"lead{(step + 1) // 2}", f"record{step // 2}", "maps", 1, 1 - step / 1000) for step in range(600)]
     contested = {(f"l{chance.randrange(60)}", f"r{chance.randrange(20)}") for _ in range(300)}
-    pairs = chain + [(lead, record, lead[-1], chance.randint(1, 2), chance.choice([0.6, 0.9])) for lead, record in sorted(contested)]
+    pairs = chain + [
+        (lead, record, lead[-1], chance.randint(1, 2), chance.choice([0.6, 0.9])) for lead, record in sorted(contested)
+    ]
     assigned = assign_one_to_one(frame(spark, pairs, ACCEPTED), sequential_batch=200)
     assert_same_rows(assigned, brute_force.greedy_assignment(pairs))

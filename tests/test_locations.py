@@ -25,7 +25,9 @@ def rmse(observed: list[tuple], lat: float, lng: float) -> float:
 
 def exact_sightings(name: str, count: int) -> list[tuple]:
     chance, (lat, lng) = random.Random(name), TRUE_POINTS[name]
-    spots = [(lat + chance.uniform(-0.03, 0.03), (lng + chance.uniform(-0.03, 0.03) + 180) % 360 - 180) for _ in range(count)]
+    spots = [
+        (lat + chance.uniform(-0.03, 0.03), (lng + chance.uniform(-0.03, 0.03) + 180) % 360 - 180) for _ in range(count)
+    ]
     return [(name, *spot, brute_force.km(*spot, lat, lng)) for spot in spots]
 
 

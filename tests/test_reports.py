@@ -19,7 +19,10 @@ from tests.helpers import assert_same_rows, duckdb_over, tables_like
 
 def test_good_lines_are_stored_and_broken_ones_quarantined(spark, awkward_dir, duck, out):
     audits.audit_sheet_ingest(spark, awkward_dir, output_dir=out)
-    assert_same_rows(outputs.SHEET_LINES.at(spark, out).read(), duck.sql(f"SELECT * EXCLUDE (line_status) FROM ({audits_sql.GOOD_LINES})"))
+    assert_same_rows(
+        outputs.SHEET_LINES.at(spark, out).read(),
+        duck.sql(f"SELECT * EXCLUDE (line_status) FROM ({audits_sql.GOOD_LINES})"),
+    )
     broken = f"""SELECT line_id, sheet_name, csv_line
         FROM audit_lines JOIN ({audits_sql.AUDIT_SHEET_INGEST}) USING (line_id) WHERE line_status = 'malformed'"""
     assert_same_rows(outputs.QUARANTINED_LINES.at(spark, out).read(), duck.sql(broken))
@@ -28,7 +31,8 @@ def test_good_lines_are_stored_and_broken_ones_quarantined(spark, awkward_dir, d
 def test_an_audit_reads_and_writes_csv_files(spark, awkward_dir, tmp_path, out):
     # A made-up CRM record and made-up sheets, one of them with a deliberately cut line.
     record = {"listing_id": 1, "country_iso": "XA", "lead_provider": "p", "lead_source": "crm", "lead_id": "007"}
-    record |= {"restaurant_name": ' Say "hi", \\', "restaurant_post_code": "00100", "restaurant_lat": 1.0, "restaurant_long": 2.0}
+    record |= {"restaurant_name": ' Say "hi", \\', "restaurant_post_code": "00100"}
+    record |= {"restaurant_lat": 1.0, "restaurant_long": 2.0}
     sheet_dir = tmp_path / "sheets"
     sheet_dir.mkdir()
     header = sheet_line(name=" Vendor name\\", grid="GRID")
@@ -39,9 +43,14 @@ def test_an_audit_reads_and_writes_csv_files(spark, awkward_dir, tmp_path, out):
     data_dir = tables_like(awkward_dir, tmp_path / "tables", listings=[record])
     result = audits.distance_audit(spark, data_dir, sheet_dir=str(sheet_dir), output_dir=out)
     assert_same_rows(result.select("line_id", "grid", "haversine_distance"), [(3, "007", 0.0), (5, "7", None)])
-    exported = [row for path in Path(out, "distance_audit").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
+    exported = [
+        row
+        for path in Path(out, "distance_audit").glob("*.csv")
+        for row in csv.DictReader(path.read_text().splitlines())
+    ]
     (found,) = (row for row in exported if row["listing_id"])
-    assert (found["grid"], found["restaurant_post_code"], found["restaurant_name"]) == ("007", "00100", record["restaurant_name"])
+    assert (found["grid"], found["restaurant_post_code"]) == ("007", "00100")
+    assert found["restaurant_name"] == record["restaurant_name"]
 
 
 def test_coverage_estimates_are_within_five_percent(spark, test_data):

@@ -45,7 +45,10 @@ def test_a_sharded_run_resumes_and_replaces_only_its_own_scope(spark, awkward_di
 
 
 def test_a_dry_run_names_its_targets_and_writes_nothing(spark, awkward_dir, out):
-    full, delta = (runs.match_run(spark, awkward_dir, run_type=kind, dry_run=True, output_dir=out).collect() for kind in runs.RUN_TYPES)
+    full, delta = (
+        runs.match_run(spark, awkward_dir, run_type=kind, dry_run=True, output_dir=out).collect()
+        for kind in runs.RUN_TYPES
+    )
     assert [step.stage for step in full] == list(runs.RUN_STAGES)
     assert not {step.target for step in full} & {step.target for step in delta}
     assert not Path(out).exists()
@@ -112,14 +115,18 @@ def test_the_union_counts_repeated_rows_and_runs_once(spark, awkward_dir, duck,
     stage = outputs.STAGE_CANDIDATES.named("candidates_geo_geo").at(spark, out)
     stage.append(stage.read())
     for sources in (["maps"], None):
-        united = candidates.generate_candidates(spark, awkward_dir, stages=["union"], lead_sources=sources, output_dir=out)
+        united = candidates.generate_candidates(
+            spark, awkward_dir, stages=["union"], lead_sources=sources, output_dir=out
+        )
     assert_same_rows(united, duck.sql(candidates_sql.CANDIDATES_UNION))
 
 
 def test_predictions_are_appended_with_overridden_thresholds(spark, awkward_dir, out):
     outputs.MATCHED.at(spark, out).create(frame(spark, [("a", "b", "XZ", "old", 1, 1.0)], outputs.MATCHED.schema))
     options = {"thresholds": {"geo": 0.0, "non-geo": 1.1}, "model_name": "XA", "append": True, "output_dir": out}
-    outcomes = prediction.predict_matches(spark, awkward_dir, **options).select("model_name", "model_type", "predicted_label")
+    outcomes = prediction.predict_matches(spark, awkward_dir, **options).select(
+        "model_name", "model_type", "predicted_label"
+    )
     assert set(rows_of(outcomes)) == {("XZ", "old", 1), ("XA", "geo", 1), ("XA", "non-geo", 0)}
 
 
@@ -127,7 +134,9 @@ def test_a_second_refresh_is_served_wholly_from_the_cache(spark, awkward_dir, ou
     cache = outputs.PREDICTION_CACHE.named("prediction_cache_v4").at(spark, out)
     first = rows_of(prediction.prediction_cache_refresh(spark, awkward_dir, output_dir=out))
     size = cache.read().count()
-    assert_same_rows(prediction.prediction_cache_refresh(spark, awkward_dir, output_dir=out), [(*row[:-1], True) for row in first])
+    assert_same_rows(
+        prediction.prediction_cache_refresh(spark, awkward_dir, output_dir=out), [(*row[:-1], True) for row in first]
+    )
     assert cache.read().count() == size
 
 
@@ -154,4 +163,6 @@ def test_shop_answers_are_appended_once_per_day(spark, awkward_dir, duck, out):
 
 def test_a_model_version_is_registered_once(spark, awkward_dir, duck, out):
     evaluation.catalogue_register(spark, awkward_dir, output_dir=out)
-    assert_same_rows(evaluation.catalogue_register(spark, awkward_dir, output_dir=out), duck.sql(evaluation_sql.CATALOGUE_REGISTER))
+    assert_same_rows(
+        evaluation.catalogue_register(spark, awkward_dir, output_dir=out), duck.sql(evaluation_sql.CATALOGUE_REGISTER)
+    )

@@ -10,11 +10,12 @@ from pyspark.errors import SparkRuntimeException
 from leadlink.operators import scoring
 from leadlink.operators.features import select_features
 from leadlink.plans.audits_sql import GOOD_LINES
+from leadlink.plans.candidates_sql import CANDIDATES_UNION
 from leadlink.plans.evaluation import catalogue_features
 from leadlink.plans.evaluation_sql import CATALOGUE_FEATURES
-from leadlink.plans.prediction import match_one
-from leadlink.plans.prediction_sql import INSTANT_MATCH
-from leadlink.sources import outputs
+from leadlink.plans.prediction import match_one, predict_csv
+from leadlink.plans.prediction_sql import INSTANT_MATCH, PREDICT_MATCHES
+from leadlink.sources import outputs, sheets
 from leadlink.sources.warehouse import INPUT_SCHEMAS
 from tests.helpers import assert_same_rows, frame
 
@@ -29,14 +30,21 @@ LEAVES = [{"leaf": 1}, {"leaf": 2}, {"leaf": 3}]
 def log_odds(spark, model: dict, distances: list) -> list[float]:
     entry = {"entry_id": 1, "model_name": "XA", "model_type": "geo", "model_version": "9", "threshold": 0.5}
     catalogue = frame(spark, [entry | {"model_json": json.dumps(model)}], INPUT_SCHEMAS["model_catalogue"])
-    pairs = [{"left_row_id": str(n), "country_iso": "XA", "model_type": "geo", "haversine": km} for n, km in enumerate(distances)]
-    scored = scoring.with_match_prob(frame(spark, pairs, outputs.FEATURES.schema), scoring.stored_models(catalogue, "9"))
+    pairs = [
+        {"left_row_id": str(n), "country_iso": "XA", "model_type": "geo", "haversine": km}
+        for n, km in enumerate(distances)
+    ]
+    scored = scoring.with_match_prob(
+        frame(spark, pairs, outputs.FEATURES.schema), scoring.stored_models(catalogue, "9")
+    )
     return [math.log(row.match_prob / (1 - row.match_prob)) for row in scored.orderBy("left_row_id").collect()]
 
 
 def test_trees_send_low_high_missing_and_unknown_features_their_ways(spark):
     trees = [[node(), *LEAVES], [{"leaf": 0.25}], [node("country_iso"), *LEAVES]]
-    assert log_odds(spark, {"intercept": -3, "trees": trees}, [1 - 1e-12, 1.0, None]) == pytest.approx([1.25, 2.25, 3.25])
+    assert log_odds(
+        spark, {"intercept": -3, "trees": trees}, [1 - 1e-12, 1.0, None]
+    ) == pytest.approx([1.25, 2.25, 3.25])
 
 
 def test_missing_and_unknown_features_add_nothing_to_a_linear_model(spark):
@@ -69,10 +77,18 @@ def test_a_single_request_gets_the_answer_it_would_get_in_a_batch(spark, awkward
     request_and_answer = duck.sql(f"""
         SELECT global_entity_id, vendor_name, address, phone, latitude, longitude, a.* EXCLUDE (line_id)
         FROM ({GOOD_LINES}) JOIN ({INSTANT_MATCH}) a USING (line_id) ORDER BY n_compared DESC, line_id""").fetchall()[0]
-    request = dict(zip(["market", "name", "address", "phone", "latitude", "longitude"], request_and_answer[:6], strict=True))
+    request = dict(
+        zip(["market", "name", "address", "phone", "latitude", "longitude"], request_and_answer[:6], strict=True)
+    )
     assert_same_rows(match_one(spark, awkward_dir, **request), [request_and_answer[6:]])
 
 
+def test_exported_candidates_get_the_predictions_of_a_run(spark, awkward_dir, duck, out):
+    candidates = frame(spark, duck.sql(CANDIDATES_UNION).fetchall(), outputs.CANDIDATES.schema)
+    sheets.write_csv(candidates.select(*reversed(candidates.columns)), out)
+    assert_same_rows(predict_csv(spark, awkward_dir, path=out), duck.sql(PREDICT_MATCHES))
+
+
 def test_a_model_is_found_by_key_in_the_exported_document(spark, awkward_dir, duck, out):
     found = catalogue_features(spark, awkward_dir, model_key="XA_4", output_dir=out)
     assert_same_rows(found, duck.sql(CATALOGUE_FEATURES).filter("model_key = 'XA_4'"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leadlink.functions import fuzzy, similarity
 from leadlink.plans.names import approx_name_neighbours
 from leadlink.plans.names_sql import EXACT_NAME_NEIGHBOURS
-from leadlink.plans.similarity import fuzzy_ratios, weighted_ratio
+from leadlink.plans.similarity import fuzzy_ratios, name_measure_ranking, weighted_ratio
 from tests import brute_force
 from tests.awkward_tables import ODD_TEXTS, short_name
 from tests.helpers import assert_same_rows, duckdb_over, frame, rows_of, tables_like
@@ -26,7 +26,10 @@ def text_pairs() -> list[tuple]:
 def test_token_set_score_follows_its_definition(spark, text_pairs):
     profiles = similarity.token_profile("a"), similarity.token_profile("b")
     scored = frame(spark, text_pairs, "a string, b string").select(
-        "*", similarity.token_set_score("a", "b"), similarity.token_set_score("b", "a"), similarity.profile_score(*profiles)
+        "*",
+        similarity.token_set_score("a", "b"),
+        similarity.token_set_score("b", "a"),
+        similarity.profile_score(*profiles),
     )
     assert rows_of(scored) == [(a, b, *[brute_force.token_set_score(a, b)] * 3) for a, b in text_pairs]
 
@@ -45,7 +48,9 @@ def test_the_cheap_bound_never_loses_a_pair(spark, text_pairs, threshold):
 def test_long_texts_count_to_their_last_character(spark):
     stem = "x" * 3000
     pair = frame(spark, [(f"{stem}a", f"{stem}b")], "a string, b string")
-    scores = pair.select(similarity.token_set_score("a", "b"), fuzzy.ratio("a", "b") / 100, fuzzy.jaro_winkler("a", "b"))
+    scores = pair.select(
+        similarity.token_set_score("a", "b"), fuzzy.ratio("a", "b") / 100, fuzzy.jaro_winkler("a", "b")
+    )
     assert_same_rows(scores, [(3000 / 3001, 3000 / 3001, 1 - 0.4 / 3001)])
 
 
@@ -75,6 +80,31 @@ def test_ratios_follow_their_definitions(spark, awkward_dir, tmp_path, text_pair
     assert_same_rows(job(spark, tables_like(awkward_dir, tmp_path, labelled_pairs=judged)), expected)
 
 
+def test_name_measures_are_ranked_by_their_exact_area_under_the_curve(spark, awkward_dir, tmp_path):
+    chance, judged = random.Random(8), []
+    for number in range(200):
+        name, label = short_name(chance), number % 2
+        other = f"{name[1:]}a {short_name(chance)}" if label else short_name(chance)
+        ids = {"pair_id": number, "left_row_id": str(number), "right_row_id": "r"}
+        judged.append(ids | {"left_name": name, "right_name": other, "match_label": label})
+    nameless = judged[0] | {"pair_id": -1, "left_row_id": "nameless", "left_name": " "}
+    ranking = name_measure_ranking(spark, tables_like(awkward_dir, tmp_path, labelled_pairs=[*judged, nameless]))
+
+    definitions = {
+        "edit_similarity": lambda a, b: 1 - brute_force.edit_distance(a, b) / max(len(a), len(b)),
+        "plain_ratio": brute_force.ratio,
+    }
+    assert ranking.count() == 7 * 2
+    for measure, spelling, n_matches, n_others, auc in ranking.collect():
+        score = definitions.get(measure) or getattr(brute_force, measure)
+        accented = "é" if spelling == "as_written" else "e"
+        names = [[pair[side].replace("é", accented).strip() for side in ("left_name", "right_name")] for pair in judged]
+        expected = brute_force.area_under_roc(
+            [pair["match_label"] for pair in judged], [round(score(*pair), 9) for pair in names]
+        )
+        assert (n_matches, n_others, auc) == (100, 100, pytest.approx(expected))
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_approximate_neighbours_are_true_ones_and_nearly_all(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

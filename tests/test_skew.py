@@ -40,7 +40,9 @@ def half_on_one_key(spark, rows: int, id_name: str = "id"):
     return spark.range(rows, numPartitions=8).select(key.alias("key"), F.col("id").alias(id_name))
 
 
-def test_a_tiled_join_finds_every_pair_once_and_spreads_the_hot_key(spark, as_if_large):
+@pytest.mark.parametrize("max_listed_keys", [1000, 10], ids=["all keys listed", "heavy keys listed"])
+def test_a_tiled_join_finds_every_pair_once_and_spreads_the_hot_key(spark, as_if_large, monkeypatch, max_listed_keys):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", max_listed_keys)
     left, right = half_on_one_key(spark, 400, "a"), half_on_one_key(spark, 240, "b")
     tiled = tiled_join(left, right, ["key"], left_id="a", right_id="b", min_tile_work=100)
     found = tiled.select("key", "a", "b", F.spark_partition_id().alias("task")).collect()
@@ -75,7 +77,9 @@ def test_groups_are_cut_to_their_first_row_before_the_shuffle(spark):
 def test_top_rows_are_exact_below_and_above_the_limit_that_spark_handles(spark, limit):
     rows = half_on_one_key(spark, 30_000)
     expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
-    assert_same_rows(ranking.top_per_group(rows, ["key"], [F.desc("id")], limit, "place"), expected.where(f"place <= {limit}"))
+    assert_same_rows(
+        ranking.top_per_group(rows, ["key"], [F.desc("id")], limit, "place"), expected.where(f"place <= {limit}")
+    )
 
 
 def test_ranks_continue_across_the_tasks_that_share_a_group(spark, as_if_large):
@@ -89,7 +93,9 @@ def test_ranks_continue_across_the_tasks_that_share_a_group(spark, as_if_large):
 def test_quantiles_are_exact(spark, as_if_large):
     chance = random.Random(5)
     groups = {"many": [chance.random() for _ in range(1000)], None: [1.0, 1.0, 2.0, 7.0], "one": [3.0], "none": []}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key string, x double")
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in [*values, None]], "key string, x double"
+    )
     shares = {"lowest": 0.0, "p25": 0.25, "median": 0.5, "highest": 1.0}
     expected = [
         (key, len(values), *(np.quantile(values, list(shares.values())).tolist() if values else [None] * 4))

@@ -49,9 +49,13 @@ def test_distances_hold_on_the_date_line_and_between_opposite_points(spark):
 @pytest.mark.parametrize("radius_km", [0.05, 2.0, 40.0, 3000.0, 15_000.0])
 def test_a_radius_join_finds_each_near_pair_once(spark, radius_km):
     left, right = scattered(1, 25, 2 * radius_km), scattered(2, 25, 2 * radius_km)
-    expected = [(a[1], b[1]) for a in left for b in right if a[0] == b[0] and brute_force.km(*a[2:], *b[2:]) <= radius_km]
+    expected = [
+        (a[1], b[1]) for a in left for b in right if a[0] == b[0] and brute_force.km(*a[2:], *b[2:]) <= radius_km
+    ]
     nowhere = [("A", "x", None, None)]
-    found = radius_join(half(spark, "left", left + nowhere), half(spark, "right", right + nowhere), ["global_entity_id"], radius_km)
+    found = radius_join(
+        half(spark, "left", left + nowhere), half(spark, "right", right + nowhere), ["global_entity_id"], radius_km
+    )
     assert_same_rows(found.select("left_row_id", "right_row_id"), expected)
 
 
@@ -60,10 +64,14 @@ def test_nearest_records_are_exact_at_any_distance_and_density(spark):
     crowded = [("A", f"near{row[1]}", *row[2:]) for row in scattered(5, 10, 0.01)[len(CENTRES) :]]
     right = [*scattered(3, 30, 20), *stacked, *crowded, ("C", "only", 5.0, 5.0), ("A", "nowhere", None, None)]
     far = [("A", f"far{row[1]}", *row[2:]) for row in scattered(6, 5, 6000)]
-    left = [*scattered(4, 10, 30), *far, ("A", "on", 10.0, 10.0), ("C", "across", -5.0, -170.0), ("D", "alone", 1.0, 1.0)]
+    left = [
+        *scattered(4, 10, 30), *far, ("A", "on", 10.0, 10.0), ("C", "across", -5.0, -170.0), ("D", "alone", 1.0, 1.0)
+    ]
     expected = []
     for market, lead, *point in left:
-        by_distance = sorted((brute_force.km(*point, *b[2:]), b[1]) for b in right if b[0] == market and b[2] is not None)
+        by_distance = sorted(
+            (brute_force.km(*point, *b[2:]), b[1]) for b in right if b[0] == market and b[2] is not None
+        )
         expected += [(lead, rank, record, km) for rank, (km, record) in enumerate(by_distance[:3], 1)]
     found = nearest_records(half(spark, "left", left), half(spark, "right", right), 3, leaf_records=4)
     assert_same_rows(found.select("left_row_id", "near_rank", "right_row_id", "distance_km"), expected)

@@ -23,7 +23,9 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
-def test_a_stream_resumes_after_a_stop_and_picks_up_later_files(spark, awkward_dir, duck, tmp_path, out, name, streamed):
+def test_a_stream_resumes_after_a_stop_and_picks_up_later_files(
+    spark, awkward_dir, duck, tmp_path, out, name, streamed
+):
     job, data_dir = getattr(jobs, name), str(tmp_path / "tables")
     shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns(f"{streamed}.parquet"))
     arrivals, rows = Path(data_dir, f"{streamed}.parquet"), stored_table(awkward_dir, streamed)

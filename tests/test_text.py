@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlink.functions import row_ids, text, transliteration
+from leadlink.functions.sql import register_sql_functions
 from leadlink.operators.ascii_names import with_ascii_spelling
 from leadlink.plans.inputs import shard_assignment
 from leadlink.plans.text import romanize_hangul, transliterate_all_scripts
@@ -26,7 +27,9 @@ def test_normalizing_follows_unicode_and_is_idempotent(spark):
 
 
 def test_stop_words_go_and_the_other_tokens_keep_order_and_repeats(spark):
-    cases = [("b cafe a b cafes", ["cafe", None]), ("cafe", ["cafe"]), ("cafe bar", ["cafe bar"]), ("x", None), (None, [])]
+    cases = [
+        ("b cafe a b cafes", ["cafe", None]), ("cafe", ["cafe"]), ("cafe bar", ["cafe bar"]), ("x", None), (None, [])
+    ]
     result = frame(spark, cases, "name string, stop array<string>").select(text.without_stop_words("name", "stop"))
     assert rows_of(result) == [("b a b cafes",), (None,), ("cafe bar",), ("x",), (None,)]
 
@@ -52,8 +55,10 @@ def test_address_words_are_removed_from_names(spark):
 def test_composed_and_decomposed_accents_fold_alike(spark):
     letters = [chr(code) for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))]
     decomposed = [unicodedata.normalize("NFD", letter) for letter in letters]
-    assert applied(spark, transliteration.fold_accents, letters) == applied(spark, transliteration.fold_accents, decomposed)
-    assert applied(spark, transliteration.transliterate, ["straße ǽ œøđðłıþ bếm й 한글"]) == ["strasse ae oeoddlith bem й hangeul"]
+    folded = applied(spark, transliteration.fold_accents, letters)
+    assert folded == applied(spark, transliteration.fold_accents, decomposed)
+    spelled = applied(spark, transliteration.transliterate, ["straße ǽ œøđðłıþ bếm й 한글"])
+    assert spelled == ["strasse ae oeoddlith bem й hangeul"]
 
 
 def test_case_folding_is_complete(spark):
@@ -78,7 +83,9 @@ def test_only_korean_names_are_romanized(spark, awkward_dir, tmp_path):
 
 
 def test_other_scripts_get_ascii_spellings(spark):
-    cases = {"Москва Café": "moskva cafe", "北京": "beijing", "كباب ٣": "kbab 3", "Straße": "strasse", "🍕": None, None: None}
+    cases = {
+        "Москва Café": "moskva cafe", "北京": "beijing", "كباب ٣": "kbab 3", "Straße": "strasse", "🍕": None, None: None
+    }
     assert dict(rows_of(with_ascii_spelling(frame(spark, zip(cases), "name string"), "name", "spelled"))) == cases
 
 
@@ -97,6 +104,16 @@ def test_row_ids_survive_packing(spark):
     assert rows_of(unpacked) == [*fields, (None,) * 4]
 
 
+def test_row_ids_can_be_used_in_sql(spark):
+    register_sql_functions(spark)
+    result = spark.sql(
+        """SELECT id, lead_source_of(id), lead_id_of(id), lead_id_of('a|b')
+        FROM (SELECT pack_row_id('M', 'p', 'maps', :lead) AS id)""",
+        args={"lead": "5%|x"},
+    )
+    assert rows_of(result) == [("M|p|maps|5%25%7Cx", "maps", "5%|x", None)]
+
+
 def test_shards_are_even_and_can_be_listed_one_by_one(spark, medium_dir):
     assigned = shard_assignment(spark, medium_dir).collect()
     for shard in range(3):

@@ -25,7 +25,8 @@ from tests.helpers import assert_same_rows, duckdb_over, frame, stored_table
 @pytest.fixture(scope="module")
 def name_scores(medium_dir) -> dict[int, float]:
     """The single feature that every model has to do better than."""
-    return dict(duckdb_over(medium_dir).sql(f"SELECT pair_id, coalesce(tokenset_name_stop, 0) FROM ({TRAINING_FEATURES})").fetchall())
+    scores = f"SELECT pair_id, coalesce(tokenset_name_stop, 0) FROM ({TRAINING_FEATURES})"
+    return dict(duckdb_over(medium_dir).sql(scores).fetchall())
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +37,13 @@ def trained(spark, medium_dir, tmp_path_factory) -> tuple[str, list]:
 
 def areas(rows: list, name_scores: dict) -> tuple[float, float]:
     labels = [row.match_label for row in rows]
-    return area_under_roc(labels, [row.match_prob for row in rows]), area_under_roc(labels, [name_scores[row.pair_id] for row in rows])
+    of_model = area_under_roc(labels, [row.match_prob for row in rows])
+    return of_model, area_under_roc(labels, [name_scores[row.pair_id] for row in rows])
 
 
 def f1(rows: list, accepts) -> float:
-    return 2 * sum(accepts(row) and row.match_label for row in rows) / sum(accepts(row) + row.match_label for row in rows)
+    found = sum(accepts(row) and row.match_label for row in rows)
+    return 2 * found / sum(accepts(row) + row.match_label for row in rows)
 
 
 @pytest.mark.parametrize("model_type", MODEL_TYPES)
@@ -66,7 +69,9 @@ def test_a_training_run_leaves_models_predictions_and_metrics(spark, trained, na
 def test_test_labels_influence_nothing(spark, medium_dir, trained, out):
     stored = outputs.TRAINING_FEATURES.named("training_features_20240930")
     features = stored.at(spark, trained[0]).read()
-    flipped = features.selectExpr("* EXCEPT (match_label)", "if(labelled_on >= '2024-07-01', 1 - match_label, match_label) match_label")
+    flipped = features.selectExpr(
+        "* EXCEPT (match_label)", "if(labelled_on >= '2024-07-01', 1 - match_label, match_label) match_label"
+    )
     stored.at(spark, out).create(flipped)
     again = training.train_match_models(spark, medium_dir, features_of=DEFAULT_RUN_DATE, output_dir=out)
     assert_same_rows(again.select("pair_id", "match_prob"), [(row.pair_id, row.match_prob) for row in trained[1]], 1e-6)
@@ -107,26 +112,33 @@ def test_exported_trees_predict_what_mllib_does(spark):
     for number in range(400):
         km, score = chance.choice([None, 0.0, 0.5, chance.random()]), chance.random()
         label = int((km is None or km > 0.7) != (score + chance.gauss(0, 0.1) > 0.6))
-        pairs.append({"pair_id": number, "model_type": "geo", "match_label": label} | dict(zip(features, (km, score), strict=True)))
+        values = {"haversine": km, "tokenset_name_stop": score}
+        pairs.append({"pair_id": number, "model_type": "geo", "match_label": label} | values)
     rows = frame(spark, pairs, outputs.TRAINING_FEATURES.schema).coalesce(1)
     fitted = FittedModel("any", "geo", features, 0.5, fit_boosted(rows, features, TreeSetting(3, 3, 0.3)))
     scored = scoring.with_match_prob(rows, scoring.stored_models(catalogue_entries(spark, [fitted], "1"), "1"), "any")
 
     examples = VectorAssembler(inputCols=features, outputCol="features").transform(rows.fillna(-1.0))
-    own = GBTClassifier(labelCol="match_label", maxDepth=3, maxIter=3, stepSize=0.3, seed=0).fit(examples).transform(examples)
-    assert_same_rows(scored.select("pair_id", "match_prob"), [(row.pair_id, float(row.probability[1])) for row in own.collect()])
+    learner = GBTClassifier(labelCol="match_label", maxDepth=3, maxIter=3, stepSize=0.3, seed=0)
+    own = learner.fit(examples).transform(examples)
+    assert_same_rows(
+        scored.select("pair_id", "match_prob"), [(row.pair_id, float(row.probability[1])) for row in own.collect()]
+    )
 
 
 @pytest.mark.parametrize("labels", [[], [1, 1], [0]])
 def test_without_both_labels_a_model_is_constant(spark, labels):
     rows = frame(spark, [(label, 1.0) for label in labels], "match_label int, haversine double")
-    assert list(fit_linear(rows, ["haversine"])) == list(fit_boosted(rows, ["haversine"], TreeSetting(2, 2, 0.1))) == ["intercept"]
+    assert list(fit_linear(rows, ["haversine"])) == ["intercept"]
+    assert list(fit_boosted(rows, ["haversine"], TreeSetting(2, 2, 0.1))) == ["intercept"]
 
 
 def test_the_training_set_is_stored_whole_and_counted_per_country(spark, awkward_dir, duck, out):
     training.training_set_union(spark, awkward_dir, output_dir=out)
     assert set(duck.table("labelled_pairs").columns) < set(spark.read.parquet(str(Path(out, "training_pairs"))).columns)
-    assert_same_rows(outputs.TRAINING_COUNTS.at(spark, out).read(), duck.sql(TRAINING_SET_UNION).aggregate("country_iso, count(*)"))
+    assert_same_rows(
+        outputs.TRAINING_COUNTS.at(spark, out).read(), duck.sql(TRAINING_SET_UNION).aggregate("country_iso, count(*)")
+    )
 
 
 def test_feature_definitions_can_create_a_table(spark, awkward_dir, out):

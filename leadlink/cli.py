@@ -88,8 +88,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
     job, data_dir, save, show = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
+    if "output_dir" in options and "run_date" in _options_of(job) and "run_date" not in options:
+        parser.error("--output-dir needs --run-date here, since a run with an earlier run's date counts as its repeat")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("leadlink").setLevel(logging.INFO)
     result = job(build_session(), data_dir, **options)
@@ -99,21 +102,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=False)
 
 
-def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+def _options_of(job: Job) -> dict[str, inspect.Parameter]:
     fixed = set()
     if "options" in inspect.signature(job).parameters:
         job, fixed = _GENERAL_JOBS[inspect.getmodule(job)]
-    hints = typing.get_type_hints(job)
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY and name not in fixed:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                required=required,
-                default=argparse.SUPPRESS,
-                help=None if required or parameter.default is None else f"default: {parameter.default}",
-                **_how_to_read(hints[name]),
-            )
+    parameters = inspect.signature(job, eval_str=True).parameters.items()
+    return {name: option for name, option in parameters if option.kind is option.KEYWORD_ONLY and name not in fixed}
+
+
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    for name, option in _options_of(job).items():
+        required = option.default is option.empty
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            required=required,
+            default=argparse.SUPPRESS,
+            help=None if required or option.default is None else f"default: {option.default}",
+            **_how_to_read(option.annotation),
+        )
 
 
 def _how_to_read(hint) -> dict:

@@ -1,7 +1,12 @@
-"""Row ids pack ``market|provider|source|lead_id``, escaping ``%`` and ``|`` inside the fields."""
+"""Row ids pack ``market|provider|source|lead_id``, escaping ``%`` and ``|`` inside the fields.
+
+All functions take the names of columns.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +17,8 @@ def _replace(text: Column | str, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def pack(market: Column | str, provider: Column | str, source: Column | str, lead_id: Column | str) -> Column:
+@cache
+def pack(market: str, provider: str, source: str, lead_id: str) -> Column:
     """The row id of the four fields; null if any of them is null."""
     pieces = []
     for value in (market, provider, source, lead_id):
@@ -20,30 +26,32 @@ def pack(market: Column | str, provider: Column | str, source: Column | str, lea
     return F.concat(*pieces[1:])
 
 
-def is_well_formed(row_id: Column | str) -> Column:
+@cache
+def is_well_formed(row_id: str) -> Column:
     """Whether the id has exactly four fields, which may be empty."""
     return F.octet_length(row_id) - F.octet_length(_replace(row_id, "|", "")) == 3
 
 
-def field(row_id: Column | str, name: str) -> Column:
+@cache
+def field(row_id: str, name: str) -> Column:
     """One of ``ID_FIELDS``, unescaped; null if the id is not well formed."""
     escaped = F.split_part(row_id, F.lit("|"), F.lit(ID_FIELDS.index(name) + 1))
     return F.when(is_well_formed(row_id), _replace(_replace(escaped, "%7C", "|"), "%25", "%"))
 
 
-def unpack(row_id: Column | str) -> list[Column]:
+def unpack(row_id: str) -> list[Column]:
     """All four fields, each under its own name."""
     return [field(row_id, name).alias(name) for name in ID_FIELDS]
 
 
-def shard_of(row_id: Column | str, shards: int) -> Column:
+def shard_of(row_id: str, shards: int) -> Column:
     """A stable shard number from 0 to ``shards - 1`` that depends on nothing but the id."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
     return F.pmod(F.xxhash64(row_id), F.lit(shards)).cast("int")
 
 
-def in_shard(row_id: Column | str, shard: int, shards: int) -> Column:
+def in_shard(row_id: str, shard: int, shards: int) -> Column:
     if not 0 <= shard < shards:
         raise ValueError(f"shard {shard} is outside a total of {shards}")
     return F.lit(True) if shards == 1 else shard_of(row_id, shards) == shard

@@ -32,7 +32,8 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return ~text.rlike(_NOT_SPACE)
+    # Most texts start with a visible ASCII character, which a comparison tells much faster than a pattern.
+    return ~(text.between("!", "~") | text.rlike(_NOT_SPACE))
 
 
 def is_ascii(text: Column | str) -> Column:

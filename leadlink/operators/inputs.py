@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadlink.functions import row_ids
 from leadlink.functions.columns import first_that_applies
 from leadlink.operators.listings import current_versions
-from leadlink.operators.skew import join_settings
+from leadlink.operators.skew import join_small
 
 KEPT = "kept"
 
@@ -40,7 +40,7 @@ def screen_listings(
     ``lead_id`` alone, so the listings are shuffled for them once at most.
     """
     feed = ["country_iso", "lead_source"]
-    wanted = join_settings(listings.drop("global_entity_id"), market_sources.select(*feed), feed, "left_semi")
+    wanted = join_small(listings.drop("global_entity_id"), market_sources.select(*feed), feed, "left_semi")
     account_columns = ("branch_type", "revenue_model__c", "translated_account_name__c", "legal_name__c")
     rejected = rejected_leads.select("lead_id", F.lit(True).alias("is_rejected")).distinct()
 
@@ -54,7 +54,7 @@ def screen_listings(
         .join(rejected, "lead_id", "left")
     )
     return (
-        join_settings(looked_up, market_sources, feed, "inner")
+        join_small(looked_up, market_sources, feed, "inner")
         .withColumns({"account": in_own_market("account"), "prospect": in_own_market("prospect")})
         .withColumn("outcome", _outcome())
     )
@@ -64,7 +64,7 @@ def _crm_records(records: DataFrame, record_types: DataFrame, name: str, *column
     """One row per grid, with what the rules need to know about it in the struct ``name``."""
     columns = ("global_entity_id", "record_type", "special_characteristics__c", *columns)
     return (
-        join_settings(records, record_types, ["recordtypeid"])
+        join_small(records, record_types, ["recordtypeid"])
         .select(F.col("grid__c").alias("lead_id"), *columns)
         .distinct()
         .select("lead_id", F.struct(*columns).alias(name))

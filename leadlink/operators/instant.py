@@ -9,7 +9,7 @@ from leadlink.operators import pairs
 from leadlink.operators.features import with_features
 from leadlink.operators.preprocess import prepare_columns
 from leadlink.operators.scoring import with_match_prob
-from leadlink.operators.skew import join_settings
+from leadlink.operators.skew import join_small
 from leadlink.operators.spatial import radius_join
 from leadlink.session import materialize
 from leadlink.settings import DEFAULT_RULES, LEFT
@@ -49,7 +49,7 @@ def answer_requests(
         "latitude AS lat",
         "longitude AS lng",
     )
-    prepared = prepare_columns(join_settings(submitted, settings, ["global_entity_id"], "inner"))
+    prepared = prepare_columns(join_small(submitted, settings, ["global_entity_id"], "inner"))
     around = radius_join(searchable(prepared, LEFT), records, ["global_entity_id"], radius_km)
     offer = F.struct((-F.col("match_prob")).alias("doubt"), *ANSWER_COLUMNS[1:])
     answers = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlink.operators.pairs import PAIR_KEY
 from leadlink.operators.ranking import first_per_group
-from leadlink.operators.skew import join_settings
+from leadlink.operators.skew import join_small
 
 
 def _valid(judgements: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def training_pairs(judgements: DataFrame, market_settings: DataFrame, pinned_ver
     """
     countries = market_settings.select(F.substring_index("global_entity_id", "_", -1).alias("country_iso"))
     origin = F.substring_index(F.substring_index("source_table", ".", -1), "_", 1)
-    kept = join_settings(judgements, countries, ["country_iso"], "left_semi").withColumn("origin", origin)
+    kept = join_small(judgements, countries, ["country_iso"], "left_semi").withColumn("origin", origin)
     for pinned_origin, version in pinned_versions.items():
         kept = kept.where((F.col("origin") != pinned_origin) | (F.col("model_version") == version))
     return kept

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.operators.skew import join_settings
+from leadlink.operators.skew import join_small
 from leadlink.settings import CRM_SOURCE, LEFT, RIGHT, SIDES, require_known
 
 Names = Sequence[str] | None
@@ -57,4 +57,4 @@ def market_sources(
 
 def with_stop_words(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Add the ``stop_words`` of each row's market; null for an unknown market."""
-    return join_settings(rows, settings.select("global_entity_id", "stop_words"), ["global_entity_id"])
+    return join_small(rows, settings.select("global_entity_id", "stop_words"), ["global_entity_id"])

@@ -7,6 +7,7 @@ can still hold one of its nearest records, so it is compared with a handful of r
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from leadlink.functions.geo import Point
 from leadlink.operators import pairs
 from leadlink.operators.ranking import top_per_group
 from leadlink.operators.skew import lookup
-from leadlink.session import materialize, materialize_measured
+from leadlink.session import materialize, materialize_measured, task_count
 
 # The descent ends at the first level where no cube holds more records than this.
 LEAF_RECORDS = 64
@@ -50,8 +51,11 @@ def nearest_records(left: DataFrame, right: DataFrame, k: int, leaf_records: int
     cubes, last_crowded = materialize_measured(_cubes(records), "cubes", crowded_level)
     depth = min((last_crowded or 0) + 1, _DEEPEST_LEVEL)
 
-    spots = left.where(F.isnotnull("left_lat")).groupBy(*_SPOT).agg(F.min("left_row_id").alias("spot_id"))
+    spots = left.select(*_SPOT).dropna().distinct().withColumn("spot_id", F.monotonically_increasing_id())
+    # Storing the spots fixes their ids. Each is then weighed against many cubes, so all cores should take part.
+    spots = materialize(spots, "spots").repartition(task_count(left.sparkSession), "spot_id")
     frontier = spots.withColumns(_position("left_")).withColumns(_cube_at(F.lit(0)))
+    frontier = frontier.withColumn("certain_within", F.lit(math.inf))
     for level in range(1, depth + 1):
         frontier = _descend(frontier, cubes.where(F.col("level") == level), k)
 
@@ -95,15 +99,17 @@ def _distances_to_box() -> dict[str, Column]:
 
 def _descend(frontier: DataFrame, cubes: DataFrame, k: int) -> DataFrame:
     """Replace each spot's cubes by those of their children that may hold one of its ``k`` nearest records."""
-    # Once k records are certain to lie within some distance, a cube that begins beyond it is out.
+    # The k closest cubes hold at least k records, and so may a single one. A cube that begins beyond them is out.
     by_reach = Window.partitionBy("spot_id").orderBy("at_most")
-    suffices = F.sum("n_records").over(by_reach) >= k
     whole_spot = by_reach.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_k_cubes = F.nth_value("at_most", k).over(whole_spot)
+    in_one_cube = F.min(F.when(F.col("n_records") >= k, F.col("at_most"))).over(whole_spot)
+    in_reach = F.col("at_least") <= F.col("certain_within") + _POSITION_ERROR
     return (
         lookup(frontier, cubes, _CUBE, "inner")
         .withColumns(_distances_to_box())
-        .withColumn("certain_within", F.when(suffices, F.col("at_most")))
-        .withColumn("certain_within", F.min("certain_within").over(whole_spot))
-        .where(f"certain_within IS NULL OR at_least <= certain_within + {_POSITION_ERROR}")
-        .selectExpr(*_SPOT, "spot_id", *_AXES, *[f"child_{axis} AS cube_{axis}" for axis in _AXES])
+        .where(in_reach)
+        .withColumn("certain_within", F.least("certain_within", in_k_cubes, in_one_cube))
+        .where(in_reach)
+        .selectExpr(*_SPOT, "spot_id", "certain_within", *_AXES, *[f"child_{axis} AS cube_{axis}" for axis in _AXES])
     )

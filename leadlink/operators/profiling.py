@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from leadlink.functions import text
-from leadlink.functions.columns import with_computed
 from leadlink.operators.ranking import summarize_with_quantiles
+from leadlink.operators.skew import lookup
+from leadlink.session import materialize
 from leadlink.settings import CRM_SOURCE
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -93,21 +94,24 @@ def source_coverage(listings: DataFrame) -> DataFrame:
 
 def shared_phones(leads: DataFrame, min_names: int) -> DataFrame:
     """The phone numbers under which at least ``min_names`` differently named businesses are listed."""
-    cleaned = with_computed(
-        leads.where(F.isnotnull("phone_number")),
-        {"phone_digits": text.phone_digits("phone_number"), "name": text.normalize("restaurant_name")},
+    cleaned = leads.where(F.col("phone_number").rlike("[0-9]")).select(
+        text.phone_digits("phone_number").alias("phone_digits"),
+        text.normalize("restaurant_name").alias("name"),
+        "country_iso",
+        "lead_source",
     )
+    cleaned = materialize(cleaned, "phones")
+    # Nearly all numbers belong to one business, so the costlier figures wait until these are gone.
+    n_names = cleaned.groupBy("phone_digits").agg(F.count_distinct("name").alias("n_names"))
     return (
-        cleaned.where(F.isnotnull("phone_digits"))
-        .groupBy("phone_digits")
+        lookup(cleaned, n_names.where(F.col("n_names") >= min_names), ["phone_digits"], "inner")
+        .groupBy("phone_digits", "n_names")
         .agg(
-            F.count_distinct("name").alias("n_names"),
             F.count("*").alias("n_leads"),
             F.count_if(F.col("lead_source") == CRM_SOURCE).alias("n_crm"),
             F.count_distinct("country_iso").alias("n_countries"),
             F.mode("lead_source", deterministic=True).alias("top_source"),
         )
-        .where(F.col("n_names") >= min_names)
     )
 
 

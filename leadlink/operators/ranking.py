@@ -22,8 +22,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     spark = rows.sparkSession
 
     def cut(uncut: DataFrame, *partition: Column | str) -> DataFrame:
-        numbered = uncut.withColumn(rank, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
-        return numbered.where(F.col(rank) <= limit)
+        # Sorting is fast when the first eight bytes decide. Ids share theirs, so a hash goes first.
+        window = Window.partitionBy(F.xxhash64(*partition), *partition).orderBy(*order)
+        return uncut.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
     if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = cut(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark))))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadlink.functions.columns import is_true, let, sum_of, with_computed
 from leadlink.operators.catalogue import STRICT_JSON, entries_in_force
 from leadlink.operators.features import FEATURES
-from leadlink.operators.skew import join_settings
+from leadlink.operators.skew import join_small
 from leadlink.settings import MODEL_TYPES, require_known
 
 _MODEL_SCHEMA = f"""
@@ -49,7 +49,7 @@ def with_match_prob(features: DataFrame, models: DataFrame, model_name: Column |
     Each row is scored by the model named after its country, unless ``model_name`` forces another.
     """
     named = features.withColumn("model_name", F.col("country_iso") if model_name is None else F.lit(model_name))
-    with_model = join_settings(named, models, ["model_name", "model_type"], "inner")
+    with_model = join_small(named, models, ["model_name", "model_type"], "inner")
     scored = with_computed(with_model, {"match_prob": _match_prob()})
     label = (F.col("match_prob") >= F.col("threshold")).cast("int")
     return scored.withColumn("predicted_label", label).drop("threshold", "intercept", "weights", "trees")

@@ -18,9 +18,9 @@ MAX_LISTED_KEYS = 1_000_000
 # Work is counted in comparisons. Shuffling and sorting a row costs about as much as this many.
 _WORK_PER_ROW = 50
 _WORK_PER_TASK = 10_000_000
-_MAX_TASKS = 50_000
-# Several tiles per task even out the luck of their hashes.
-_TILES_PER_TASK = 16
+_MAX_TASKS = 40_000
+# Many tiles per task even out the luck of their hashes and the differing cost of their comparisons.
+_TILES_PER_TASK = 50
 MIN_TILE_WORK = 50_000
 
 
@@ -36,16 +36,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return hashed_rows.join(hashed_table, ["_key_hash", *on], how).drop("_key_hash")
 
 
-def join_settings(rows: DataFrame, settings: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join the distinct rows of ``settings``, which derive from one stored table that should be small.
+def join_small(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join the distinct rows of ``small``, which derive from one stored table that is usually tiny.
 
     They are broadcast if that table's files are within ``MAX_BROADCAST_FILE_BYTES``, and otherwise
     joined like any large table.
     """
-    paths = settings.inputFiles()
-    if paths and files.total_size(rows.sparkSession, paths) <= MAX_BROADCAST_FILE_BYTES:
-        return rows.join(F.broadcast(settings.coalesce(1).distinct()), list(on), how)
-    return lookup(rows, settings.distinct(), on, how)
+    stored_in = small.inputFiles()
+    if stored_in and files.fit_within(rows.sparkSession, stored_in, MAX_BROADCAST_FILE_BYTES):
+        return rows.join(F.broadcast(small.coalesce(1).distinct()), list(on), how)
+    return lookup(rows, small.distinct(), on, how)
 
 
 def tiled_join(

@@ -12,6 +12,7 @@ from leadlink.operators import candidates, inputs, instant, labels, listings, pa
 from leadlink.operators.features import labelled_features
 from leadlink.operators.markets import Names, among, countries_of, market_sources
 from leadlink.operators.preprocess import prepare_sides
+from leadlink.session import spread
 from leadlink.settings import CRM_SOURCE, DEFAULT_RULES, LEFT, RIGHT, SIDES, CandidateRules
 from leadlink.sources import sheets
 from leadlink.sources.warehouse import read_input
@@ -105,4 +106,4 @@ class Steps:
 
     def claims(self) -> DataFrame:
         """The good lines of the field staff's sheets."""
-        return sheets.good_lines(self.table("audit_lines"))
+        return sheets.good_lines(spread(self.table("audit_lines")))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,10 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The combined length in bytes of files named as ``DataFrame.inputFiles`` names them."""
+def fit_within(spark: SparkSession, uris: Iterable[str], max_bytes: int) -> bool:
+    """Whether files, named as ``DataFrame.inputFiles`` names them, are no larger than this together."""
     located = (_locate(spark, unquote(uri)) for uri in uris)
-    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+    sizes = (file_system.getFileStatus(location).getLen() for file_system, location in located)
+    return all(total <= max_bytes for total in accumulate(sizes))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlink.operators.skew import lookup
+from leadlink.operators.skew import join_small, lookup
 from leadlink.session import scratch_folder
+from leadlink.settings import require_known
 from leadlink.sources import files
 from leadlink.sources.warehouse import check_columns
 
@@ -77,6 +79,15 @@ class Table:
         """The current rows; none if nothing has been written yet."""
         return self._current_rows().selectExpr(*self.columns)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with some row of ``keys``, whose columns are part of the table's key.
+
+        The other rows are dropped as they are scanned, before any upserts are merged.
+        """
+        require_known("key column", keys.columns, self.spec.key)
+        rows = self._current_rows(lambda scan: join_small(scan, keys, keys.columns, "left_semi"))
+        return rows.selectExpr(*self.columns)
+
     def read_flagging(self, label: str, flag: str) -> DataFrame:
         """The current rows, with a boolean column ``flag`` for those written under ``label``."""
         written_under = F.regexp_extract("write", _WRITE_NAME, 3) == label
@@ -143,12 +154,12 @@ class Table:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
         return self
 
-    def _current_rows(self) -> DataFrame:
+    def _current_rows(self, narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
         writes = self._live_writes()
-        rows = self._scan(writes)
+        rows = narrow(self._scan(writes))
         if upserts := [write for write in writes[1:] if write.kind == "upsert"]:
             key = F.struct(*self.spec.key).alias("_key")
-            newest = self._scan(upserts).groupBy(key).agg(F.max("write").alias("_replaced_by"))
+            newest = narrow(self._scan(upserts)).groupBy(key).agg(F.max("write").alias("_replaced_by"))
             rows = lookup(rows.select("*", key), newest, ["_key"])
             rows = rows.where("_replaced_by IS NULL OR write >= _replaced_by")
         return rows.where("cleared IS NULL")

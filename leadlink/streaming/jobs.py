@@ -29,7 +29,7 @@ def stream_listing_upsert(
         live, quarantine = job.table(outputs.LIVE_LEADS), job.table(outputs.QUARANTINED_FEED)
 
         def apply_changes(changed: DataFrame, _batch_id: int) -> None:
-            changed = materialize(changed, "changed_leads")
+            changed = job.store_batch(changed)
             live.upsert(changed.where("isdeleted IS NOT TRUE").select(*live.columns), clear=changed.where("isdeleted"))
 
         feed = job.read(data_dir, "listings", batches)
@@ -60,7 +60,7 @@ def stream_instant_match(
         answers = job.table(outputs.ANSWERS)
 
         def answer(lines: DataFrame, batch_id: int) -> None:
-            answers.append(match(lines).select(*answers.columns), label=f"batch-{batch_id}")
+            answers.append(match(job.store_batch(lines)).select(*answers.columns), label=f"batch-{batch_id}")
 
         job.start("answers", sheets.parse_lines(job.read(data_dir, "audit_lines", batches)), answer)
     return answers.read()

@@ -13,14 +13,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlink.operators.skew import lookup
-from leadlink.session import scratch_folder
+from leadlink.session import scratch_folder, task_count
 from leadlink.sources import files
 from leadlink.sources.tables import Table, TableSpec
 from leadlink.sources.warehouse import INPUT_SCHEMAS, input_path, read_input
 
 DEFAULT_BATCHES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Every state partition writes files in every batch, so there should be no more than the data needs.
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 
@@ -31,6 +34,7 @@ class StreamJob:
         self.spark = spark
         self.output_dir = output_dir or scratch_folder(spark)
         self._state_dir = f"{self.output_dir}/streams/{name}"
+        self._state_partitions = spark.sparkContext.defaultParallelism
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> StreamJob:
@@ -51,9 +55,12 @@ class StreamJob:
         """Stream an input table's files with its declared schema, in about ``batches`` micro-batches."""
         if batches < 1:
             raise ValueError("there must be at least one batch")
-        folder = input_path(data_dir, table)
+        folder, arrived = input_path(data_dir, table), read_input(self.spark, data_dir, table)
+        n_rows = arrived.count()
+        needed = min(n_rows // _ROWS_PER_STATE_PARTITION, task_count(self.spark))
+        self._state_partitions = max(self._state_partitions, needed)
         if not files.is_folder(self.spark, folder):
-            folder = self._split_file(read_input(self.spark, data_dir, table), batches)
+            folder = self._split_file(arrived, math.ceil(n_rows / batches))
         n_files = len(self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(folder).inputFiles())
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", max(math.ceil(n_files / batches), 1)).parquet(folder)
@@ -61,16 +68,28 @@ class StreamJob:
     def start(self, name: str, rows: DataFrame, handle_batch: BatchHandler) -> None:
         """Pass each batch's new or changed rows to ``handle_batch``, which must be safe to repeat."""
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self._state_dir}/{name}")
-        self._queries.append(writer.foreachBatch(handle_batch).trigger(availableNow=True).start())
+        # A query takes its number of state partitions from the setting that it finds at its first start.
+        configured = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
+        try:
+            self._queries.append(writer.foreachBatch(handle_batch).trigger(availableNow=True).start())
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+    def store_batch(self, batch: DataFrame) -> DataFrame:
+        """Store a batch for repeated scans and read it in the job's own session, where adaptive execution is on."""
+        path = f"{scratch_folder(self.spark)}/batch"
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
 
-    def _split_file(self, rows: DataFrame, parts: int) -> str:
+    def _split_file(self, rows: DataFrame, rows_per_file: int) -> str:
         """Spark streams folders only, so a table that is one file is copied to one, unchanged and once."""
         landing = f"{self._state_dir}/landing"
         for attempt in files.list_names(self.spark, landing):
             if files.exists(self.spark, f"{landing}/{attempt}/_SUCCESS"):
                 return f"{landing}/{attempt}"
         folder = f"{landing}/{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(folder)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         return folder
 
 
@@ -80,10 +99,9 @@ def roll_up(details: Table, summary: Table, summarize: Callable[[DataFrame], Dat
     Streaming state then stays one small value per detail row. Keeping all details of a summary
     key in a single state value instead would put a hot key's whole history into one task.
     """
-    key = list(summary.spec.key)
 
     def handle_batch(changed: DataFrame, _batch_id: int) -> None:
-        touched = details.upsert(changed).read_last_write().select(*key).distinct()
-        summary.upsert(summarize(lookup(details.read(), touched, key, "left_semi")))
+        touched = details.upsert(changed).read_last_write().select(*summary.spec.key)
+        summary.upsert(summarize(details.read_matching(touched)))
 
     return handle_batch

@@ -41,6 +41,12 @@ def test_wrong_command_lines_are_refused(command_line):
         parsed(command_line)
 
 
+def test_a_kept_run_needs_its_date(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["match_run_delta", "in", "--output-dir", "out"])
+    assert "--run-date" in capsys.readouterr().err
+
+
 def test_a_result_is_saved(spark, awkward_dir, duck, out, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["shared_phone_numbers", awkward_dir, "--save", out])

@@ -3,27 +3,42 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from leadlink.cli import all_jobs
 from tests.helpers import assert_same_rows, physical_plan
 
-STATED_JOBS = [
-    pytest.param(job, statement, id=name)
-    for name, job in all_jobs().items()
+JOBS = all_jobs()
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
     if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
-]
+}
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
 
 
-@pytest.mark.parametrize(("job", "statement"), STATED_JOBS)
-def test_job_returns_what_its_sql_states(spark, awkward_dir, duck, job, statement):
-    result, expected = job(spark, awkward_dir), duck.sql(statement)
+@pytest.fixture(scope="module")
+def running(request, spark, awkward_dir):
+    """The selected jobs, run several at a time, as one job on small tables leaves most cores idle."""
+
+    def run(name: str):
+        result = JOBS[name](spark, awkward_dir)
+        return result, result.collect()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_returns_what_its_sql_states(running, duck, name):
+    (result, rows), expected = running[name].result(), duck.sql(STATEMENTS[name])
     assert result.columns == expected.columns
     assert [SQL_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes] == list(map(str, expected.types))
-    wanted = expected.fetchall()
-    assert wanted, "the comparison would be empty"
-    assert_same_rows(result, wanted)
+    assert rows, "the comparison would be empty"
+    assert_same_rows(rows, expected)
     plan = physical_plan(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]

@@ -4,6 +4,8 @@ import random
 from itertools import product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from leadlink.functions import fuzzy, similarity
@@ -59,6 +61,14 @@ def test_jaro_winkler_follows_its_definition(spark, text_pairs):
     assert_same_rows(scored, [(a, b, brute_force.jaro_winkler(a, b)) for a, b in text_pairs])
 
 
+@settings(deadline=None, max_examples=500, database=None)
+@given(st.text("ab 𠀋", min_size=1, max_size=14), st.text("abc 𠀋", min_size=1, max_size=70))
+def test_the_fast_character_comparisons_equal_the_literal_ones(first, second):
+    assert fuzzy._jaro_winkler(first, second) == pytest.approx(brute_force.jaro_winkler(first, second))
+    assert fuzzy._ratio(first, second) == pytest.approx(brute_force.ratio(first, second))
+    assert fuzzy._partial_ratio(first, second) == pytest.approx(brute_force.partial_ratio(first, second))
+
+
 def test_jaro_winkler_gives_the_textbook_values(spark):
     pairs = frame(spark, [("MARTHA", "MARHTA"), ("DWAYNE", "DUANE"), ("DIXON", "DICKSONX")], "a string, b string")
     assert rows_of(pairs.select(F.round(fuzzy.jaro_winkler("a", "b"), 3))) == [(0.961,), (0.84,), (0.813,)]

@@ -63,7 +63,7 @@ def test_a_lookup_is_split_on_its_hot_key_even_between_aggregations(spark, as_if
 def test_settings_are_broadcast_only_while_their_files_are_small(spark, as_if_large, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(skew, "MAX_BROADCAST_FILE_BYTES", limit)
     settings = materialize(frame(spark, [(0, "a"), (0, "a")], "key bigint, setting string"), "settings")
-    joined = skew.join_settings(half_on_one_key(spark, 3), settings, ["key"])
+    joined = skew.join_small(half_on_one_key(spark, 3), settings, ["key"])
     assert_same_rows(joined, [(0, 0, "a"), (1, 1, None), (0, 2, "a")])
     assert ("Broadcast" in physical_plan(joined)) == is_broadcast
 

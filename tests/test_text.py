@@ -70,8 +70,10 @@ def test_every_syllable_is_spelled_like_its_unicode_name_up_to_the_final(spark):
     syllables = [chr(code) for code in range(0xAC00, 0xD7A4)]
     finals = ["", *"k k k n n n t l k m l l l p l m p p t t ng t t k t p t".split()]
     names = [unicodedata.name(bare).split()[-1].lower() for bare in syllables[::28]]
-    # Unicode's names predate the Revised Romanization and spell two of the vowels otherwise.
-    expected = [name.replace("weo", "wo").replace("yi", "ui") + final for name in names for final in finals]
+    # Unicode's names predate the Revised Romanization and spell six of the letters otherwise.
+    for older, revised in {"gg": "kk", "dd": "tt", "bb": "pp", "c": "ch", "weo": "wo", "yi": "ui"}.items():
+        names = [name.replace(older, revised) for name in names]
+    expected = [name + final for name in names for final in finals]
     assert applied(spark, transliteration.spell_hangul, syllables) == expected
 
 

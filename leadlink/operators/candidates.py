@@ -39,10 +39,10 @@ class _Route(NamedTuple):
 
 
 _ROUTES = (
-    _Route(GEO_GEO, True, True, by_city=False),
-    _Route(GEO_GEO, True, True, by_phone=True),
-    _Route(GEO_NON, True, False),
-    _Route(NON_ALL, False, None),
+    _Route(GEO_GEO, left_has_point=True, right_has_point=True, by_city=False),
+    _Route(GEO_GEO, left_has_point=True, right_has_point=True, by_phone=True),
+    _Route(GEO_NON, left_has_point=True, right_has_point=False),
+    _Route(NON_ALL, left_has_point=False, right_has_point=None),
 )
 
 
@@ -60,8 +60,8 @@ def find_candidates(
     """All candidates among two halves (see ``pairs.as_side``), with distance, scores and ``candidate_source``.
 
     The stages share a single distance join: a row enters it once for each route that it can take.
-    No pair can meet on two routes, so the result needs no de-duplication. Nearly all neighbours are
-    turned away inside the join by a bound on the name scores that never loses a candidate.
+    No pair can meet on two routes, so the result needs no de-duplication. Names are tested inside
+    the join, and most comparisons end at a bound on the score that never loses a candidate.
     ``condition`` restricts the pairs further. Both halves should come from stored tables.
     """
     require_known("candidate stage", stages, STAGES)

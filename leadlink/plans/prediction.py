@@ -41,6 +41,7 @@ def predict_matches(
     model_version: str = LINEAR_MODEL_VERSION,
     model_name: str | None = None,
     thresholds: Mapping[str, float] | None = None,
+    trained_in: str | None = None,
     markets: Names = None,
     lead_sources: Names = None,
     append: bool = False,
@@ -49,10 +50,13 @@ def predict_matches(
     """Score every candidate with its country's geo or non-geo model and write the ``matched`` table.
 
     ``thresholds`` overrides the stored threshold per model type and ``model_name`` forces one
-    country's models on all. With ``append`` the table keeps its rows and gains the new pairs.
+    name's models on all countries. ``trained_in`` is the output folder of a training job, whose
+    models then stand in for the catalogue. With ``append`` the table keeps its rows and gains the
+    new pairs.
     """
     steps = Steps(spark, data_dir, markets, lead_sources)
-    models = steps.models(model_version, thresholds)
+    catalogue = outputs.TRAINED_MODELS.at(spark, trained_in).read() if trained_in else steps.table("model_catalogue")
+    models = scoring.stored_models(catalogue, model_version, thresholds)
     predicted = scoring.predictions(feature_rows(steps.candidates()), models, model_name)
     table = outputs.MATCHED.at(spark, output_dir)
     return (table.append_missing(predicted) if append else table.overwrite(predicted)).read()

@@ -30,10 +30,21 @@ def _is_shop() -> Column:
     return F.col("lead_source") == SHOP_SOURCE
 
 
+def _in_scope(steps: Steps) -> Column:
+    return among("global_entity_id", steps.markets) & among("lead_source", steps.lead_sources)
+
+
 def _restaurant_answers(steps: Steps) -> DataFrame:
     return postprocess.lead_answers(inputs.input_rows(steps.screened(LEFT).where(~_is_shop())), steps.accepted())
 
 
+def _run_answers(steps: Steps, output_dir: str | None) -> DataFrame:
+    table = outputs.RUN_MATCHES.at(steps.spark, output_dir)
+    if not table.exists():
+        raise FileNotFoundError(f"no full run has written {table.path}")
+    return table.read().where(_in_scope(steps) & ~_is_shop())
+
+
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the scoring log to each pair's latest usable score, with the probability of a match."""
     scores = Steps(spark, data_dir).scores()
@@ -49,10 +60,10 @@ def postprocess_working(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rank each lead's accepted pairs, active accounts first, replacing these markets and sources in ``working``."""
-    in_scope = among("global_entity_id", markets) & among("lead_source", lead_sources)
-    ranked = postprocess.ranked(Steps(spark, data_dir, markets).accepted().where(in_scope))
+    steps = Steps(spark, data_dir, markets, lead_sources)
+    ranked = postprocess.ranked(steps.accepted().where(_in_scope(steps)))
     table = outputs.WORKING.at(spark, output_dir)
-    return table.upsert(ranked, clear=table.read().where(in_scope)).read()
+    return table.upsert(ranked, clear=table.read().where(_in_scope(steps))).read()
 
 
 def postprocess_matches(
@@ -94,18 +105,21 @@ def publish_with_backup(
     *,
     markets: Names = None,
     lead_sources: Names = None,
+    from_run: bool = False,
     run_date: date = DEFAULT_RUN_DATE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Back up ``published``, then replace in it the markets and sources that have new answers.
 
-    Returns both tables, told apart by ``table_role``.
+    The answers follow from the scoring log or, with ``from_run``, are those that full runs left in
+    ``run_matches``. Shop leads are left alone. Returns both tables, told apart by ``table_role``.
     """
     steps = Steps(spark, data_dir, markets, lead_sources)
+    answers = _run_answers(steps, output_dir) if from_run else _restaurant_answers(steps)
     live = published_table(steps, output_dir)
     backup = live.copy_to(outputs.PUBLISHED_BACKUP.at(spark, output_dir))
-    answers = materialize(postprocess.as_published(_restaurant_answers(steps), run_date), "answers")
-    live.overwrite(postprocess.replace_covered(live.read(), answers))
+    fresh = materialize(postprocess.as_published(answers, run_date), "answers")
+    live.overwrite(postprocess.replace_covered(live.read(), fresh))
     return backup.read().select(F.lit("backup").alias("table_role"), "*").union(live.read().select(F.lit("live"), "*"))
 
 

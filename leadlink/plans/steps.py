@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,8 +82,8 @@ class Steps:
     def candidates(self, rules: CandidateRules = DEFAULT_RULES) -> DataFrame:
         return candidates.find_candidates(*self.halves(), rules=rules)
 
-    def models(self, version: str, thresholds: Mapping[str, float] | None = None) -> DataFrame:
-        return scoring.stored_models(self.table("model_catalogue"), version, thresholds)
+    def models(self, version: str) -> DataFrame:
+        return scoring.stored_models(self.table("model_catalogue"), version)
 
     def scores(self, model_version: str | None = None) -> DataFrame:
         """The latest usable score of each logged pair, by any model or by those of one version."""

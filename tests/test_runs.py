@@ -153,6 +153,22 @@ def test_a_market_whose_matches_are_all_gone_is_emptied(spark, awkward_dir, duck
     assert_same_rows(remaining, duck.sql(names_sql.BRAND_MATCH).filter("NOT starts_with(row_id, 'MA_XA|')"))
 
 
+def test_the_answers_of_a_full_run_can_be_published(spark, awkward_dir, duck, out):
+    with pytest.raises(FileNotFoundError):
+        publishing.publish_with_backup(spark, awkward_dir, from_run=True, output_dir=out)
+    answer = {"global_entity_id": "MA_XA", "lead_provider": "p", "lead_source": "maps", "lead_id": "1"}
+    outputs.RUN_MATCHES.at(spark, out).create(frame(spark, [answer], outputs.RUN_MATCHES.schema))
+    publishing.publish_with_backup(spark, awkward_dir, from_run=True, output_dir=out)
+    others = duck.table("published_matches").filter("global_entity_id != 'MA_XA' OR lead_source != 'maps'").fetchall()
+    assert_same_rows(outputs.PUBLISHED.at(spark, out).read(), [*others, (*answer.values(), None, date(2024, 9, 30))])
+
+
+def test_listings_without_a_key_are_quarantined(spark, awkward_dir, duck, out):
+    inputs.current_listings(spark, awkward_dir, output_dir=out)
+    keyless = duck.table("listings").filter("country_iso || lead_provider || lead_id IS NULL").select("listing_id")
+    assert_same_rows(outputs.QUARANTINED_LISTINGS.at(spark, out).read().select("listing_id"), keyless)
+
+
 def test_shop_answers_are_appended_once_per_day(spark, awkward_dir, duck, out):
     publishing.postprocess_shops(spark, awkward_dir, output_dir=out)
     history = publishing.postprocess_shops(spark, awkward_dir, output_dir=out).collect()

@@ -15,6 +15,8 @@ from leadlink.operators import scoring
 from leadlink.operators.features import NAME_FEATURES
 from leadlink.operators.training import FittedModel, TreeSetting, catalogue_entries, fit_boosted, fit_linear
 from leadlink.plans import training
+from leadlink.plans.candidates_sql import CANDIDATES_UNION
+from leadlink.plans.prediction import predict_matches
 from leadlink.plans.training_sql import TRAINING_FEATURES, TRAINING_SET_UNION
 from leadlink.settings import DEFAULT_RUN_DATE, MODEL_TYPES
 from leadlink.sources import outputs
@@ -66,6 +68,13 @@ def test_a_training_run_leaves_models_predictions_and_metrics(spark, trained, na
     assert outputs.TRAINING_METRICS.at(spark, folder).read().where(f"run_name = '{version}'").count() == 2 * 2 * 8
 
 
+def test_a_later_run_applies_the_trained_models(spark, awkward_dir, duck, trained):
+    options = {"trained_in": trained[0], "model_version": "linear-20240930-1", "model_name": training.ALL_COUNTRIES}
+    predicted = predict_matches(spark, awkward_dir, **options).collect()
+    assert_same_rows([row[:2] for row in predicted], duck.sql(CANDIDATES_UNION).select("left_row_id", "right_row_id"))
+    assert {row.predicted_label for row in predicted} == {0, 1}
+
+
 def test_test_labels_influence_nothing(spark, medium_dir, trained, out):
     stored = outputs.TRAINING_FEATURES.named("training_features_20240930")
     features = stored.at(spark, trained[0]).read()

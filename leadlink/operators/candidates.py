@@ -73,7 +73,7 @@ def find_candidates(
         _on_routes(left, LEFT, routes),
         _on_routes(right, RIGHT, routes),
         ["global_entity_id", "route", "route_phone"],
-        route_km[F.col("route")],
+        F.get(route_km, "route"),
         point="route_",
         condition=passes if condition is None else condition & passes,
     )

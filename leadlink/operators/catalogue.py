@@ -31,11 +31,8 @@ def feature_names(listed: Column | str) -> Column:
     return text.words(F.translate(listed, "[]',", ""))
 
 
-def export_document(catalogue: DataFrame, path: str) -> None:
-    """Write the models in force to a new folder as one JSON object, keyed by ``<name>_<version>``."""
-    entries = entries_in_force(catalogue)
-    if entries.count() > MAX_EXPORTED_MODELS:
-        raise ValueError(f"more than {MAX_EXPORTED_MODELS} models do not fit one document; export fewer at a time")
+def described_models(catalogue: DataFrame) -> DataFrame:
+    """The models in force under the key ``<name>_<version>``, each with its features and their stored weights."""
     features = let(
         F.from_json("model_json", "weights map<string, variant>", STRICT_JSON)["weights"],
         lambda weights: F.transform(
@@ -43,13 +40,8 @@ def export_document(catalogue: DataFrame, path: str) -> None:
             lambda name: F.struct(name.alias("name"), _number(F.try_element_at(weights, name)).alias("weight")),
         ),
     )
-    model = F.struct("entry_id", "model_type", "threshold", features.alias("features"))
-    (
-        entries.groupBy(F.concat_ws("_", "model_name", "model_version").alias("model_key"))
-        .agg(F.sort_array(F.collect_list(model)).alias("models"))
-        .agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("model_key", "models"))))))
-        .write.text(path)
-    )
+    key = F.concat_ws("_", "model_name", "model_version").alias("model_key")
+    return entries_in_force(catalogue).select(key, "entry_id", "model_type", "threshold", features.alias("features"))
 
 
 def _number(value: Column) -> Column:
@@ -57,29 +49,38 @@ def _number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
-def read_document(spark: SparkSession, path: str, model_key: str | None = None) -> DataFrame:
-    """One row per feature of every model in an exported document, or of those under ``model_key``."""
-    document = F.from_json("value", _DOCUMENT_SCHEMA)
-    if model_key is not None:
-        document = F.map_filter(document, lambda key, _models: key == model_key)
-    return (
-        spark.read.text(path)
-        .select(F.explode(document).alias("model_key", "models"))
-        .select("model_key", F.inline("models"))
-        .select("*", F.posexplode("features").alias("position", "listed"))
-        .select(
-            "entry_id",
-            (F.col("position") + 1).alias("feature_no"),
-            "model_key",
-            "model_type",
-            F.col("listed.name").alias("feature"),
-            F.size("features").alias("n_features"),
-            "threshold",
-            "listed.weight",
-        )
+def list_features(models: DataFrame) -> DataFrame:
+    """One row per feature of each described model, in the model's order."""
+    return models.select("*", F.posexplode("features").alias("position", "listed")).select(
+        "entry_id",
+        (F.col("position") + 1).alias("feature_no"),
+        "model_key",
+        "model_type",
+        F.col("listed.name").alias("feature"),
+        F.size("features").alias("n_features"),
+        "threshold",
+        "listed.weight",
     )
 
 
+def export_document(models: DataFrame, path: str) -> None:
+    """Write described models to a new folder as one JSON object, which lists the models of each key."""
+    if models.count() > MAX_EXPORTED_MODELS:
+        raise ValueError(f"more than {MAX_EXPORTED_MODELS} models do not fit one document; export fewer at a time")
+    (
+        models.groupBy("model_key")
+        .agg(F.sort_array(F.collect_list(F.struct("entry_id", "model_type", "threshold", "features"))).alias("models"))
+        .agg(F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct("model_key", "models"))))))
+        .write.text(path)
+    )
+
+
+def look_up_model(spark: SparkSession, path: str, model_key: str) -> DataFrame:
+    """The described models that an exported document holds under one key."""
+    under_key = F.try_element_at(F.from_json("value", _DOCUMENT_SCHEMA), F.lit(model_key))
+    return spark.read.text(path).select(F.lit(model_key).alias("model_key"), F.inline(under_key))
+
+
 def retuned_entries(
     catalogue: DataFrame, thresholds: DataFrame, from_version: str, new_version: str, registered_on: date
 ) -> DataFrame:

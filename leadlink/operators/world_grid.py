@@ -24,6 +24,8 @@ FINEST_RESOLUTION = 15
 
 # The grids of odd resolutions are turned anticlockwise by this angle.
 _ODD_TURN = math.asin(math.sqrt(3 / 28))
+# The digit of a child at an odd resolution, by its remainder.
+_ODD_DIGITS = [0, 4, 2, 6, 1, 5, 3]
 # Bit positions in a cell id. Three bits per digit follow the base cell, and unused ones are all set.
 _CELL_MODE_BIT, _RESOLUTION_BIT, _BASE_CELL_BIT = 59, 52, 45
 
@@ -57,22 +59,23 @@ def _with_place(rows: DataFrame, point: Point, resolution: int) -> DataFrame:
     """Add the nearest face and the cell of that face's grid."""
     faces = icosahedron.faces()
 
-    def along(vector) -> Column:
-        return sum_of(F.col("_xyz")[axis] * vector[axis] for axis in range(3))
+    def along(vectors: list, face: Column) -> Column:
+        """How far the point lies along one of a list of vectors, one for each face."""
+        components = F.get(F.lit([vector.tolist() for vector in vectors]), face)
+        return sum_of(F.col("_xyz")[axis] * components[axis] for axis in range(3))
 
-    def along_own(vectors: list) -> Column:
-        components = F.lit([float(component) for vector in vectors for component in vector])
-        return along([components[F.col("_face") * 3 + axis] for axis in range(3)])
+    def height_over(face: Column) -> Column:
+        return F.struct(along([each.centre for each in faces], face).alias("height"), face.alias("face"))
 
-    nearest = F.greatest(*[F.struct(along(face.centre), F.lit(number)) for number, face in enumerate(faces)])
-    turn = _ODD_TURN * (resolution % 2)
-    scale = math.sqrt(7) ** resolution / icosahedron.BASE_SPACING / F.col("_nearest.col1")
-    x = scale * along_own([math.cos(turn) * face.x_axis + math.sin(turn) * face.y_axis for face in faces])
-    y = scale * along_own([math.cos(turn) * face.y_axis - math.sin(turn) * face.x_axis for face in faces])
+    nearest = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(len(faces) - 1)), height_over))
+    cos, sin = math.cos(_ODD_TURN * (resolution % 2)), math.sin(_ODD_TURN * (resolution % 2))
+    scale = math.sqrt(7) ** resolution / icosahedron.BASE_SPACING / F.col("_nearest.height")
+    x = scale * along([cos * face.x_axis + sin * face.y_axis for face in faces], F.col("_face"))
+    y = scale * along([cos * face.y_axis - sin * face.x_axis for face in faces], F.col("_face"))
     located = rows.withColumn("_xyz", F.array(*geo.cartesian_km(point).values()))
     return (
         with_computed(located, {"_nearest": F.when(geo.is_valid(point), nearest)})
-        .withColumn("_face", F.col("_nearest.col2"))
+        .withColumn("_face", F.col("_nearest.face"))
         .withColumns(dict(zip(("_q", "_r"), hexagons.axial(x, y), strict=True)))
         .withColumns(dict(zip(("_q", "_r"), hexagons.nearest_cell(F.col("_q"), F.col("_r")), strict=True)))
         .drop("_xyz", "_nearest")
@@ -86,7 +89,7 @@ def _with_id(cells: DataFrame, resolution: int) -> DataFrame:
     for level in levels:
         # Dividing by a step of length sqrt(7) gives the parent, and the remainder tells the child.
         if level % 2:
-            parent, digit = (2 * q - r, q + 3 * r), F.lit([0, 4, 2, 6, 1, 5, 3])[F.pmod(q + 3 * r, 7)]
+            parent, digit = (2 * q - r, q + 3 * r), F.get(F.lit(_ODD_DIGITS), F.pmod(q + 3 * r, 7))
         else:
             parent, digit = (3 * q + r, 2 * r - q), F.pmod(4 * q + 6 * r, 7)
         coarser = {axis: F.rint(value / 7).cast("long") for axis, value in zip("qr", parent, strict=True)}

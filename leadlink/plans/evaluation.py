@@ -92,8 +92,9 @@ def catalogue_features(
 ) -> DataFrame:
     """Export the models in force as JSON to the new folder ``catalogue_document`` and list their features.
 
-    The listing is read back from the document: all of it, or only the models under ``model_key``.
+    With ``model_key`` only the models found under that key in the document are listed.
     """
     path = f"{output_dir or scratch_folder(spark)}/catalogue_document"
-    catalogue.export_document(Steps(spark, data_dir).table("model_catalogue"), path)
-    return catalogue.read_document(spark, path, model_key)
+    models = catalogue.described_models(Steps(spark, data_dir).table("model_catalogue"))
+    catalogue.export_document(models, path)
+    return catalogue.list_features(models if model_key is None else catalogue.look_up_model(spark, path, model_key))

@@ -11,7 +11,7 @@ from leadlink.functions import row_ids
 from leadlink.operators import listings
 from leadlink.operators.markets import Names
 from leadlink.plans.steps import Steps
-from leadlink.session import materialize, run_side_by_side
+from leadlink.session import run_side_by_side
 from leadlink.settings import CRM_SOURCE, DEFAULT_LOOKBACK_DAYS, DEFAULT_RUN_DATE, LEFT, RIGHT, SIDES, require_known
 from leadlink.sources import outputs
 
@@ -88,11 +88,11 @@ def preprocess_sides(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Prepare names, streets, phones and points for comparison, in ``left_processed`` and ``right_processed``."""
-    prepared = materialize(Steps(spark, data_dir, markets, lead_sources).prepared(*SIDES), "processed")
+    steps = Steps(spark, data_dir, markets, lead_sources)
 
     def store(side: str) -> DataFrame:
         table = outputs.PROCESSED.named(f"{side}_processed").at(spark, output_dir)
-        return table.overwrite(prepared.where(F.col("side") == side)).read()
+        return table.overwrite(steps.prepared(side)).read()
 
     left, right = run_side_by_side(spark, store, SIDES)
     return left.unionByName(right)

@@ -7,8 +7,10 @@ with the same ``output_dir``, after a failure or when more files have come, carr
 from __future__ import annotations
 
 import math
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +22,9 @@ from leadlink.sources.warehouse import INPUT_SCHEMAS, input_path, read_input
 
 DEFAULT_BATCHES = 3
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Every state partition writes files in every batch, so there should be no more than the data needs.
 _ROWS_PER_STATE_PARTITION = 1_000_000
+_SETTINGS_LOCK = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -68,13 +70,9 @@ class StreamJob:
     def start(self, name: str, rows: DataFrame, handle_batch: BatchHandler) -> None:
         """Pass each batch's new or changed rows to ``handle_batch``, which must be safe to repeat."""
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self._state_dir}/{name}")
-        # A query takes its number of state partitions from the setting that it finds at its first start.
-        configured = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self._state_partitions)
-        try:
+        # A query keeps as many state partitions as there are shuffle partitions at its first start.
+        with _shuffle_partitions(self.spark, self._state_partitions):
             self._queries.append(writer.foreachBatch(handle_batch).trigger(availableNow=True).start())
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
     def store_batch(self, batch: DataFrame) -> DataFrame:
         """Store a batch for repeated scans and read it in the job's own session, where adaptive execution is on."""
@@ -93,6 +91,18 @@ class StreamJob:
         return folder
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 def roll_up(details: Table, summary: Table, summarize: Callable[[DataFrame], DataFrame]) -> BatchHandler:
     """A handler that upserts a batch into ``details`` and recomputes the summary rows that it touches.
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadlink.sources import outputs
 from leadlink.sources.tables import Table
 from leadlink.streaming import jobs, jobs_sql
 from tests.helpers import assert_same_rows, stored_table
@@ -43,3 +44,14 @@ def test_a_stream_resumes_after_a_stop_and_picks_up_later_files(
         job(spark, data_dir, output_dir=out)
     pq.write_table(rows[len(rows) // 2 :], arrivals / "second.parquet")
     assert_same_rows(job(spark, data_dir, output_dir=out), duck.sql(getattr(jobs_sql, name.upper())))
+
+
+def test_a_single_file_is_streamed_in_batches_and_only_once(spark, awkward_dir, duck, out):
+    settings = spark.conf.getAll
+    for _ in range(2):
+        jobs.stream_listing_upsert(spark, awkward_dir, batches=2, output_dir=out)
+    quarantine = outputs.QUARANTINED_FEED.at(spark, out)
+    assert [quarantine.has_label(f"batch-{number}") for number in range(3)] == [True, True, False]
+    keyless = duck.table("listings").filter("country_iso || lead_provider || lead_id IS NULL").select("listing_id")
+    assert_same_rows(quarantine.read().select("listing_id"), keyless)
+    assert spark.conf.getAll == settings

@@ -61,7 +61,7 @@ def brand_names(listings: DataFrame, crm_accounts: DataFrame, market_settings: D
     accounts = crm_accounts.where(F.col("branch_type") == "Brand")
     grids = accounts.select(F.col("grid__c").alias("lead_id"), "global_entity_id").distinct()
     listed = listings.where(F.col("lead_source") == CRM_SOURCE).drop("global_entity_id")
-    brands = current_versions(listed).where("isdeleted IS NOT TRUE").join(grids, "lead_id")
+    brands = current_versions(lookup(listed, grids, ["lead_id"], "inner")).where("isdeleted IS NOT TRUE")
     named = with_name_stop(brands, "restaurant_name", market_settings)
     return named.select(*_NAME, F.col("lead_id").alias("brand_grid")).distinct()
 

@@ -51,6 +51,12 @@ def stored_halves(prepared: DataFrame, columns: Sequence[str]) -> tuple[DataFram
     return split_sides(materialize(wanted, "processed"))
 
 
+def named_in(prepared: DataFrame, id_pairs: DataFrame) -> DataFrame:
+    """The prepared rows that some pair names. Spark applies this first, so the others are never prepared."""
+    named = id_pairs.select(F.explode(F.array(*PAIR_KEY)).alias("row_id")).distinct()
+    return prepared.join(named, "row_id", "left_semi")
+
+
 def attach_sides(id_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Add both halves to the id pairs whose two rows exist and belong to one market."""
     with_left = lookup(id_pairs, left, ["left_row_id"], "inner")

@@ -12,12 +12,14 @@ from leadlink.session import materialize, task_count
 
 Order = Sequence[Column | str]
 
+_SLICES_PER_MERGE = 100
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
     Up to a configured limit Spark applies the cut in every task before the shuffle, so a group
-    reaches its reducer already reduced. Beyond that limit the first cut is made per salted slice.
+    reaches its reducer already reduced. Beyond that limit a group is cut in ever fewer salted slices.
     """
     spark = rows.sparkSession
 
@@ -27,7 +29,10 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
         return uncut.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= limit)
 
     if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark))))
+        salt, slices = F.xxhash64(*rows.columns), task_count(spark)
+        while slices > 1:
+            rows = cut(rows, *keys, F.pmod(salt, F.lit(slices)))
+            slices //= _SLICES_PER_MERGE
     return cut(rows, *keys)
 
 

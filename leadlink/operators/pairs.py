@@ -51,10 +51,10 @@ def stored_halves(prepared: DataFrame, columns: Sequence[str]) -> tuple[DataFram
     return split_sides(materialize(wanted, "processed"))
 
 
-def named_in(prepared: DataFrame, id_pairs: DataFrame) -> DataFrame:
-    """The prepared rows that some pair names. Spark applies this first, so the others are never prepared."""
+def named_in(rows: DataFrame, id_pairs: DataFrame) -> DataFrame:
+    """The rows whose ``row_id`` some pair names, on either side."""
     named = id_pairs.select(F.explode(F.array(*PAIR_KEY)).alias("row_id")).distinct()
-    return prepared.join(named, "row_id", "left_semi")
+    return rows.join(named, "row_id", "left_semi")
 
 
 def attach_sides(id_pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

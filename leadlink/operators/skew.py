@@ -6,10 +6,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlink.session import materialize_measured
+from leadlink.session import materialize_measured, task_count
 from leadlink.sources import files
 
 MAX_BROADCAST_FILE_BYTES = 8 << 20
@@ -19,8 +19,8 @@ MAX_LISTED_KEYS = 1_000_000
 _WORK_PER_ROW = 50
 _WORK_PER_TASK = 10_000_000
 _MAX_TASKS = 40_000
-# Many tiles per task even out the luck of their hashes and the differing cost of their comparisons.
-_TILES_PER_TASK = 50
+# Many tiles per task even out the differing cost of their comparisons.
+_TILES_PER_TASK = 25
 MIN_TILE_WORK = 50_000
 
 
@@ -68,21 +68,23 @@ def tiled_join(
     """
     left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (left, right))
     tiling = _plan_tiles(left, right, min_tile_work)
-    slices = ["_left_slice", "_right_slice"]
-    tile = ["_tile", *on, *slices]
+    n_slices = {side: F.coalesce(f"_{side}_slices", F.lit(1)) for side in ("left", "right")}
+    # A key's tiles get consecutive numbers, which deals them out evenly among the tasks.
+    tile = F.shiftright("_key_hash", 1) + F.col("_left_slice") * n_slices["right"] + F.col("_right_slice")
+    placement = {"_tile": tile, "_task": F.pmod(tile, tiling.tasks).cast("int")}
 
     def tiled(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         listed = rows.join(F.broadcast(tiling.keys), "_key_hash", "inner" if tiling.lists_all_shared_keys else "left")
         sliced = listed.select(
             "*",
-            F.pmod(F.hash(row_id), F.coalesce(f"_{own}_slices", F.lit(1))).alias(f"_{own}_slice"),
-            F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_slices", F.lit(1)) - 1)).alias(f"_{other}_slice"),
+            F.pmod(F.hash(row_id), n_slices[own]).alias(f"_{own}_slice"),
+            F.explode(F.sequence(F.lit(0), n_slices[other] - 1)).alias(f"_{other}_slice"),
         )
-        placed = sliced.withColumn("_tile", F.xxhash64("_key_hash", *slices))
-        return placed.drop(*tiling.keys.columns).repartition(tiling.tasks, *tile)
+        placed = sliced.withColumns(placement).drop("_left_slice", "_right_slice", *tiling.keys.columns)
+        return placed.repartitionById(tiling.tasks, "_task")
 
     left, right = tiled(left, left_id, "left", "right"), tiled(right, right_id, "right", "left")
-    return left.join(right.hint("merge"), tile).drop("_tile", *slices)
+    return left.join(right.hint("merge"), [*placement, *on]).drop(*placement)
 
 
 class _Tiling(NamedTuple):
@@ -112,10 +114,7 @@ def _plan_tiles(left: DataFrame, right: DataFrame, min_tile_work: int) -> _Tilin
     )
     lists_all = n_shared <= MAX_LISTED_KEYS
     total_work = (shared_work if lists_all else all_work) or 1
-
-    # The cost lies in comparing rather than in bytes, so Spark cannot choose the number of tasks.
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores * math.ceil(total_work / _WORK_PER_TASK / cores), _MAX_TASKS)
+    tasks = _tasks_for(left.sparkSession, total_work, min_tile_work)
     tiles = F.ceil(work / max(total_work / (tasks * _TILES_PER_TASK), min_tile_work))
     # Square tiles need the fewest copies of rows.
     left_slices = F.least(F.ceil(F.sqrt(tiles * (n_left + 1) / (n_right + 1))), tiles)
@@ -125,3 +124,13 @@ def _plan_tiles(left: DataFrame, right: DataFrame, min_tile_work: int) -> _Tilin
         F.ceil(tiles / left_slices).cast("int").alias("_right_slices"),
     )
     return _Tiling(listed, lists_all, tasks)
+
+
+def _tasks_for(spark: SparkSession, work: float, min_tile_work: int) -> int:
+    """The configured parallelism as far as the work can fill it, and more if tasks would get too long.
+
+    The cost lies in comparing rather than in bytes, so adaptive execution cannot make this choice.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = min(task_count(spark), work / (min_tile_work * _TILES_PER_TASK))
+    return min(cores * math.ceil(max(configured, work / _WORK_PER_TASK) / cores), _MAX_TASKS)

@@ -70,16 +70,14 @@ class Steps:
     def prepared(self, *sides: str) -> DataFrame:
         return prepare_sides(self.inputs(*sides), self.table("markets"))
 
+    def prepared_for(self, id_pairs: DataFrame) -> DataFrame:
+        """Both sides, preparing only the rows that ``id_pairs`` name."""
+        return prepare_sides(pairs.named_in(self.inputs(*SIDES), id_pairs), self.table("markets"))
+
     def halves(self, columns: Sequence[str] = pairs.COMPARED_COLUMNS) -> tuple[DataFrame, DataFrame]:
         """The prepared leads and CRM records as the two halves of a pair, stored for repeated scans."""
         return pairs.stored_halves(self.prepared(*SIDES), columns)
 
-    def halves_of(
-        self, id_pairs: DataFrame, columns: Sequence[str] = pairs.COMPARED_COLUMNS
-    ) -> tuple[DataFrame, DataFrame]:
-        """``halves``, narrowed to the rows that ``id_pairs`` name."""
-        return pairs.stored_halves(pairs.named_in(self.prepared(*SIDES), id_pairs), columns)
-
     def matcher(self, model_version: str) -> Callable[[DataFrame], DataFrame]:
         """``instant.answer_requests`` with the CRM side and the models made ready, for any number of calls."""
         records, models = instant.searchable(self.prepared(RIGHT), RIGHT), self.models(model_version)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from datetime import date
 
-from leadlink.operators import pairs
 from leadlink.plans.steps import Steps
 from leadlink.settings import LEFT
 from tests.helpers import physical_plan
@@ -31,7 +30,7 @@ def test_a_job_that_needs_only_ids_reads_no_names(spark, awkward_dir, capsys):
 
 def test_only_the_rows_that_pairs_name_are_prepared(spark, awkward_dir):
     steps = Steps(spark, awkward_dir)
-    plan = physical_plan(pairs.named_in(steps.prepared(LEFT), steps.table("labelled_pairs")))
+    plan = physical_plan(steps.prepared_for(steps.table("labelled_pairs")))
     assert plan.rindex("lower(") < plan.index("LeftSemi")
 
 
@@ -39,5 +38,5 @@ def test_all_candidates_come_from_one_join_with_one_shuffle_per_side(spark, awkw
     plan = physical_plan(Steps(spark, awkward_dir).candidates())
     (join,) = (step for step in plan.splitlines() if "SortMergeJoin" in step)
     assert "levenshtein" in join
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count(" Exchange ") == 2
     assert "Python" not in plan

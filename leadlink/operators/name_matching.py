@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from leadlink.functions import minhash, row_ids, similarity, text
 from leadlink.functions.columns import with_computed
+from leadlink.operators import pairs
+from leadlink.operators.features import with_features
 from leadlink.operators.listings import current_versions
 from leadlink.operators.markets import with_stop_words
 from leadlink.operators.ranking import first_per_group
+from leadlink.operators.scoring import with_match_prob
 from leadlink.operators.skew import lookup, tiled_join
 from leadlink.session import materialize
-from leadlink.settings import CRM_SOURCE, LEFT, RIGHT
+from leadlink.settings import ALL_COUNTRIES, CRM_SOURCE, LEFT, NAME_ONLY, RIGHT
 
 _NAME = ["global_entity_id", "name_stop"]
 
@@ -88,14 +91,25 @@ def without_published_match(leads: DataFrame, published: DataFrame) -> DataFrame
 
 def match_chains(leads: DataFrame, records: DataFrame, threshold: float, min_branches: int) -> DataFrame:
     """Each lead's best chain: a name that at least ``min_branches`` CRM records of its market share."""
-    chains = records.groupBy(*_NAME).agg(F.count("*").alias("n_branches")).where(F.col("n_branches") >= min_branches)
+    names = records.groupBy(*_NAME).agg(F.count("*").alias("n_branches"), F.min("row_id").alias("first_branch"))
+    chains = names.where(F.col("n_branches") >= min_branches)
     best_first = [F.desc("score"), F.desc("n_branches"), F.asc("right_name")]
     best = first_per_group(similar_names(leads, chains, threshold), _NAME, best_first)
     return lookup(leads, best, _NAME, "inner").select(
-        "global_entity_id", "row_id", F.col("right_name").alias("chain_name"), "n_branches", "score"
+        "global_entity_id", "row_id", F.col("right_name").alias("chain_name"), "n_branches", "score", "first_branch"
     )
 
 
+def judge_chain_matches(matches: DataFrame, prepared: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the name-only model's ``match_prob`` for each matched lead and the first branch of its chain."""
+    id_pairs = matches.drop("global_entity_id").withColumns(
+        {"left_row_id": F.col("row_id"), "right_row_id": F.col("first_branch")}
+    )
+    compared = pairs.with_similarities(pairs.attach_sides(id_pairs, *pairs.split_sides(prepared)), profiled=False)
+    features = with_features(compared).withColumn("model_type", F.lit(NAME_ONLY))
+    return with_match_prob(features, models, ALL_COUNTRIES).select(*matches.columns, "match_prob")
+
+
 def trigram_neighbours(prepared: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
     """Different left and right names of one market whose trigram sets have a high Jaccard similarity.
 

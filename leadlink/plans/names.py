@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlink.operators import name_matching, vocabulary
+from leadlink.operators import name_matching, scoring, vocabulary
 from leadlink.operators.markets import Names
 from leadlink.plans.steps import Steps
-from leadlink.session import materialize, run_side_by_side
-from leadlink.settings import LEFT, SIDES
+from leadlink.plans.training import train_name_only_model
+from leadlink.session import materialize, run_side_by_side, scratch_folder
+from leadlink.settings import LEFT, NAME_ONLY, SIDES
 from leadlink.sources import outputs
 
 NAME_ONLY_THRESHOLD = 0.8
+MIN_BRANCHES = 3
 
 
 def brand_match(
@@ -40,20 +42,49 @@ def chain_match(
     data_dir: str,
     *,
     threshold: float = NAME_ONLY_THRESHOLD,
-    min_branches: int = 3,
+    min_branches: int = MIN_BRANCHES,
     markets: Names = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Find unmatched leads that look like new branches of a CRM chain, replacing these markets in ``chain_matches``."""
     steps = Steps(spark, data_dir, markets)
     names = materialize(steps.prepared(*SIDES).select("side", "row_id", "global_entity_id", "name_stop"), "names")
-    leads, records = (names.where(F.col("side") == side) for side in SIDES)
-    unmatched = name_matching.without_published_match(leads, steps.table("published_matches"))
-    matches = name_matching.match_chains(materialize(unmatched, "leads"), records, threshold, min_branches)
+    matches = _chain_matches(steps, names, threshold, min_branches).drop("first_branch")
     table = outputs.CHAIN_MATCHES.at(spark, output_dir).upsert(matches, clear=steps.feeds(*SIDES))
     return table.read().drop("global_entity_id")
 
 
+def chain_match_probabilities(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = NAME_ONLY_THRESHOLD,
+    min_branches: int = MIN_BRANCHES,
+    markets: Names = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Let the name-only model judge each chain match, so that staff can check the doubtful ones first.
+
+    The newest such model in ``trained_models`` is used. If there is none, one is trained.
+    """
+    steps, output_dir = Steps(spark, data_dir, markets), output_dir or scratch_folder(spark)
+    trained, is_name_only = outputs.TRAINED_MODELS.at(spark, output_dir), F.col("model_type") == NAME_ONLY
+    if trained.read().where(is_name_only).isEmpty():
+        train_name_only_model(spark, data_dir, output_dir=output_dir)
+    (version,) = trained.read().where(is_name_only).agg(F.max_by("model_version", "entry_id")).first()
+    prepared = materialize(steps.prepared(*SIDES), "processed")
+    matches = _chain_matches(steps, prepared, threshold, min_branches)
+    judged = name_matching.judge_chain_matches(matches, prepared, scoring.stored_models(trained.read(), version))
+    return judged.drop("global_entity_id")
+
+
+def _chain_matches(steps: Steps, prepared: DataFrame, threshold: float, min_branches: int) -> DataFrame:
+    names = prepared.select("side", "row_id", "global_entity_id", "name_stop")
+    leads, records = (names.where(F.col("side") == side) for side in SIDES)
+    unmatched = name_matching.without_published_match(leads, steps.table("published_matches"))
+    return name_matching.match_chains(materialize(unmatched, "leads"), records, threshold, min_branches)
+
+
 def approx_name_neighbours(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.6, miss_chance: float = 0.01, markets: Names = None
 ) -> DataFrame:

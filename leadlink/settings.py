@@ -17,6 +17,9 @@ BOOSTED_MODEL_VERSION = "5"
 
 LEFT, RIGHT = SIDES = ("left", "right")
 GEO, NON_GEO = MODEL_TYPES = ("geo", "non-geo")
+NAME_ONLY = "name-only"
+# Stored models are named after their country. Those trained here serve all countries, under this name.
+ALL_COUNTRIES = "all"
 
 
 @dataclass(frozen=True)

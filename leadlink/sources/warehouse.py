@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from leadlink.session import run_side_by_side
 
@@ -85,6 +85,10 @@ def check_inputs(spark: SparkSession, data_dir: str, *tables: str) -> None:
 
     def check(table: str) -> None:
         stored = spark.read.parquet(input_path(data_dir, table)).schema
+        # A zoned timestamp is stored as a UTC time too, and is read as one.
+        for field in stored:
+            if isinstance(field.dataType, TimestampType):
+                field.dataType = TimestampNTZType()
         check_columns(table, stored, StructType.fromDDL(INPUT_SCHEMAS[table]), allow_extra=True)
 
     run_side_by_side(spark, check, tables)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,7 @@ from leadlink.plans import (
     evaluation,
     evaluation_sql,
     inputs,
+    inputs_sql,
     names,
     names_sql,
     prediction,
@@ -23,7 +25,7 @@ from leadlink.plans import (
     runs_sql,
 )
 from leadlink.sources import outputs
-from leadlink.sources.warehouse import SchemaError
+from leadlink.sources.warehouse import SchemaError, check_inputs
 from tests.helpers import assert_same_rows, files_under, frame, rows_of, stored_table, tables_like
 
 
@@ -79,6 +81,15 @@ def test_a_run_checks_its_input_tables(spark, awkward_dir, tmp_path):
         runs.match_run(spark, data_dir)
 
 
+def test_zoned_timestamps_are_accepted_as_utc(spark, awkward_dir, duck, tmp_path):
+    data_dir, listings = tables_like(awkward_dir, tmp_path), stored_table(awkward_dir, "listings")
+    zoned = listings["last_updated"].cast(pa.timestamp("us", "UTC"))
+    listings = listings.drop_columns("last_updated").append_column("last_updated", zoned)
+    pq.write_table(listings, tmp_path / "listings.parquet")
+    check_inputs(spark, data_dir, "listings")
+    assert_same_rows(inputs.build_right_input_delta(spark, data_dir), duck.sql(inputs_sql.BUILD_RIGHT_INPUT_DELTA))
+
+
 def test_a_run_without_listings_gives_no_rows(spark, awkward_dir, tmp_path):
     result = runs.match_run(spark, tables_like(awkward_dir, tmp_path, listings=[]))
     assert (result.columns, result.count()) == (outputs.RUN_MATCHES.columns(), 0)

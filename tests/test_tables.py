@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -98,6 +99,14 @@ def test_a_folder_with_other_content_is_not_taken_for_a_table(table, rows):
         table.overwrite(rows(("a", 1)))
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = master
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_folder(unconfigured)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, rows):
     stored = session.materialize(rows(("a", 1)), "example")
     assert all(session.shared_folder(spark).removeprefix("file:") in name for name in stored.inputFiles())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import defaultdict
 from datetime import date
@@ -14,11 +15,14 @@ from pyspark.ml.feature import VectorAssembler
 from leadlink.operators import scoring
 from leadlink.operators.features import NAME_FEATURES
 from leadlink.operators.training import FittedModel, TreeSetting, catalogue_entries, fit_boosted, fit_linear
-from leadlink.plans import training
-from leadlink.plans.candidates_sql import CANDIDATES_UNION
+from leadlink.plans import prediction_sql, training
+from leadlink.plans.candidates_sql import CANDIDATES_UNION, compared
+from leadlink.plans.inputs_sql import PREPROCESS_SIDES
+from leadlink.plans.names import chain_match_probabilities
+from leadlink.plans.names_sql import CHAIN_MATCH
 from leadlink.plans.prediction import predict_matches
 from leadlink.plans.training_sql import TRAINING_FEATURES, TRAINING_SET_UNION
-from leadlink.settings import DEFAULT_RUN_DATE, MODEL_TYPES
+from leadlink.settings import ALL_COUNTRIES, DEFAULT_RUN_DATE, MODEL_TYPES
 from leadlink.sources import outputs
 from tests.brute_force import area_under_roc
 from tests.helpers import assert_same_rows, duckdb_over, frame, stored_table
@@ -62,14 +66,14 @@ def test_a_training_run_leaves_models_predictions_and_metrics(spark, trained, na
     version = "linear-20240930-1"
     models = scoring.stored_models(outputs.TRAINED_MODELS.at(spark, folder).read(), version)
     features = outputs.TRAINING_FEATURES.named("training_features_20240930").at(spark, folder).read()
-    reapplied = scoring.with_match_prob(features, models, training.ALL_COUNTRIES).select("pair_id", "match_prob")
+    reapplied = scoring.with_match_prob(features, models, ALL_COUNTRIES).select("pair_id", "match_prob")
     assert_same_rows(reapplied, [(row.pair_id, row.match_prob) for row in predicted])
     assert spark.read.csv(f"{folder}/predictions/{version}", header=True).count() == len(predicted)
     assert outputs.TRAINING_METRICS.at(spark, folder).read().where(f"run_name = '{version}'").count() == 2 * 2 * 8
 
 
 def test_a_later_run_applies_the_trained_models(spark, awkward_dir, duck, trained):
-    options = {"trained_in": trained[0], "model_version": "linear-20240930-1", "model_name": training.ALL_COUNTRIES}
+    options = {"trained_in": trained[0], "model_version": "linear-20240930-1", "model_name": ALL_COUNTRIES}
     predicted = predict_matches(spark, awkward_dir, **options).collect()
     assert_same_rows([row[:2] for row in predicted], duck.sql(CANDIDATES_UNION).select("left_row_id", "right_row_id"))
     assert {row.predicted_label for row in predicted} == {0, 1}
@@ -94,6 +98,23 @@ def test_the_name_only_model_is_no_worse_than_its_best_known_feature(spark, medi
     assert outputs.TRAINED_MODELS.at(spark, out).read().first().features == str(list(NAME_FEATURES))
 
 
+def test_chain_matches_are_judged_by_the_stored_name_only_model(spark, awkward_dir, duck, out):
+    judged = chain_match_probabilities(spark, awkward_dir, output_dir=out).collect()
+    assert_same_rows([row[:4] for row in judged], duck.sql(CHAIN_MATCH))
+
+    model = json.loads(outputs.TRAINED_MODELS.at(spark, out).read().first().model_json)
+    log_odds = " + ".join(f"coalesce({name}, 0) * {weight}" for name, weight in model["weights"].items())
+    first_branches = f"""(l.row_id, r.row_id) IN (
+        SELECT c.row_id, min(s.row_id) FROM ({CHAIN_MATCH}) c JOIN sides s ON s.name_stop = chain_name
+        WHERE s.side = 'right' AND starts_with(c.row_id, s.global_entity_id || '|') GROUP BY c.row_id)"""
+    expected = f"""SELECT left_row_id, right_row_id, 1 / (1 + exp(-({model["intercept"]} + {log_odds})))
+        FROM ({prediction_sql.features(compared(PREPROCESS_SIDES, first_branches))})"""
+    assert_same_rows([(row.row_id, row.first_branch, row.match_prob) for row in judged], duck.sql(expected))
+
+    assert_same_rows(chain_match_probabilities(spark, awkward_dir, output_dir=out), judged)
+    assert outputs.TRAINED_MODELS.at(spark, out).read().count() == 1
+
+
 def test_tuning_keeps_the_setting_with_the_best_out_of_fold_score(spark, medium_dir, name_scores, out):
     predicted = training.tune_boosted_model(spark, medium_dir, output_dir=out).collect()
     assert sorted(row.pair_id for row in predicted) == sorted(name_scores)

@@ -52,3 +52,10 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder ahead of time. Only one that ``make_temporary_folder`` made in this process is touched."""
+    file_system, location = _locate(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

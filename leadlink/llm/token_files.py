@@ -35,7 +35,7 @@ from leadlink.llm import stream_vbyte
 from leadlink.llm.batches import as_binary, as_lists, bounds_of, run_bounds, share, text_chunks
 from leadlink.llm.tokenizing import Encoder, Tokens
 from leadlink.operators.ranking import running_total
-from leadlink.session import materialize
+from leadlink.session import materialize, task_count
 from leadlink.sources import files
 
 _MAGIC = b"TOKSVB01"
@@ -102,7 +102,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return manifest.repartitionByRange(max(manifest.count(), 1), "file").mapInArrow(read, schema)
+    return manifest.repartitionByRange(task_count(spark), "file").mapInArrow(read, schema)
 
 
 def read_file(stream: BinaryIO) -> tuple[pa.Array, Tokens]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leadlink.functions import text, transliteration
 from leadlink.functions.columns import with_computed
-from leadlink.operators.ascii_names import with_ascii_spelling
 from leadlink.operators.listings import distinct_deliveries
 from leadlink.operators.markets import with_stop_words
 from leadlink.operators.preprocess import prepare_columns
@@ -59,8 +58,3 @@ def romanize_hangul(spark: SparkSession, data_dir: str) -> DataFrame:
     korean = _deliveries(spark, data_dir).where(transliteration.has_hangul(F.col("restaurant_name")))
     folded = korean.withColumn("name", transliteration.case_fold(text.strip("restaurant_name")))
     return folded.select("listing_id", transliteration.spell_hangul(F.col("name")).alias("name_roman"))
-
-
-def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell names of every script, Arabic, Cyrillic and Chinese included, in ASCII."""
-    return with_ascii_spelling(_deliveries(spark, data_dir), "restaurant_name", "name_ascii")

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import re
 import unicodedata
 
 import pytest
@@ -8,9 +7,8 @@ from pyspark.sql import functions as F
 
 from leadlink.functions import row_ids, text, transliteration
 from leadlink.functions.sql import register_sql_functions
-from leadlink.operators.ascii_names import with_ascii_spelling
 from leadlink.plans.inputs import shard_assignment
-from leadlink.plans.text import romanize_hangul, transliterate_all_scripts
+from leadlink.plans.text import romanize_hangul
 from tests import brute_force
 from tests.awkward_tables import ODD_TEXTS
 from tests.helpers import frame, rows_of, tables_like
@@ -84,20 +82,6 @@ def test_only_korean_names_are_romanized(spark, awkward_dir, tmp_path):
     assert sorted(rows_of(result)) == [(0, "matitneun grill ss"), (3, "dak, ㄱ!")]
 
 
-def test_other_scripts_get_ascii_spellings(spark):
-    cases = {
-        "Москва Café": "moskva cafe", "北京": "beijing", "كباب ٣": "kbab 3", "Straße": "strasse", "🍕": None, None: None
-    }
-    assert dict(rows_of(with_ascii_spelling(frame(spark, zip(cases), "name string"), "name", "spelled"))) == cases
-
-
-def test_every_listing_gets_an_ascii_name(spark, awkward_dir, duck):
-    rows = transliterate_all_scripts(spark, awkward_dir).collect()
-    assert [(len(rows),)] == duck.sql("SELECT count(DISTINCT listing_id) FROM listings").fetchall()
-    named = [row.name_ascii for row in rows if any(map(str.isalpha, row.restaurant_name or ""))]
-    assert all(re.fullmatch("[a-z0-9]+( [a-z0-9]+)*", name) for name in named)
-
-
 def test_row_ids_survive_packing(spark):
     pieces = ["", "|", "%", "%7C", "%25", "%257C", "a|b|c", "é\n"]
     fields = [(a, b, b + a, a + b) for a in pieces for b in pieces]

@@ -1,18 +1,17 @@
 """Greedy one-to-one assignment: each lead gets one CRM record, each record one lead per source.
 
 The result is that of going through all pairs from best to worst and keeping each one whose lead
-and record are still free. Two parallel shortcuts reach it exactly:
+and record are still free. Every pass cuts that order into ranges and walks them side by side. A
+range keeps the pairs whose fate does not hang on an earlier range, and leaves the others open.
 
-* a pair that is the best open one of both its lead and its record is sure to be kept;
-* the fate of the best open pairs overall depends on no others, so a bounded batch of them can be
-  settled in order.
-
-The first settles most pairs at once but needs a pass for every link in a chain of displacements.
-The second takes over when the first stalls or when few pairs are left.
+So each pass settles the whole first range, every pair that is the best of both its lead and its
+record, and the chains of displacements that follow from these within a range. The pairs of a
+catch-all record are spread over the ranges like any others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,51 +23,51 @@ from leadlink.operators.pairs import PAIR_KEY
 from leadlink.operators.postprocess import preference
 from leadlink.operators.ranking import first_per_group
 from leadlink.operators.skew import lookup
-from leadlink.session import materialize, materialize_measured
+from leadlink.session import materialize, materialize_measured, release, task_count
 
-SEQUENTIAL_BATCH = 200_000
-# A parallel pass has stalled if it leaves more than this share of the open pairs open.
-_STALLED_SHARE = 0.9
+# A task remembers the leads and records of its range, which bounds the range from above.
+MIN_RANGE, MAX_RANGE = 1_000, 1_000_000
 
 _LEAD = ["left_row_id"]
 _SEAT = ["right_row_id", "lead_source"]
+_FIRSTS = {"_first_of_lead": _LEAD, "_first_of_seat": _SEAT}
 
 
-def assign_one_to_one(accepted: DataFrame, sequential_batch: int = SEQUENTIAL_BATCH) -> DataFrame:
+def assign_one_to_one(accepted: DataFrame, min_range: int = MIN_RANGE) -> DataFrame:
     """The rows of ``accepted`` (working rows, one per pair) that the greedy assignment keeps."""
     open_pairs, n_open = materialize_measured(accepted, "open_pairs", F.count("*"))
-    kept = [open_pairs.limit(0)]
-    in_order = False
+    kept = [accepted.limit(0)]
     while n_open:
-        chosen = _settle_in_order(open_pairs, sequential_batch) if in_order else _mutually_best(open_pairs)
-        chosen = materialize(chosen, "kept_pairs")
-        kept.append(chosen)
-        if in_order and n_open <= sequential_batch:
-            break
+        n_ranges = math.ceil(max(min(n_open / min_range, task_count(accepted.sparkSession)), n_open / MAX_RANGE))
+        kept.append(materialize(_surely_kept(open_pairs, n_ranges), "kept_pairs"))
+        before = open_pairs
         for taken in (_LEAD, _SEAT):
-            open_pairs = lookup(open_pairs, chosen.select(*taken), taken, "left_anti")
-        open_pairs, n_left = materialize_measured(open_pairs, "open_pairs", F.count("*"))
-        in_order = n_left <= sequential_batch or (not in_order and n_left > _STALLED_SHARE * n_open)
-        n_open = n_left
+            open_pairs = lookup(open_pairs, kept[-1].select(*taken), taken, "left_anti")
+        open_pairs, n_open = materialize_measured(open_pairs, "open_pairs", F.count("*"))
+        release(before)
     return reduce(DataFrame.unionByName, kept)
 
 
-def _mutually_best(open_pairs: DataFrame) -> DataFrame:
-    of_leads, of_seats = (first_per_group(open_pairs, key, preference()) for key in (_LEAD, _SEAT))
-    return of_seats.join(of_leads, list(PAIR_KEY), "left_semi")
-
-
-def _settle_in_order(open_pairs: DataFrame, batch_size: int) -> DataFrame:
-    def keep_while_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leads, seats = set(), set()
-        for batch in batches:
-            keep = []
-            for lead, record, source in zip(*(batch[name].to_pylist() for name in _LEAD + _SEAT), strict=True):
-                keep.append(lead not in leads and (record, source) not in seats)
-                if keep[-1]:
-                    leads.add(lead)
-                    seats.add((record, source))
-            yield batch.filter(pa.array(keep, pa.bool_()))
-
-    best = open_pairs.orderBy(*preference()).limit(batch_size)
-    return best.coalesce(1).sortWithinPartitions(*preference()).mapInArrow(keep_while_free, open_pairs.schema)
+def _surely_kept(open_pairs: DataFrame, n_ranges: int) -> DataFrame:
+    flagged = open_pairs
+    for flag, key in _FIRSTS.items():
+        firsts = first_per_group(open_pairs, key, preference()).select(*PAIR_KEY, F.lit(True).alias(flag))
+        flagged = flagged.join(firsts, list(PAIR_KEY), "left")
+    ranges = flagged.repartitionByRange(n_ranges, *preference()).sortWithinPartitions(*preference())
+    return ranges.mapInArrow(_walk_range, flagged.schema).drop(*_FIRSTS)
+
+
+def _walk_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A lead or seat is surely free, surely taken or, if it is in neither set, in doubt."""
+    free, taken = set(), set()
+    for batch in batches:
+        keep, columns = [], [batch[name].to_pylist() for name in (*_LEAD, *_SEAT, *_FIRSTS)]
+        for lead, record, source, *is_first in zip(*columns, strict=True):
+            ends = lead, (record, source)
+            free.update(end for end, first in zip(ends, is_first, strict=True) if first)
+            keep.append(free.issuperset(ends))
+            if taken.isdisjoint(ends):
+                free.difference_update(ends)
+            if keep[-1]:
+                taken.update(ends)
+        yield batch.filter(pa.array(keep, pa.bool_()))

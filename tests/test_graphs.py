@@ -32,12 +32,12 @@ def test_assignment_of_the_scoring_log(spark, awkward_dir, duck):
     assert_same_rows(result, brute_force.greedy_assignment(working))
 
 
-def test_a_chain_of_displacements_longer_than_one_batch_is_settled_exactly(spark):
+def test_a_chain_of_displacements_across_several_ranges_is_settled_exactly(spark):
     chance = random.Random(2)
     chain = [(f"lead{(step + 1) // 2}", f"record{step // 2}", "maps", 1, 1 - step / 1000) for step in range(600)]
     contested = {(f"l{chance.randrange(60)}", f"r{chance.randrange(20)}") for _ in range(300)}
     pairs = chain + [
         (lead, record, lead[-1], chance.randint(1, 2), chance.choice([0.6, 0.9])) for lead, record in sorted(contested)
     ]
-    assigned = assign_one_to_one(frame(spark, pairs, ACCEPTED), sequential_batch=200)
+    assigned = assign_one_to_one(frame(spark, pairs, ACCEPTED), min_range=200)
     assert_same_rows(assigned, brute_force.greedy_assignment(pairs))

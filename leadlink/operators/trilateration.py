@@ -1,15 +1,19 @@
 """Locating restaurants from the distances that several customer locations were shown.
 
 Each estimate minimises the squared differences between the shown and the great-circle distances,
-by Newton steps within a trust region. A step needs only six sums over the observations. Ordinary
-restaurants are solved inside one task, thousands at a time. For a restaurant with too many
-observations for that, Spark adds the sums up across tasks, one pass per step.
+by Newton steps within a trust region. A step needs only six sums over the observations.
+
+In each pass a task holds a bounded share of a restaurant's observations, for thousands of
+restaurants at a time. Spark adds up the six sums of the rest across tasks, and the solver treats
+the rest as the parabola that they describe. Passes go on until the estimate stays where these sums
+were taken, so the result rests on all observations. Where there is no rest, one pass is enough.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,10 +25,10 @@ from leadlink.functions.geo import EARTH_RADIUS_KM, Point
 from leadlink.operators.skew import lookup
 from leadlink.session import materialize, materialize_measured
 
-MAX_OBSERVATIONS_IN_TASK = 100_000
+HELD_OBSERVATIONS = 10_000
 MAX_STEPS = 200
 
-_SETTLED_KM = 1e-5
+_SETTLED_KM, _SETTLED_PASS_KM = 1e-5, 1e-3
 _LONGEST_STEP_KM = 5000.0
 # An estimate has converged if a step of _PROBE_KM in no compass direction gains more than _PROBE_GAIN_KM.
 _PROBE_KM, _PROBE_GAIN_KM = 0.01, 0.0005
@@ -32,92 +36,115 @@ _PROBE_KM, _PROBE_GAIN_KM = 0.01, 0.0005
 _ID = "rival_rest_id"
 _OBSERVED = ["latitude", "longitude", "distance", "copies"]
 _SUMS = ["cost", "slope_north", "slope_east", "curve_north", "curve_mixed", "curve_east"]
-_TRIAL_SUMS = [f"trial_{name}" for name in _SUMS]
-_BEST, _TRIAL = ["est_lat", "est_lng"], ["trial_lat", "trial_lng"]
+_REST_SUMS, _ANCHOR_SUMS = ([f"{prefix}_{name}" for name in _SUMS] for prefix in ("rest", "anchor"))
+_BEST, _TRIAL, _ANCHOR = (["est_lat", "est_lng"], ["trial_lat", "trial_lng"], ["anchor_lat", "anchor_lng"])
+
 
+def estimate_locations(sightings: DataFrame, held: int = HELD_OBSERVATIONS, max_steps: int = MAX_STEPS) -> DataFrame:
+    """One estimate per restaurant with usable sightings, sought from the mean of their locations.
 
-def estimate_locations(sightings: DataFrame, max_in_task: int = MAX_OBSERVATIONS_IN_TASK) -> DataFrame:
-    """One estimate per restaurant with usable sightings, sought from the mean of their locations."""
-    seen_from = Point.of("latitude", "longitude")
+    A task holds about ``held`` observations of a restaurant at most. ``max_steps`` limits both the
+    steps of a pass and the passes; an estimate that still moves by then has not converged.
+    """
+    seen_from, copies = Point.of("latitude", "longitude"), F.col("copies")
     usable = sightings.where(F.isnotnull(_ID) & geo.is_valid(seen_from) & geo.is_distance(F.col("distance")))
     observations = materialize(usable.groupBy(_ID, *_OBSERVED[:3]).agg(F.count("*").alias("copies")), "observations")
     starts = observations.groupBy(_ID).agg(
-        F.sum("copies").alias("n_obs"),
-        (F.sum(seen_from.lat * F.col("copies")) / F.sum("copies")).alias("start_lat"),
-        (F.sum(seen_from.lng * F.col("copies")) / F.sum("copies")).alias("start_lng"),
-        (F.count("*") > max_in_task).alias("is_large"),
+        F.sum(copies).alias("n_obs"),
+        F.count("*").alias("n_distinct"),
+        (F.sum(seen_from.lat * copies) / F.sum(copies)).alias("start_lat"),
+        (F.sum(seen_from.lng * copies) / F.sum(copies)).alias("start_lng"),
     )
-    starts, n_large = materialize_measured(starts, "starts", F.count_if("is_large"))
-    solved = _solve_in_tasks(observations, _initial_state(starts.where("NOT is_large")))
-    if n_large:
-        solved = solved.unionByName(_solve_across_tasks(observations, _initial_state(starts.where("is_large"))))
-    return _with_fit(observations, solved)
+    moving, solved = _initial_state(starts), []
+    for _ in range(max_steps):
+        stepped = _one_pass(observations, moving, held, max_steps)
+        state, n_moving = materialize_measured(stepped, "estimates", F.count_if("is_moving"))
+        solved.append(state.where("NOT is_moving"))
+        moving = state.where("is_moving")
+        if not n_moving:
+            break
+    else:
+        solved.append(moving.withColumn("step_km", F.lit(math.inf)))
+    return _with_fit(observations, reduce(DataFrame.unionByName, solved))
 
 
 def _initial_state(starts: DataFrame) -> DataFrame:
-    start = [F.col("start_lat"), F.col("start_lng")] * 2
-    return starts.drop("is_large").withColumns(
+    return starts.withColumns(
         {
-            **dict(zip(_BEST + _TRIAL, start, strict=True)),
-            **dict.fromkeys(_SUMS, F.lit(0.0)),
-            "cost": F.lit(math.inf),
-            "reach_km": F.lit(1.0),
-            "step_km": F.lit(1.0),
+            **dict(zip(_BEST + _ANCHOR, [F.col("start_lat"), F.col("start_lng")] * 2, strict=True)),
+            **dict.fromkeys([*_ANCHOR_SUMS, "step_km"], F.lit(0.0)),
+            "total_cost": F.lit(math.inf),
+            "trust_km": F.lit(_LONGEST_STEP_KM),
+            "is_moving": F.lit(True),
         }
     )
 
 
-def _solve_in_tasks(observations: DataFrame, state: DataFrame) -> DataFrame:
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _one_pass(observations: DataFrame, state: DataFrame, held: int, max_steps: int) -> DataFrame:
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            owner = np.repeat(np.arange(len(batch)), batch["observed"].map(len) // len(_OBSERVED))
-            observed = np.concatenate(batch["observed"].to_list()).reshape(-1, len(_OBSERVED))
-            moving = batch.drop(columns="observed")
-            for _ in range(MAX_STEPS):
-                terms = _terms(observed, moving[_TRIAL].to_numpy()[owner])
-                moving = _advance(moving, np.column_stack([np.bincount(owner, term) for term in terms.T]))
-                goes_on = moving["step_km"].to_numpy() >= _SETTLED_KM
-                yield moving[~goes_on]
-                observed, owner = observed[goes_on[owner]], (np.cumsum(goes_on) - 1)[owner[goes_on[owner]]]
-                moving = moving[goes_on]
-                if moving.empty:
-                    break
-            yield moving
-
-    gathered = (
-        lookup(observations, state, [_ID], "inner")
-        .groupBy(*state.columns)
-        .agg(F.flatten(F.sort_array(F.collect_list(F.array(*_OBSERVED)))).alias("observed"))
+            terms = _terms(batch[_OBSERVED].to_numpy(float), batch[_BEST].to_numpy())
+            yield pd.DataFrame(terms, columns=_REST_SUMS).groupby(batch[_ID]).sum().reset_index()
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_solve(batch, max_steps).drop(columns=["observed", *_REST_SUMS]) for batch in batches)
+
+    placed = lookup(observations, state, [_ID], "inner")
+    is_held = F.pmod(F.xxhash64(*_OBSERVED), F.col("n_distinct")) < held
+    observed = F.flatten(F.sort_array(F.collect_list(F.when(is_held, F.array(*_OBSERVED)))))
+    rest = (
+        placed.where(~is_held)
+        .select(_ID, *_OBSERVED, *_BEST)
+        .mapInPandas(partial_sums, ", ".join([f"{_ID} string", *[f"{name} double" for name in _REST_SUMS]]))
+        .groupBy(_ID)
+        .agg(*[F.sum(name).alias(name) for name in _REST_SUMS])
     )
-    return gathered.mapInPandas(solve, state.schema)
+    gathered = placed.groupBy(*state.columns).agg(observed.alias("observed"))
+    return gathered.join(rest, _ID, "left").mapInPandas(solve, state.schema)
+
+
+def _solve(batch: pd.DataFrame, max_steps: int) -> pd.DataFrame:
+    """Judge the last pass by the exact cost, then descend from the best point so far, the anchor."""
+    owner = np.repeat(np.arange(len(batch)), batch["observed"].map(len) // len(_OBSERVED))
+    observed = np.concatenate(batch["observed"].to_list()).reshape(-1, len(_OBSERVED))
+    has_rest, rest = batch[_REST_SUMS[0]].notna().to_numpy(), batch[_REST_SUMS].astype(float).fillna(0).to_numpy()
+    reached, anchor = batch[_BEST].to_numpy(), batch[_ANCHOR].to_numpy()
+    cost, moved_km = _held_sums(observed, owner, reached)[:, 0] + rest[:, 0], np.hypot(*_offset_km(anchor, reached))
+    improved = cost < batch["total_cost"].to_numpy()
+    batch["total_cost"] = np.minimum(cost, batch["total_cost"])
+    batch["trust_km"] = np.where(improved, np.clip(2 * moved_km, batch["trust_km"], _LONGEST_STEP_KM), moved_km / 4)
+    batch[_ANCHOR] = anchor = np.where(improved[:, None], reached, anchor)
+    batch[_ANCHOR_SUMS] = rest = np.where(improved[:, None], rest, batch[_ANCHOR_SUMS])
+    trust_km = np.where(has_rest, batch["trust_km"], np.inf)
+
+    moving = pd.DataFrame(np.hstack([anchor, anchor]), columns=_BEST + _TRIAL)
+    moving = moving.assign(**dict.fromkeys(_SUMS, 0.0) | {"cost": np.inf, "reach_km": 1.0, "step_km": 1.0})
+    outcome = np.empty((len(batch), 3))
+    for _ in range(max_steps):
+        rows, trial = moving.index.to_numpy(), moving[_TRIAL].to_numpy()
+        modelled = _parabola(rest[rows], *_offset_km(anchor[rows], trial), trust_km[rows])
+        moving = _advance(moving, _held_sums(observed, owner, trial) + modelled)
+        outcome[rows] = moving[[*_BEST, "step_km"]]
+        goes_on = outcome[rows, 2] >= _SETTLED_KM
+        observed, owner = observed[goes_on[owner]], (np.cumsum(goes_on) - 1)[owner[goes_on[owner]]]
+        moving = moving[goes_on]
+        if moving.empty:
+            break
+    batch[[*_BEST, "step_km"]] = outcome
+    return batch.assign(is_moving=has_rest & (np.hypot(*_offset_km(anchor, outcome)) >= _SETTLED_PASS_KM))
 
 
-def _solve_across_tasks(observations: DataFrame, state: DataFrame) -> DataFrame:
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            terms = _terms(batch[_OBSERVED].to_numpy(float), batch[_TRIAL].to_numpy())
-            yield pd.DataFrame(terms, columns=_TRIAL_SUMS).groupby(batch[_ID]).sum().reset_index()
+def _held_sums(observed: np.ndarray, owner: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(owner, term, len(points)) for term in _terms(observed, points[owner]).T])
 
-    def advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield _advance(batch.drop(columns=_TRIAL_SUMS), batch[_TRIAL_SUMS].to_numpy())
-
-    observations = materialize(lookup(observations, state.select(_ID), [_ID], "left_semi"), "large_groups")
-    sums_schema = ", ".join([f"{_ID} string", *[f"{name} double" for name in _TRIAL_SUMS]])
-    is_moving = F.col("step_km") >= _SETTLED_KM
-    for _ in range(MAX_STEPS):
-        moving = state.where(is_moving)
-        sums = (
-            lookup(observations, moving.select(_ID, *_TRIAL), [_ID], "inner")
-            .mapInPandas(partial_sums, sums_schema)
-            .groupBy(_ID)
-            .agg(*[F.sum(name).alias(name) for name in _TRIAL_SUMS])
-        )
-        stepped = moving.join(sums, _ID).mapInPandas(advance, state.schema).unionByName(state.where(~is_moving))
-        state, n_moving = materialize_measured(stepped, "state", F.count_if(is_moving))
-        if not n_moving:
-            break
-    return state
+
+def _parabola(sums: np.ndarray, north: np.ndarray, east: np.ndarray, trust_km: np.ndarray) -> np.ndarray:
+    """What ``sums`` predict for a point at this offset. Beyond the trusted distance the cost is infinite."""
+    cost, slope_north, slope_east, curve_north, curve_mixed, curve_east = sums.T
+    new_north = slope_north + curve_north * north + curve_mixed * east
+    new_east = slope_east + curve_mixed * north + curve_east * east
+    cost = cost + (slope_north + new_north) * north + (slope_east + new_east) * east
+    return np.column_stack([np.where(np.hypot(north, east) > trust_km, np.inf, cost), new_north, new_east, sums[:, 3:]])
 
 
 def _with_fit(observations: DataFrame, solved: DataFrame) -> DataFrame:
@@ -140,13 +167,25 @@ def _with_fit(observations: DataFrame, solved: DataFrame) -> DataFrame:
     )
 
 
+def _direction(origins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each target as a unit vector from the earth's centre, in its origin's north, east and up."""
+    lat, target_lat = np.radians(origins[:, 0]), np.radians(targets[:, 0])
+    turn = np.radians(targets[:, 1] - origins[:, 1])
+    north = np.cos(lat) * np.sin(target_lat) - np.sin(lat) * np.cos(target_lat) * np.cos(turn)
+    up = np.sin(lat) * np.sin(target_lat) + np.cos(lat) * np.cos(target_lat) * np.cos(turn)
+    return north, np.cos(target_lat) * np.sin(turn), up
+
+
+def _offset_km(origins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The north and east components that ``_move`` needs to get from each origin to its target."""
+    north, east, up = _direction(origins, targets)
+    km, bearing = EARTH_RADIUS_KM * np.arctan2(np.hypot(north, east), up), np.arctan2(east, north)
+    return km * np.cos(bearing), km * np.sin(bearing)
+
+
 def _terms(observed: np.ndarray, trial: np.ndarray) -> np.ndarray:
     """Each observation's part of ``_SUMS``: the cost at its trial point, half its gradient and half its Hessian."""
-    lat, seen_lat = np.radians(trial[:, 0]), np.radians(observed[:, 0])
-    turn = np.radians(observed[:, 1] - trial[:, 1])
-    north = np.cos(lat) * np.sin(seen_lat) - np.sin(lat) * np.cos(seen_lat) * np.cos(turn)
-    east = np.cos(seen_lat) * np.sin(turn)
-    up = np.sin(lat) * np.sin(seen_lat) + np.cos(lat) * np.cos(seen_lat) * np.cos(turn)
+    north, east, up = _direction(trial, observed)
     level = np.hypot(north, east)
     residual = EARTH_RADIUS_KM * np.arctan2(level, up) - observed[:, 2]
     # On top of an observation every direction is as good as another; north is taken.

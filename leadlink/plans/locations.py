@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlink.functions.geo import Point
 from leadlink.operators import hex_grid, sightings, trilateration
@@ -20,9 +19,12 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings.of_labelled_leads(newest, steps.table("labelled_pairs"))
 
 
-def estimate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate where each of these restaurants is from the distances that customers were shown."""
-    return trilateration.estimate_locations(latest_snapshot(spark, data_dir))
+def estimate_locations(spark: SparkSession, data_dir: str, *, max_steps: int = trilateration.MAX_STEPS) -> DataFrame:
+    """Estimate where each of these restaurants is from the distances that customers were shown.
+
+    An estimate that still moves after ``max_steps`` is returned as not converged.
+    """
+    return trilateration.estimate_locations(latest_snapshot(spark, data_dir), max_steps=max_steps)
 
 
 def relocated_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +38,16 @@ def hex_cell_counts(spark: SparkSession, data_dir: str, *, rings: int = 2) -> Da
 
 
 def global_hex_index(
-    spark: SparkSession, data_dir: str, *, resolutions: Sequence[int] = (8, 5), rings: int = 2
+    spark: SparkSession, data_dir: str, *, resolution: int = 8, city_resolution: int = 5, rings: int = 2
 ) -> DataFrame:
-    """Give each listing's point its H3 cell id and that cell's neighbours, for exchange with other systems."""
-    coordinates = ("restaurant_lat", "restaurant_long")
-    indexed = distinct_deliveries(Steps(spark, data_dir).table("listings"), *coordinates)
-    for resolution in resolutions:
-        names = {"cell": f"cell_{resolution}", "neighbours": f"neighbours_{resolution}"}
-        indexed = with_world_cell(indexed, Point.of(*coordinates), resolution, rings, **names)
+    """Give each listing the H3 cells of its own point and of its city, with their neighbours, for other systems.
+
+    A missing city coordinate takes the restaurant's, as in the inputs of a run.
+    """
+    own, city = ("restaurant_lat", "restaurant_long"), ("city_lat", "city_long")
+    indexed = distinct_deliveries(Steps(spark, data_dir).table("listings"), *own, *city)
+    indexed = indexed.withColumns({name: F.coalesce(name, fallback) for name, fallback in zip(city, own, strict=True)})
+    for coordinates, level in ((own, resolution), (city, city_resolution)):
+        names = {"cell": f"cell_{level}", "neighbours": f"neighbours_{level}"}
+        indexed = with_world_cell(indexed, Point.of(*coordinates), level, rings, **names)
     return indexed

@@ -31,16 +31,24 @@ def exact_sightings(name: str, count: int) -> list[tuple]:
     return [(name, *spot, brute_force.km(*spot, lat, lng)) for spot in spots]
 
 
-@pytest.mark.parametrize("max_in_task", [1000, 20], ids=["within tasks", "across tasks"])
-def test_exact_distances_give_back_the_true_point(spark, max_in_task):
+@pytest.mark.parametrize("held", [1000, 20], ids=["all held", "one hot id"])
+def test_exact_distances_give_back_the_true_point(spark, held):
     sightings = exact_sightings("plain", 200) + exact_sightings("date line", 12) + exact_sightings("north", 12)
-    estimates = trilateration.estimate_locations(frame(spark, sightings, SIGHTINGS), max_in_task).collect()
+    estimates = trilateration.estimate_locations(frame(spark, sightings, SIGHTINGS), held).collect()
     assert len(estimates) == len(TRUE_POINTS)
     for estimate in estimates:
         assert estimate.converged
         assert brute_force.km(estimate.est_lat, estimate.est_lng, *TRUE_POINTS[estimate.rival_rest_id]) < 0.001
 
 
+def test_a_hot_id_with_noisy_distances_is_fitted_to_all_its_observations(spark):
+    chance = random.Random(5)
+    noisy = [(*row[:3], abs(row[3] + chance.gauss(0, 0.5))) for row in exact_sightings("plain", 3000)]
+    sightings = frame(spark, noisy, SIGHTINGS)
+    whole, split = (trilateration.estimate_locations(sightings, held).first() for held in (3000, 50))
+    assert split.converged and brute_force.km(whole.est_lat, whole.est_lng, split.est_lat, split.est_lng) < 0.001
+
+
 def test_too_few_observations_still_give_a_point_that_fits(spark):
     sightings = [("one", 5.0, 5.0, 2.0), ("here", 5.0, 5.0, 0.0), ("two", 0.0, 0.0, 3.0), ("two", 0.0, 0.02, 3.0)]
     estimates = trilateration.estimate_locations(frame(spark, sightings, SIGHTINGS)).collect()

@@ -1,120 +1,44 @@
 """Jaro-Winkler and common-subsequence scores, which Spark has no built-in for.
 
-Only the character-level comparisons run in Python, on Arrow batches. Splitting, sorting and
-blending stay native expressions.
+Only the character-level comparisons run in Python, on whole Arrow batches (see ``characters``).
+Splitting, sorting and blending stay native expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from leadlink.functions import characters
 from leadlink.functions.columns import let
 from leadlink.functions.similarity import sorted_tokens
 from leadlink.functions.text import words
 
-_WINKLER_THRESHOLD = 0.7 + 1e-9
-_WINKLER_WEIGHT = 0.1
-_WINKLER_PREFIX = 4
-
-
-def _jaro_winkler(first: str, second: str) -> float:
-    if first == second:
-        return 1.0
-    window = max(max(len(first), len(second)) // 2 - 1, 0)
-    # Equal characters are matched from left to right, so one position per character marks the used ones.
-    unused_from: dict[str, int] = {}
-    partners = []
-    for position, character in enumerate(first):
-        partner = second.find(character, max(position - window, unused_from.get(character, 0)), position + window + 1)
-        if partner >= 0:
-            unused_from[character] = partner + 1
-            partners.append(partner)
-    if not partners:
-        return 0.0
-    matches = len(partners)
-    transposed = sum(second[a] != second[b] for a, b in zip(partners, sorted(partners), strict=True)) // 2
-    jaro = (matches / len(first) + matches / len(second) + (matches - transposed) / matches) / 3
-    if jaro <= _WINKLER_THRESHOLD:
-        return jaro
-    prefix = next(length for length in range(_WINKLER_PREFIX, -1, -1) if first[:length] == second[:length])
-    return jaro + _WINKLER_WEIGHT * prefix * (1 - jaro)
-
-
-def _common_lengths(pattern: str) -> Callable[[str], Iterator[int]]:
-    """A function giving the longest common subsequence of ``pattern`` and each prefix of a text.
-
-    This is the bit-vector method of Crochemore et al. (2001): one integer holds a whole table row.
-    """
-    positions: dict[str, int] = {}
-    for position, character in enumerate(pattern):
-        positions[character] = positions.get(character, 0) | 1 << position
-    every_position = (1 << len(pattern)) - 1
-
-    def along(text: str) -> Iterator[int]:
-        row = every_position
-        for character in text:
-            matched = row & positions.get(character, 0)
-            row = ((row + matched) | (row - matched)) & every_position
-            yield len(pattern) - row.bit_count()
-
-    return along
-
-
-def _ratio(first: str, second: str) -> float:
-    if first == second:
-        return 100.0
-    return 200 * max(_common_lengths(first)(second), default=0) / (len(first) + len(second))
-
-
-def _best_part(short: str, long: str) -> float:
-    width = len(short)
-    forwards, backwards = _common_lengths(short), _common_lengths(short[::-1])
-    best, start = 0, 0
-    while start + width <= len(long) and best < width:
-        common = max(forwards(long[start : start + width]))
-        best = max(best, common)
-        # Moving the window by one gains one character at most, so nearer windows cannot win.
-        start += best - common + 1
-    ends = [*enumerate(forwards(long[:width]), 1), *enumerate(backwards(long[::-1][:width]), 1)]
-    return max(200 * common / (width + length) for length, common in [(width, best), *ends])
-
-
-def _partial_ratio(first: str, second: str) -> float:
-    short, long = sorted((first, second), key=len)
-    if not short:
-        return _ratio(short, long)
-    return max(_best_part(short, long), _best_part(long, short) if len(short) == len(long) else 0.0)
-
-
-def _pairwise(score: Callable[[str, str], float], first: Column | str, second: Column | str) -> Column:
-    """Apply ``score`` once to each distinct pair of texts in a batch; null if either is null."""
 
+def _pairwise(measure: characters.Measure, first: Column | str, second: Column | str) -> Column:
     def score_batch(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        texts = list(zip(firsts.to_pylist(), seconds.to_pylist(), strict=True))
-        scores = {pair: score(*pair) for pair in set(texts) if None not in pair}
-        return pa.array([scores.get(pair) for pair in texts], pa.float64())
+        return characters.score_pairs(measure, firsts, seconds)
 
     return F.arrow_udf(score_batch, DoubleType())(first, second)
 
 
 def jaro_winkler(first: Column | str, second: Column | str) -> Column:
     """Jaro similarity on code points, from 0 to 1; above 0.7 a common prefix raises it."""
-    return _pairwise(_jaro_winkler, first, second)
+    return _pairwise(characters.JARO_WINKLER, first, second)
 
 
 def ratio(first: Column | str, second: Column | str) -> Column:
     """The longest common subsequence as a percentage of the mean length."""
-    return _pairwise(_ratio, first, second)
+    return _pairwise(characters.RATIO, first, second)
 
 
 def partial_ratio(first: Column | str, second: Column | str) -> Column:
     """The best ``ratio`` of the shorter text against an equally long part or an end of the longer."""
-    return _pairwise(_partial_ratio, first, second)
+    return _pairwise(characters.PARTIAL_RATIO, first, second)
 
 
 def _in_token_order(text: Column) -> Column:

@@ -3,12 +3,13 @@ from __future__ import annotations
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from leadlink.functions import fuzzy, similarity
+from leadlink.functions import characters, fuzzy, similarity
 from leadlink.plans.names import approx_name_neighbours
 from leadlink.plans.names_sql import EXACT_NAME_NEIGHBOURS
 from leadlink.plans.similarity import fuzzy_ratios, name_measure_ranking, weighted_ratio
@@ -61,12 +62,30 @@ def test_jaro_winkler_follows_its_definition(spark, text_pairs):
     assert_same_rows(scored, [(a, b, brute_force.jaro_winkler(a, b)) for a, b in text_pairs])
 
 
+def assert_literal_scores(pairs: list[tuple[str, str]]) -> None:
+    columns = [pa.array(texts, pa.string()) for texts in zip(*pairs, strict=True)]
+    for name in ("jaro_winkler", "ratio", "partial_ratio"):
+        scores = characters.score_pairs(getattr(characters, name.upper()), *columns)
+        assert scores.to_pylist() == pytest.approx([getattr(brute_force, name)(*pair) for pair in pairs])
+
+
 @settings(deadline=None, max_examples=500, database=None)
-@given(st.text("ab 𠀋", min_size=1, max_size=14), st.text("abc 𠀋", min_size=1, max_size=70))
-def test_the_fast_character_comparisons_equal_the_literal_ones(first, second):
-    assert fuzzy._jaro_winkler(first, second) == pytest.approx(brute_force.jaro_winkler(first, second))
-    assert fuzzy._ratio(first, second) == pytest.approx(brute_force.ratio(first, second))
-    assert fuzzy._partial_ratio(first, second) == pytest.approx(brute_force.partial_ratio(first, second))
+@given(
+    st.lists(
+        st.tuples(st.text("ab 𠀋", min_size=1, max_size=14), st.text("abc 𠀋", min_size=1, max_size=70)),
+        min_size=1,
+        max_size=4,
+    )
+)
+def test_the_fast_character_comparisons_equal_the_literal_ones(pairs):
+    assert_literal_scores(pairs)
+
+
+def test_long_names_count_whole():
+    long_name = "".join(random.Random(4).choices("abcdefg ", k=2000))
+    assert_literal_scores([(long_name, long_name[-9:]), ("gab a", long_name + "xyz"), ("xy", long_name + "xyz")])
+    firsts, seconds = pa.array([long_name + "x"]), pa.array([long_name + "y"])
+    assert characters.score_pairs(characters.RATIO, firsts, seconds).to_pylist() == pytest.approx([100 * 2000 / 2001])
 
 
 def test_jaro_winkler_gives_the_textbook_values(spark):

@@ -39,6 +39,30 @@ def fit_within(spark: SparkSession, uris: Iterable[str], max_bytes: int) -> bool
     return all(total <= max_bytes for total in accumulate(sizes))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file: its time of change and its size."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def next_export(spark: SparkSession, folder: str) -> str:
+    """A subfolder that does not exist yet and sorts after those of all earlier exports."""
+    numbers = (name.removeprefix("export-") for name in list_names(spark, folder))
+    return f"{folder}/export-{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1:06d}"
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, so that two spellings of one place compare equal."""
     file_system, location = _locate(spark, path)

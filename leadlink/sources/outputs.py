@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.sql import functions as F
+
+from leadlink.functions import row_ids
 from leadlink.sources.tables import TableSpec
 from leadlink.sources.warehouse import INPUT_SCHEMAS
 
@@ -10,6 +15,10 @@ _LEAD = ("global_entity_id", "lead_provider", "lead_source", "lead_id")
 _MARKET = ("global_entity_id",)
 _MARKET_SOURCE = ("global_entity_id", "lead_source")
 
+_BY_MARKET = partial(F.col, "global_entity_id")
+_BY_LEAD_SOURCE = partial(row_ids.field, "left_row_id", "lead_source")
+_DETAIL_PARTS = 16
+
 _PAIR_IDS = "left_row_id string, right_row_id string"
 _LEAD_IDS = "global_entity_id string, lead_provider string, lead_source string, lead_id string"
 _MATCH = "sf_grid_id string, sf_status string, match_priority int, confidence double"
@@ -49,19 +58,43 @@ STAGE_CANDIDATES = TableSpec(
     {_SIMILARITIES}""",
     key=_PAIR,
     cluster_by=("left_row_id",),
+    part=_BY_LEAD_SOURCE,
 )
 CANDIDATES = TableSpec("candidates", f"{STAGE_CANDIDATES.schema}, candidate_source string", key=_PAIR)
+UNITED_CANDIDATES = TableSpec("candidates", CANDIDATES.schema, key=_PAIR, part=_BY_LEAD_SOURCE)
 FEATURES = TableSpec("features", f"{_PAIR_IDS}, country_iso string, {_FEATURES}", key=_PAIR)
 MATCHED = TableSpec(
     "matched", f"{_PAIR_IDS}, model_name string, model_type string, predicted_label int, prob double", key=_PAIR
 )
 PREDICTION_CACHE = TableSpec("prediction_cache", f"{_PAIR_IDS}, predicted_label int, prob double", key=_PAIR)
-WORKING = TableSpec("working", f"{_PAIR_IDS}, {_LEAD_IDS}, {_MATCH}, lead_rank int", key=_MARKET_SOURCE)
+WORKING = TableSpec(
+    "working", f"{_PAIR_IDS}, {_LEAD_IDS}, {_MATCH}, lead_rank int", key=_MARKET_SOURCE, part=_BY_MARKET
+)
 
 # Results that others read.
-LEAD_MATCHES = TableSpec("lead_matches", f"row_id string, {_LEAD_IDS}, {_MATCH}", key=_MARKET_SOURCE)
+LEAD_MATCHES = TableSpec("lead_matches", f"row_id string, {_LEAD_IDS}, {_MATCH}", key=_MARKET_SOURCE, part=_BY_MARKET)
 RUN_MATCHES = TableSpec(
-    "run_matches", f"{LEAD_MATCHES.schema}, n_candidates bigint, n_accepted bigint", key=_MARKET_SOURCE
+    "run_matches", f"{LEAD_MATCHES.schema}, n_candidates bigint, n_accepted bigint", key=_MARKET_SOURCE, part=_BY_MARKET
+)
+SOURCE_MATCHES = TableSpec(
+    "source_matches",
+    """row_id string, global_entity_id string, lead_source string, right_row_id string, right_lead_id string,
+    confidence double, n_candidates bigint, n_accepted bigint""",
+    key=_MARKET_SOURCE,
+    part=_BY_MARKET,
+)
+FINAL_MATCHES = TableSpec(
+    "final_matches",
+    """global_entity_id string, lead_source string, row_id string, model_grid string, sf_grid_id string,
+    sf_status string, confidence double, line_id bigint""",
+    key=_MARKET_SOURCE,
+    part=_BY_MARKET,
+)
+NEW_BUSINESSES = TableSpec(
+    "new_businesses",
+    "row_id string, global_entity_id string, business_id string, n_leads bigint, n_sources bigint, brand_grid string",
+    key=_MARKET,
+    part=_BY_MARKET,
 )
 PUBLISHED = TableSpec("published", INPUT_SCHEMAS["published_matches"], key=_LEAD)
 PUBLISHED_BACKUP = PUBLISHED.named("published_backup")
@@ -93,6 +126,17 @@ LOST_REASONS = TableSpec(
     "lost_reasons",
     f"{_PAIR_IDS}, country_iso string, pub_grid string, reason string, n_accepted bigint, match_prob double",
 )
+RUN_DIAGNOSIS = TableSpec(
+    "run_diagnosis",
+    f"""{_PAIR_IDS}, reason string, haversine double, tokenset_name_stop double, tokenset_street_stop double,
+    jaro_winkler_name double, match_prob double, match_priority int, winner_grid string, winner_priority int""",
+)
+RUN_DIAGNOSIS_COUNTS = TableSpec("run_diagnosis_counts", "reason string, n_pairs bigint")
+QUARANTINED_OVERRIDES = TableSpec(
+    "quarantined_overrides",
+    "line_id bigint, global_entity_id string, lead_source string, lead_id string, grid string, reason string",
+    key=_MARKET_SOURCE,
+)
 
 # Training.
 TRAINING_PAIRS = TableSpec("training_pairs", f"{INPUT_SCHEMAS['labelled_pairs']}, origin string")
@@ -103,6 +147,10 @@ TRAINED_MODELS = TableSpec("trained_models", INPUT_SCHEMAS["model_catalogue"])
 TRAINING_METRICS = TableSpec(
     "training_metrics", "run_name string, model_type string, data_split string, metric string, metric_value double"
 )
+COUNTRY_METRICS = TableSpec(
+    "country_metrics",
+    "model_version string, model_name string, model_type string, data_split string, metric string, metric_value double",
+)
 TUNING_LOG = TableSpec(
     "tuning_log", "run_name string, model_type string, setting string, f1_score double, kept boolean"
 )
@@ -125,7 +173,9 @@ ANSWERS = TableSpec(
     """line_id bigint, line_status string, n_compared bigint, right_row_id string, match_prob double,
     predicted_label int""",
 )
-LATEST_SCORES = PREDICTION_CACHE.named("latest_scores")
+LATEST_SCORES = TableSpec(
+    "latest_scores", PREDICTION_CACHE.schema, key=_PAIR, part=partial(row_ids.shard_of, "left_row_id", _DETAIL_PARTS)
+)
 BEST_MATCHES = TableSpec(
     "best_matches", f"{_PAIR_IDS}, sf_status string, confidence double, n_pairs bigint", key=("left_row_id",)
 )
@@ -139,6 +189,7 @@ RIVAL_VISITS = TableSpec(
     "rival_visits",
     "rival_rest_id string, ingestion_date date, location_id bigint, nearest_km double, seen_open boolean",
     key=("rival_rest_id", "ingestion_date", "location_id"),
+    part=partial(row_ids.shard_of, "rival_rest_id", _DETAIL_PARTS),
 )
 RIVAL_PRESENCE = TableSpec(
     "rival_presence",

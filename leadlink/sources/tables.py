@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,16 +28,21 @@ UPSERTS_BEFORE_REWRITE = 16
 
 _WRITE_NAME = r"(\d+)-(whole|append|upsert)-([A-Za-z0-9_.-]+)"
 _FOLDER_NAME = re.compile(f"write={_WRITE_NAME}")
+_PART_PREFIX = "of-"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. ``key`` identifies the rows that a later write replaces or repeats."""
+    """What a table holds. ``key`` identifies the rows that a later write replaces or repeats.
+
+    ``part`` is an expression of the key with few values. Every write is partitioned by it.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    part: Callable[[], Column] | None = None
 
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
@@ -46,10 +51,22 @@ class TableSpec:
         """The same layout under another name."""
         return replace(self, name=name)
 
+    def with_features(self, names: Iterable[str]) -> TableSpec:
+        """The same layout with a further column of doubles for each name that it lacks."""
+        added = [f"{name} double" for name in names if name not in self.columns()]
+        return replace(self, schema=", ".join([self.schema, *added]))
+
     def at(self, spark: SparkSession, folder: str | None) -> Table:
         """The table of this name inside ``folder``; without a folder, a new scratch table."""
         return Table(spark, self, f"{folder or scratch_folder(spark)}/{self.name}")
 
+    def stored(self, spark: SparkSession, path: str) -> Table:
+        """The table with this layout at ``path``, which must have been written."""
+        table = Table(spark, self, path)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no finished {self.name} table at {path}")
+        return table
+
 
 class _Write(NamedTuple):
     folder: str
@@ -75,19 +92,25 @@ class Table:
         """Whether a write with this label has finished."""
         return any(write.label == label and self._finished(write) for write in self._writes())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been written yet."""
-        return self._current_rows().selectExpr(*self.columns)
+    def read(self, parts: Iterable | None = None) -> DataFrame:
+        """The current rows; none if nothing has been written yet. With ``parts`` only their files are read."""
+        return self._current_rows(lambda scan: _in_parts(scan, parts)).selectExpr(*self.columns)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that agree with some row of ``keys``, whose columns are part of the table's key.
 
-        The other rows are dropped as they are scanned, before any upserts are merged.
+        Only the parts that ``keys`` fall in are read. Their other rows are dropped as they are
+        scanned, before any upserts are merged.
         """
         require_known("key column", keys.columns, self.spec.key)
-        rows = self._current_rows(lambda scan: join_small(scan, keys, keys.columns, "left_semi"))
+        parts = self.spec.part and [part for (part,) in keys.select(self.spec.part()).distinct().collect()]
+        rows = self._current_rows(lambda scan: join_small(_in_parts(scan, parts), keys, keys.columns, "left_semi"))
         return rows.selectExpr(*self.columns)
 
+    def read_labelled(self, label: str) -> DataFrame:
+        """The rows that the write with this label brought, even if later writes have replaced them."""
+        return self._rows_of([write for write in self._writes() if write.label == label and self._finished(write)])
+
     def read_flagging(self, label: str, flag: str) -> DataFrame:
         """The current rows, with a boolean column ``flag`` for those written under ``label``."""
         written_under = F.regexp_extract("write", _WRITE_NAME, 3) == label
@@ -95,7 +118,7 @@ class Table:
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the latest finished write brought."""
-        return self._scan(self._live_writes()[-1:]).where("cleared IS NULL").selectExpr(*self.columns)
+        return self._rows_of(self._live_writes()[-1:])
 
     def missing_from(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold yet."""
@@ -107,9 +130,9 @@ class Table:
             raise FileExistsError(f"table {self.path} already exists")
         return self.overwrite(rows)
 
-    def overwrite(self, rows: DataFrame) -> Table:
+    def overwrite(self, rows: DataFrame, label: str | None = None) -> Table:
         """Make ``rows`` the whole content."""
-        return self._write(self._by_name(rows), "whole")
+        return self._write(self._by_name(rows), "whole", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
         """Add rows. Of several appends with one ``label``, only the first that finishes counts."""
@@ -134,11 +157,14 @@ class Table:
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         return self._write(changes, "upsert", label)
 
-    def copy_to(self, target: Table) -> Table:
-        """Make ``target`` equal to this table, whatever it held before."""
+    def copy_to(self, target: Table, label: str | None = None) -> Table:
+        """Make ``target`` equal to this table, whatever it held before. A copy with a ``label`` is made only once."""
         if files.qualified(self.spark, self.path) == files.qualified(self.spark, target.path):
             raise ValueError(f"cannot copy {self.path} onto itself")
-        return target.overwrite(self.read())
+        return target if label and target.has_label(label) else target.overwrite(self.read(), label)
+
+    def _rows_of(self, writes: list[_Write]) -> DataFrame:
+        return self._scan(writes).where("cleared IS NULL").selectExpr(*self.columns)
 
     def _by_name(self, rows: DataFrame) -> DataFrame:
         check_columns(self.spec.name, rows.schema, self.schema, allow_extra=False)
@@ -149,9 +175,14 @@ class Table:
         name = f"write={number:010d}-{kind}-{label or uuid.uuid4().hex[:8]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        if self.spec.cluster_by:
-            rows = rows.hint("rebalance", *self.spec.cluster_by).sortWithinPartitions(*self.spec.cluster_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        parts = ["part"] if self.spec.part else []
+        if parts:
+            # Spark would store an empty value as null.
+            rows = rows.withColumn("part", F.concat(F.lit(_PART_PREFIX), self.spec.part()))
+        if order := [*parts, *self.spec.cluster_by]:
+            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{name}", partitionBy=parts)
         return self
 
     def _current_rows(self, narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
@@ -165,7 +196,7 @@ class Table:
         return rows.where("cleared IS NULL")
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        schema = f"{self.spec.schema}, cleared boolean, write string"
+        schema = f"{self.spec.schema}, cleared boolean, write string, part string"
         if not writes:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*[write.folder for write in writes])
@@ -190,3 +221,7 @@ class Table:
             if write.kind == "whole":
                 break
         return live[::-1]
+
+
+def _in_parts(scan: DataFrame, parts: Iterable | None) -> DataFrame:
+    return scan if parts is None else scan.where(F.col("part").isin([f"{_PART_PREFIX}{part}" for part in parts]))

@@ -14,6 +14,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from leadlink.sources import files
 
+# Streaming state grows with the number of keys, so it must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,11 +29,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Work on names is heavy per byte, so small shuffles should not be merged into few tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streaming state grows with the number of keys, so it must not live on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # A run generates more classes than the default cache of 100 holds, and isolation compiles them per session.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -18,14 +18,19 @@ from leadlink.streaming.runner import DEFAULT_BATCHES, StreamJob, roll_up
 
 
 def stream_listing_upsert(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep ``live_leads`` current from the listing feed, applying updates and deletions.
 
     The state remembers deleted leads too, so a late, older version cannot bring one back. Rows
     that lack part of their key go to ``quarantined_feed``.
     """
-    with StreamJob(spark, "listing_upsert", output_dir) as job:
+    with StreamJob(spark, "listing_upsert", output_dir, state_partitions) as job:
         live, quarantine = job.table(outputs.LIVE_LEADS), job.table(outputs.QUARANTINED_FEED)
 
         def apply_changes(changed: DataFrame, _batch_id: int) -> None:
@@ -67,11 +72,16 @@ def stream_instant_match(
 
 
 def stream_best_match(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each lead's best match current in ``best_matches``; when a newer score refuses it, the next takes over."""
     priorities = materialize(Steps(spark, data_dir).priorities(), "priorities")
-    with StreamJob(spark, "best_match", output_dir) as job:
+    with StreamJob(spark, "best_match", output_dir, state_partitions) as job:
         latest, best = job.table(outputs.LATEST_SCORES), job.table(outputs.BEST_MATCHES)
         log = job.read(data_dir, "pair_scores", batches).where(postprocess.has_well_formed_ids())
         refresh = roll_up(latest, best, lambda scores: postprocess.best_matches(scores, priorities))
@@ -80,10 +90,15 @@ def stream_best_match(
 
 
 def stream_score_monitor(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Watch the scoring service per day and model in ``daily_scores``, counting each score once."""
-    with StreamJob(spark, "score_monitor", output_dir) as job:
+    with StreamJob(spark, "score_monitor", output_dir, state_partitions) as job:
         daily = job.table(outputs.DAILY_SCORES)
         log = job.read(data_dir, "pair_scores", batches)
         job.start("days", score_log.daily_activity(log), lambda changed, _batch_id: daily.upsert(changed))
@@ -91,10 +106,15 @@ def stream_score_monitor(
 
 
 def stream_rival_presence(
-    spark: SparkSession, data_dir: str, *, batches: int = DEFAULT_BATCHES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Track in ``rival_presence`` when each rival restaurant was first and last seen, and how widely at last."""
-    with StreamJob(spark, "rival_presence", output_dir) as job:
+    with StreamJob(spark, "rival_presence", output_dir, state_partitions) as job:
         presence = job.table(outputs.RIVAL_PRESENCE)
         visits = sightings.visits(job.read(data_dir, "rival_sightings", batches))
         job.start("visits", visits, roll_up(job.table(outputs.RIVAL_VISITS), presence, sightings.presence))

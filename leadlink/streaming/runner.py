@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import math
 import threading
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlink.session import scratch_folder, task_count
+from leadlink.session import STATE_ON_DISK, configured, scratch_folder, task_count
 from leadlink.sources import files
 from leadlink.sources.tables import Table, TableSpec
 from leadlink.sources.warehouse import INPUT_SCHEMAS, input_path, read_input
 
 DEFAULT_BATCHES = 3
+# A batch holds at most this much for each core, or one file.
+MAX_BATCH_BYTES_PER_CORE = 256 << 20
 
 # Every state partition writes files in every batch, so there should be no more than the data needs.
 _ROWS_PER_STATE_PARTITION = 1_000_000
@@ -30,13 +30,19 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 
 class StreamJob:
-    """The source, tables and checkpoints of one streaming job. Leaving its ``with`` block waits for it."""
+    """The source, tables and checkpoints of one streaming job. Leaving its ``with`` block waits for it.
 
-    def __init__(self, spark: SparkSession, name: str, output_dir: str | None) -> None:
+    A query keeps the ``state_partitions`` of its first start for good. Give enough for the data to come; the
+    default only suits the rows that have arrived by then.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, output_dir: str | None, state_partitions: int | None = None
+    ) -> None:
         self.spark = spark
         self.output_dir = output_dir or scratch_folder(spark)
         self._state_dir = f"{self.output_dir}/streams/{name}"
-        self._state_partitions = spark.sparkContext.defaultParallelism
+        self._state_partitions = state_partitions
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> StreamJob:
@@ -54,24 +60,25 @@ class StreamJob:
         return spec.at(self.spark, self.output_dir)
 
     def read(self, data_dir: str, table: str, batches: int) -> DataFrame:
-        """Stream an input table's files with its declared schema, in about ``batches`` micro-batches."""
+        """Stream an input table's files with its declared schema, in ``batches`` or more micro-batches."""
         if batches < 1:
             raise ValueError("there must be at least one batch")
         folder, arrived = input_path(data_dir, table), read_input(self.spark, data_dir, table)
-        n_rows = arrived.count()
-        needed = min(n_rows // _ROWS_PER_STATE_PARTITION, task_count(self.spark))
-        self._state_partitions = max(self._state_partitions, needed)
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._state_partitions is None:
+            needed = min(arrived.count() // _ROWS_PER_STATE_PARTITION, task_count(self.spark))
+            self._state_partitions = max(cores, needed)
         if not files.is_folder(self.spark, folder):
-            folder = self._split_file(arrived, math.ceil(n_rows / batches))
-        n_files = len(self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(folder).inputFiles())
+            folder = self._land(folder, arrived, batches)
+        batch_bytes = min(files.size_of(self.spark, folder) // batches + 1, cores * MAX_BATCH_BYTES_PER_CORE)
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", max(math.ceil(n_files / batches), 1)).parquet(folder)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
     def start(self, name: str, rows: DataFrame, handle_batch: BatchHandler) -> None:
         """Pass each batch's new or changed rows to ``handle_batch``, which must be safe to repeat."""
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self._state_dir}/{name}")
-        # A query keeps as many state partitions as there are shuffle partitions at its first start.
-        with _shuffle_partitions(self.spark, self._state_partitions):
+        settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self._state_partitions)}
+        with _SETTINGS_LOCK, configured(self.spark, settings):
             self._queries.append(writer.foreachBatch(handle_batch).trigger(availableNow=True).start())
 
     def store_batch(self, batch: DataFrame) -> DataFrame:
@@ -80,27 +87,24 @@ class StreamJob:
         batch.write.parquet(path)
         return self.spark.read.schema(batch.schema).parquet(path)
 
-    def _split_file(self, rows: DataFrame, rows_per_file: int) -> str:
-        """Spark streams folders only, so a table that is one file is copied to one, unchanged and once."""
+    def _land(self, file: str, rows: DataFrame, batches: int) -> str:
+        """Spark streams folders only, so a table that is one file has its rows copied to one, each once.
+
+        Whenever the file has changed, the rows that the folder lacks are added, which also finishes
+        a copy that was stopped. Rows that have left the file cannot be taken back, and are an error.
+        """
         landing = f"{self._state_dir}/landing"
-        for attempt in files.list_names(self.spark, landing):
-            if files.exists(self.spark, f"{landing}/{attempt}/_SUCCESS"):
-                return f"{landing}/{attempt}"
-        folder = f"{landing}/{uuid.uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        return folder
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    setting = "spark.sql.shuffle.partitions"
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+        marker = f"{self._state_dir}/landed/{files.version_of(self.spark, file)}"
+        if files.exists(self.spark, marker):
+            return landing
+        if files.exists(self.spark, landing):
+            landed = self.spark.read.schema(rows.schema).parquet(landing)
+            if not landed.exceptAll(rows).isEmpty():
+                raise ValueError(f"{file} has lost rows that were streamed already; start anew in another output_dir")
+            rows = rows.exceptAll(landed)
+        rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
+        files.make_folder(self.spark, marker)
+        return landing
 
 
 def roll_up(details: Table, summary: Table, summarize: Callable[[DataFrame], DataFrame]) -> BatchHandler:

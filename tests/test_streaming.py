@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from leadlink.sources import outputs
 from leadlink.sources.tables import Table
 from leadlink.streaming import jobs, jobs_sql
-from tests.helpers import assert_same_rows, stored_table
+from tests.helpers import assert_same_rows, frame, physical_plan, stored_table
 
 STREAMED_TABLES = {
     "stream_listing_upsert": "listings",
@@ -46,6 +46,30 @@ def test_a_stream_resumes_after_a_stop_and_picks_up_later_files(
     assert_same_rows(job(spark, data_dir, output_dir=out), duck.sql(getattr(jobs_sql, name.upper())))
 
 
+@pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
+def test_rows_added_to_a_single_file_are_taken_in_and_lost_rows_are_refused(
+    spark, awkward_dir, duck, tmp_path, out, name, streamed
+):
+    job, data_dir = getattr(jobs, name), str(shutil.copytree(awkward_dir, tmp_path / "tables"))
+    file, rows = Path(data_dir, f"{streamed}.parquet"), stored_table(awkward_dir, streamed)
+    for size in (len(rows) // 2, len(rows)):
+        pq.write_table(rows[:size], file)
+        result = job(spark, data_dir, batches=1, output_dir=out)
+    assert_same_rows(result, duck.sql(getattr(jobs_sql, name.upper())))
+
+    pq.write_table(rows[1:], file)
+    with pytest.raises(ValueError, match="lost rows"):
+        job(spark, data_dir, output_dir=out)
+
+
+def test_a_small_batch_reads_only_its_part_of_the_details(spark, out):
+    scores = frame(spark, [(f"lead {number}", "record", 1, 0.5) for number in range(200)], outputs.LATEST_SCORES.schema)
+    details = outputs.LATEST_SCORES.at(spark, out).upsert(scores)
+    touched = details.read_matching(frame(spark, [("lead 7",)], "left_row_id string"))
+    assert "= of-" in physical_plan(touched).split("PartitionFilters: ")[1].split("]")[0]
+    assert_same_rows(touched, [("lead 7", "record", 1, 0.5)])
+
+
 def test_a_single_file_is_streamed_in_batches_and_only_once(spark, awkward_dir, duck, out):
     settings = spark.conf.getAll
     for _ in range(2):

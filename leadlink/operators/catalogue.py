@@ -14,8 +14,6 @@ from leadlink.operators.ranking import first_per_group
 MODEL_KEY = ("model_name", "model_version", "model_type")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The exported document is a single value, so it is meant for a catalogue, not for data.
-MAX_EXPORTED_MODELS = 100_000
 _DOCUMENT_SCHEMA = """map<string, array<struct<
     entry_id: bigint, model_type: string, threshold: double,
     features: array<struct<name: string, weight: double>>>>>"""
@@ -26,6 +24,13 @@ def entries_in_force(catalogue: DataFrame) -> DataFrame:
     return first_per_group(catalogue.dropna(subset=list(MODEL_KEY)), MODEL_KEY, [F.desc("entry_id")])
 
 
+def whole_json(name: str) -> Column:
+    """The text of a column if all of it is one JSON value. Spark's parser alone stops after the first value."""
+    end_mark = F.md5(name)
+    listed = F.from_json(F.concat(F.lit("["), name, F.lit(',"'), end_mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.when(F.get(listed, 1) == end_mark, F.col(name))
+
+
 def feature_names(listed: Column | str) -> Column:
     """The names in a text such as ``['a', 'b']``."""
     return text.words(F.translate(listed, "[]',", ""))
@@ -34,7 +39,7 @@ def feature_names(listed: Column | str) -> Column:
 def described_models(catalogue: DataFrame) -> DataFrame:
     """The models in force under the key ``<name>_<version>``, each with its features and their stored weights."""
     features = let(
-        F.from_json("model_json", "weights map<string, variant>", STRICT_JSON)["weights"],
+        F.from_json(whole_json("model_json"), "weights map<string, variant>", STRICT_JSON)["weights"],
         lambda weights: F.transform(
             feature_names("features"),
             lambda name: F.struct(name.alias("name"), _number(F.try_element_at(weights, name)).alias("weight")),
@@ -65,8 +70,6 @@ def list_features(models: DataFrame) -> DataFrame:
 
 def export_document(models: DataFrame, path: str) -> None:
     """Write described models to a new folder as one JSON object, which lists the models of each key."""
-    if models.count() > MAX_EXPORTED_MODELS:
-        raise ValueError(f"more than {MAX_EXPORTED_MODELS} models do not fit one document; export fewer at a time")
     (
         models.groupBy("model_key")
         .agg(F.sort_array(F.collect_list(F.struct("entry_id", "model_type", "threshold", "features"))).alias("models"))

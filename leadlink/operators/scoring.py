@@ -1,45 +1,55 @@
 """Applying the models stored in the catalogue to feature rows, with native expressions only.
 
-A model is a JSON object with an ``intercept`` and ``weights`` per feature, ``trees`` or both. A tree
+A model is a JSON object with an ``intercept`` and either ``weights`` per feature or ``trees``. A tree
 is a list of nodes, each either ``{"leaf": x}`` or a test ``{"feature", "split", "yes", "no",
 "missing"}`` whose last three members are positions in that list.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlink.functions.columns import is_true, let, sum_of, with_computed
-from leadlink.operators.catalogue import STRICT_JSON, entries_in_force
+from leadlink.operators.catalogue import STRICT_JSON, entries_in_force, whole_json
 from leadlink.operators.features import FEATURES
 from leadlink.operators.skew import join_small
-from leadlink.settings import MODEL_TYPES, require_known
+from leadlink.settings import ALL_COUNTRIES, BOOSTED_MODEL_VERSION, LINEAR_MODEL_VERSION, MODEL_TYPES, require_known
 
-_MODEL_SCHEMA = f"""
-    intercept double,
-    weights struct<{", ".join(f"{name}: double" for name in FEATURES)}>,
-    trees array<array<struct<leaf: double, feature: string, split: double, yes: int, no: int, missing: int>>>"""
+_TREES = "array<array<struct<leaf: double, feature: string, split: double, yes: int, no: int, missing: int>>>"
+_READS_TREES = {LINEAR_MODEL_VERSION: False, BOOSTED_MODEL_VERSION: True}
 
 
-def stored_models(catalogue: DataFrame, version: str, thresholds: Mapping[str, float] | None = None) -> DataFrame:
+def stored_models(
+    catalogue: DataFrame, version: str, thresholds: Mapping[str, float] | None = None, plugins: Sequence[str] = ()
+) -> DataFrame:
     """The usable model of that version for each name and type, ready for ``with_match_prob``.
 
-    ``thresholds`` overrides the stored threshold per model type. An entry without a threshold or a
-    numeric intercept is left out. A tree that a walk could never leave fails the job.
+    ``thresholds`` overrides the stored threshold per model type, and ``plugins`` are the features
+    that the rows have beside the built-in ones. The linear version reads only weights and the
+    boosted one only trees; any other reads its trees if it has some. An entry without a threshold,
+    or whose text is not one JSON object with a numeric intercept, is left out. A tree that a walk
+    could never leave fails the job.
     """
     require_known("model type", thresholds or {}, MODEL_TYPES)
     threshold = F.col("threshold")
     for model_type, override in (thresholds or {}).items():
         threshold = F.when(F.col("model_type") == model_type, float(override)).otherwise(threshold)
     entries = entries_in_force(catalogue.where(F.col("model_version") == version))
+    features = (*FEATURES, *plugins)
+    schema = f"intercept double, weights struct<{', '.join(f'{name}: double' for name in features)}>, trees {_TREES}"
+    reads_trees = F.lit(_READS_TREES.get(version, F.isnotnull("model.trees")))
     return (
-        with_computed(entries, {"model": F.from_json("model_json", _MODEL_SCHEMA, STRICT_JSON)})
+        with_computed(entries, {"model": F.from_json(whole_json("model_json"), schema, STRICT_JSON)})
         .where(threshold.isNotNull() & F.isnotnull("model.intercept"))
-        .select("model_name", "model_type", threshold.alias("threshold"), "model.intercept", "model.weights", _trees())
+        .select(
+            *("model_name", "model_type", threshold.alias("threshold"), "model.intercept"),
+            F.when(~reads_trees, F.col("model.weights")).alias("weights"),
+            F.when(reads_trees, _trees(features)).alias("trees"),
+        )
     )
 
 
@@ -50,12 +60,12 @@ def with_match_prob(features: DataFrame, models: DataFrame, model_name: Column |
     """
     named = features.withColumn("model_name", F.col("country_iso") if model_name is None else F.lit(model_name))
     with_model = join_small(named, models, ["model_name", "model_type"], "inner")
-    scored = with_computed(with_model, {"match_prob": _match_prob()})
+    scored = with_computed(with_model, {"match_prob": _match_prob(tuple(models.schema["weights"].dataType.names))})
     label = (F.col("match_prob") >= F.col("threshold")).cast("int")
     return scored.withColumn("predicted_label", label).drop("threshold", "intercept", "weights", "trees")
 
 
-def predictions(features: DataFrame, models: DataFrame, model_name: str | None = None) -> DataFrame:
+def predictions(features: DataFrame, models: DataFrame, model_name: Column | str | None = None) -> DataFrame:
     """Rows of the matched table, where ``prob`` is the probability of the predicted label."""
     prob = F.when(F.col("predicted_label") == 1, F.col("match_prob")).otherwise(1 - F.col("match_prob"))
     return with_match_prob(features, models, model_name).select(
@@ -63,10 +73,17 @@ def predictions(features: DataFrame, models: DataFrame, model_name: str | None =
     )
 
 
+def predictions_with_fallback(features: DataFrame, models: DataFrame) -> DataFrame:
+    """``predictions`` in which a country without a model of its own gets the one for all countries."""
+    own = models.select(F.col("model_name").alias("country_iso"), "model_type", F.col("model_name").alias("own"))
+    named = join_small(features, own, ["country_iso", "model_type"])
+    return predictions(named, models, F.coalesce("own", F.lit(ALL_COUNTRIES)))
+
+
 @cache
-def _match_prob() -> Column:
-    linear = sum_of(F.coalesce(F.col(f"weights.{name}") * F.col(name), F.lit(0.0)) for name in FEATURES)
-    values = F.array(*FEATURES).cast("array<double>")
+def _match_prob(features: tuple[str, ...]) -> Column:
+    linear = sum_of(F.coalesce(F.col(f"weights.{name}") * F.col(name), F.lit(0.0)) for name in features)
+    values = F.array(*features).cast("array<double>")
     boosted = let(values, lambda known: F.aggregate("trees", F.lit(0.0), lambda z, tree: z + _leaf(tree, known)))
     return 1 / (1 + F.exp(-(F.col("intercept") + linear + F.when(F.isnull("trees"), 0.0).otherwise(boosted))))
 
@@ -81,8 +98,8 @@ def _leaf(tree: Column, values: Column) -> Column:
 
 
 @cache
-def _trees() -> Column:
-    """Each tree, checked, with features as positions in ``FEATURES`` and one entry per level of tests."""
+def _trees(features: tuple[str, ...]) -> Column:
+    """Each tree, checked, with features as positions in ``features`` and one entry per level of tests."""
 
     def branches(node: Column) -> Column:
         return F.when(node["leaf"].isNull(), F.array(node["yes"], node["no"], node["missing"])).otherwise(F.array())
@@ -95,7 +112,7 @@ def _trees() -> Column:
             return F.struct(reached.alias("at"), (walk["depth"] + F.sign(F.size(reached)).cast("int")).alias("depth"))
 
         def compiled(walk: Column) -> Column:
-            slots = F.lit(list(FEATURES))
+            slots = F.lit(list(features))
             numbered = F.transform(
                 nodes, lambda node: node.withField("feature", F.array_position(slots, node["feature"]).cast("int") - 1)
             )
@@ -111,4 +128,4 @@ def _trees() -> Column:
     def refuse(flaw: str) -> Column:
         return F.raise_error(F.format_string(f"catalogue entry %s has a tree with {flaw}", "entry_id"))
 
-    return F.transform("model.trees", checked).alias("trees")
+    return F.transform("model.trees", checked)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlink.operators import claims
 from leadlink.session import materialize, run_side_by_side, scratch_folder
-from leadlink.sources import outputs, sheets
+from leadlink.sources import files, outputs, sheets
 from leadlink.sources.warehouse import read_input
 
 
@@ -47,10 +47,10 @@ def distance_audit(
 ) -> DataFrame:
     """Measure how far each claimed CRM record lies from its lead.
 
-    The result is also exported as CSV to the new folder ``distance_audit``.
+    The result is also exported as CSV to a new subfolder of ``distance_audit``.
     """
     distances = materialize(_claim_distances(spark, data_dir, sheet_dir).drop("claim_source"), "distances")
-    sheets.write_csv(distances, f"{output_dir or scratch_folder(spark)}/distance_audit")
+    sheets.write_csv(distances, files.next_export(spark, f"{output_dir or scratch_folder(spark)}/distance_audit"))
     return distances
 
 

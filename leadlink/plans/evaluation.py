@@ -13,7 +13,7 @@ from leadlink.operators.markets import Names
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize, scratch_folder
 from leadlink.settings import BOOSTED_MODEL_VERSION, DEFAULT_RUN_DATE, LINEAR_MODEL_VERSION
-from leadlink.sources import outputs
+from leadlink.sources import files, outputs
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +90,11 @@ def catalogue_register(
 def catalogue_features(
     spark: SparkSession, data_dir: str, *, model_key: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the models in force as JSON to the new folder ``catalogue_document`` and list their features.
+    """Export the models in force as JSON to a new subfolder of ``catalogue_document`` and list their features.
 
     With ``model_key`` only the models found under that key in the document are listed.
     """
-    path = f"{output_dir or scratch_folder(spark)}/catalogue_document"
+    path = files.next_export(spark, f"{output_dir or scratch_folder(spark)}/catalogue_document")
     models = catalogue.described_models(Steps(spark, data_dir).table("model_catalogue"))
     catalogue.export_document(models, path)
     return catalogue.list_features(models if model_key is None else catalogue.look_up_model(spark, path, model_key))

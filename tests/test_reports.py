@@ -45,7 +45,7 @@ def test_an_audit_reads_and_writes_csv_files(spark, awkward_dir, tmp_path, out):
     assert_same_rows(result.select("line_id", "grid", "haversine_distance"), [(3, "007", 0.0), (5, "7", None)])
     exported = [
         row
-        for path in Path(out, "distance_audit").glob("*.csv")
+        for path in Path(out, "distance_audit").glob("*/*.csv")
         for row in csv.DictReader(path.read_text().splitlines())
     ]
     (found,) = (row for row in exported if row["listing_id"])

@@ -52,6 +52,19 @@ def test_missing_and_unknown_features_add_nothing_to_a_linear_model(spark):
     assert log_odds(spark, model, [1.5, None]) == pytest.approx([-2, 1])
 
 
+def test_only_whole_json_objects_are_models_and_each_version_reads_one_kind_of_term(spark):
+    both = json.dumps({"intercept": 0, "weights": {"haversine": 1}, "trees": [[{"leaf": 2}]]})
+    texts = [f" {both}\n", f"{both} junk", f"{both}]", f"{both}, {both}", f"[{both}]", '{"intercept": "1"}', "", None]
+    entries = [
+        {"entry_id": number, "model_name": str(number), "model_type": "geo", "threshold": 0.5, "model_json": text}
+        for number, text in enumerate(texts)
+    ]
+    for version, terms in (("4", (True, False)), ("5", (False, True))):
+        versioned = [entry | {"model_version": version} for entry in entries]
+        (model,) = scoring.stored_models(frame(spark, versioned, INPUT_SCHEMAS["model_catalogue"]), version).collect()
+        assert (model.model_name, model.weights is not None, model.trees is not None) == ("0", *terms)
+
+
 @pytest.mark.parametrize(
     ("tree", "flaw"),
     [
@@ -92,5 +105,5 @@ def test_exported_candidates_get_the_predictions_of_a_run(spark, awkward_dir, du
 def test_a_model_is_found_by_key_in_the_exported_document(spark, awkward_dir, duck, out):
     found = catalogue_features(spark, awkward_dir, model_key="XA_4", output_dir=out)
     assert_same_rows(found, duck.sql(CATALOGUE_FEATURES).filter("model_key = 'XA_4'"))
-    (document,) = Path(out, "catalogue_document").glob("part-*")
+    (document,) = Path(out, "catalogue_document").glob("*/part-*")
     assert {model["model_type"] for model in json.loads(document.read_text())["XA_4"]} == {"geo", "non-geo"}

@@ -66,7 +66,7 @@ PAIR_SAMPLE = f"""
 
 GRID_NEIGHBOUR_PAIRS = using(
     f"""SELECT l.row_id AS left_row_id, r.row_id AS right_row_id, {POINT_KM} AS distance_km
-    FROM {_SAME_MARKET} WHERE distance_km <= 1""",
+    FROM {_SAME_MARKET} WHERE distance_km <= 2""",
     sides=PREPROCESS_SIDES,
 )
 

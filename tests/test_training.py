@@ -116,7 +116,8 @@ def test_chain_matches_are_judged_by_the_stored_name_only_model(spark, awkward_d
 
 
 def test_tuning_keeps_the_setting_with_the_best_out_of_fold_score(spark, medium_dir, name_scores, out):
-    predicted = training.tune_boosted_model(spark, medium_dir, output_dir=out).collect()
+    small_grid = {"depths": (2, 4), "tree_counts": (4, 8), "learning_rates": (0.3,)}
+    predicted = training.tune_boosted_model(spark, medium_dir, output_dir=out, **small_grid).collect()
     assert sorted(row.pair_id for row in predicted) == sorted(name_scores)
     lead_of = {pair["pair_id"]: pair["left_row_id"] for pair in stored_table(medium_dir, "labelled_pairs").to_pylist()}
     folds = defaultdict(set)

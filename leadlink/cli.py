@@ -23,8 +23,10 @@ from leadlink.plans import (
     prediction,
     profiling,
     publishing,
+    retraining,
     runs,
     similarity,
+    stored_runs,
     text,
     training,
 )
@@ -36,6 +38,8 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     runs,
+    stored_runs,
+    retraining,
     inputs,
     candidates,
     prediction,

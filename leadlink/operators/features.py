@@ -57,9 +57,14 @@ def select_features(features: DataFrame, names: Sequence[str]) -> DataFrame:
     return features.select(*pairs.PAIR_KEY, *names)
 
 
-def labelled_features(labels: DataFrame, market_settings: DataFrame) -> DataFrame:
-    """The features of judged pairs, computed from the raw values stored with each judgement."""
+def with_labelled_features(labels: DataFrame, market_settings: DataFrame) -> DataFrame:
+    """Judged pairs with their prepared columns and features, from the raw values stored with each judgement."""
     in_market = labels.withColumn("global_entity_id", row_ids.field("left_row_id", "global_entity_id"))
     prepared = prepare_columns(prepare_columns(with_stop_words(in_market, market_settings), "left_"), "right_")
-    scored = with_features(pairs.with_similarities(prepared, profiled=False))
+    return with_features(pairs.with_similarities(prepared, profiled=False))
+
+
+def labelled_features(labels: DataFrame, market_settings: DataFrame) -> DataFrame:
+    """Only the label and the features of each judged pair."""
+    scored = with_labelled_features(labels, market_settings)
     return scored.select("pair_id", "left_row_id", "match_label", "labelled_on", "model_type", *FEATURES)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlink.functions.geo import EARTH_RADIUS_KM
 from leadlink.operators import pairs
 from leadlink.operators.features import with_features
 from leadlink.operators.preprocess import prepare_columns
 from leadlink.operators.scoring import with_match_prob
 from leadlink.operators.skew import join_small
 from leadlink.operators.spatial import radius_join
-from leadlink.session import materialize
-from leadlink.settings import DEFAULT_RULES, LEFT
+from leadlink.session import materialize, materialize_measured
+from leadlink.settings import DEFAULT_RULES, LEFT, RIGHT
 
 REQUEST_SCHEMA = """
     line_id bigint, global_entity_id string, vendor_name string, address string, phone string,
@@ -20,10 +24,25 @@ REQUEST_SCHEMA = """
 ANSWER_COLUMNS = ("n_compared", "right_row_id", "match_prob", "predicted_label")
 
 
-def searchable(prepared: DataFrame, side: str) -> DataFrame:
-    """Store prepared rows as one half of a pair, with all that can be worked out before they meet the other."""
+def reach_in_degrees(radius_km: float = DEFAULT_RULES.near_km) -> float:
+    """How far the latitude of a record within the radius can be from that of its request, generously."""
+    return 1.01 * math.degrees(radius_km / EARTH_RADIUS_KM)
+
+
+def searchable(records: DataFrame) -> DataFrame:
+    """Store the prepared CRM side sorted by area, so that requests read only the areas around them."""
+    half = _profiled_half(records, RIGHT).withColumn("area", _area(F.floor("right_lat")))
+    return materialize(half.where(F.isnotnull("right_lat")).sortWithinPartitions("area"), "records")
+
+
+def _profiled_half(prepared: DataFrame, side: str) -> DataFrame:
     compared = prepared.selectExpr("row_id", "global_entity_id", "country_iso", *pairs.COMPARED_COLUMNS)
-    return materialize(pairs.with_name_profiles(pairs.as_side(compared, side), side), f"{side}_half")
+    return pairs.with_name_profiles(pairs.as_side(compared, side), side)
+
+
+def _area(degree: Column) -> Column:
+    """A market and a whole degree of latitude. There are at most 183 of these per market."""
+    return F.concat_ws("/", "global_entity_id", degree)
 
 
 def answer_requests(
@@ -50,7 +69,11 @@ def answer_requests(
         "longitude AS lng",
     )
     prepared = prepare_columns(join_small(submitted, settings, ["global_entity_id"], "inner"))
-    around = radius_join(searchable(prepared, LEFT), records, ["global_entity_id"], radius_km)
+    lat, reach = F.col("left_lat"), reach_in_degrees(radius_km)
+    nearby = F.transform(F.sequence(F.floor(lat - reach), F.floor(lat + reach)), _area)
+    leads, areas = materialize_measured(_profiled_half(prepared, LEFT), "requests", F.to_json(F.collect_set(nearby)))
+    in_reach = records.where(F.col("area").isin(sorted(set().union(*json.loads(areas or "[]")))))
+    around = radius_join(leads, in_reach, ["global_entity_id"], radius_km)
     offer = F.struct((-F.col("match_prob")).alias("doubt"), *ANSWER_COLUMNS[1:])
     answers = (
         with_match_prob(with_features(pairs.with_similarities(around, profiled=True)), models)

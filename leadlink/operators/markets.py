@@ -38,7 +38,10 @@ def market_sources(
     lead_sources: Names = None,
     right_source: str = CRM_SOURCE,
 ) -> DataFrame:
-    """Each market with its sides and the sources that feed them, as often as its settings are repeated."""
+    """Each market with its sides and the sources that feed them, as often as its settings are repeated.
+
+    Another platform that stands in for the CRM is no source of leads.
+    """
     require_known("side", sides, SIDES)
     feeds = F.create_map(F.lit(LEFT), F.col("lead_sources"), F.lit(RIGHT), F.array(F.lit(right_source)))
     return (
@@ -52,6 +55,7 @@ def market_sources(
             F.explode("sources").alias("lead_source"),
         )
         .where(among("side", sides) & ((F.col("side") == RIGHT) | among("lead_source", lead_sources)))
+        .where((F.col("side") == RIGHT) | (F.col("lead_source") != right_source) | F.lit(right_source == CRM_SOURCE))
     )
 
 

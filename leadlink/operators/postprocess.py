@@ -82,6 +82,18 @@ def lead_answers(leads: DataFrame, accepted: DataFrame) -> DataFrame:
     return answers.select("row_id", *row_ids.unpack("row_id"), *_MATCH_COLUMNS)
 
 
+def listing_answers(leads: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row per lead with its likeliest accepted listing of another platform, where no status counts."""
+    won = first_per_group(scores.where(score_log.is_accepted()), ["left_row_id"], [F.desc("prob"), "right_row_id"])
+    return leads.select("row_id").join(won, F.col("row_id") == F.col("left_row_id"), "left").select(
+        "row_id",
+        *[row_ids.field("row_id", name).alias(name) for name in ("global_entity_id", "lead_source")],
+        "right_row_id",
+        row_ids.field("right_row_id", "lead_id").alias("right_lead_id"),
+        F.col("prob").alias("confidence"),
+    )
+
+
 def with_pair_counts(answers: DataFrame, candidates: DataFrame, scores: DataFrame) -> DataFrame:
     """Add how many candidates each lead had and how many of them the model accepted."""
     n_candidates = candidates.groupBy("left_row_id").agg(F.count("*").alias("n_candidates"))
@@ -135,16 +147,14 @@ def changes(published: DataFrame, answers: DataFrame) -> DataFrame:
         rows.select(*ID_FIELDS, F.col("sf_grid_id").alias(f"{age}_grid"), F.lit(True).alias(f"is_{age}"))
         for age, rows in (("old", latest), ("new", answers))
     )
-    kinds = {
-        "added": F.isnull("is_old"),
-        "removed": F.isnull("is_new"),
-        "same": F.equal_null("old_grid", "new_grid"),
-        "gained": F.isnull("old_grid"),
-        "lost": F.isnull("new_grid"),
-    }
-    return old.join(new, list(ID_FIELDS), "full").select(
-        *ID_FIELDS, "old_grid", "new_grid", first_that_applies(kinds, otherwise="moved").alias("change_kind")
-    )
+    kinds = {"added": F.isnull("is_old"), "removed": F.isnull("is_new")}
+    kind = first_that_applies(kinds, otherwise=change_kind("old_grid", "new_grid"))
+    return old.join(new, list(ID_FIELDS), "full").select(*ID_FIELDS, "old_grid", "new_grid", kind.alias("change_kind"))
+
+
+def change_kind(old_grid: str, new_grid: str) -> Column:
+    kinds = {"same": F.equal_null(old_grid, new_grid), "gained": F.isnull(old_grid), "lost": F.isnull(new_grid)}
+    return first_that_applies(kinds, otherwise="moved")
 
 
 def count_accepted(accepted: DataFrame) -> DataFrame:

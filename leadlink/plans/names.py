@@ -9,11 +9,10 @@ from leadlink.operators import name_matching, scoring, vocabulary
 from leadlink.operators.markets import Names
 from leadlink.plans.steps import Steps
 from leadlink.plans.training import train_name_only_model
-from leadlink.session import materialize, run_side_by_side, scratch_folder
-from leadlink.settings import LEFT, NAME_ONLY, SIDES
+from leadlink.session import materialize, scratch_folder
+from leadlink.settings import LEFT, NAME_ONLY, NAME_ONLY_THRESHOLD, SIDES
 from leadlink.sources import outputs
 
-NAME_ONLY_THRESHOLD = 0.8
 MIN_BRANCHES = 3
 
 
@@ -27,12 +26,7 @@ def brand_match(
 ) -> DataFrame:
     """Tie leads to the CRM's brands by name, wherever they are, replacing these markets in ``brand_matches``."""
     steps = Steps(spark, data_dir, markets)
-    settings = steps.table("markets")
-    leads = name_matching.with_name_stop(steps.inputs(LEFT), "name", settings)
-    leads = leads.select("row_id", "global_entity_id", "name_stop")
-    brands = name_matching.brand_names(steps.table("listings"), steps.table("crm_accounts"), settings)
-    leads, brands = run_side_by_side(spark, lambda rows: materialize(rows, "names"), [leads, brands])
-    matches = name_matching.match_brands(leads, brands, threshold)
+    matches = steps.brand_matches(steps.inputs(LEFT), threshold)
     table = outputs.BRAND_MATCHES.at(spark, output_dir).upsert(matches, clear=steps.feeds(*SIDES))
     return table.read().drop("global_entity_id")
 

@@ -7,14 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlink.operators import instant, pairs, score_log, scoring
-from leadlink.operators.candidates import GEO_GEO, find_candidates
-from leadlink.operators.features import FEATURES, feature_rows, select_features, with_features
+from leadlink.operators import instant, pairs, scoring
+from leadlink.operators.businesses import duplicate_pairs
+from leadlink.operators.candidates import find_candidates
+from leadlink.operators.features import FEATURES, feature_rows, select_features
 from leadlink.operators.markets import Names
 from leadlink.operators.pairs import PAIR_KEY
+from leadlink.operators.plugins import feature_table, plugin_names
+from leadlink.operators.preprocess import PREPARED_COLUMNS
 from leadlink.plans.steps import Steps
-from leadlink.session import materialize
-from leadlink.settings import BOOSTED_MODEL_VERSION, LEFT, LINEAR_MODEL_VERSION, RIGHT, require_known
+from leadlink.session import materialize, materialize_measured
+from leadlink.settings import BOOSTED_MODEL_VERSION, LINEAR_MODEL_VERSION, RIGHT, require_known
 from leadlink.sources import outputs, sheets
 
 
@@ -34,6 +37,32 @@ def build_features(
     return stored if features is None else select_features(stored, features)
 
 
+def plugin_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Names = None,
+    candidates_table: str | None = None,
+    weights_in: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the ``features`` table with plug-in features added, and return the ids and those asked for.
+
+    ``features`` defaults to all that are registered. ``candidates_table`` is a stored table to use instead of
+    a new search. ``weights_in`` is the folder with the saved token weights, by default ``output_dir``.
+    """
+    steps, names = Steps(spark, data_dir), plugin_names() if features is None else features
+    require_known("feature", names, (*FEATURES, *plugin_names()))
+    stored = outputs.CANDIDATES.stored(spark, candidates_table).read() if candidates_table else _wide_candidates(steps)
+    rows = feature_table(stored, names, lambda: steps.token_weights(weights_in or output_dir))
+    return outputs.FEATURES.with_features(names).at(spark, output_dir).overwrite(rows).read().select(*PAIR_KEY, *names)
+
+
+def _wide_candidates(steps: Steps) -> DataFrame:
+    found = find_candidates(*steps.halves(PREPARED_COLUMNS))
+    return materialize(found.select(*outputs.CANDIDATES.columns()), "candidates")
+
+
 def predict_matches(
     spark: SparkSession,
     data_dir: str,
@@ -42,6 +71,7 @@ def predict_matches(
     model_name: str | None = None,
     thresholds: Mapping[str, float] | None = None,
     trained_in: str | None = None,
+    features_table: str | None = None,
     markets: Names = None,
     lead_sources: Names = None,
     append: bool = False,
@@ -51,13 +81,18 @@ def predict_matches(
 
     ``thresholds`` overrides the stored threshold per model type and ``model_name`` forces one
     name's models on all countries. ``trained_in`` is the output folder of a training job, whose
-    models then stand in for the catalogue. With ``append`` the table keeps its rows and gains the
-    new pairs.
+    models then stand in for the catalogue. ``features_table`` is a stored table that is scored
+    whole, without a candidate search. With ``append`` the table keeps its rows and gains the new pairs.
     """
     steps = Steps(spark, data_dir, markets, lead_sources)
-    catalogue = outputs.TRAINED_MODELS.at(spark, trained_in).read() if trained_in else steps.table("model_catalogue")
-    models = scoring.stored_models(catalogue, model_version, thresholds)
-    predicted = scoring.predictions(feature_rows(steps.candidates()), models, model_name)
+    steps.require_models(model_version, trained_in)
+    models, plugins = steps.models(model_version, trained_in, thresholds), steps.plugins_of(model_version, trained_in)
+    if features_table:
+        features = outputs.FEATURES.with_features(plugins).stored(spark, features_table).read()
+    else:
+        candidates = _wide_candidates(steps) if plugins else steps.candidates()
+        features = feature_table(candidates, plugins, lambda: steps.token_weights(trained_in))
+    predicted = scoring.predictions(features, models, model_name)
     table = outputs.MATCHED.at(spark, output_dir)
     return (table.append_missing(predicted) if append else table.overwrite(predicted)).read()
 
@@ -85,12 +120,14 @@ def prediction_cache_refresh(
 ) -> DataFrame:
     """Give each candidate its cached prediction, scoring and caching only those that have none.
 
-    The cache of a model version starts as that version's latest usable scores in the log.
+    The cache of a model version first takes in that version's latest usable scores in the log.
     """
     steps = Steps(spark, data_dir, markets)
     cache = outputs.PREDICTION_CACHE.named(f"prediction_cache_v{model_version}").at(spark, output_dir)
-    if not cache.exists():
-        cache.create(steps.scores(model_version).select(*cache.columns))
+    logged = steps.scores(model_version).select(*cache.columns)
+    news, n_news = materialize_measured(logged.join(cache.read(), cache.columns, "left_anti"), "news", F.count("*"))
+    if n_news:
+        cache.upsert(news)
     cached = cache.read()
     left, right = steps.halves()
     candidates = materialize(find_candidates(left, right).select(*PAIR_KEY), "candidates")
@@ -122,7 +159,8 @@ def match_one(
 ) -> DataFrame:
     """Answer a single match request with the likeliest CRM record around it, as one row."""
     request = (0, market, name, address, phone, float(latitude), float(longitude))
-    answer = Steps(spark, data_dir, [market]).matcher(model_version)
+    nearby = F.abs(F.col("lat") - float(latitude)) <= instant.reach_in_degrees()
+    answer = Steps(spark, data_dir, [market]).matcher(model_version, nearby)
     return answer(spark.createDataFrame([request], instant.REQUEST_SCHEMA)).select(*instant.ANSWER_COLUMNS)
 
 
@@ -131,11 +169,5 @@ def crm_duplicates(
 ) -> DataFrame:
     """Match the CRM against itself to find businesses entered twice. The smaller id plays the lead."""
     steps = Steps(spark, data_dir, markets)
-    records = materialize(steps.prepared(RIGHT), "processed")
-    in_order = F.col("left_row_id") < F.col("right_row_id")
-    found = find_candidates(pairs.as_side(records, LEFT), pairs.as_side(records, RIGHT), [GEO_GEO], condition=in_order)
-    return (
-        scoring.with_match_prob(with_features(found), steps.models(model_version))
-        .where(score_log.is_accepted())
-        .selectExpr("left_row_id AS first_row_id", "right_row_id AS second_row_id", "haversine", "match_prob")
-    )
+    found = duplicate_pairs(materialize(steps.prepared(RIGHT), "processed"), steps.models(model_version))
+    return found.selectExpr("left_row_id AS first_row_id", "right_row_id AS second_row_id", "haversine", "match_prob")

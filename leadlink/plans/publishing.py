@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlink.operators import inputs, postprocess, score_log
+from leadlink.operators import inputs, overrides, postprocess, score_log
 from leadlink.operators.assignment import assign_one_to_one
 from leadlink.operators.catalogue import MODEL_KEY
 from leadlink.operators.clusters import link_clusters
@@ -15,9 +15,9 @@ from leadlink.operators.markets import Names, among
 from leadlink.operators.pairs import PAIR_KEY
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize
-from leadlink.settings import DEFAULT_RUN_DATE, LEFT, SHOP_SOURCE
+from leadlink.settings import DEFAULT_RUN_DATE, LEFT, SHOP_SOURCE, require_known
 from leadlink.sources import outputs
-from leadlink.sources.tables import Table
+from leadlink.sources.tables import Table, TableSpec
 
 
 def published_table(steps: Steps, output_dir: str | None) -> Table:
@@ -42,7 +42,7 @@ def _run_answers(steps: Steps, output_dir: str | None) -> DataFrame:
     table = outputs.RUN_MATCHES.at(steps.spark, output_dir)
     if not table.exists():
         raise FileNotFoundError(f"no full run has written {table.path}")
-    return table.read().where(_in_scope(steps) & ~_is_shop())
+    return table.read(steps.markets).where(_in_scope(steps) & ~_is_shop())
 
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def postprocess_working(
     steps = Steps(spark, data_dir, markets, lead_sources)
     ranked = postprocess.ranked(steps.accepted().where(_in_scope(steps)))
     table = outputs.WORKING.at(spark, output_dir)
-    return table.upsert(ranked, clear=table.read().where(_in_scope(steps))).read()
+    return table.upsert(ranked, clear=table.read(markets).where(_in_scope(steps))).read()
 
 
 def postprocess_matches(
@@ -112,17 +112,54 @@ def publish_with_backup(
     """Back up ``published``, then replace in it the markets and sources that have new answers.
 
     The answers follow from the scoring log or, with ``from_run``, are those that full runs left in
-    ``run_matches``. Shop leads are left alone. Returns both tables, told apart by ``table_role``.
+    ``run_matches``. Shop leads are left alone. A retry with the same date and scope keeps the first
+    backup. Returns both tables, told apart by ``table_role``.
     """
     steps = Steps(spark, data_dir, markets, lead_sources)
     answers = _run_answers(steps, output_dir) if from_run else _restaurant_answers(steps)
     live = published_table(steps, output_dir)
-    backup = live.copy_to(outputs.PUBLISHED_BACKUP.at(spark, output_dir))
+    run_name = f"publish-{run_date:%Y%m%d}-{steps.digest(from_run)}"
+    backup = live.copy_to(outputs.PUBLISHED_BACKUP.at(spark, output_dir), run_name)
     fresh = materialize(postprocess.as_published(answers, run_date), "answers")
     live.overwrite(postprocess.replace_covered(live.read(), fresh))
     return backup.read().select(F.lit("backup").alias("table_role"), "*").union(live.read().select(F.lit("live"), "*"))
 
 
+def apply_manual_overrides(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    markets: Names = None,
+    lead_sources: Names = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Let field staff's ties overrule the model, replacing these markets and sources in ``final_matches``.
+
+    A lead's latest tie to a CRM record of its market is in force. Ties to other grids, or of no
+    known lead, go to ``quarantined_overrides`` with the reason.
+    """
+    steps = Steps(spark, data_dir, markets, lead_sources)
+    answers = materialize(_restaurant_answers(steps), "answers")
+    received = steps.table("audit_lines").select("line_id", "received_on")
+    lines = steps.claims().where(_in_scope(steps)).drop("received_on").join(received, "line_id")
+    judged = materialize(overrides.judge_overrides(lines, steps.priorities(), answers), "overrides")
+    quarantine = outputs.QUARANTINED_OVERRIDES.at(spark, output_dir)
+    useless = judged.where(F.isnotnull("reason")).select(*quarantine.columns)
+    quarantine.upsert(useless, clear=quarantine.read().where(_in_scope(steps)))
+    final = outputs.FINAL_MATCHES.at(spark, output_dir)
+    return final.upsert(overrides.overrule(answers, judged), clear=steps.feeds(LEFT)).read().drop(*final.spec.key)
+
+
+def result_table(spark: SparkSession, data_dir: str, *, name: str) -> DataFrame:
+    """Read the current rows of a result table, to be saved as plain Parquet for readers without this library.
+
+    Here ``data_dir`` is the output folder of the job that wrote the table.
+    """
+    specs = {spec.name: spec for spec in vars(outputs).values() if isinstance(spec, TableSpec)}
+    require_known("table", [name], specs)
+    return specs[name].stored(spark, f"{data_dir}/{name}").read()
+
+
 def best_lead_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """See matching from the CRM's side: the best lead that each source offers for each record."""
     return postprocess.best_leads(materialize(Steps(spark, data_dir).accepted(), "accepted"))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlink.functions.columns import any_of
 from leadlink.operators import candidates, inputs, instant, labels, listings, pairs, postprocess, score_log, scoring
-from leadlink.operators.features import labelled_features
+from leadlink.operators.catalogue import feature_names
+from leadlink.operators.features import FEATURES, labelled_features
 from leadlink.operators.markets import Names, among, countries_of, market_sources
+from leadlink.operators.name_matching import brand_names, match_brands, with_name_stop
+from leadlink.operators.plugins import plugin_names
 from leadlink.operators.preprocess import prepare_sides
-from leadlink.session import spread
-from leadlink.settings import CRM_SOURCE, DEFAULT_RULES, LEFT, RIGHT, SIDES, CandidateRules
-from leadlink.sources import sheets
+from leadlink.operators.vocabulary import fit_token_weights
+from leadlink.session import materialize, run_side_by_side, spread
+from leadlink.settings import CRM_SOURCE, DEFAULT_RULES, LEFT, RIGHT, SIDES, CandidateRules, require_known
+from leadlink.sources import outputs, sheets
 from leadlink.sources.warehouse import read_input
 
 
@@ -36,6 +42,12 @@ class Steps:
         self.right_source = right_source
         self._countries = None if markets is None else countries_of(self.table("markets"), markets)
 
+    def digest(self, parameters: object) -> str:
+        """A short name for these tables, this scope and these further parameters."""
+        scope = [None if names is None else sorted(set(names)) for names in (self.markets, self.lead_sources)]
+        described = repr((str(self.data_dir), scope, self.right_source, parameters))
+        return hashlib.sha256(described.encode()).hexdigest()[:12]
+
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
@@ -78,16 +90,50 @@ class Steps:
         """The prepared leads and CRM records as the two halves of a pair, stored for repeated scans."""
         return pairs.stored_halves(self.prepared(*SIDES), columns)
 
-    def matcher(self, model_version: str) -> Callable[[DataFrame], DataFrame]:
-        """``instant.answer_requests`` with the CRM side and the models made ready, for any number of calls."""
-        records, models = instant.searchable(self.prepared(RIGHT), RIGHT), self.models(model_version)
+    def matcher(self, model_version: str, within: Column | None = None) -> Callable[[DataFrame], DataFrame]:
+        """``instant.answer_requests`` with the models and the CRM rows ``within`` made ready, for repeated calls."""
+        offered = self.inputs(RIGHT) if within is None else self.inputs(RIGHT).where(within)
+        records, models = instant.searchable(prepare_sides(offered, self.table("markets"))), self.models(model_version)
         return lambda requests: instant.answer_requests(requests, records, self.table("markets"), models)
 
     def candidates(self, rules: CandidateRules = DEFAULT_RULES) -> DataFrame:
         return candidates.find_candidates(*self.halves(), rules=rules)
 
-    def models(self, version: str) -> DataFrame:
-        return scoring.stored_models(self.table("model_catalogue"), version)
+    def catalogue(self, trained_in: str | None = None) -> DataFrame:
+        """The model catalogue, or instead the models that training jobs saved in the folder ``trained_in``."""
+        return outputs.TRAINED_MODELS.at(self.spark, trained_in).read() if trained_in else self.table("model_catalogue")
+
+    def require_models(self, version: str, trained_in: str | None = None) -> None:
+        if self.catalogue(trained_in).where(F.col("model_version") == version).isEmpty():
+            raise ValueError(f"unknown model version: {version!r}")
+
+    def plugins_of(self, version: str, trained_in: str | None) -> list[str]:
+        """The plug-in features that trained models read. Those of the catalogue read none."""
+        if not trained_in:
+            return []
+        entries = self.catalogue(trained_in).where(F.col("model_version") == version)
+        names = {name for (name,) in entries.select(F.explode(feature_names("features"))).distinct().collect()}
+        require_known("feature", names, (*FEATURES, *plugin_names()))
+        return sorted(names - set(FEATURES))
+
+    def models(
+        self, version: str, trained_in: str | None = None, thresholds: Mapping[str, float] | None = None
+    ) -> DataFrame:
+        plugins = self.plugins_of(version, trained_in)
+        return scoring.stored_models(self.catalogue(trained_in), version, thresholds, plugins)
+
+    def token_weights(self, folder: str | None) -> DataFrame:
+        """The token weights saved in ``folder``. If there are none yet, they are fitted on all listings and saved."""
+        table = outputs.TOKEN_WEIGHTS.at(self.spark, folder)
+        return (table if table.exists() else table.create(fit_token_weights(self.current_listings()))).read()
+
+    def brand_matches(self, leads: DataFrame, threshold: float) -> DataFrame:
+        """The CRM brand whose name fits best, for those of the left input rows that have one."""
+        settings = self.table("markets")
+        leads = with_name_stop(leads, "name", settings).select("row_id", "global_entity_id", "name_stop")
+        brands = brand_names(self.table("listings"), self.table("crm_accounts"), settings)
+        leads, brands = run_side_by_side(self.spark, lambda rows: materialize(rows, "names"), [leads, brands])
+        return match_brands(leads, brands, threshold)
 
     def scores(self, model_version: str | None = None) -> DataFrame:
         """The latest usable score of each logged pair, by any model or by those of one version."""

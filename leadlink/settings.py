@@ -18,7 +18,8 @@ BOOSTED_MODEL_VERSION = "5"
 LEFT, RIGHT = SIDES = ("left", "right")
 GEO, NON_GEO = MODEL_TYPES = ("geo", "non-geo")
 NAME_ONLY = "name-only"
-# Stored models are named after their country. Those trained here serve all countries, under this name.
+NAME_ONLY_THRESHOLD = 0.8
+# Models are named after their country. Those that serve all countries have this name.
 ALL_COUNTRIES = "all"
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import importlib
+import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadlink.cli import all_jobs
 from tests.helpers import assert_same_rows, physical_plan
@@ -14,11 +15,31 @@ JOBS = all_jobs()
 STATEMENTS = {
     name: statement
     for name, job in JOBS.items()
-    if (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
+    if importlib.util.find_spec(f"{job.__module__}_sql")
+    and (statement := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
 
 
+def assert_scalable(rows) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Most jobs return a stored table, so the plans that write their tables are checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module")
 def running(request, spark, awkward_dir):
     """The selected jobs, run several at a time, as one job on small tables leaves most cores idle."""
@@ -40,5 +61,4 @@ def test_job_returns_what_its_sql_states(running, duck, name):
     assert [SQL_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes] == list(map(str, expected.types))
     assert rows, "the comparison would be empty"
     assert_same_rows(rows, expected)
-    plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert_scalable(result)

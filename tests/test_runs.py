@@ -23,6 +23,7 @@ from leadlink.plans import (
     publishing_sql,
     runs,
     runs_sql,
+    stored_runs,
 )
 from leadlink.sources import outputs
 from leadlink.sources.warehouse import SchemaError, check_inputs
@@ -62,6 +63,11 @@ def test_a_dry_run_names_its_targets_and_writes_nothing(spark, awkward_dir, out)
         (runs.match_run, {"markets": ["MA_XA", "NOWHERE"]}),
         (runs.match_run, {"run_type": "weekly"}),
         (runs.match_run, {"until": "lunch"}),
+        (runs.match_run_delta, {"until": "brands"}),
+        (runs.match_run, {"model_version": "44"}),
+        (prediction.predict_matches, {"model_version": "44"}),
+        (stored_runs.rescore_stored_run, {"model_version": "44"}),
+        (prediction.plugin_features, {"features": ["shoe_size"]}),
         (inputs.build_input, {"side": "middle"}),
         (candidates.generate_candidates, {"stages": ["geo_geo", "all_all"]}),
         (prediction.build_features, {"features": ["haversine", "left_row_id"]}),
@@ -134,7 +140,9 @@ def test_the_union_counts_repeated_rows_and_runs_once(spark, awkward_dir, duck,
 
 def test_predictions_are_appended_with_overridden_thresholds(spark, awkward_dir, out):
     outputs.MATCHED.at(spark, out).create(frame(spark, [("a", "b", "XZ", "old", 1, 1.0)], outputs.MATCHED.schema))
+    prediction.build_features(spark, awkward_dir, output_dir=out)
     options = {"thresholds": {"geo": 0.0, "non-geo": 1.1}, "model_name": "XA", "append": True, "output_dir": out}
+    options["features_table"] = f"{out}/features"
     outcomes = prediction.predict_matches(spark, awkward_dir, **options).select(
         "model_name", "model_type", "predicted_label"
     )

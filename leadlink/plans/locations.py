@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlink.functions.geo import Point
 from leadlink.operators import hex_grid, sightings, trilateration
-from leadlink.operators.listings import distinct_deliveries
+from leadlink.operators.ranking import first_per_group
 from leadlink.operators.world_grid import with_world_cell
 from leadlink.plans.steps import Steps
 
@@ -45,7 +45,8 @@ def global_hex_index(
     A missing city coordinate takes the restaurant's, as in the inputs of a run.
     """
     own, city = ("restaurant_lat", "restaurant_long"), ("city_lat", "city_long")
-    indexed = distinct_deliveries(Steps(spark, data_dir).table("listings"), *own, *city)
+    points = Steps(spark, data_dir).table("listings").select("listing_id", *own, *city)
+    indexed = first_per_group(points, ["listing_id"], [F.asc_nulls_last(name) for name in (*own, *city)])
     indexed = indexed.withColumns({name: F.coalesce(name, fallback) for name, fallback in zip(city, own, strict=True)})
     for coordinates, level in ((own, resolution), (city, city_resolution)):
         names = {"cell": f"cell_{level}", "neighbours": f"neighbours_{level}"}

@@ -25,6 +25,7 @@ Rule = Literal["majority", "first", "last", "proportional"]
 LINES = r"[^\n]*\n|[^\n]+"
 SENTENCES = r"(?=[\s\S])(?:[^.!?\n]++|[.!?]++(?!\s))*+[.!?]*\s*"
 
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _COUNTS = """
     n_tokens long, n_unattributed long,
     sections array<struct<name: string, start: long, end: long, tokens: double, n_crossing: long>>"""
@@ -62,7 +63,8 @@ def attribute_tokens(docs: DataFrame, encoder: Encoder, sections: Column | str,
         starts[1:] = np.maximum(starts[1:], ends[:-1])
 
         token_starts, token_ends, token_bounds = shared.value.character_spans(texts)
-        tokens, n_crossing = _interval_join(token_starts, np.maximum(token_ends, token_starts + 1), starts, ends, rule)
+        limits = (limit.astype(token_ends.dtype) for limit in (starts, ends))
+        tokens, n_crossing = _interval_join(token_starts, token_ends, *limits, rule)
         counted = pa.StructArray.from_arrays(
             [names, starts - offsets, ends - offsets, tokens, n_crossing],
             ["name", "start", "end", "tokens", "n_crossing"],
@@ -70,7 +72,7 @@ def attribute_tokens(docs: DataFrame, encoder: Encoder, sections: Column | str,
         n_tokens, n_attributed = np.diff(token_bounds), np.rint(np.bincount(doc, tokens, len(texts))).astype(np.int64)
         return {"n_tokens": n_tokens, "n_unattributed": n_tokens - n_attributed, "sections": as_lists(counted, bounds)}
 
-    return annotate(docs, count, _COUNTS, "text", *given)
+    return annotate(docs, count, _COUNTS, "text", *given, max_bytes=_TEXT_BYTES_AT_ONCE)
 
 
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -22,6 +23,8 @@ _REMEMBERED_PIECES = 2_000_000
 _PIECES_PER_TEXT, _TEXTS_PER_CALL, _PIECES_PER_GATHER = 128, 16, 16_384
 # The last byte but one of the white space characters outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# How a byte-level vocabulary spells the bytes 0x80 to 0xBF, which continue a character.
+_CONTINUATION = re.compile("[\xa1-\xbf\u0122-\u0143]")
 
 
 class Tokens(NamedTuple):
@@ -70,11 +73,22 @@ class Encoder:
             spans = [encoding.offsets for encoding in self._encode_whole(texts)]
             sizes, before = list(map(len, spans)), bounds_of(pc.utf8_length(texts).fill_null(0).to_numpy())[:-1]
             starts, ends = np.array(list(chain.from_iterable(spans)), np.int64).reshape(-1, 2).T
-            return starts + np.repeat(before, sizes), ends + np.repeat(before, sizes), bounds_of(sizes)
-        tokens = self.encode(texts)
-        characters_begun = np.cumsum(bytes_of(texts)[0] & 0xC0 != 0x80, dtype=np.int64)
-        byte_bounds = bounds_of(self._token_bytes[tokens.ids])
-        return characters_begun[byte_bounds[:-1]] - 1, characters_begun[byte_bounds[1:] - 1], tokens.bounds
+            shifts = np.repeat(before, sizes)
+            return starts + shifts, np.maximum(ends, starts + 1) + shifts, bounds_of(sizes)
+        (ids, bounds), (begun, touched) = self.encode(texts), self._token_characters
+        ends = np.cumsum(begun[ids], dtype=np.int32)
+        return ends - touched[ids], ends, bounds
+
+    @cached_property
+    def _token_characters(self) -> np.ndarray:
+        """Per id of a byte-level BPE, how many characters begin in the token, and how many it has a byte of."""
+        table = np.zeros((2, len(self._token_bytes)), np.int32)
+        for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items():
+            begun = len(token) - len(_CONTINUATION.findall(token))
+            table[:, number] = begun, begun + bool(_CONTINUATION.match(token))
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            table[:, number] = len(added.content)
+        return table
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

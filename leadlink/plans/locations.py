@@ -46,7 +46,7 @@ def global_hex_index(
     """
     own, city = ("restaurant_lat", "restaurant_long"), ("city_lat", "city_long")
     points = Steps(spark, data_dir).table("listings").select("listing_id", *own, *city)
-    indexed = first_per_group(points, ["listing_id"], [F.asc_nulls_last(name) for name in (*own, *city)])
+    indexed = first_per_group(points, ["listing_id", *own], [F.asc_nulls_last(name) for name in city])
     indexed = indexed.withColumns({name: F.coalesce(name, fallback) for name, fallback in zip(city, own, strict=True)})
     for coordinates, level in ((own, resolution), (city, city_resolution)):
         names = {"cell": f"cell_{level}", "neighbours": f"neighbours_{level}"}

@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlink.llm.words import SPACED_WORD
 from leadlink.operators.ranking import rank_within, running_total
 from leadlink.operators.skew import join_small
-from leadlink.session import materialize, materialize_measured
+from leadlink.session import materialize, materialize_measured, task_count
+
+# Slices reach their tasks by a hash, which deals them out evenly only if there are several per task.
+_SLICES_PER_TASK = 16
 
 
 class Mix(NamedTuple):
@@ -72,14 +75,13 @@ def mix_sources(
         F.struct("source").alias("queue"),
         F.greatest(size, F.lit(0)).cast("long").alias("size"),
     )
-    sized, total_size = materialize_measured(sized, "sizes", F.sum("size"))
+    sized, total_size, n_rows = materialize_measured(sized, "sizes", F.sum("size"), F.count("*"))
     budget = budget_share * (total_size or 0)
     rows = join_small(sized, _targets(sized, weights, budget, max_epochs), ["queue"])
 
     epochs = F.sequence(F.lit(1), F.ceil(F.col("target") / F.col("source_size")))
     queued = rows.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
-    queued = queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
-    queued = running_total(queued, ["queue"], ["epoch", "draw", "row"], F.col("size"), "served")
+    queued = _with_served(queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key")), n_rows)
     started = queued.where("served - size < target").selectExpr("row", "key", "size", "served / target AS finish")
     merged = running_total(started, [], ["finish", "key.source"], F.col("size"), "sent")
     stream = merged.where(F.col("sent") <= budget).selectExpr("row", "key", "size", "sent - size AS mix_offset")
@@ -98,6 +100,32 @@ def _key() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
 
 
+def _with_served(queued: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``served``: the size of each copy's queue up to and including it.
+
+    Draws are uniform, so equal stretches of their values cut an epoch of a source into even slices.
+    Nothing is sampled or stored, and a retried task cuts alike. A source gets slices by its share of
+    the rows, and all but its first carry something over. The broadcast list of these carry-overs
+    therefore has at most ``_SLICES_PER_TASK`` rows per task and epoch, however many sources there are.
+    """
+    slices_per_row = _SLICES_PER_TASK * task_count(queued.sparkSession) / max(n_rows, 1)
+    n_slices = F.ceil(F.col("source_rows") * slices_per_row)
+    sliced = queued.withColumn("slice", F.shiftright((F.shiftright("draw", 32) + 2**31) * n_slices, 32))
+    part = ["queue", "epoch", "slice"]
+    earlier = Window.partitionBy("queue", "epoch").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.where(n_slices > 1)
+        .groupBy(*part)
+        .agg(F.sum("size").alias("size"))
+        .select(*part, F.sum("size").over(earlier).alias("carried"))
+        .where(F.isnotnull("carried"))
+    )
+    so_far = Window.partitionBy(*part).orderBy("draw", "row").rowsBetween(Window.unboundedPreceding, 0)
+    before = (F.col("epoch") - 1) * F.col("source_size") + F.coalesce("carried", F.lit(0))
+    placed = sliced.join(F.broadcast(carried), part, "left").withColumn("before", before)
+    return placed.withColumn("served", F.col("before") + F.sum("size").over(so_far))
+
+
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Each source's target is its weight times one common level, or its cap if that is less.
 
@@ -107,7 +135,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     weights = weights.where("weight > 0").groupBy(F.struct("source").alias("queue"))
     sources = (
         sized.groupBy("queue")
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
         .join(weights.agg(F.sum("weight").cast("double").alias("weight")), "queue", "left")
         .withColumn("cap", F.col("source_size") * max_epochs)
     )
@@ -119,4 +147,4 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     open_weight = F.greatest(F.lit(total_weight) - F.col("weights") + weight, weight)
     level = filling.agg(F.max((budget - (F.col("caps") - cap)) / open_weight)).first()[0]
     target = F.least(cap.cast("double"), F.coalesce(weight * level, F.lit(0.0)))
-    return materialize(sources.select("queue", "source_size", target.alias("target")), "targets")
+    return materialize(sources.select("queue", "source_size", "source_rows", target.alias("target")), "targets")

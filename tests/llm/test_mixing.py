@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadlink.llm.mixing import cycled_weights, mix_sources
 from leadlink.llm.queries import training_mix
@@ -59,6 +60,24 @@ def test_every_stretch_of_the_mix_has_the_target_shares(spark):
     assert [row.doc_id for row in ordered[::4]] != sorted(row.doc_id for row in ordered[::4])
 
 
+def test_the_order_is_that_of_one_queue_per_source_served_in_turn(spark):
+    chance, given = random.Random(3), weights(spark, [("hot", 3.0), ("cold", 1.0)])
+    rows = [(number, "w " * chance.randint(1, 9), "hot" if number % 5 else "cold") for number in range(900)]
+    mix = mix_sources(frame(spark, rows, SCHEMA), given, budget_share=1.5, max_epochs=3, seed=5)
+    copies = mix.rows.withColumn("epoch", F.explode(F.lit([1, 2, 3]).cast("array<long>")))
+
+    served, waiting = Counter(), []
+    for copy in copies.orderBy("epoch", F.xxhash64(F.lit(5), "epoch", "key")).collect():
+        if served[source := copy.key.source] < copy.target:
+            served[source] += copy.size
+            waiting.append((served[source] / copy.target, source, copy.key.doc_id, copy.size))
+    budget, sent, expected = 1.5 * sum(row.size for row in mix.rows.collect()), 0, []
+    for *_, doc_id, size in sorted(waiting):
+        if (sent := sent + size) <= budget:
+            expected.append((doc_id, sent - size))
+    assert_same_rows(mix.stream.select("key.doc_id", "mix_offset"), expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c", None), (2, None, "s"), (3, " ", "blank")]
     rows += [(4, "d", "unlisted"), (5, "e", "zero"), (6, "long " * 300_000, "s")]

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from leadlink.session import build_session
-from tests import awkward_tables, helpers
+from tests import awkward_tables, helpers, small_town
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,17 @@ def awkward_dir(test_data, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def town(awkward_dir, tmp_path_factory) -> str:
+    return helpers.tables_like(awkward_dir, tmp_path_factory.mktemp("town"), **small_town.TABLES)
+
+
+@pytest.fixture
+def town_with(town, tmp_path):
+    """A function that gives the small town's folder, with other rows in the tables that it is passed by name."""
+    return partial(helpers.tables_like, town, tmp_path / "tables")
+
+
 @pytest.fixture(scope="session")
 def duck(awkward_dir):
     with helpers.duckdb_over(awkward_dir) as connection:

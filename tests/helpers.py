@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadlink.functions import row_ids
 from leadlink.sources.warehouse import INPUT_SCHEMAS
 
 
@@ -51,6 +52,12 @@ def rows_of(result) -> list[tuple]:
     return result.fetchall() if isinstance(result, duckdb.DuckDBPyRelation) else [tuple(row) for row in result]
 
 
+def short(rows: DataFrame, *names: str) -> DataFrame:
+    """The named columns, or all, with each row id cut down to its lead id or grid."""
+    names = names or rows.columns
+    return rows.select(*(row_ids.field(name, "lead_id") if name.endswith("row_id") else name for name in names))
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows, each as often, in any order. Doubles may differ by ``tolerance``."""
 

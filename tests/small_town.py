@@ -25,11 +25,23 @@ def chance_at(km: float) -> float:
     return 1 / (1 + math.exp(2 * km - 2))
 
 
+def latitude(km: float) -> float:
+    return 10 + math.degrees(km / 6371)
+
+
+def market(**settings) -> dict:
+    return {"global_entity_id": MARKET, "country_code": "XA", "lead_sources": ["maps", "rival_b"], **settings}
+
+
+def numbered(*listings: dict) -> list[dict]:
+    return [{"listing_id": number, **listing} for number, listing in enumerate(listings)]
+
+
 def lead(lead_id: str, name: str, km: float | None, source: str = "maps", city_km: float | None = None, **more) -> dict:
     place = {}
     for prefix, north in (("restaurant", km), ("city", city_km)):
         if north is not None:
-            place |= {f"{prefix}_lat": 10 + math.degrees(north / 6371), f"{prefix}_long": 20.0}
+            place |= {f"{prefix}_lat": latitude(north), f"{prefix}_long": 20.0}
     ids = {"country_iso": "XA", "lead_provider": "p", "lead_source": source, "lead_id": lead_id}
     return {**ids, "restaurant_name": name, "restaurant_address": "1 Main St", "report_date": DAY, **place, **more}
 
@@ -48,8 +60,19 @@ def score(score_id: int, lead_id: str, grid: str, label: int, prob: float, day:
     return {"score_id": score_id, **pair, **model, "scored_at": datetime(2024, 9, day)}
 
 
-def claim(line_id: int, lead_id: str, grid: str, day: int = 1) -> dict:
-    fields = [MARKET, "", "maps", "", "name", "", "", "", "10", "20", "", "", lead_id, "", "", "", grid]
+def judgement(pair_id: int, lead_id: str, grid: str, label: int | None = 1, **more) -> dict:
+    pair = {"pair_id": pair_id, "left_row_id": row_id(lead_id), "right_row_id": grid_id(grid), "source_table": "t"}
+    return {**pair, "country_iso": "XA", "match_label": label, "labelled_on": DAY, **more}
+
+
+def published(lead_id: str | None, grid: str | None, **more) -> dict:
+    origin = {"global_entity_id": MARKET, "lead_provider": "p", "lead_source": "maps"}
+    return {**origin, "lead_id": lead_id, "sf_grid_id": grid, "published_on": DAY, **more}
+
+
+def claim(line_id: int, lead_id: str, grid: str, day: int = 1, km: float | None = 0) -> dict:
+    north = "" if km is None else str(latitude(km))
+    fields = [MARKET, "", "maps", "", "name", "", "", "", north, "20", "", "", lead_id, "", "", "", grid]
     return {"line_id": line_id, "sheet_name": "s", "received_on": date(2024, 9, day), "csv_line": ",".join(fields)}
 
 
@@ -84,8 +107,8 @@ CONFIRMED = [
     ("no point", "IN TOWN"), ("dark", "ACTIVE"), ("new 1", "BRAND"),
 ]
 TABLES = {
-    "listings": [{"listing_id": number, **listing} for number, listing in enumerate(LISTINGS)],
-    "markets": [{"global_entity_id": MARKET, "country_code": "XA", "lead_sources": ["maps", "rival_b"]}],
+    "listings": numbered(*LISTINGS),
+    "markets": [market()],
     "crm_accounts": [
         account("ACTIVE", branch_type="Branch - Main", revenue_model__c="Ads;Ordering Platform"),
         account("PAUSED", "Paused"),
@@ -113,18 +136,13 @@ TABLES = {
         score(5, "refused", "INSIDE", 0, 0.88, day=2), score(6, "refused", "INSIDE", 1, 0.9),
         score(7, "no point", "IN TOWN", 1, 0.6),
     ],
-    "labelled_pairs": [
-        {"pair_id": number, "left_row_id": row_id(lead_id), "right_row_id": grid_id(grid), "source_table": "t"}
-        | {"country_iso": "XA", "match_label": 1, "labelled_on": DAY}
-        for number, (lead_id, grid) in enumerate(CONFIRMED)
-    ],
+    "labelled_pairs": [judgement(number, *pair) for number, pair in enumerate(CONFIRMED)],
     "audit_lines": [
         claim(1, "contested", "PROSPECT", day=2), claim(2, "contested", "PAUSED"), claim(3, "contested", "NONE", day=3),
         claim(4, "refused", "active"), claim(5, "nobody", "ACTIVE"), claim(6, "caller", "PAUSED"),
     ],
     "published_matches": [
-        {"global_entity_id": MARKET, "lead_provider": "p", "lead_source": "maps", "published_on": DAY}
-        | {"lead_id": lead_id, "sf_grid_id": grid}
+        published(lead_id, grid)
         for lead_id, grid in [("contested", "PAUSED"), ("refused", "INSIDE"), ("no point", None), ("gone", None)]
     ],
 }

@@ -7,21 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from leadlink.functions import row_ids
 from leadlink.operators import plugins
 from leadlink.plans import audits, diagnostics, evaluation, prediction, publishing, runs, stored_runs
 from leadlink.sources import outputs
-from tests.helpers import assert_same_rows, files_under, physical_plan, rows_of, tables_like
+from tests.helpers import assert_same_rows, files_under, physical_plan, rows_of, short, tables_like
 from tests.small_town import MARKET, TABLES, chance_at, row_id, score
 
 UNMATCHED = ["refused", "caller", "no point", "has point", "rival far", "new 1", "new 2", "new 3"]
 
 
-@pytest.fixture(scope="module")
-def town(awkward_dir, tmp_path_factory) -> str:
-    return tables_like(awkward_dir, tmp_path_factory.mktemp("town"), **TABLES)
-
-
 @pytest.fixture(scope="module")
 def run_dir(spark, town, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("town_run")
@@ -29,11 +23,6 @@ def run_dir(spark, town, tmp_path_factory) -> Path:
     return next((folder / "runs").iterdir())
 
 
-def short(rows, *names: str):
-    """The named columns, with each row id cut down to its lead id or grid."""
-    return rows.select(*(row_ids.field(name, "lead_id") if name.endswith("row_id") else name for name in names))
-
-
 def test_only_leads_that_pass_every_input_rule_are_answered_and_status_beats_confidence(spark, run_dir):
     answers = outputs.RUN_MATCHES.at(spark, str(run_dir.parents[1])).read([MARKET])
     matches = [

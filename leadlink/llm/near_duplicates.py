@@ -72,10 +72,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns. Of repeats of an id and text one stays."""
-    dropped = materialize(near_duplicates(docs, **options).where("NOT kept").select("doc_id"), "dropped")
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns. Of repeats of an id and text one stays.
+
+    Only rows whose id is null or occurs more than once are shuffled in search of such repeats.
+    """
+    ids = near_duplicates(docs, **options).groupBy("doc_id", "kept").agg(F.count("*").alias("n_rows"))
+    listed = materialize(ids.where("NOT kept OR n_rows > 1").drop("n_rows"), "dropped_or_repeated")
+    repeated = materialize(listed.where("kept").select("doc_id"), "repeated")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return join_small(keyed, dropped, ["doc_id"], "left_anti").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    singles = join_small(keyed.where("doc_id IS NOT NULL"), listed.select("doc_id"), ["doc_id"], "left_anti")
+    repeats = join_small(keyed, repeated, ["doc_id"], "left_semi").union(keyed.where("doc_id IS NULL"))
+    return singles.union(repeats.dropDuplicates(["doc_id", "text_hash"])).select("row.*")
 
 
 def _fold_equal_sets(texts: DataFrame, width: int, coordinates: int) -> tuple[DataFrame, DataFrame]:

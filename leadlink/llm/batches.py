@@ -1,8 +1,15 @@
-"""Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
+"""Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size.
+
+An Arrow batch exists several times outside the executor's heap, in the JVM and in its Python worker.
+``annotate`` and ``map_batches`` therefore set the session's ``BATCH_BYTES_SETTING``, unless it has a
+value already. The setting stays, because Spark reads it only when their result is computed.
+"""
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -17,6 +24,7 @@ from pyspark.sql.types import StructType
 
 # Working arrays take some twenty times the bytes of the text they describe.
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -38,16 +46,44 @@ def annotate(
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
-    def evaluate(*columns: pa.Array) -> pa.Array:
+    def evaluate(columns: tuple[pa.Array, ...]) -> pa.Array:
         batch = pa.record_batch(list(columns), names=[str(number) for number in range(len(columns))])
         results = (compute(*chunk.columns) for chunk in text_chunks([batch], max_bytes))
         return pa.concat_arrays([pa.record_batch(result, pa.schema(fields)).to_struct_array() for result in results])
 
-    computed = F.arrow_udf(evaluate, added)(*inputs)
+    def task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        yield from (evaluate(columns if isinstance(columns, tuple) else (columns,)) for columns in batches)
+        _return_freed_memory()
+
+    _limit_batches(rows.sparkSession)
+    computed = F.arrow_udf(task, added)(*inputs)
     # Spark would copy a plain projection into every later filter, but evaluates a generator once.
     return rows.select(*other_columns(rows, added.names), F.inline(F.array(computed)))
 
 
+def map_batches(rows: DataFrame, transform: Callable[..., Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``rows.mapInArrow`` on batches of bounded size. A row that is larger than the bound arrives whole."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        _return_freed_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and each allocator would hold on to the most that any task took from it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` that have none of these names."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.llm.batches import annotate, as_lists, bounds_of, owners, share, tally, text_chunks
+from leadlink.llm.batches import annotate, as_lists, bounds_of, map_batches, owners, share, tally, text_chunks
 from leadlink.llm.word_classes import cluster_units
 from leadlink.llm.words import Words, hashes_of, split_words
 from leadlink.session import materialize, materialize_measured, release
@@ -88,7 +88,7 @@ def train_class_model(
     A null or empty text is its end alone, and each repeat counts. Without rows, every word is unknown.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    counted = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = map_batches(texts, _count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     word_counts = materialize(counted, "word_counts")
     listed = _commonest(word_counts, max(listed_words, clustered_words))
     counts = listed["n"].to_numpy()
@@ -196,7 +196,7 @@ def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             pairs, counts = tally(units[:-1] * lexicon.n_units + units[1:])
             yield pa.record_batch({"pair": pairs, "n": counts})
 
-    totals = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    totals = map_batches(texts, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     return totals.selectExpr(f"pair div {lexicon.n_units} AS first", f"pair % {lexicon.n_units} AS second", "n")
 
 

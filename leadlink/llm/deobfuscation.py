@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.llm.batches import annotate, bounds_of, share, text_chunks
+from leadlink.llm.batches import annotate, bounds_of, map_batches, share, text_chunks
 
 # The letters that a symbol can stand for.
 LOOKALIKES = {
@@ -122,7 +122,7 @@ def train_deobfuscator(docs: DataFrame) -> Deobfuscator:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"gram": seen, "n": counts[seen]})
 
-    totals = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    totals = map_batches(docs.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     totals = totals.where(F.col("gram") != _GAP).toArrow()
     return Deobfuscator(np.bincount(totals["gram"].to_numpy(), totals["n"].to_numpy(), _N_SYMBOLS**_ORDER))
 

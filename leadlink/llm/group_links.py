@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.llm.batches import owners, run_bounds
+from leadlink.llm.batches import map_batches, owners, run_bounds
 from leadlink.operators.skew import join_small, lookup
 from leadlink.session import materialize, materialize_measured, release
 
@@ -87,7 +87,7 @@ def _link_tiles(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
             yield from links.group_by(links.column_names, use_threads=False).aggregate([]).to_batches()
 
     loaded = tiles.join(payloads, "id").repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("leads"), "id")
-    return loaded.mapInArrow(link, "id long, root long, stray_of long")
+    return map_batches(loaded, link, "id long, root long, stray_of long")
 
 
 def _tile_bounds(rows: pa.RecordBatch) -> np.ndarray:

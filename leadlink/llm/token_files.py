@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlink.llm import stream_vbyte
-from leadlink.llm.batches import as_binary, as_lists, bounds_of, run_bounds, share, text_chunks
+from leadlink.llm.batches import as_binary, as_lists, bounds_of, map_batches, run_bounds, share, text_chunks
 from leadlink.llm.tokenizing import Encoder, Tokens
 from leadlink.operators.ranking import running_total
 from leadlink.session import materialize, task_count
@@ -77,7 +77,7 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    written = materialize(ordered.mapInArrow(write, "file string, n_tokens long"), "token_files")
+    written = materialize(map_batches(ordered, write, "file string, n_tokens long"), "token_files")
     listed = running_total(written, [], ["file"], F.col("n_tokens"), "end")
     listed.selectExpr("file", "end - n_tokens AS start", "n_tokens").write.parquet(f"{folder}/manifest")
 
@@ -102,7 +102,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return manifest.repartitionByRange(task_count(spark), "file").mapInArrow(read, schema)
+    return map_batches(manifest.repartitionByRange(task_count(spark), "file"), read, schema)
 
 
 def read_file(stream: BinaryIO) -> tuple[pa.Array, Tokens]:

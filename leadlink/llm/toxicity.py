@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.llm.batches import annotate, as_lists, bounds_of, owners, share, tally, text_chunks
+from leadlink.llm.batches import annotate, as_lists, bounds_of, map_batches, owners, share, tally, text_chunks
 from leadlink.llm.deobfuscation import Deobfuscator, restore_texts, train_deobfuscator
 from leadlink.llm.words import ALPHANUMERIC_WORD, Words, split_words
 from leadlink.session import materialize_measured, release
@@ -150,7 +150,7 @@ def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, max_cues: int
         return F.coalesce(F.col(side) * F.log(F.col(side) / expected), F.lit(0.0))
 
     best = (
-        examples.mapInArrow(count, "cue string, toxic long, clean long")
+        map_batches(examples, count, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= 2) & (F.col("toxic") * n_clean >= F.col("clean") * n_toxic * _MIN_LIFT))

@@ -82,6 +82,12 @@ def test_dropping_keeps_one_of_each_group_with_all_columns(spark):
     assert_same_rows(kept.select("doc_id", "kept"), [(1, "x"), (3, "x"), (4, "x"), (None, "x")])
 
 
+def test_dropping_tells_repeats_from_other_texts_under_the_same_id(spark):
+    distinct = [(1, "first"), (1, "second"), (3, None), (None, "first"), (None, "third"), (4, "fourth")]
+    rows = [*distinct, *distinct[:-1], (2, "second"), (2, "second")]
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)), distinct)
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 

@@ -2,8 +2,8 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | class of word)
 
-Common words are clustered one by one. All others, unseen ones included, are clustered in pools of
-words with like endings. A word or a pool is a *unit*. Every word keeps its own emission count.
+Every word that occurs at least ten times is clustered on its own. Rarer and unseen ones are clustered
+in pools of words with like endings. A word or a pool is a *unit*. Every word keeps its own emission count.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.llm.batches import annotate, as_lists, bounds_of, map_batches, owners, share, tally, text_chunks
-from leadlink.llm.word_classes import cluster_units
-from leadlink.llm.words import Words, hashes_of, split_words
+from leadlink.llm.batches import annotate, as_binary, as_lists, bytes_of, map_batches, owners, share, text_chunks
+from leadlink.llm.word_classes import PIECE_SCHEMA, bigram_pieces, cluster_units, pack, unpack
+from leadlink.llm.words import hashes_of, split_words
+from leadlink.operators.ranking import running_total
+from leadlink.operators.skew import join_small
 from leadlink.session import materialize, materialize_measured, release
 
 # Added to the count of every word, and the count of the one unknown word that each pool allows for.
@@ -43,10 +45,11 @@ class Lexicon(NamedTuple):
 
     @property
     def n_units(self) -> int:
+        """The units known here. Clustered words that are not listed have the numbers from this one up."""
         return 1 + _N_POOLS + self.n_clustered
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each distinct word, and its count if it is listed here, otherwise 0."""
+        """The unit and the count of each distinct word. A word that is not listed here gets its pool and 0."""
         found_as = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), len(self.words))
         places[found_as[found_as >= 0]] = np.flatnonzero(found_as >= 0)
@@ -56,13 +59,16 @@ class Lexicon(NamedTuple):
 
 
 class ClassModel(NamedTuple):
-    """``word_counts`` is a stored table of all words. The other parts have a fixed size.
+    """``word_counts`` is a stored table of all words, and ``word_classes`` one of all clustered words.
+
+    The other parts have a fixed size. ``class_of`` repeats the classes of the lexicon's units.
 
     ``steps[i, j]`` is log10 of P(class j | class i) divided by the smoothed count of class j. Adding
     log10 of a word's smoothed count gives its log10 probability.
     """
 
     word_counts: DataFrame
+    word_classes: DataFrame
     lexicon: Broadcast
     class_of: np.ndarray
     steps: np.ndarray
@@ -75,44 +81,46 @@ def train_class_model(
     docs: DataFrame,
     *,
     n_classes: int = 64,
-    clustered_words: int = 4096,
     max_sweeps: int = 6,
     listed_words: int = 1 << 18,
 ) -> ClassModel:
     """Count all words and bigrams of every ``text`` and cluster them into ``n_classes`` (at least 2).
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
-    Up to ``clustered_words`` words get a class on their own merit. The counts of up to
-    ``listed_words`` are broadcast and the others joined, which gives the same scores.
+    The counts and classes of up to ``listed_words`` are broadcast and the others joined, which gives
+    the same model and the same scores.
 
     A null or empty text is its end alone, and each repeat counts. Without rows, every word is unknown.
     """
     spark, texts = docs.sparkSession, docs.select("text")
     counted = map_batches(texts, _count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     word_counts = materialize(counted, "word_counts")
-    listed = _commonest(word_counts, max(listed_words, clustered_words))
+    listed = _commonest(word_counts, listed_words)
     counts = listed["n"].to_numpy()
-    n_clustered = min(clustered_words, int(np.count_nonzero(counts >= _MIN_CLUSTERED_COUNT)))
-    lexicon = Lexicon(listed["word"].combine_chunks(), counts, n_clustered)
-    clustered = Lexicon(pa.concat_arrays([lexicon.words[:n_clustered]]), counts[:n_clustered], n_clustered)
-
-    bigrams, n_texts = materialize_measured(
-        _count_bigrams(texts, clustered), "bigrams", F.sum(F.when(F.col("second") == _END, F.col("n")))
-    )
-    n_texts = n_texts or 0
-    unit_counts, unit_words = _unit_sizes(word_counts, clustered)
+    lexicon = Lexicon(listed["word"].combine_chunks(), counts, int(np.count_nonzero(counts >= _MIN_CLUSTERED_COUNT)))
+    shared, is_listed = share(spark, lexicon), F.col("unit") < lexicon.n_units
+
+    units, n_clustered = materialize_measured(_number_words(word_counts), "units", F.count("*"))
+    chunks, n_units = _encode(texts, shared), 1 + _N_POOLS + n_clustered
+    pieces = _count_bigrams(_join_unlisted(chunks, units.where(~is_listed), "unit"), n_units)
+    clustering = cluster_units(pieces, n_units, n_classes, max_sweeps)
+    classes, transitions = clustering.by_unit(), clustering.transitions
+    word_classes = materialize(units.join(classes, "unit"), "word_classes")
+    class_of = classes.where(is_listed).toArrow().sort_by("unit")["class"].to_numpy()
+    release(chunks, units, clustering.blocks)
+
+    n_texts = int(transitions[_END].sum())
+    unit_counts, unit_words = _pool_sizes(word_counts)
     unit_counts[_END] = n_texts
-    class_of, transitions = cluster_units(bigrams, unit_counts, n_classes, max_sweeps)
-    release(bigrams)
-
     # The end and each pool's unknown word are smoothed like the words that were seen.
-    n_symbols = unit_words + (np.arange(lexicon.n_units) <= _N_POOLS)
-    masses = np.bincount(class_of, unit_counts + SMOOTHING * n_symbols, n_classes)
+    masses = np.bincount(class_of[: 1 + _N_POOLS], unit_counts + SMOOTHING * (unit_words + 1), n_classes)
+    for number, mass in word_classes.groupBy("class").agg(F.sum("n") + SMOOTHING * F.count("*")).collect():
+        masses[number] += mass
     # Transitions are smoothed with as many imagined tokens as there are classes, shared out by mass.
     per_mass = transitions / np.maximum(masses, SMOOTHING) + n_classes / masses.sum()
     steps = np.log10(per_mass / (transitions.sum(axis=1, keepdims=True) + n_classes))
-    totals = n_texts, int(unit_counts.sum()), int(unit_words.sum()) + (n_texts > 0)
-    return ClassModel(word_counts, share(spark, lexicon), class_of, steps, *totals)
+    totals = n_texts, int(transitions.sum()), n_clustered + int(unit_words.sum()) + (n_texts > 0)
+    return ClassModel(word_counts, word_classes, shared, class_of, steps, *totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -124,24 +132,34 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     A null or empty text is its end alone. Repeated rows and null ids each get their own row. Other
     columns are ignored, and no rows give no rows.
     """
-    lexicon, class_of, steps = model.lexicon, model.class_of, model.steps
+    lexicon, steps, class_type = model.lexicon, model.steps, np.min_scalar_type(len(model.steps))
+    class_of = model.class_of.astype(class_type)
 
-    def sum_up(texts: pa.Array) -> dict:
+    def look_up(texts: pa.Array) -> dict:
         words = split_words(texts)
         units, counts = lexicon.value.look_up(words.vocabulary)
-        classes, text_of_word = _sequence(words, class_of[units]), owners(words.bounds)
-        n_tokens, unlisted = np.diff(words.bounds) + 1, np.flatnonzero((counts == 0)[words.codes])
-        emissions = np.where(counts > 0, np.log10(counts + SMOOTHING), 0)
+        text_of_word, unlisted = owners(words.bounds), np.flatnonzero((counts == 0)[words.codes])
+        emissions, bounds = np.where(counts > 0, np.log10(counts + SMOOTHING), 0), unlisted.searchsorted(words.bounds)
         return {
-            "n_tokens": n_tokens,
-            "steps": np.add.reduceat(steps[classes[:-1], classes[1:]], bounds_of(n_tokens)[:-1]),
+            "n_tokens": np.diff(words.bounds) + 1,
+            "classes": as_binary(class_of[units][words.codes], words.bounds),
             "listed": np.bincount(text_of_word, emissions[words.codes], len(texts)),
-            "unlisted": as_lists(words.vocabulary.take(words.codes[unlisted]), np.searchsorted(unlisted, words.bounds)),
+            "unlisted": as_lists(words.vocabulary.take(words.codes[unlisted]), bounds),
+            "places": as_lists((unlisted - words.bounds[text_of_word[unlisted]]).astype(np.int32), bounds),
         }
 
-    schema = "n_tokens long, steps double, listed double, unlisted array<string>"
-    sums = annotate(docs.select("doc_id", "text"), sum_up, schema, "text", max_bytes=_TEXT_BYTES_AT_ONCE)
+    def sum_steps(stored: pa.Array, found: pa.Array) -> dict:
+        data, bounds = bytes_of(stored)
+        classes, bounds = data.copy().view(class_type), bounds // class_type.itemsize
+        places, own_classes = (field.to_numpy() for field in found.flatten().flatten())
+        classes[bounds[pc.list_parent_indices(found).to_numpy()] + places] = own_classes
+        classes = _sequence(classes, bounds)
+        return {"steps": np.add.reduceat(steps[classes[:-1], classes[1:]], bounds[:-1] + np.arange(len(stored)))}
+
+    schema = "n_tokens long, classes binary, listed double, unlisted array<string>, places array<int>"
+    sums = annotate(docs.select("doc_id", "text"), look_up, schema, "text", max_bytes=_TEXT_BYTES_AT_ONCE)
     sums = materialize(sums.drop("text").withColumn("row", F.monotonically_increasing_id()), "sums")
+    classified = _join_unlisted(sums, model.word_classes.where(F.col("unit") >= len(class_of)), "class")
     # Decimals add up to the same sum in any order.
     emission = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING).cast("decimal(17, 14)")
     joined = (
@@ -154,7 +172,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     emissions = F.col("listed") + F.col("joined") + math.log10(model.n_texts + SMOOTHING)
     score, all_mass = emissions + F.col("steps"), model.n_tokens + SMOOTHING * (model.n_distinct + 1)
     return (
-        sums.join(joined, "row", "left")
+        annotate(classified.join(joined, "row", "left"), sum_steps, "steps double", "classes", "found")
         .fillna(0, ["joined", "n_unknown"])
         .select(
             "doc_id",
@@ -183,26 +201,60 @@ def _commonest(word_counts: DataFrame, limit: int) -> pa.Table:
     return first.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 
 
-def _sequence(words: Words, numbers: np.ndarray) -> np.ndarray:
-    """The number of each word, with an end before and after every text."""
-    return np.insert(numbers[words.codes], words.bounds, _END)
+def _number_words(word_counts: DataFrame) -> DataFrame:
+    """The ``unit`` of every word that is common enough. Those that a lexicon can list come first, in its order."""
+    common = word_counts.where(F.col("n") >= _MIN_CLUSTERED_COUNT)
+    order = [F.octet_length("word") > _MAX_LISTED_WORD_BYTES, F.desc("n"), "word"]
+    return running_total(common, [], order, F.lit(1), "unit").withColumn("unit", F.col("unit") + _N_POOLS)
 
 
-def _count_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """A stored table with one row per chunk of texts: its words, and their units as far as the lexicon knows."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _TEXT_BYTES_AT_ONCE):
             words = split_words(chunk["text"])
-            units = _sequence(words, lexicon.look_up(words.vocabulary)[0])
-            pairs, counts = tally(units[:-1] * lexicon.n_units + units[1:])
-            yield pa.record_batch({"pair": pairs, "n": counts})
+            units, counts = lexicon.value.look_up(words.vocabulary)
+            places = np.flatnonzero(counts == 0).astype(np.int32)
+            packed = {"codes": [pack(words.codes)], "bounds": [pack(words.bounds)], "units": [pack(units)]}
+            lists = {"unlisted": words.vocabulary.take(places), "places": places}
+            yield pa.record_batch(packed | {name: as_lists(values, [0, len(places)]) for name, values in lists.items()})
+
+    schema = "codes binary, bounds binary, units binary, unlisted array<string>, places array<int>"
+    return materialize(map_batches(texts, encode, schema).withColumn("row", F.monotonically_increasing_id()), "chunks")
+
+
+def _join_unlisted(rows: DataFrame, words: DataFrame, column: str) -> DataFrame:
+    """``rows`` with ``found``: the place and the ``column`` of each ``unlisted`` word that is in ``words``."""
+    wanted = rows.select("row", F.inline(F.arrays_zip("unlisted", "places"))).toDF("row", "word", "place")
+    found = join_small(wanted, words.select("word", column), ["word"], "inner")
+    found = found.groupBy("row").agg(F.collect_list(F.struct("place", column)).alias("found"))
+    joined = rows.drop("unlisted", "places").join(found.hint("merge"), "row", "left")
+    return joined.withColumn("found", F.coalesce("found", F.array()))
+
+
+def _sequence(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The number of each word, with an end before and after every text."""
+    return np.insert(numbers, bounds, _END)
+
+
+def _count_bigrams(chunks: DataFrame, n_units: int) -> DataFrame:
+    def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for chunk in batch.to_struct_array():
+                codes, bounds, units = (unpack(chunk[name].as_py()) for name in ("codes", "bounds", "units"))
+                places, own_units = (field.to_numpy() for field in chunk["found"].values.flatten())
+                units[places] = own_units
+                yield _sequence(units[codes], bounds)
 
-    totals = map_batches(texts, count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return totals.selectExpr(f"pair div {lexicon.n_units} AS first", f"pair % {lexicon.n_units} AS second", "n")
+    return map_batches(chunks, lambda batches: bigram_pieces(sequences(batches), n_units), PIECE_SCHEMA)
 
 
-def _unit_sizes(word_counts: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens and the distinct words of each unit."""
-    units = annotate(word_counts, lambda words: {"unit": lexicon.look_up(words)[0]}, "unit long", "word")
+def _pool_sizes(word_counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens and the distinct words of each pool, by its unit."""
+    rare = word_counts.where(F.col("n") < _MIN_CLUSTERED_COUNT)
+    empty = Lexicon(pa.array([], pa.string()), np.zeros(0, np.int64), 0)
+    units = annotate(rare, lambda words: {"unit": empty.look_up(words)[0]}, "unit long", "word")
     sizes = units.groupBy("unit").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toArrow()
     unit = sizes["unit"].to_numpy()
-    return tuple(np.bincount(unit, sizes[name].to_numpy(), lexicon.n_units) for name in ("tokens", "words"))
+    return tuple(np.bincount(unit, sizes[name].to_numpy(), 1 + _N_POOLS) for name in ("tokens", "words"))

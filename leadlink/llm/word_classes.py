@@ -1,27 +1,46 @@
-"""Word classes by the exchange algorithm (Kneser and Ney, 1993).
+"""Word classes by the exchange algorithm (Kneser and Ney, 1993), spread over tasks (Uszkoreit and Brants, 2008).
 
-Spark holds the bigram counts and sums them, once per sweep, by word and class of the neighbour.
-That summary has a fixed size. With the neighbours' classes frozen for the sweep, each word in turn
-is exchanged into the class where it raises the likelihood of the class bigram model most.
+Units are cut into blocks by their number. Their classes are a table with one row per block, and the
+bigram counts a table of tiles, each between a block and a block of neighbours. Once per sweep the
+tiles are summed by unit and class of the neighbour. With the neighbours' classes frozen, a task then
+exchanges each unit of a block into the class where it raises the likelihood of the class bigram
+model most. Blocks share only the class-by-class totals, so there may be any number of units.
 """
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlink.llm.batches import map_batches, run_bounds, share, tally
+from leadlink.operators.skew import join_small
+from leadlink.session import materialize, release
+
+# A cell is numbered by neighbour, side and place in the block. ``gaps`` holds the steps between the cells in use.
+PIECE_SCHEMA = "block long, gaps binary, counts binary"
+
 # Sweeps stop once one gains less than this many nats per token.
 _MIN_GAIN = 2e-3
+_BLOCK_UNITS = 1 << 14
+_CELLS_AT_ONCE = 1 << 20
+# Light units move together between two updates of the totals: up to so many, with this share of a mean class.
+_GROUP_UNITS, _GROUP_SHARE = 256, 1 / 64
+_CLASSES_SCHEMA = "block long, classes binary"
+_HEADER = "<qb"
 
 
 class Clustering(NamedTuple):
-    """The class of each unit, and how often each class follows each other."""
+    """A stored table of each block's classes, and how often each class follows each other."""
 
-    class_of: np.ndarray
+    blocks: DataFrame
     transitions: np.ndarray
 
     @property
@@ -31,51 +50,195 @@ class Clustering(NamedTuple):
         margins = _x_log_x(counts.sum(axis=0)).sum() + _x_log_x(counts.sum(axis=1)).sum()
         return (_x_log_x(counts).sum() - margins + _x_log_x(counts.sum())) / max(counts.sum(), 1)
 
+    def by_unit(self) -> DataFrame:
+        """The ``class`` of each ``unit``."""
+
+        def unfold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                classes = unpack(row["classes"])
+                yield pa.record_batch({"unit": row["block"] * _BLOCK_UNITS + np.arange(len(classes)), "class": classes})
+
+        return map_batches(self.blocks, unfold, "unit long, class long")
+
+
+def bigram_pieces(sequences: Iterable[np.ndarray], n_units: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PIECE_SCHEMA`` that count each bigram in these sequences once for either of its units."""
+    block_cells = n_units * 2 * _BLOCK_UNITS
+
+    def cells_of(units: np.ndarray) -> np.ndarray:
+        own, neighbour = units // _BLOCK_UNITS * block_cells + units % _BLOCK_UNITS, units * (2 * _BLOCK_UNITS)
+        return np.concatenate([own[:-1] + neighbour[1:], own[1:] + neighbour[:-1] + _BLOCK_UNITS])
+
+    for gathered in _portions(map(cells_of, sequences), len):
+        cells, counts = tally(np.concatenate(gathered))
+        yield pa.record_batch(_cut(cells, counts, block_cells, "block"))
+
 
-def cluster_units(bigrams: DataFrame, unit_counts: np.ndarray, n_classes: int, max_sweeps: int) -> Clustering:
-    """Cluster the units of ``bigrams`` (``first``, ``second``, ``n``). Unit 0 stays alone in class 0."""
-    by_count = 1 + np.argsort(-unit_counts[1:], kind="stable")
-    class_of = np.zeros(len(unit_counts), np.int64)
-    class_of[by_count] = 1 + np.arange(len(by_count)) % (n_classes - 1)
-    tried = []
+def cluster_units(pieces: DataFrame, n_units: int, n_classes: int, max_sweeps: int) -> Clustering:
+    """Cluster the units of a table of ``bigram_pieces``. Unit 0 stays alone in class 0."""
+    tiles = materialize(_tiles(pieces), "bigrams")
+    blocks, tried = _first_classes(pieces.sparkSession, n_units, n_classes), []
     while True:
-        contexts = _class_contexts(bigrams, class_of, n_classes)
-        totals = np.zeros((n_classes, 2 * n_classes))
-        np.add.at(totals, class_of, contexts)
-        tried.append(Clustering(class_of, totals[:, :n_classes].copy()))
+        contexts = materialize(_class_contexts(tiles, blocks, n_classes), "contexts")
+        tried.append(Clustering(blocks, _transitions(contexts, n_classes)))
         if len(tried) > max_sweeps or (len(tried) > 1 and tried[-1].likelihood - tried[-2].likelihood < _MIN_GAIN):
-            return max(tried, key=lambda clustering: clustering.likelihood)
-        class_of = _exchange(by_count[unit_counts[by_count] > 0], class_of, contexts, totals)
+            best = max(tried, key=lambda clustering: clustering.likelihood)
+            release(tiles, contexts, *(other.blocks for other in tried if other is not best))
+            return best
+        blocks = materialize(_sweep(contexts, tried[-1].transitions), "classes")
+        release(contexts)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 up, compressed. Bytes of one weight go together, as the high ones are mostly zero."""
+    width = int(values.max(initial=0)).bit_length() // 8 + 1
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
+    return struct.pack(_HEADER, len(values), width) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    (size, width), body = struct.unpack_from(_HEADER, packed), packed[struct.calcsize(_HEADER) :]
+    planes = np.frombuffer(pa.decompress(body, size * width, "zstd", asbytes=True), np.uint8)
+    values = np.zeros((size, 8), np.uint8)
+    for weight, plane in enumerate(planes.reshape(width, size)):
+        values[:, weight] = plane
+    return values.view("<i8").ravel()
+
+
+def _tiles(pieces: DataFrame) -> DataFrame:
+    """The pieces of each block, added up and cut by ``neighbours``. A heavy block is shared among tasks."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in groupby(_rows(batches), itemgetter("block")):
+            for gathered in _portions(map(_read_cells, rows), lambda piece: len(piece[0])):
+                cells, counts = map(np.concatenate, zip(*gathered, strict=True))
+                order = np.argsort(cells, kind="stable")
+                starts = run_bounds(cells[order])[:-1]
+                cells, counts = cells[order[starts]], np.add.reduceat(counts[order], starts)
+                tiles = _cut(cells, counts, 2 * _BLOCK_UNITS**2, "neighbours")
+                yield pa.record_batch({"block": [block] * len(tiles["gaps"]), **tiles})
+
+    by_block = pieces.hint("rebalance", "block").sortWithinPartitions("block")
+    return map_batches(by_block, merge, "block long, neighbours long, gaps binary, counts binary")
 
 
-def _class_contexts(bigrams: DataFrame, class_of: np.ndarray, n_classes: int) -> np.ndarray:
-    """Per unit, how often each class follows it, then how often each precedes it."""
-    classes = bigrams.sparkSession.createDataFrame(pa.table({"unit": np.arange(len(class_of)), "class": class_of}))
-    for side in ("first", "second"):
-        bigrams = bigrams.join(F.broadcast(classes.toDF(side, f"{side}_class")), side)
+def _first_classes(spark: SparkSession, n_units: int, n_classes: int) -> DataFrame:
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            units = np.arange(row["id"], min(row["id"] + _BLOCK_UNITS, n_units))
+            classes = np.where(units == 0, 0, 1 + (units - 1) % (n_classes - 1))
+            yield pa.record_batch({"block": [row["id"] // _BLOCK_UNITS], "classes": [pack(classes)]})
+
+    return materialize(map_batches(spark.range(0, n_units, _BLOCK_UNITS), deal, _CLASSES_SCHEMA), "classes")
+
+
+def _class_contexts(tiles: DataFrame, blocks: DataFrame, n_classes: int) -> DataFrame:
+    """Partial sums of a block: per unit, how often each class follows it, then how often each precedes it."""
     width = 2 * n_classes
-    after = F.col("first") * width + F.col("second_class")
-    before = F.col("second") * width + n_classes + F.col("first_class")
-    cells = bigrams.select(F.explode(F.array(after, before)).alias("cell"), "n")
-    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), len(class_of) * width).reshape(-1, width)
-
-
-def _exchange(units: np.ndarray, class_of: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    class_of, sizes = class_of.copy(), totals.sum(axis=1)
-    for unit in units:
-        context, count = contexts[unit], contexts[unit].sum()
-        totals[class_of[unit]] -= context
-        sizes[class_of[unit]] -= count
-        seen = np.flatnonzero(context)
-        without = totals[:, seen]
-        gains = (_x_log_x(without + context[seen]) - _x_log_x(without)).sum(axis=1)
-        gains -= _x_log_x(sizes + count) - _x_log_x(sizes)
-        class_of[unit] = 1 + np.argmax(gains[1:])
-        totals[class_of[unit]] += context
-        sizes[class_of[unit]] += count
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (block, classes), rows in groupby(_rows(batches), itemgetter("block", "classes")):
+            class_of = unpack(classes)
+            contexts = np.zeros(len(class_of) * width, np.int64)
+            for row in rows:
+                columns = (unpack(row["neighbour_classes"])[:, None] + [0, n_classes]).ravel()
+                cells, counts = _read_cells(row)
+                np.add.at(contexts, (cells & (_BLOCK_UNITS - 1)) * width + columns[cells // _BLOCK_UNITS], counts)
+            cells, totals = np.flatnonzero(contexts), np.zeros(n_classes * width, np.int64)
+            np.add.at(totals, class_of[cells // width] * width + cells % width, contexts[cells])
+            transitions = totals.reshape(n_classes, width)[:, :n_classes].ravel()
+            sums = {"block": block, "classes": classes, **_write_cells(cells, contexts[cells])}
+            yield pa.RecordBatch.from_pylist([{**sums, "transitions": transitions}])
+
+    tiles = join_small(tiles, blocks.toDF("neighbours", "neighbour_classes"), ["neighbours"], "inner")
+    tiles = join_small(tiles, blocks, ["block"], "inner")
+    return map_batches(tiles, add_up, f"{_CLASSES_SCHEMA}, gaps binary, counts binary, transitions array<long>")
+
+
+def _transitions(contexts: DataFrame, n_classes: int) -> np.ndarray:
+    cells = contexts.select(F.posexplode("transitions")).groupBy("pos").agg(F.sum("col").alias("n")).toArrow()
+    transitions = np.zeros(n_classes**2, np.int64)
+    transitions[cells["pos"].to_numpy()] = cells["n"].to_numpy()
+    return transitions.reshape(n_classes, n_classes)
+
+
+def _sweep(contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
+    """The classes of each block after every unit has had its turn."""
+    totals = share(contexts.sparkSession, np.hstack([transitions, transitions.T]))
+
+    def exchange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (block, classes), rows in groupby(_rows(batches), itemgetter("block", "classes")):
+            class_of = unpack(classes)
+            summed = np.zeros(len(class_of) * totals.value.shape[1], np.int64)
+            for cells, counts in map(_read_cells, rows):
+                summed[cells] += counts
+            class_of = _exchange(class_of, summed.reshape(len(class_of), -1), totals.value)
+            yield pa.record_batch({"block": [block], "classes": [pack(class_of)]})
+
+    by_block = contexts.drop("transitions").repartition("block").sortWithinPartitions("block")
+    return map_batches(by_block, exchange, _CLASSES_SCHEMA)
+
+
+def _exchange(class_of: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    class_of, totals, width = class_of.copy(), totals.copy(), totals.shape[1]
+    counts = contexts.sum(axis=1) * (class_of > 0)
+    units = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    weights = np.maximum(counts[units] / (_GROUP_SHARE * totals.sum(axis=1).mean()), 1 / _GROUP_UNITS)
+    for start, end in pairwise(run_bounds(np.floor(np.cumsum(weights)))):
+        group, sizes = units[start:end], totals.sum(axis=1)
+        own, count = class_of[group], counts[group]
+        rows, columns = np.nonzero(contexts[group])
+        seen = contexts[group[rows], columns]
+        # Most counts are small, so many units share a term.
+        terms, term_of = np.unique(seen * width + columns, return_inverse=True)
+        growths = _growth(totals.T[terms % width], (terms // width)[:, None])
+        gains = np.add.reduceat(growths[term_of], run_bounds(rows)[:-1]) - _growth(sizes, count[:, None])
+        staying = np.bincount(rows, _growth(totals[own[rows], columns] - seen, seen))
+        gains[np.arange(len(group)), own] = staying - _growth(sizes[own] - count, count)
+        class_of[group] = chosen = 1 + np.argmax(gains[:, 1:], axis=1)
+        np.subtract.at(totals.ravel(), own[rows] * width + columns, seen)
+        np.add.at(totals.ravel(), chosen[rows] * width + columns, seen)
     return class_of
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _portions(items: Iterable, n_cells: Callable[..., int]) -> Iterator[list]:
+    """All items, in lists of about ``_CELLS_AT_ONCE`` cells."""
+    gathered, size = [], 0
+    for item in items:
+        gathered.append(item)
+        size += n_cells(item)
+        if size >= _CELLS_AT_ONCE:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
+def _cut(cells: np.ndarray, counts: np.ndarray, span: int, name: str) -> dict:
+    """Columns with a row for each range of ``span`` cells that is in use. The ranges' numbers are in ``name``."""
+    numbers, places = np.divmod(cells, span)
+    bounds = run_bounds(numbers)
+    parts = [_write_cells(places[start:end], counts[start:end]) for start, end in pairwise(bounds)]
+    return {name: numbers[bounds[:-1]], **{column: [part[column] for part in parts] for column in ("gaps", "counts")}}
+
+
+def _write_cells(cells: np.ndarray, counts: np.ndarray) -> dict:
+    return {"gaps": pack(np.diff(cells, prepend=0)), "counts": pack(counts)}
+
+
+def _read_cells(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(unpack(row["gaps"])), unpack(row["counts"])
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

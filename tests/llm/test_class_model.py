@@ -69,10 +69,26 @@ def test_long_texts_count_whole(spark, model):
 
 def test_joined_counts_give_the_same_scores_as_listed_ones(spark, sentences):
     docs = documents(spark, sentences)
-    models = (train_class_model(docs, clustered_words=2, listed_words=listed, max_sweeps=1) for listed in (2, 100))
+    models = (train_class_model(docs, listed_words=listed, max_sweeps=1) for listed in (2, 100))
     assert_same_rows(*(score_texts(docs, model) for model in models))
 
 
+def test_every_common_word_is_classed_by_its_own_contexts(spark):
+    # More words than one block holds, all with one ending. The last two are too long to be listed.
+    nouns, verbs = ([f"{number}{kind}ing" for number in range(9_000)] + [kind * 70 + "ing"] for kind in "nv")
+    texts = [*(f"the {noun} is" for noun in nouns), *(f"we {verb} it" for verb in verbs)]
+    docs = documents(spark, [(1, " ".join([text] * 10)) for text in texts] + [(2, "the nineing is " * 9)])
+    model = train_class_model(docs, n_classes=12, listed_words=5_000)
+    class_of = dict(model.word_classes.select("word", "class").collect())
+    assert class_of.keys() == {"the", "is", "we", "it", *nouns, *verbs}
+    assert not {class_of[noun] for noun in nouns} & {class_of[verb] for verb in verbs}
+
+    words = [kind[place] for kind in (nouns, verbs) for place in (0, -2, -1)]
+    scored = score_texts(documents(spark, enumerate(f"the {word} is" for word in words)), model)
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert min(scores[:3]) > max(scores[3:]) + 3
+
+
 def test_empty_tables(spark, model):
     assert score_texts(documents(spark, []), model).count() == 0
     scored = score_texts(documents(spark, [(1, "a b")]), train_class_model(documents(spark, []))).first()

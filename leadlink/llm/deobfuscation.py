@@ -7,6 +7,7 @@ own words. Viterbi decoding picks the cheapest path. Words with no sign of disgu
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +27,10 @@ FILLERS = ".-_*~\u00ad\u200b\u200c\u200d"
 
 # Channel costs, as negative natural logarithms.
 _LOOKALIKE_COST, _FILLER_COST, _DOUBLING_COST, _STRETCH_COST = 1.0, 1.5, 3.0, 0.3
+# The model takes symbols for gaps, which are free, so a word without letters would always be read as written.
+# There each symbol that stays costs as much as its reading as a random letter would.
+_BARE_SYMBOL_COST = 4.5
+_AMOUNT = re.compile(r"[$€+]?\d[\d .-]*[$€+]?")
 _BACKOFF_WEIGHT = 8.0
 _REMEMBERED_SPANS, _REMEMBERED_LENGTH = 200_000, 64
 
@@ -106,7 +111,7 @@ class Deobfuscator:
     def _reading(self, span: str) -> str:
         if span in self._decoded:
             return self._decoded[span]
-        reading = self.decode(span)
+        reading = span if _AMOUNT.fullmatch(span) else self.decode(span)
         if len(span) <= _REMEMBERED_LENGTH and len(self._decoded) < _REMEMBERED_SPANS:
             self._decoded[span] = reading
         return reading
@@ -135,8 +140,10 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """Per character, what it may have been (possibly nothing) with the channel's cost of that."""
+    is_bare = len(set(span) - {" "}) > 1 and not any(map(str.isalpha, span))
     for position, character in enumerate(span):
-        choices = [(character, 0.0), *((letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(character, ""))]
+        kept = _BARE_SYMBOL_COST if is_bare and character in LOOKALIKES and not character.isdigit() else 0.0
+        choices = [(character, kept), *((letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(character, ""))]
         if character == " " or character in FILLERS:
             choices.append(("", _FILLER_COST))
         elif position and character.lower() == span[position - 1].lower():
@@ -167,7 +174,7 @@ def _grams(text: str) -> np.ndarray:
 
 
 def _suspect_spans(codes: np.ndarray) -> tuple[list[int], list[int]]:
-    """The starts and ends of words that have a lookalike beside a letter, a tripled letter, a filler or blanks."""
+    """The starts and ends of words with a repeated letter, a symbol, or a digit, filler or blank beside a letter."""
     kinds = _KINDS.take(codes, mode="clip")
     is_letter, is_lookalike, is_filler = (kinds & kind != 0 for kind in (_IS_LETTER, _IS_LOOKALIKE, _IS_FILLER))
     # An exclamation mark at the end of a word is just that.
@@ -181,8 +188,10 @@ def _suspect_spans(codes: np.ndarray) -> tuple[list[int], list[int]]:
     is_joint |= is_filler & _shifted(is_glyph, -1) & _shifted(is_glyph, 1)
     is_repeat = (codes ^ _shifted(codes, -1)) | 0x20 == 0x20
     is_sign = (is_lookalike | is_joint) & (_shifted(is_letter, -1) | _shifted(is_letter, 1))
-    is_sign |= is_letter & is_repeat & _shifted(is_repeat, 1)
+    is_sign |= is_letter & is_repeat
+    in_word, is_symbol = is_glyph | is_joint, is_lookalike & ((codes < ord("0")) | (codes > ord("9")))
+    is_sign |= is_symbol & (_shifted(in_word, -1) | _shifted(in_word, 1))
 
-    limits = np.flatnonzero(np.diff(is_glyph | is_joint, prepend=False, append=False))
+    limits = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
     ends = np.unique(np.searchsorted(limits, np.flatnonzero(is_sign), side="right"))
     return limits[ends - 1].tolist(), limits[ends].tolist()

@@ -102,6 +102,14 @@ class NorthAmericanPhone(Numbers):
         return F.when(index.isin(0, 3), 2).otherwise(0), F.lit(9)
 
 
+class UnassignablePhone(Numbers):
+    """A +1 number whose area code or exchange starts with 0 or 1. So does its pseudonym, which no other number gets."""
+
+    def limits(self, field: Column, index: Column) -> tuple[Column, Column]:
+        is_first = index.isin(0, 3)
+        return F.when(is_first & (field > "1"), 2).otherwise(0), F.when(is_first & (field <= "1"), 1).otherwise(9)
+
+
 class IpAddress(Numbers):
     def limits(self, field: Column, index: Column) -> tuple[Column, Column]:
         return tuple(F.element_at(F.lit(by_width), F.length(field)) for by_width in ([0, 10, 100], [9, 99, 255]))
@@ -155,6 +163,7 @@ FORMATS = (
     Iban("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", r"(?<=.{4})\w"),
     Card("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", r"(?<=.)\d(?=.)"),
     NorthAmericanPhone("phone", r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?<!\+)\d"),
+    UnassignablePhone("phone", r"\+1\d{10}|\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?<!\+)\d"),
     Format("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", r"(?<=.{3})\d"),
     SocialSecurityNumber("ssn", r"\d{3}-\d{2}-\d{4}", r"\d+"),
     IpAddress("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d++(?!@))", r"\d+"),
@@ -175,6 +184,7 @@ def pseudonymize(
     Cards, IBANs, phone and social security numbers, IPv4 and e-mail addresses and dates are replaced
     by valid values of the same format. A value that fails validation, or is part of a longer word,
     stays. Spellings of one value get spellings of one pseudonym. ``undo`` restores the originals.
+    Phone numbers marked +1 are replaced even if their area code or exchange cannot exist, by others of that sort.
 
     A digest of ``key`` is part of the query plan, so guard plans and event logs like the key. As under
     any permutation, one value of each format is expected to be its own pseudonym.

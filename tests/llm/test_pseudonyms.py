@@ -76,6 +76,21 @@ def test_spellings_of_one_value_stay_linked(spark):
     assert datetime.fromisoformat(day) == datetime.strptime(long_day, "%B %d, %Y")
 
 
+def test_unassignable_phone_numbers_are_permuted_among_themselves(spark):
+    def starts_low(number: str) -> list[bool]:
+        return [re.findall(r"\d", number)[place] in "01" for place in (1, 4)]
+
+    # Made up for the test: three spellings of one number, then every pair of first digits.
+    numbers = ["+1 (017) 555-0143", "+10175550143", "+1-017-555-0143"]
+    numbers += [f"+1 ({area}23) {exchange}55-0199" for area in range(10) for exchange in range(10)]
+    rows = pseudonymize(documents(spark, enumerate(numbers)), KEY).collect()
+    for row, number in zip(rows, numbers, strict=True):
+        assert row.text != number and row.text.startswith("+1") and shape(row.text) == shape(number)
+        assert (row.n_replaced, row.kinds, starts_low(row.text)) == (1, ["phone"], starts_low(number))
+    assert len({re.sub(r"\D", "", row.text) for row in rows[:3]}) == 1
+    assert replace(spark, [row.text for row in rows], undo=True) == numbers
+
+
 def test_whole_domains_are_permuted(spark):
     days = [str(date(1900, 1, 1) + timedelta(number)) for number in range(73_049)]
     for domain in (days, [".".join(f"{number:04}") for number in range(10_000)]):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import closing
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -63,6 +64,22 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content``, which must be small, the content of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; nothing if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return b""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, so that two spellings of one place compare equal."""
     file_system, location = _locate(spark, path)

@@ -28,20 +28,34 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``max_bytes`` in their first column. A longer text is never cut."""
+    """Runs of whole rows with about ``max_bytes`` bytes or list elements in their first column. None is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(0)).fill_null(0).to_numpy()
+        size_of = pc.list_value_length if pa.types.is_list(batch.column(0).type) else pc.binary_length
+        sizes = size_of(batch.column(0)).fill_null(0).to_numpy()
         for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, of which all but the last hold at least ``min_bytes``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def annotate(
     rows: DataFrame, compute: Callable[..., dict], schema: str, *inputs: Column | str, max_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema`` to ``rows`` without a shuffle, replacing columns of the same names.
 
-    ``compute`` gets one Arrow array per input, of which the first holds texts, and returns the new
-    columns by name. All other columns stay in the JVM.
+    ``compute`` gets one Arrow array per input, of which the first holds texts or lists, and returns
+    the new columns by name. All other columns stay in the JVM.
     """
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))

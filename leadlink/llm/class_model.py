@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from leadlink.llm.batches import annotate, as_binary, as_lists, bytes_of, map_batches, owners, share, text_chunks
 from leadlink.llm.word_classes import PIECE_SCHEMA, bigram_pieces, cluster_units, pack, unpack
+from leadlink.llm.word_counts import MAX_LISTED_WORD_BYTES, commonest_words, count_words
 from leadlink.llm.words import hashes_of, split_words
 from leadlink.operators.ranking import running_total
 from leadlink.operators.skew import join_small
@@ -32,7 +33,6 @@ SMOOTHING = 0.5
 _END = 0
 _ENDING_LENGTH, _N_POOLS = 3, 2048
 _MIN_CLUSTERED_COUNT = 10
-_MAX_LISTED_WORD_BYTES = 64
 _TEXT_BYTES_AT_ONCE = 6 << 20
 
 
@@ -93,9 +93,8 @@ def train_class_model(
     A null or empty text is its end alone, and each repeat counts. Without rows, every word is unknown.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    counted = map_batches(texts, _count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    word_counts = materialize(counted, "word_counts")
-    listed = _commonest(word_counts, listed_words)
+    word_counts = count_words(texts, split_words)
+    listed = commonest_words(word_counts, listed_words)
     counts = listed["n"].to_numpy()
     lexicon = Lexicon(listed["word"].combine_chunks(), counts, int(np.count_nonzero(counts >= _MIN_CLUSTERED_COUNT)))
     shared, is_listed = share(spark, lexicon), F.col("unit") < lexicon.n_units
@@ -185,26 +184,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _TEXT_BYTES_AT_ONCE):
-        words = split_words(chunk["text"])
-        yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
-
-
-def _commonest(word_counts: DataFrame, limit: int) -> pa.Table:
-    """The first ``limit`` short words by falling count. Their lowest count is found first, to merge few rows."""
-    short = word_counts.where(F.octet_length("word") <= _MAX_LISTED_WORD_BYTES)
-    # N tokens have fewer than the root of 2 N different counts.
-    spectrum = short.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    enough = spectrum["n"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) >= limit]
-    first = short.where(F.col("n") >= int(enough.max(initial=0))).orderBy(F.desc("n"), "word").limit(limit)
-    return first.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-
-
 def _number_words(word_counts: DataFrame) -> DataFrame:
     """The ``unit`` of every word that is common enough. Those that a lexicon can list come first, in its order."""
     common = word_counts.where(F.col("n") >= _MIN_CLUSTERED_COUNT)
-    order = [F.octet_length("word") > _MAX_LISTED_WORD_BYTES, F.desc("n"), "word"]
+    order = [F.octet_length("word") > MAX_LISTED_WORD_BYTES, F.desc("n"), "word"]
     return running_total(common, [], order, F.lit(1), "unit").withColumn("unit", F.col("unit") + _N_POOLS)
 
 

@@ -25,14 +25,14 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array, word: str = SPACED_WORD) -> Words:
-    """The words of each text with A-Z in lower case. A null text has none.
+def split_words(texts: pa.Array, word: str = SPACED_WORD, *, keep_case: bool = False) -> Words:
+    """The words of each text, with A-Z in lower case unless ``keep_case``. A null text has none.
 
     ``word`` is a repeated character class that holds every non-ASCII character and no ASCII white space.
     """
     data, bounds = bytes_of(texts)
-    folding = bytes(byte if re.match(word, chr(byte)) else ord(" ") for byte in range(256)).lower()
-    folded = pa.py_buffer(data.tobytes().translate(folding))
+    folding = bytes(byte if re.match(word, chr(byte)) else ord(" ") for byte in range(256))
+    folded = pa.py_buffer(data.tobytes().translate(folding if keep_case else folding.lower()))
     trimmed = pc.ascii_trim_whitespace(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), folded))
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
     encoded = lists.flatten().dictionary_encode()

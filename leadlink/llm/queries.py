@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlink.llm import class_model, decontamination, max_score, mixing, token_attribution, token_files, toxicity
+from leadlink.llm.bpe_codec import compile_codec, decode_ids, encode_texts
+from leadlink.llm.collocations import mine_collocations
+from leadlink.llm.lexical_search import rank_documents
 from leadlink.llm.near_duplicates import near_duplicates
 from leadlink.llm.pseudonyms import pseudonymize
 from leadlink.llm.tokenizing import Encoder
 from leadlink.llm.url_filter import judge_urls
+from leadlink.llm.word_bpe import WordBpe
 from leadlink.session import scratch_folder
 from leadlink.sources.warehouse import input_path
 
@@ -141,3 +145,26 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
     replaced = pseudonymize(read_table(spark, data_dir, "documents"), key or _PUBLIC_KEY)
     return replaced.select("doc_id", "text", "n_replaced", F.array_join("kinds", ",").alias("kinds"))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best by BM25."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return rank_documents(read_table(spark, data_dir, "documents"), items, 10).withColumnRenamed("query_id", "item_id")
+
+
+def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with the word-level tokenizer and decode it again, giving checksums of both."""
+    docs = read_table(spark, data_dir, "documents")
+    codec = compile_codec(docs, WordBpe())
+    return decode_ids(encode_texts(docs, codec), codec).selectExpr(
+        "doc_id",
+        "CAST(size(ids) AS long) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words that occur at least 30 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

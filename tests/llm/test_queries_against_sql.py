@@ -12,6 +12,8 @@ from tests.helpers import assert_same_rows, stored_table
     [
         pytest.param(queries.embedding_neighbours, queries_sql.EMBEDDING_NEIGHBOURS, id="embedding_neighbours"),
         pytest.param(queries.benchmark_hits, queries_sql.BENCHMARK_HITS, id="benchmark_hits"),
+        pytest.param(queries.benchmark_rankings, queries_sql.BENCHMARK_RANKINGS, id="benchmark_rankings"),
+        pytest.param(queries.top_collocations, queries_sql.TOP_COLLOCATIONS, id="top_collocations"),
     ],
 )
 def test_job_equals_its_statement(spark, medium_dir, job, statement):

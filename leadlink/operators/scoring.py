@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlink.functions.columns import is_true, let, sum_of, with_computed
+from leadlink.operators import trees
 from leadlink.operators.catalogue import STRICT_JSON, entries_in_force, whole_json
 from leadlink.operators.features import FEATURES
-from leadlink.operators.skew import join_small
+from leadlink.operators.skew import MAX_BROADCAST_FILE_BYTES, join_small
 from leadlink.settings import ALL_COUNTRIES, BOOSTED_MODEL_VERSION, LINEAR_MODEL_VERSION, MODEL_TYPES, require_known
+from leadlink.sources import files
+
+_MODEL_COLUMNS = ("threshold", "intercept", "weights", "trees", "leaf_sum")
+# The columns that scoring works with, which no feature can be named after.
+ADDED_COLUMNS = (*_MODEL_COLUMNS, "model_name", "match_prob", "predicted_label")
 
 _TREES = "array<array<struct<leaf: double, feature: string, split: double, yes: int, no: int, missing: int>>>"
 _READS_TREES = {LINEAR_MODEL_VERSION: False, BOOSTED_MODEL_VERSION: True}
@@ -57,12 +63,21 @@ def with_match_prob(features: DataFrame, models: DataFrame, model_name: Column |
     """Add ``match_prob`` and ``predicted_label``, dropping the rows that have no model.
 
     Each row is scored by the model named after its country, unless ``model_name`` forces another.
+    Trees are compiled into the plan. Only a catalogue too large for that is joined to the rows and walked.
     """
+    names = tuple(models.schema["weights"].dataType.names)
+    leaf_sum = None
+    if files.fit_within(features.sparkSession, models.inputFiles(), MAX_BROADCAST_FILE_BYTES):
+        leaf_sum = trees.compiled_leaf_sum(models.where(F.isnotnull("trees")).collect(), names)
+    if leaf_sum is None:
+        leaf_sum = _walked_leaf_sum(names)
+    else:
+        models = models.drop("trees")
     named = features.withColumn("model_name", F.col("country_iso") if model_name is None else F.lit(model_name))
-    with_model = join_small(named, models, ["model_name", "model_type"], "inner")
-    scored = with_computed(with_model, {"match_prob": _match_prob(tuple(models.schema["weights"].dataType.names))})
+    with_model = join_small(named, models, ["model_name", "model_type"], "inner").withColumn("leaf_sum", leaf_sum)
+    scored = with_computed(with_model, {"match_prob": _match_prob(names)})
     label = (F.col("match_prob") >= F.col("threshold")).cast("int")
-    return scored.withColumn("predicted_label", label).drop("threshold", "intercept", "weights", "trees")
+    return scored.withColumn("predicted_label", label).drop(*_MODEL_COLUMNS)
 
 
 def predictions(features: DataFrame, models: DataFrame, model_name: Column | str | None = None) -> DataFrame:
@@ -83,9 +98,14 @@ def predictions_with_fallback(features: DataFrame, models: DataFrame) -> DataFra
 @cache
 def _match_prob(features: tuple[str, ...]) -> Column:
     linear = sum_of(F.coalesce(F.col(f"weights.{name}") * F.col(name), F.lit(0.0)) for name in features)
+    return 1 / (1 + F.exp(-(F.col("intercept") + linear + F.col("leaf_sum"))))
+
+
+@cache
+def _walked_leaf_sum(features: tuple[str, ...]) -> Column:
     values = F.array(*features).cast("array<double>")
     boosted = let(values, lambda known: F.aggregate("trees", F.lit(0.0), lambda z, tree: z + _leaf(tree, known)))
-    return 1 / (1 + F.exp(-(F.col("intercept") + linear + F.when(F.isnull("trees"), 0.0).otherwise(boosted))))
+    return F.when(F.isnull("trees"), 0.0).otherwise(boosted)
 
 
 def _leaf(tree: Column, values: Column) -> Column:

@@ -14,6 +14,7 @@ from leadlink.operators import pairs
 from leadlink.operators.features import with_features
 from leadlink.operators.listings import current_versions
 from leadlink.operators.markets import with_stop_words
+from leadlink.operators.name_index import PAIRS_PER_NAME, proposed_pairs
 from leadlink.operators.ranking import first_per_group
 from leadlink.operators.scoring import with_match_prob
 from leadlink.operators.skew import lookup, tiled_join
@@ -29,33 +30,23 @@ def with_name_stop(rows: DataFrame, name: str, market_settings: DataFrame) -> Da
     return with_stop_words(rows, market_settings).withColumn("name_stop", name_stop).drop("stop_words")
 
 
-def similar_names(leads: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+def similar_names(
+    leads: DataFrame, targets: DataFrame, threshold: float, pairs_per_name: int = PAIRS_PER_NAME
+) -> DataFrame:
     """Pair each distinct lead name with the targets of its market that share a token and score high enough.
 
     Both inputs have ``global_entity_id`` and ``name_stop``. The result has the lead's, the target's
-    columns with its name as ``right_name``, and ``score``. A common token is tiled over many tasks,
-    and a pair is scored only under the first token that it shares.
+    columns with its name as ``right_name``, and ``score``. Only the pairs that the index proposes are scored.
     """
-
-    def by_token(names: DataFrame, side: str) -> DataFrame:
-        profiled = with_computed(names, {f"{side}_profile": similarity.token_profile("name_stop")})
-        tokens = profiled.withColumn("token", F.explode(F.array_distinct(F.split("name_stop", " "))))
-        return tokens.withColumnRenamed("name_stop", f"{side}_name")
-
     left, right = F.col("left_profile"), F.col("right_profile")
-    first_shared = F.array_min(F.array_intersect(similarity.profile_tokens(left), similarity.profile_tokens(right)))
-    sharing = tiled_join(
-        by_token(leads.select(*_NAME).distinct(), LEFT),
-        by_token(targets, RIGHT),
-        ["global_entity_id", "token"],
-        left_id="left_name",
-        right_id="right_name",
-    ).where(similarity.may_reach(left, right, threshold) & (F.col("token") == first_shared))
+    proposed = proposed_pairs(leads.select(*_NAME).distinct(), targets, threshold, pairs_per_name)
+    hopeful = proposed.where(similarity.may_reach(left, right, threshold))
     return (
-        with_computed(sharing, {"score": similarity.profile_score(left, right)})
+        with_computed(hopeful, {"score": similarity.profile_score(left, right)})
         .where(F.col("score") >= threshold)
         .withColumnRenamed("left_name", "name_stop")
-        .drop("token", "left_profile", "right_profile")
+        .drop("left_profile", "right_profile")
+        .distinct()
     )
 
 

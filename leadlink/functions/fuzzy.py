@@ -1,7 +1,8 @@
 """Jaro-Winkler and common-subsequence scores, which Spark has no built-in for.
 
 Only the character-level comparisons run in Python, on whole Arrow batches (see ``characters``).
-Splitting, sorting and blending stay native expressions.
+Splitting, sorting and blending stay native expressions. Jobs on stored pairs apply these measures
+through ``operators.text_scores``, which hands Python only the distinct pairs that need it.
 """
 
 from __future__ import annotations
@@ -85,3 +86,9 @@ def weighted_ratio(first: Column, second: Column) -> Column:
     discount = F.when(stretch < 8, 0.9).otherwise(0.6)
     parts = F.greatest(discount * partial_ratio(*only_if(~alike)), 0.95 * discount * partial_tokens)
     return F.greatest(ratio(first, second), F.when(alike, 0.95 * whole_tokens).otherwise(parts))
+
+
+# What each measure gives for two equal texts.
+PERFECT_SCORES = {jaro_winkler: 1.0} | dict.fromkeys(
+    (ratio, partial_ratio, token_sort_ratio, token_set_ratio, weighted_ratio), 100.0
+)

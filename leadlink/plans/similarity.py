@@ -10,19 +10,26 @@ from leadlink.functions.geo import Point
 from leadlink.functions.transliteration import transliterate
 from leadlink.operators import evaluation
 from leadlink.operators.candidates import stage_of
+from leadlink.operators.text_scores import with_text_scores
 from leadlink.plans.steps import Steps
-from leadlink.session import spread
+from leadlink.session import materialize, spread
 from leadlink.sources.warehouse import read_input
 
 _NAMES = ("left_name", "right_name")
+_RATIOS = {
+    "plain_ratio": fuzzy.ratio,
+    "token_sort_ratio": fuzzy.token_sort_ratio,
+    "token_set_ratio": fuzzy.token_set_ratio,
+}
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "labelled_pairs")
 
 
-def _normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_pairs(spark, data_dir)).select("pair_id", *[text.normalize(name).alias(name) for name in _NAMES])
+def _of_normalized_names(spark: SparkSession, data_dir: str, measures: dict) -> DataFrame:
+    scored = with_text_scores(_pairs(spark, data_dir), *map(text.normalize, _NAMES), measures)
+    return scored.select("pair_id", *measures)
 
 
 def token_set_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,28 +44,21 @@ def token_set_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score normalised names from 0 to 100: as written, with sorted tokens and as token sets."""
-    left, right = map(F.col, _NAMES)
-    return _normalized_names(spark, data_dir).select(
-        "pair_id",
-        fuzzy.ratio(left, right).alias("plain_ratio"),
-        fuzzy.token_sort_ratio(left, right).alias("token_sort_ratio"),
-        fuzzy.token_set_ratio(left, right).alias("token_set_ratio"),
-    )
+    return _of_normalized_names(spark, data_dir, _RATIOS)
 
 
 def weighted_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give normalised names one blended score that also copes with very different lengths."""
-    score = fuzzy.weighted_ratio(*map(F.col, _NAMES))
-    return _normalized_names(spark, data_dir).select("pair_id", score.alias("weighted_score"))
+    return _of_normalized_names(spark, data_dir, {"weighted_score": fuzzy.weighted_ratio})
 
 
 def jaro_winkler_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score names by Jaro-Winkler similarity, as written and with the words reversed, as it favours beginnings."""
-    return spread(_pairs(spark, data_dir)).select(
-        "pair_id",
-        fuzzy.jaro_winkler(*_NAMES).alias("jaro_winkler"),
-        fuzzy.jaro_winkler(*map(text.reverse_words, _NAMES)).alias("jaro_winkler_reversed"),
-    )
+    pairs = scored = _pairs(spark, data_dir)
+    shapes = {"jaro_winkler": F.col, "jaro_winkler_reversed": text.reverse_words}
+    for name, shape in shapes.items():
+        scored = with_text_scores(scored, *map(shape, _NAMES), {name: fuzzy.jaro_winkler}, pairs)
+    return scored.select("pair_id", *shapes)
 
 
 def edit_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +80,19 @@ def name_measure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         for spelling, spell in {"as_written": lambda name: name, "transliterated": transliterate}.items()
     ]
     left, right = map(F.col, _NAMES)
-    measures = {
+    by_edits = {
         "edit_similarity": 1 - similarity.normalized_distance(F.levenshtein(left, right), left, right),
         "token_set_score": similarity.token_set_score(left, right),
-        "jaro_winkler": fuzzy.jaro_winkler(left, right),
-        "plain_ratio": fuzzy.ratio(left, right),
-        "token_sort_ratio": fuzzy.token_sort_ratio(left, right),
-        "token_set_ratio": fuzzy.token_set_ratio(left, right),
-        "weighted_ratio": fuzzy.weighted_ratio(left, right),
     }
+    by_characters = {"jaro_winkler": fuzzy.jaro_winkler, **_RATIOS, "weighted_ratio": fuzzy.weighted_ratio}
+    spelled = materialize(names.select("match_label", F.inline(F.array(*spellings))), "names")
+    measures = [*by_edits, *by_characters]
     # Scores that are equal on paper should tie, however their last bits were rounded.
     scored = (
-        names.select("match_label", F.inline(F.array(*spellings)))
-        .withColumns({name: F.round(score, 9) for name, score in measures.items()})
-        .unpivot(["match_label", "spelling"], list(measures), "measure", "score")
+        with_text_scores(spelled, left, right, by_characters)
+        .withColumns(by_edits)
+        .withColumns({name: F.round(name, 9) for name in measures})
+        .unpivot(["match_label", "spelling"], measures, "measure", "score")
     )
     return evaluation.area_under_roc(scored, ["measure", "spelling"], "score")
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from leadlink.functions import characters, fuzzy, similarity
+from leadlink.operators.text_scores import with_text_scores
 from leadlink.plans.names import approx_name_neighbours
 from leadlink.plans.names_sql import EXACT_NAME_NEIGHBOURS
 from leadlink.plans.similarity import fuzzy_ratios, name_measure_ranking, weighted_ratio
@@ -88,6 +89,28 @@ def test_long_names_count_whole():
     assert characters.score_pairs(characters.RATIO, firsts, seconds).to_pylist() == pytest.approx([100 * 2000 / 2001])
 
 
+def test_patterns_on_either_side_of_a_machine_word_count_whole():
+    chance = random.Random(5)
+    texts = ["".join(chance.choices("abc", k=length)) for length in (63, 64, 65, 70)]
+    assert_literal_scores([*product(texts, texts), ("a" * 64, "a" * 66), ("a" * 65, "b" + "a" * 66)])
+
+
+def test_python_sees_only_distinct_pairs_of_different_texts(spark, monkeypatch):
+    n_seen, score_pairs = spark.sparkContext.accumulator(0), characters.score_pairs
+
+    def counting(first: pa.Array, second: pa.Array) -> pa.Array:
+        n_seen.add(len(first))
+        return score_pairs(characters.RATIO, first, second)
+
+    measure = F.arrow_udf(counting, "double")
+    monkeypatch.setitem(fuzzy.PERFECT_SCORES, measure, 100.0)
+    expected = [(None, "a", None), (None, None, None), ("", "a", 0.0), ("", "", 100.0), ("ab", "ab", 100.0)]
+    expected = [*expected, ("ab", "ac", 50.0), ("ac", "ab", 50.0)] * 50
+    pairs = frame(spark, [row[:2] for row in expected], "a string, b string")
+    assert_same_rows(with_text_scores(pairs, F.col("a"), F.col("b"), {"score": measure}), expected)
+    assert n_seen.value == 2
+
+
 def test_jaro_winkler_gives_the_textbook_values(spark):
     pairs = frame(spark, [("MARTHA", "MARHTA"), ("DWAYNE", "DUANE"), ("DIXON", "DICKSONX")], "a string, b string")
     assert rows_of(pairs.select(F.round(fuzzy.jaro_winkler("a", "b"), 3))) == [(0.961,), (0.84,), (0.813,)]

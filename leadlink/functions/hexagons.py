@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The equal-area projection under the grid shows shapes truly at 30 degrees of latitude and stretches them elsewhere.
+TRUE_SCALE = math.cos(math.radians(30))
+
 
 def axial(x: Column, y: Column) -> tuple[Column, Column]:
     """Fractional coordinates of a position that is measured in distances between neighbouring centres."""

@@ -13,15 +13,12 @@ from leadlink.functions.geo import EARTH_RADIUS_KM, Point
 from leadlink.settings import CRM_SOURCE
 
 EDGE_KM = {"street": 0.53, "city": 9.85}
-# The equal-area projection shows shapes truly at this latitude and stretches them elsewhere.
-_TRUE_SCALE_LATITUDE = 30
 
 
 def with_hex_cell(rows: DataFrame, point: Point, edge_km: Column | float) -> DataFrame:
     """Add the axial coordinates ``cell_q`` and ``cell_r`` of the cell whose centre is nearest."""
-    scale = math.cos(math.radians(_TRUE_SCALE_LATITUDE))
-    x = EARTH_RADIUS_KM * scale * F.radians(point.lng)
-    y = EARTH_RADIUS_KM * F.sin(F.radians(point.lat)) / scale
+    x = EARTH_RADIUS_KM * hexagons.TRUE_SCALE * F.radians(point.lng)
+    y = EARTH_RADIUS_KM * F.sin(F.radians(point.lat)) / hexagons.TRUE_SCALE
     q, r = hexagons.axial(x / (math.sqrt(3) * edge_km), y / (math.sqrt(3) * edge_km))
     cell_q, cell_r = hexagons.nearest_cell(F.col("cell_q"), F.col("cell_r"))
     return rows.withColumns({"cell_q": q, "cell_r": r}).withColumns({"cell_q": cell_q, "cell_r": cell_r})

@@ -73,7 +73,7 @@ class SearchGrid:
     def __init__(self, radius_km: Column) -> None:
         self._angle = radius_km * (_CELL_MARGIN / EARTH_RADIUS_KM)
 
-    def band(self, lat: Column, radii_north: int = 0) -> Column:
+    def band(self, lat: Column, radii_north: float = 0) -> Column:
         return F.floor((F.radians(lat) / self._angle + radii_north) / _RADII_PER_CELL)
 
     def column_count(self, band: Column) -> Column:
@@ -84,5 +84,5 @@ class SearchGrid:
         return F.greatest(F.when(poleward_edge + self._angle < math.pi / 2, fitting), F.lit(1))
 
     @staticmethod
-    def column(lng: Column, column_count: Column, radii_east: int = 0) -> Column:
+    def column(lng: Column, column_count: Column, radii_east: float = 0) -> Column:
         return F.pmod(F.floor(lng / 360 * column_count + radii_east / _RADII_PER_CELL), column_count)

@@ -13,7 +13,8 @@ from leadlink.functions.columns import is_true
 from leadlink.operators import pairs
 from leadlink.operators.markets import with_stop_words
 from leadlink.operators.preprocess import prepare_columns
-from leadlink.settings import GEO, NON_GEO, require_known
+from leadlink.operators.text_scores import with_text_scores
+from leadlink.settings import GEO, NON_GEO, SIDES, require_known
 
 FEATURES = (
     "haversine",
@@ -28,27 +29,40 @@ FEATURES = (
 )
 NAME_FEATURES = tuple(name for name in FEATURES if "name" in name)
 FEATURES_BY_MODEL_TYPE = {GEO: FEATURES, NON_GEO: tuple(name for name in FEATURES if name != "haversine")}
+# The columns of a candidate that ``feature_rows`` reads.
+FEATURE_INPUTS = (
+    *pairs.PAIR_KEY,
+    "country_iso",
+    *(name for name in FEATURES if name == "haversine" or name.startswith("tokenset")),
+    *(f"{side}_{name}" for side in SIDES for name in ("name", "phone_number", "registration_number")),
+)
+
 
+def with_features(candidates: DataFrame, *, stored: bool = False) -> DataFrame:
+    """Complete the features of pairs that have their distance and token-set scores.
 
-def with_features(candidates: DataFrame) -> DataFrame:
-    """Complete the features of pairs that have their distance and token-set scores."""
-    return candidates.withColumns(_remaining_features())
+    ``stored`` pairs are cheap to scan twice, so Python compares each distinct pair of their names once.
+    Pairs that come straight out of a join are compared where they are, which spares storing them.
+    """
+    completed, names = candidates.withColumns(_plain_features()), (F.col("left_name"), F.col("right_name"))
+    if stored:
+        return with_text_scores(completed, *names, {"jaro_winkler_name": fuzzy.jaro_winkler})
+    return completed.withColumn("jaro_winkler_name", fuzzy.jaro_winkler(*names))
 
 
 @cache
-def _remaining_features() -> dict[str, Column]:
+def _plain_features() -> dict[str, Column]:
     registrations = text.shared_registrations("left_registration_number", "right_registration_number")
     return {
         "model_type": F.when(F.isnull("haversine"), NON_GEO).otherwise(GEO),
-        "jaro_winkler_name": fuzzy.jaro_winkler("left_name", "right_name"),
         "same_phone": is_true(pairs.same_phone()).cast("int"),
         "same_registration": (registrations > 0).cast("int"),
     }
 
 
 def feature_rows(candidates: DataFrame) -> DataFrame:
-    """Candidates in the columns of the features table."""
-    return with_features(candidates).select(*pairs.PAIR_KEY, "country_iso", "model_type", *FEATURES)
+    """Stored candidates in the columns of the features table."""
+    return with_features(candidates, stored=True).select(*pairs.PAIR_KEY, "country_iso", "model_type", *FEATURES)
 
 
 def select_features(features: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -3,36 +3,38 @@
 from __future__ import annotations
 
 import json
-import math
+from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.functions.geo import EARTH_RADIUS_KM
+from leadlink.functions.columns import first_that_applies
+from leadlink.functions.geo import Point, SearchGrid
 from leadlink.operators import pairs
 from leadlink.operators.features import with_features
 from leadlink.operators.preprocess import prepare_columns
 from leadlink.operators.scoring import with_match_prob
 from leadlink.operators.skew import join_small
 from leadlink.operators.spatial import radius_join
-from leadlink.session import materialize, materialize_measured
+from leadlink.session import materialize_measured
 from leadlink.settings import DEFAULT_RULES, LEFT, RIGHT
 
 REQUEST_SCHEMA = """
     line_id bigint, global_entity_id string, vendor_name string, address string, phone string,
     latitude double, longitude double"""
 ANSWER_COLUMNS = ("n_compared", "right_row_id", "match_prob", "predicted_label")
+# Areas are cells of the search grid for this radius, about 120 km wide. The earth has fewer than 40,000.
+MAX_RADIUS_KM = 20.0
 
 
-def reach_in_degrees(radius_km: float = DEFAULT_RULES.near_km) -> float:
-    """How far the latitude of a record within the radius can be from that of its request, generously."""
-    return 1.01 * math.degrees(radius_km / EARTH_RADIUS_KM)
-
-
-def searchable(records: DataFrame) -> DataFrame:
-    """Store the prepared CRM side sorted by area, so that requests read only the areas around them."""
-    half = _profiled_half(records, RIGHT).withColumn("area", _area(F.floor("right_lat")))
-    return materialize(half.where(F.isnotnull("right_lat")).sortWithinPartitions("area"), "records")
+@cache
+def area_of(point: str = "", km_north: float = 0, km_east: float = 0) -> Column:
+    """The market and area of the point with this prefix, or of a place beside it. Without a point, the market alone."""
+    grid, (lat, lng) = SearchGrid(F.lit(MAX_RADIUS_KM)), Point.prefixed(point)
+    band = grid.band(lat, km_north / MAX_RADIUS_KM)
+    column = grid.column(lng, grid.column_count(band), km_east / MAX_RADIUS_KM)
+    return F.concat_ws("_", "global_entity_id", band, column)
 
 
 def _profiled_half(prepared: DataFrame, side: str) -> DataFrame:
@@ -40,24 +42,21 @@ def _profiled_half(prepared: DataFrame, side: str) -> DataFrame:
     return pairs.with_name_profiles(pairs.as_side(compared, side), side)
 
 
-def _area(degree: Column) -> Column:
-    """A market and a whole degree of latitude. There are at most 183 of these per market."""
-    return F.concat_ws("/", "global_entity_id", degree)
-
-
 def answer_requests(
     requests: DataFrame,
-    records: DataFrame,
+    records_in: Callable[[Iterable[str]], DataFrame],
     market_settings: DataFrame,
     models: DataFrame,
     radius_km: float = DEFAULT_RULES.near_km,
 ) -> DataFrame:
-    """Add ``ANSWER_COLUMNS`` to each request: the likeliest of all ``records`` within the radius.
+    """Add ``ANSWER_COLUMNS`` to each request: the likeliest of all CRM records within the radius.
 
-    ``requests`` have the columns of ``REQUEST_SCHEMA`` and are scanned twice. ``records`` is the
-    ``searchable`` CRM side. There is no name test, and the best record is returned even if the
-    model refuses it.
+    ``requests`` have the columns of ``REQUEST_SCHEMA`` and are scanned twice. ``records_in`` gives the
+    prepared CRM records of some values of ``area_of``. There is no name test, and the best record is
+    returned even if the model refuses it.
     """
+    if radius_km > MAX_RADIUS_KM:
+        raise ValueError(f"the radius cannot exceed {MAX_RADIUS_KM} km")
     settings = market_settings.select("global_entity_id", F.col("country_code").alias("country_iso"), "stop_words")
     submitted = requests.selectExpr(
         "line_id AS row_id",
@@ -69,10 +68,10 @@ def answer_requests(
         "longitude AS lng",
     )
     prepared = prepare_columns(join_small(submitted, settings, ["global_entity_id"], "inner"))
-    lat, reach = F.col("left_lat"), reach_in_degrees(radius_km)
-    nearby = F.transform(F.sequence(F.floor(lat - reach), F.floor(lat + reach)), _area)
-    leads, areas = materialize_measured(_profiled_half(prepared, LEFT), "requests", F.to_json(F.collect_set(nearby)))
-    in_reach = records.where(F.col("area").isin(sorted(set().union(*json.loads(areas or "[]")))))
+    corners = [area_of("left_", north, east) for north in (-radius_km, radius_km) for east in (-radius_km, radius_km)]
+    leads = _profiled_half(prepared.where(F.isnotnull("lat")), LEFT).withColumn("areas", F.array(*corners))
+    leads, areas = materialize_measured(leads, "requests", F.to_json(F.collect_set("areas")))
+    in_reach = _profiled_half(records_in(set().union(*json.loads(areas or "[]"))), RIGHT)
     around = radius_join(leads, in_reach, ["global_entity_id"], radius_km)
     offer = F.struct((-F.col("match_prob")).alias("doubt"), *ANSWER_COLUMNS[1:])
     answers = (
@@ -83,3 +82,21 @@ def answer_requests(
         .drop("doubt")
     )
     return requests.join(answers, "line_id", "left").fillna({"n_compared": 0})
+
+
+def record_changes(before: DataFrame, after: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per record of either state of the prepared CRM side: how it changed, and how many ``answers`` name it."""
+    key, record = ["row_id", "global_entity_id"], F.struct(*after.columns)
+    old, new = before.select(*key, record.alias("old")), after.select(*key, record.alias("new"))
+    counts = answers.groupBy(F.col("right_row_id").alias("row_id")).agg(F.count("*").alias("n_answers"))
+    kinds = {"added": F.isnull("old"), "removed": F.isnull("new"), "changed": F.col("old") != F.col("new")}
+    return (
+        old.join(new, key, "full")
+        .join(counts, "row_id", "left")
+        .select(
+            *key,
+            first_that_applies(kinds, otherwise="same").alias("change_kind"),
+            *("new.name", "new.phone_number", "new.lat", "new.lng"),
+            F.coalesce("n_answers", F.lit(0)).alias("n_answers"),
+        )
+    )

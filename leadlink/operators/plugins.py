@@ -10,59 +10,67 @@ from pyspark.sql import functions as F
 from leadlink.functions import fuzzy, similarity, text
 from leadlink.operators.features import FEATURES, with_features
 from leadlink.operators.pairs import PAIR_KEY
+from leadlink.operators.text_scores import Measure, with_text_scores
 from leadlink.operators.vocabulary import cosine_of_names
 from leadlink.settings import require_known
 
-Measure = Callable[[Column, Column], Column]
-
 # The one feature that needs a table: the saved token weights.
 COSINE_NAME = "cosine_name"
 
-_MEASURES: dict[str, tuple[Measure, str, str]] = {}
+Shape = Callable[[Column], Column]
+
+_MEASURES: dict[str, tuple[Measure, str, str, Shape | None]] = {}
+
 
+def register_feature(name: str, measure: Measure, left: str, right: str, shape: Shape | None = None) -> None:
+    """Make ``measure`` of two columns of the candidates table, each after ``shape``, the feature ``name``.
 
-def register_feature(name: str, measure: Measure, left: str, right: str) -> None:
-    """Make ``measure`` of two columns of the candidates table known to all jobs as the feature ``name``."""
+    It is known to all jobs of this process. A feature that should outlive it belongs in a model bundle.
+    """
     if not name.isidentifier() or name in (*FEATURES, *plugin_names()):
         raise ValueError(f"{name!r} is no free feature name")
-    _MEASURES[name] = measure, left, right
+    _MEASURES[name] = measure, left, right, shape
 
 
 def plugin_names() -> tuple[str, ...]:
     return COSINE_NAME, *_MEASURES
 
 
-def with_plugins(pairs: DataFrame, names: Sequence[str], token_weights: Callable[[], DataFrame]) -> DataFrame:
-    """Add those of the named features that are not built in. The token weights are fetched only if needed."""
+def with_plugins(
+    pairs: DataFrame, names: Sequence[str], token_weights: Callable[[], DataFrame], source: DataFrame | None = None
+) -> DataFrame:
+    """Add those of the named features that are not built in. The token weights are fetched only if needed.
+
+    Some features scan the pairs again, or their ``source`` if that is cheaper to read.
+    """
     require_known("feature", names, (*FEATURES, *plugin_names()))
+    source = pairs if source is None else source
     if COSINE_NAME in names:
-        named = pairs.select(F.struct(*PAIR_KEY).alias("pair_id"), "left_name", "right_name")
+        named = source.select(F.struct(*PAIR_KEY).alias("pair_id"), "left_name", "right_name")
         cosines = cosine_of_names(named, token_weights()).select("pair_id.*", F.col("cosine").alias(COSINE_NAME))
         pairs = pairs.join(cosines, list(PAIR_KEY))
-    return pairs.withColumns({name: _measured(*_MEASURES[name]) for name in names if name in _MEASURES})
+    for name in filter(_MEASURES.get, dict.fromkeys(names)):
+        measure, left, right, shape = _MEASURES[name]
+        values = [shape(F.col(side)) if shape else F.col(side) for side in (left, right)]
+        if measure in fuzzy.PERFECT_SCORES:
+            pairs = with_text_scores(pairs, *values, {name: measure}, source)
+        else:
+            both_given = F.isnotnull(left) & F.isnotnull(right)
+            pairs = pairs.withColumn(name, F.when(both_given, measure(*values).cast("double")))
+    return pairs
 
 
 def feature_table(candidates: DataFrame, names: Sequence[str], token_weights: Callable[[], DataFrame]) -> DataFrame:
-    """Candidates in the columns of the features table, followed by the named plug-in features."""
-    measured = with_features(with_plugins(candidates, names, token_weights))
+    """Stored candidates in the columns of the features table, followed by the named plug-in features."""
+    measured = with_plugins(with_features(candidates, stored=True), names, token_weights, candidates)
     return measured.select(*PAIR_KEY, "country_iso", "model_type", *dict.fromkeys([*FEATURES, *names]))
 
 
-def _measured(measure: Measure, left: str, right: str) -> Column:
-    return F.when(F.isnotnull(left) & F.isnotnull(right), measure(F.col(left), F.col(right)).cast("double"))
-
-
-def _after(shape: Callable[[Column], Column], measure: Measure) -> Measure:
-    return lambda left, right: measure(shape(left), shape(right))
-
-
 register_feature(
     "tokenset_name_phonetic", similarity.token_set_score, "left_name_stop_phonetic", "right_name_stop_phonetic"
 )
 register_feature(
     "tokenset_street_phonetic", similarity.token_set_score, "left_street_stop_phonetic", "right_street_stop_phonetic"
 )
-register_feature(
-    "jaro_winkler_name_reversed", _after(text.reverse_words, fuzzy.jaro_winkler), "left_name", "right_name"
-)
-register_feature("weighted_ratio_name", _after(text.normalize, fuzzy.weighted_ratio), "left_name", "right_name")
+register_feature("jaro_winkler_name_reversed", fuzzy.jaro_winkler, "left_name", "right_name", text.reverse_words)
+register_feature("weighted_ratio_name", fuzzy.weighted_ratio, "left_name", "right_name", text.normalize)

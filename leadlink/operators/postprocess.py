@@ -51,18 +51,21 @@ def has_well_formed_ids() -> Column:
 
 def accepted_pairs(scores: DataFrame, priorities: DataFrame) -> DataFrame:
     """The accepted pairs with the lead's ids and the kind of their CRM record: unranked working rows."""
-    unpacked = scores.where(score_log.is_accepted() & has_well_formed_ids()).select(
-        *PAIR_KEY,
-        *row_ids.unpack("left_row_id"),
-        row_ids.field("right_row_id", "lead_id").alias("sf_grid_id"),
-        F.col("prob").alias("confidence"),
-    )
-    priority = F.coalesce("match_priority", _priority(UNKNOWN))
-    return (
-        lookup(unpacked, priorities, ["global_entity_id", "sf_grid_id"])
-        .withColumns({"match_priority": priority, "sf_status": F.element_at(F.lit(list(STATUSES)), priority)})
-        .select(*PAIR_KEY, *ID_FIELDS, *_MATCH_COLUMNS)
-    )
+    accepted = scores.where(score_log.is_accepted()).select(*PAIR_KEY, F.col("prob").alias("confidence"))
+    named = with_priority(accepted, priorities).withColumn("sf_status", status_of(F.col("match_priority")))
+    return named.select(*PAIR_KEY, *ID_FIELDS, *_MATCH_COLUMNS)
+
+
+def with_priority(pairs: DataFrame, priorities: DataFrame) -> DataFrame:
+    """The pairs with well-formed ids, with the lead's id fields, ``sf_grid_id`` and ``match_priority``."""
+    grid = row_ids.field("right_row_id", "lead_id").alias("sf_grid_id")
+    unpacked = pairs.where(has_well_formed_ids()).select("*", *row_ids.unpack("left_row_id"), grid)
+    known = lookup(unpacked, priorities, ["global_entity_id", "sf_grid_id"])
+    return known.withColumn("match_priority", F.coalesce("match_priority", _priority(UNKNOWN)))
+
+
+def status_of(priority: Column) -> Column:
+    return F.element_at(F.lit(list(STATUSES)), priority)
 
 
 def ranked(accepted: DataFrame) -> DataFrame:
@@ -106,19 +109,6 @@ def as_published(answers: DataFrame, published_on: date) -> DataFrame:
     return answers.select(*ID_FIELDS, "sf_grid_id", F.lit(published_on).alias("published_on"))
 
 
-def replace_covered(published: DataFrame, answers: DataFrame) -> DataFrame:
-    """``answers`` and the published rows of all markets and sources that they do not cover."""
-    covered = answers.select("global_entity_id", "lead_source").distinct()
-    return lookup(published, covered, covered.columns, "left_anti").unionByName(answers)
-
-
-def best_matches(scores: DataFrame, priorities: DataFrame) -> DataFrame:
-    """For every scored lead, its winning pair or the status ``no_match``, and how many pairs it has."""
-    won = winners(accepted_pairs(scores, priorities)).select(*PAIR_KEY, "sf_status", "confidence")
-    n_pairs = scores.groupBy("left_row_id").agg(F.count("*").alias("n_pairs"))
-    return n_pairs.join(won, "left_row_id", "left").fillna({"sf_status": NO_MATCH})
-
-
 def best_leads(accepted: DataFrame) -> DataFrame:
     """Per CRM record and source, its most confident lead and whether that lead prefers the record too.
 
@@ -180,3 +170,13 @@ def count_matches(matches: DataFrame) -> DataFrame:
         )
         .withColumn("match_rate", F.try_divide("n_matched_leads", "n_leads"))
     )
+
+
+def markets_that_lose(before: DataFrame, after: DataFrame, tolerated_percent: int) -> DataFrame:
+    """The markets whose rows with a grid have fallen by more than this share between two published tables."""
+    old, new = (
+        rows.groupBy("global_entity_id").agg(F.count("sf_grid_id").alias(age))
+        for age, rows in (("old", before), ("new", after))
+    )
+    counts = old.join(new, "global_entity_id", "left").fillna(0, ["new"])
+    return counts.where(100 * F.col("new") < (100 - tolerated_percent) * F.col("old")).select("global_entity_id")

@@ -31,13 +31,6 @@ def latest_scores(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return latest.withColumn("match_prob", match_prob())
 
 
-def latest_predictions(log: DataFrame) -> DataFrame:
-    """The label and probability that ``latest_scores`` picks, as an aggregation that also runs on a stream."""
-    latest = F.max(F.struct("scored_at", "score_id", "predicted_label", "prob")).alias("latest")
-    per_pair = log.where(is_usable()).groupBy(*PAIR_KEY).agg(latest)
-    return per_pair.select(*PAIR_KEY, "latest.predicted_label", "latest.prob")
-
-
 def daily_activity(log: DataFrame) -> DataFrame:
     """Volume, unusable scores, accepted pairs and mean match probability per day and model; repeats count once."""
     usable = is_true(is_usable())

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlink.functions import geo, row_ids
 from leadlink.functions.columns import is_true
 from leadlink.functions.geo import Point
+from leadlink.operators.ranking import first_per_group
 from leadlink.operators.skew import lookup
 
 # Fewer distances than this cannot single out one point.
@@ -28,32 +29,40 @@ def of_labelled_leads(sightings: DataFrame, judgements: DataFrame) -> DataFrame:
     return lookup(sightings, leads, ["rival_rest_id"], "left_semi").select(*sightings.columns)
 
 
-def visits(sightings: DataFrame) -> DataFrame:
-    """One row per restaurant, day and customer location. Repeated sightings change nothing."""
-    distance = F.col("place.distance")
+def presence_by_day(sightings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per restaurant, one row for each ``day`` and one with a null day for all. This also runs on a stream.
+
+    Repeated sightings change nothing. Locations are told apart one by one and only their count is
+    grouped, so a restaurant that is seen everywhere is spread over all tasks.
+    """
+    distance, visit = F.col("place.distance"), ["rival_rest_id", "ingestion_date", "location_id"]
+    seen = sightings.where(F.isnotnull("rival_rest_id"))
+    visits = seen.select(*visit).dropDuplicates().withColumn("is_visit", F.lit(True))
     return (
-        sightings.where(F.isnotnull("rival_rest_id"))
-        .groupBy("rival_rest_id", "ingestion_date", "location_id")
+        seen.unionByName(visits, allowMissingColumns=True)
+        .withColumn("day", F.explode(F.array("ingestion_date", F.lit(None))))
+        .groupBy("rival_rest_id", "day")
         .agg(
+            F.min("ingestion_date").alias("first_seen"),
+            F.size(F.collect_set("ingestion_date")).cast("long").alias("n_days"),
+            F.count("is_visit").alias("n_locations"),
             F.min(F.when(geo.is_distance(distance), distance)).alias("nearest_km"),
             F.bool_or(is_true(~F.col("is_closed"))).alias("seen_open"),
+            *aggregates,
         )
     )
 
 
-def presence(visited: DataFrame) -> DataFrame:
-    """From ``visits``: when each restaurant was seen, and how widely, how near and whether open on its last day."""
-    days = visited.groupBy("rival_rest_id", F.col("ingestion_date").alias("last_seen")).agg(
-        F.count("*").alias("n_locations"),
-        F.min("nearest_km").alias("nearest_km"),
-        F.bool_or("seen_open").alias("seen_open"),
-    )
-    last_day = F.max(F.struct("last_seen", "n_locations", "nearest_km", "seen_open"))
-    return (
-        days.groupBy("rival_rest_id")
-        .agg(F.min("last_seen").alias("first_seen"), F.count("*").alias("n_days"), last_day.alias("last_day"))
-        .select("rival_rest_id", "first_seen", "n_days", "last_day.*")
-    )
+def presence(changed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """When each restaurant was seen, and how widely, how near and whether open on its last day.
+
+    ``changed`` holds rows of ``presence_by_day``. Where the last day is not among them, the ``earlier`` result stands.
+    """
+    of_day = ["n_locations", "nearest_km", "seen_open"]
+    fresh = changed.where(F.isnotnull("day")).selectExpr("rival_rest_id", "day AS last_seen", "true AS is_new", *of_day)
+    days = fresh.union(earlier.selectExpr("rival_rest_id", "last_seen", "false", *of_day))
+    last_day = first_per_group(days, ["rival_rest_id"], [F.desc("last_seen"), F.desc("is_new")]).drop("is_new")
+    return changed.where(F.isnull("day")).drop("day", *of_day).join(last_day, "rival_rest_id")
 
 
 def compare_with_delivered(labels: DataFrame, estimates: DataFrame) -> DataFrame:

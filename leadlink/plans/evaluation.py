@@ -51,7 +51,9 @@ def model_upgrade_effect(
 ) -> DataFrame:
     """Score all current candidates with two stored model versions, to see what switching would change."""
     steps = Steps(spark, data_dir, markets)
-    features = materialize(feature_rows(steps.candidates()), "features")
+    for version in (old_version, new_version):
+        steps.require_models(version)
+    features = materialize(feature_rows(steps.stored_candidates()), "features")
     old, new = (scoring.with_match_prob(features, steps.models(version)) for version in (old_version, new_version))
     return evaluation.compare_scores(old, new)
 

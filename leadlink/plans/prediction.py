@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlink.operators import instant, pairs, scoring
+from leadlink.operators import pairs, scoring
 from leadlink.operators.businesses import duplicate_pairs
 from leadlink.operators.candidates import find_candidates
-from leadlink.operators.features import FEATURES, feature_rows, select_features
+from leadlink.operators.features import FEATURE_INPUTS, FEATURES, feature_rows, select_features
 from leadlink.operators.markets import Names
 from leadlink.operators.pairs import PAIR_KEY
 from leadlink.operators.plugins import feature_table, plugin_names
@@ -32,7 +32,7 @@ def build_features(
 ) -> DataFrame:
     """Write the ``features`` table for all candidates; ``features`` returns only the ids and those, in order."""
     require_known("feature", features or (), FEATURES)
-    candidates = Steps(spark, data_dir, markets, lead_sources).candidates()
+    candidates = Steps(spark, data_dir, markets, lead_sources).stored_candidates()
     stored = outputs.FEATURES.at(spark, output_dir).overwrite(feature_rows(candidates)).read()
     return stored if features is None else select_features(stored, features)
 
@@ -90,7 +90,7 @@ def predict_matches(
     if features_table:
         features = outputs.FEATURES.with_features(plugins).stored(spark, features_table).read()
     else:
-        candidates = _wide_candidates(steps) if plugins else steps.candidates()
+        candidates = _wide_candidates(steps) if plugins else steps.stored_candidates()
         features = feature_table(candidates, plugins, lambda: steps.token_weights(trained_in))
     predicted = scoring.predictions(features, models, model_name)
     table = outputs.MATCHED.at(spark, output_dir)
@@ -106,8 +106,9 @@ def predict_csv(
     spark: SparkSession, data_dir: str, *, path: str, model_version: str = LINEAR_MODEL_VERSION
 ) -> DataFrame:
     """Try stored models on candidates that were exported as CSV with the columns of the candidates table."""
-    candidates = sheets.read_csv(spark, path, outputs.STAGE_CANDIDATES.schema)
-    return scoring.predictions(feature_rows(candidates), Steps(spark, data_dir).models(model_version))
+    steps, candidates = Steps(spark, data_dir), sheets.read_csv(spark, path, outputs.STAGE_CANDIDATES.schema)
+    steps.require_models(model_version)
+    return scoring.predictions(feature_rows(candidates), steps.models(model_version))
 
 
 def prediction_cache_refresh(
@@ -123,51 +124,28 @@ def prediction_cache_refresh(
     The cache of a model version first takes in that version's latest usable scores in the log.
     """
     steps = Steps(spark, data_dir, markets)
-    cache = outputs.PREDICTION_CACHE.named(f"prediction_cache_v{model_version}").at(spark, output_dir)
+    steps.require_models(model_version)
+    cache = outputs.PREDICTION_CACHE.named(f"prediction_cache_v{model_version}").at(spark, output_dir).recover()
     logged = steps.scores(model_version).select(*cache.columns)
     news, n_news = materialize_measured(logged.join(cache.read(), cache.columns, "left_anti"), "news", F.count("*"))
     if n_news:
         cache.upsert(news)
-    cached = cache.read()
     left, right = steps.halves()
-    candidates = materialize(find_candidates(left, right).select(*PAIR_KEY), "candidates")
-    misses = pairs.attach_sides(candidates.join(cached, list(PAIR_KEY), "left_anti"), left, right)
-    features = feature_rows(pairs.with_similarities(misses, profiled=False))
-    fresh = scoring.predictions(features, steps.models(model_version)).select(*cache.columns)
-    fresh = cache.append(fresh).read_last_write()
-    hits = cached.join(candidates, list(PAIR_KEY), "left_semi")
+    candidates = find_candidates(left, right).select(*PAIR_KEY)
+    known = materialize(candidates.join(cache.read(), list(PAIR_KEY), "left"), "known")
+    hits, misses = known.where(F.isnotnull("predicted_label")), known.where(F.isnull("predicted_label"))
+    compared = pairs.with_similarities(pairs.attach_sides(misses.select(*PAIR_KEY), left, right), profiled=False)
+    features = feature_rows(materialize(compared.select(*FEATURE_INPUTS), "misses"))
+    fresh = materialize(scoring.predictions(features, steps.models(model_version)).select(*cache.columns), "fresh")
+    cache.append(fresh)
     return hits.withColumn("from_cache", F.lit(True)).unionByName(fresh.withColumn("from_cache", F.lit(False)))
 
 
-def instant_match(spark: SparkSession, data_dir: str, *, model_version: str = LINEAR_MODEL_VERSION) -> DataFrame:
-    """Answer each good line of the field staff's sheets with the likeliest CRM record around it."""
-    steps = Steps(spark, data_dir)
-    return steps.matcher(model_version)(steps.claims()).select("line_id", *instant.ANSWER_COLUMNS)
-
-
-def match_one(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    market: str,
-    name: str,
-    latitude: float,
-    longitude: float,
-    address: str | None = None,
-    phone: str | None = None,
-    model_version: str = LINEAR_MODEL_VERSION,
-) -> DataFrame:
-    """Answer a single match request with the likeliest CRM record around it, as one row."""
-    request = (0, market, name, address, phone, float(latitude), float(longitude))
-    nearby = F.abs(F.col("lat") - float(latitude)) <= instant.reach_in_degrees()
-    answer = Steps(spark, data_dir, [market]).matcher(model_version, nearby)
-    return answer(spark.createDataFrame([request], instant.REQUEST_SCHEMA)).select(*instant.ANSWER_COLUMNS)
-
-
 def crm_duplicates(
     spark: SparkSession, data_dir: str, *, model_version: str = LINEAR_MODEL_VERSION, markets: Names = None
 ) -> DataFrame:
     """Match the CRM against itself to find businesses entered twice. The smaller id plays the lead."""
     steps = Steps(spark, data_dir, markets)
+    steps.require_models(model_version)
     found = duplicate_pairs(materialize(steps.prepared(RIGHT), "processed"), steps.models(model_version))
     return found.selectExpr("left_row_id AS first_row_id", "right_row_id AS second_row_id", "haversine", "match_prob")

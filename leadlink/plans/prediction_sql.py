@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from leadlink.operators.features import FEATURES
 from leadlink.plans import sql_fragments as sql
-from leadlink.plans.audits_sql import GOOD_LINES
-from leadlink.plans.candidates_sql import CANDIDATES_UNION, POINT_KM, candidates, compared
-from leadlink.plans.inputs_sql import DISTINCT_MARKETS, PREPROCESS_SIDES, prepared
+from leadlink.plans.candidates_sql import CANDIDATES_UNION, candidates
+from leadlink.plans.inputs_sql import PREPROCESS_SIDES
 from leadlink.plans.publishing_sql import latest_scores
 from leadlink.plans.sql_fragments import using
 
@@ -92,26 +91,10 @@ PREDICTION_CACHE_REFRESH = using(
     cached=latest_scores("model_version = '4'"),
 )
 
-_RECORDS = f"SELECT * FROM ({PREPROCESS_SIDES}) WHERE side = 'right' AND lat IS NOT NULL"
-_REQUESTS = prepared(f"""
-    SELECT 'left' AS side, line_id::VARCHAR AS row_id, global_entity_id, country_code AS country_iso,
-        vendor_name AS name, address AS street, phone AS phone_number, latitude AS lat, longitude AS lng
-    FROM claims JOIN ({DISTINCT_MARKETS}) USING (global_entity_id)""")
-
-INSTANT_MATCH = using(
-    """
-    SELECT line_id, count(right_row_id) OVER request AS n_compared, right_row_id, match_prob,
-        (match_prob >= threshold)::INT AS predicted_label
-    FROM claims LEFT JOIN scored ON left_row_id = line_id::VARCHAR
-    WINDOW request AS (PARTITION BY line_id)
-    QUALIFY row_number() OVER (request ORDER BY match_prob DESC, right_row_id) = 1""",
-    claims=GOOD_LINES,
-    scored=linear_scores(features(compared(f"FROM ({_REQUESTS}) UNION ALL {_RECORDS}", f"{POINT_KM} <= 2"))),
-)
-
+LOCATED_RECORDS = f"SELECT * FROM ({PREPROCESS_SIDES}) WHERE side = 'right' AND lat IS NOT NULL"
 CRM_DUPLICATES = using(
     """SELECT left_row_id AS first_row_id, right_row_id AS second_row_id, haversine, match_prob
     FROM scored WHERE left_row_id < right_row_id AND match_prob >= threshold""",
-    records=_RECORDS,
+    records=LOCATED_RECORDS,
     scored=linear_scores(features(candidates("FROM records UNION ALL SELECT * REPLACE ('left' AS side) FROM records"))),
 )

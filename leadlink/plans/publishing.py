@@ -15,17 +15,22 @@ from leadlink.operators.markets import Names, among
 from leadlink.operators.pairs import PAIR_KEY
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize
-from leadlink.settings import DEFAULT_RUN_DATE, LEFT, SHOP_SOURCE, require_known
-from leadlink.sources import outputs
-from leadlink.sources.tables import Table, TableSpec
+from leadlink.settings import DEFAULT_RUN_DATE, LEFT, SHOP_SOURCE
+from leadlink.sources import catalog, outputs
+from leadlink.sources.tables import Table
 
 
 def published_table(steps: Steps, output_dir: str | None) -> Table:
     """The ``published`` table, which starts as a copy of the input table ``published_matches``."""
-    table = outputs.PUBLISHED.at(steps.spark, output_dir)
+    table = outputs.PUBLISHED.at(steps.spark, output_dir).recover()
     return table if table.exists() else table.create(steps.table("published_matches"))
 
 
+def publish(live: Table, answers: DataFrame, run_date: date) -> Table:
+    """Replace all rows of each market and source that has ``answers``."""
+    return live.upsert(postprocess.as_published(answers, run_date), by=("global_entity_id", "lead_source"))
+
+
 def _is_shop() -> Column:
     return F.col("lead_source") == SHOP_SOURCE
 
@@ -120,8 +125,7 @@ def publish_with_backup(
     live = published_table(steps, output_dir)
     run_name = f"publish-{run_date:%Y%m%d}-{steps.digest(from_run)}"
     backup = live.copy_to(outputs.PUBLISHED_BACKUP.at(spark, output_dir), run_name)
-    fresh = materialize(postprocess.as_published(answers, run_date), "answers")
-    live.overwrite(postprocess.replace_covered(live.read(), fresh))
+    publish(live, answers, run_date)
     return backup.read().select(F.lit("backup").alias("table_role"), "*").union(live.read().select(F.lit("live"), "*"))
 
 
@@ -151,13 +155,8 @@ def apply_manual_overrides(
 
 
 def result_table(spark: SparkSession, data_dir: str, *, name: str) -> DataFrame:
-    """Read the current rows of a result table, to be saved as plain Parquet for readers without this library.
-
-    Here ``data_dir`` is the output folder of the job that wrote the table.
-    """
-    specs = {spec.name: spec for spec in vars(outputs).values() if isinstance(spec, TableSpec)}
-    require_known("table", [name], specs)
-    return specs[name].stored(spark, f"{data_dir}/{name}").read()
+    """Show a result table. Here ``data_dir`` is the output folder of the job that wrote it."""
+    return spark.table(catalog.table_name(catalog.open_tables(spark, data_dir), name)).drop(catalog.PART)
 
 
 def best_lead_per_account(spark: SparkSession, data_dir: str) -> DataFrame:

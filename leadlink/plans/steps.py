@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlink.functions.columns import any_of
-from leadlink.operators import candidates, inputs, instant, labels, listings, pairs, postprocess, score_log, scoring
+from leadlink.operators import candidates, inputs, labels, listings, pairs, postprocess, score_log, scoring
 from leadlink.operators.catalogue import feature_names
-from leadlink.operators.features import FEATURES, labelled_features
+from leadlink.operators.features import FEATURE_INPUTS, FEATURES, labelled_features
 from leadlink.operators.markets import Names, among, countries_of, market_sources
 from leadlink.operators.name_matching import brand_names, match_brands, with_name_stop
 from leadlink.operators.plugins import plugin_names
@@ -20,8 +20,12 @@ from leadlink.operators.preprocess import prepare_sides
 from leadlink.operators.vocabulary import fit_token_weights
 from leadlink.session import materialize, run_side_by_side, spread
 from leadlink.settings import CRM_SOURCE, DEFAULT_RULES, LEFT, RIGHT, SIDES, CandidateRules, require_known
-from leadlink.sources import outputs, sheets
-from leadlink.sources.warehouse import read_input
+from leadlink.sources import files, outputs, sheets
+from leadlink.sources.warehouse import input_path, read_input
+
+_LISTING_BYTES_PER_BUCKET = 32 << 20
+# The most that Spark allows by default.
+_MAX_BUCKETS = 100_000
 
 
 class Steps:
@@ -51,8 +55,14 @@ class Steps:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
-    def current_listings(self) -> DataFrame:
-        return listings.current_versions(self.table("listings"))
+    def buckets(self) -> int:
+        """How many buckets a table of pairs should have, going by the size of the listings."""
+        needed = files.size_of(self.spark, input_path(self.data_dir, "listings")) // _LISTING_BYTES_PER_BUCKET
+        return min(max(needed, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+
+    def current_listings(self, loaded_before: date | None = None) -> DataFrame:
+        feed = self.table("listings")
+        return listings.current_versions(feed.where(feed.report_date < loaded_before) if loaded_before else feed)
 
     def feeds(self, *sides: str) -> DataFrame:
         """The markets and sources in scope for these sides."""
@@ -90,15 +100,13 @@ class Steps:
         """The prepared leads and CRM records as the two halves of a pair, stored for repeated scans."""
         return pairs.stored_halves(self.prepared(*SIDES), columns)
 
-    def matcher(self, model_version: str, within: Column | None = None) -> Callable[[DataFrame], DataFrame]:
-        """``instant.answer_requests`` with the models and the CRM rows ``within`` made ready, for repeated calls."""
-        offered = self.inputs(RIGHT) if within is None else self.inputs(RIGHT).where(within)
-        records, models = instant.searchable(prepare_sides(offered, self.table("markets"))), self.models(model_version)
-        return lambda requests: instant.answer_requests(requests, records, self.table("markets"), models)
-
     def candidates(self, rules: CandidateRules = DEFAULT_RULES) -> DataFrame:
         return candidates.find_candidates(*self.halves(), rules=rules)
 
+    def stored_candidates(self) -> DataFrame:
+        """All candidates with just the columns that the built-in features need, stored for repeated scans."""
+        return materialize(self.candidates().select(*FEATURE_INPUTS), "candidates")
+
     def catalogue(self, trained_in: str | None = None) -> DataFrame:
         """The model catalogue, or instead the models that training jobs saved in the folder ``trained_in``."""
         return outputs.TRAINED_MODELS.at(self.spark, trained_in).read() if trained_in else self.table("model_catalogue")

@@ -46,6 +46,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A session with the same tables and settings, but with temporary views and functions of its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a ``with`` block."""
@@ -98,6 +106,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier call has stored in ``folder``, or else those of ``compute`` after storing them there."""
+    if not files.exists(spark, folder):
+        draft = f"{folder}-{uuid.uuid4().hex}"
+        compute().write.parquet(draft)
+        files.rename(spark, draft, folder)
+    return spark.read.parquet(folder)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned and that no later step reads."""
     for table in tables:

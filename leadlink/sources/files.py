@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -80,6 +80,13 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, so that two spellings of one place compare equal."""
     file_system, location = _locate(spark, path)
@@ -100,3 +107,13 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     if file_system.cancelDeleteOnExit(location):
         file_system.delete(location, True)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A folder that the ``with`` block is to make. It is removed after the block, unless that fails."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    yield folder
+    file_system.delete(location, True)

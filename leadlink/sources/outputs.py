@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from leadlink.functions import row_ids
+from leadlink.operators.instant import area_of
+from leadlink.operators.listings import LEAD_KEY
 from leadlink.sources.tables import TableSpec
 from leadlink.sources.warehouse import INPUT_SCHEMAS
 
@@ -16,8 +19,10 @@ _MARKET = ("global_entity_id",)
 _MARKET_SOURCE = ("global_entity_id", "lead_source")
 
 _BY_MARKET = partial(F.col, "global_entity_id")
+_BY_SOURCE = partial(F.col, "lead_source")
 _BY_LEAD_SOURCE = partial(row_ids.field, "left_row_id", "lead_source")
-_DETAIL_PARTS = 16
+_BY_LEAD_MARKET = partial(row_ids.field, "left_row_id", "global_entity_id")
+_BY_COHORT = partial(F.col, "cohort")
 
 _PAIR_IDS = "left_row_id string, right_row_id string"
 _LEAD_IDS = "global_entity_id string, lead_provider string, lead_source string, lead_id string"
@@ -57,16 +62,18 @@ STAGE_CANDIDATES = TableSpec(
     right_phone_number string, right_lat double, right_lng double, right_registration_number string,
     {_SIMILARITIES}""",
     key=_PAIR,
-    cluster_by=("left_row_id",),
+    cluster_by="left_row_id",
     part=_BY_LEAD_SOURCE,
 )
 CANDIDATES = TableSpec("candidates", f"{STAGE_CANDIDATES.schema}, candidate_source string", key=_PAIR)
-UNITED_CANDIDATES = TableSpec("candidates", CANDIDATES.schema, key=_PAIR, part=_BY_LEAD_SOURCE)
+UNITED_CANDIDATES = replace(CANDIDATES, cluster_by="left_row_id", part=_BY_LEAD_SOURCE)
 FEATURES = TableSpec("features", f"{_PAIR_IDS}, country_iso string, {_FEATURES}", key=_PAIR)
 MATCHED = TableSpec(
     "matched", f"{_PAIR_IDS}, model_name string, model_type string, predicted_label int, prob double", key=_PAIR
 )
-PREDICTION_CACHE = TableSpec("prediction_cache", f"{_PAIR_IDS}, predicted_label int, prob double", key=_PAIR)
+PREDICTION_CACHE = TableSpec(
+    "prediction_cache", f"{_PAIR_IDS}, predicted_label int, prob double", key=_PAIR, part=_BY_LEAD_MARKET
+)
 WORKING = TableSpec(
     "working", f"{_PAIR_IDS}, {_LEAD_IDS}, {_MATCH}, lead_rank int", key=_MARKET_SOURCE, part=_BY_MARKET
 )
@@ -96,21 +103,42 @@ NEW_BUSINESSES = TableSpec(
     key=_MARKET,
     part=_BY_MARKET,
 )
-PUBLISHED = TableSpec("published", INPUT_SCHEMAS["published_matches"], key=_LEAD)
+PUBLISHED = TableSpec("published", INPUT_SCHEMAS["published_matches"], key=_LEAD, part=_BY_MARKET)
 PUBLISHED_BACKUP = PUBLISHED.named("published_backup")
 SHOP_WORKING = WORKING.named("shop_working")
-SHOP_MATCHES = PUBLISHED.named("shop_matches")
+SHOP_MATCHES = TableSpec("shop_matches", PUBLISHED.schema, labelled=True)
 BRAND_MATCHES = TableSpec(
     "brand_matches",
     "global_entity_id string, row_id string, brand_grid string, score double, n_brands bigint",
     key=_MARKET,
+    part=_BY_MARKET,
 )
 CHAIN_MATCHES = TableSpec(
     "chain_matches",
     "global_entity_id string, row_id string, chain_name string, n_branches bigint, score double",
     key=_MARKET,
+    part=_BY_MARKET,
+)
+
+# The stages of the latest runs of all markets and sources, for analysts. Joins by lead need no shuffle.
+KEPT_STAGES = (
+    *(
+        TableSpec(
+            stage.name,
+            f"global_entity_id string, lead_source string, {stage.schema}",
+            key=_MARKET_SOURCE,
+            cluster_by="left_row_id",
+            part=_BY_SOURCE,
+        )
+        for stage in (CANDIDATES, FEATURES, MATCHED)
+    ),
+    replace(RUN_MATCHES, name="output", cluster_by="row_id", part=_BY_SOURCE),
 )
 
+# The CRM side, ready for instant matches, and the newest listing of each record, excluded ones too.
+CRM_INDEX = TableSpec("crm_index", PROCESSED.schema, key=("row_id",), part=area_of)
+CRM_VERSIONS = TableSpec("crm_versions", INPUT_SCHEMAS["listings"], key=LEAD_KEY, part=partial(F.col, "country_iso"))
+
 # Audits.
 SHEET_LINES = TableSpec(
     "sheet_lines",
@@ -136,6 +164,10 @@ QUARANTINED_OVERRIDES = TableSpec(
     "quarantined_overrides",
     "line_id bigint, global_entity_id string, lead_source string, lead_id string, grid string, reason string",
     key=_MARKET_SOURCE,
+    part=_BY_MARKET,
+)
+EXCLUDED_LOOKALIKES = TableSpec(
+    "excluded_lookalikes", f"{_PAIR_IDS}, lead_source string, sf_grid_id string, name_score double, distance_km double"
 )
 
 # Training.
@@ -143,13 +175,14 @@ TRAINING_PAIRS = TableSpec("training_pairs", f"{INPUT_SCHEMAS['labelled_pairs']}
 TRAINING_COUNTS = TableSpec("training_counts", "country_iso string, n_pairs bigint")
 TRAINING_FEATURES = TableSpec("training_features", f"pair_id bigint, match_label int, labelled_on date, {_FEATURES}")
 FEATURE_DEFINITIONS = TableSpec("feature_definitions", "column_definitions string")
-TRAINED_MODELS = TableSpec("trained_models", INPUT_SCHEMAS["model_catalogue"])
+TRAINED_MODELS = TableSpec("trained_models", INPUT_SCHEMAS["model_catalogue"], labelled=True)
 TRAINING_METRICS = TableSpec(
     "training_metrics", "run_name string, model_type string, data_split string, metric string, metric_value double"
 )
 COUNTRY_METRICS = TableSpec(
     "country_metrics",
     "model_version string, model_name string, model_type string, data_split string, metric string, metric_value double",
+    labelled=True,
 )
 TUNING_LOG = TableSpec(
     "tuning_log", "run_name string, model_type string, setting string, f1_score double, kept boolean"
@@ -157,43 +190,42 @@ TUNING_LOG = TableSpec(
 REGISTERED_MODELS = TableSpec(
     "registered_models",
     "model_type string, model_name string, model_version string, features string, threshold double, date_modified date",
+    labelled=True,
 )
 TOKEN_WEIGHTS = TableSpec("token_weights", "token string, n_documents bigint, weight double")
 
-# Tables that streams keep current.
+# Tables that streams keep current. A row stays in the partition of its ``cohort``: see ``StreamJob.cohort``.
 LIVE_LEADS = TableSpec(
     "live_leads",
     """country_iso string, lead_provider string, lead_source string, lead_id string, listing_id bigint,
-    restaurant_name string, phone_number string, restaurant_lat double, restaurant_long double""",
-    key=("country_iso", "lead_provider", "lead_source", "lead_id"),
+    restaurant_name string, phone_number string, restaurant_lat double, restaurant_long double, cohort string""",
+    key=LEAD_KEY,
+    part=_BY_COHORT,
 )
-QUARANTINED_FEED = QUARANTINED_LISTINGS.named("quarantined_feed")
+QUARANTINED_FEED = TableSpec("quarantined_feed", INPUT_SCHEMAS["listings"], labelled=True)
 ANSWERS = TableSpec(
     "answers",
     """line_id bigint, line_status string, n_compared bigint, right_row_id string, match_prob double,
     predicted_label int""",
-)
-LATEST_SCORES = TableSpec(
-    "latest_scores", PREDICTION_CACHE.schema, key=_PAIR, part=partial(row_ids.shard_of, "left_row_id", _DETAIL_PARTS)
+    labelled=True,
 )
 BEST_MATCHES = TableSpec(
-    "best_matches", f"{_PAIR_IDS}, sf_status string, confidence double, n_pairs bigint", key=("left_row_id",)
+    "best_matches",
+    f"{_PAIR_IDS}, sf_status string, confidence double, n_pairs bigint, cohort string",
+    key=("left_row_id",),
+    part=_BY_COHORT,
 )
 DAILY_SCORES = TableSpec(
     "daily_scores",
     """score_day date, model_version string, model_type string, n_scores bigint, n_unusable bigint,
     n_accepted bigint, mean_match_prob double""",
     key=("score_day", "model_version", "model_type"),
-)
-RIVAL_VISITS = TableSpec(
-    "rival_visits",
-    "rival_rest_id string, ingestion_date date, location_id bigint, nearest_km double, seen_open boolean",
-    key=("rival_rest_id", "ingestion_date", "location_id"),
-    part=partial(row_ids.shard_of, "rival_rest_id", _DETAIL_PARTS),
+    part=partial(F.year, "score_day"),
 )
 RIVAL_PRESENCE = TableSpec(
     "rival_presence",
     """rival_rest_id string, first_seen date, last_seen date, n_days bigint, n_locations bigint,
-    nearest_km double, seen_open boolean""",
+    nearest_km double, seen_open boolean, cohort string""",
     key=("rival_rest_id",),
+    part=_BY_COHORT,
 )

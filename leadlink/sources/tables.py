@@ -1,48 +1,48 @@
-"""Result tables: folders of Parquet that a stopped job can never leave half written.
+"""Result tables: Spark's own Parquet tables, whose files hold exactly their current rows.
 
-Every write goes to a new, numbered subfolder and counts only once Spark has marked it as
-finished. Nothing is changed in place and nothing is deleted, so a job may read the table that it
-replaces, and readers always see the state before or after a write.
+Any reader can query them by name or read their folders. Rows are added with ``INSERT INTO`` and
+replaced with ``INSERT OVERWRITE``, both by column name. A replacement is first written in full beside
+the table, so a failure while it is computed changes nothing, and one while it is inserted is made
+good by the next write. Only folders that were created as such tables are ever written to.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlink.operators.skew import join_small, lookup
-from leadlink.session import scratch_folder
-from leadlink.settings import require_known
-from leadlink.sources import files
-from leadlink.sources.warehouse import check_columns
+from leadlink.session import materialize_measured, release, scratch_folder
+from leadlink.sources import catalog, files
+from leadlink.sources.catalog import PART, Layout
+from leadlink.sources.warehouse import SchemaError, check_columns
 
-# Readers merge upserts on the fly; after this many the table is written out whole again.
-UPSERTS_BEFORE_REWRITE = 16
-
-_WRITE_NAME = r"(\d+)-(whole|append|upsert)-([A-Za-z0-9_.-]+)"
-_FOLDER_NAME = re.compile(f"write={_WRITE_NAME}")
-_PART_PREFIX = "of-"
+# Partitions are named so that any file system keeps them apart. Values that differ only otherwise share one.
+_NOT_IN_PART_NAME, _PART_NAME_LENGTH = "[^A-Za-z0-9.-]", 100
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds. ``key`` identifies the rows that a later write replaces or repeats.
 
-    ``part`` is an expression of the key with few values. Every write is partitioned by it.
+    A table is partitioned either by ``part``, an expression with few values, or, if ``labelled``, by
+    the label of each append. ``cluster_by`` names the column by which it is kept in sorted buckets.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
     part: Callable[[], Column] | None = None
+    labelled: bool = False
 
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
@@ -56,172 +56,234 @@ class TableSpec:
         added = [f"{name} double" for name in names if name not in self.columns()]
         return replace(self, schema=", ".join([self.schema, *added]))
 
-    def at(self, spark: SparkSession, folder: str | None) -> Table:
-        """The table of this name inside ``folder``; without a folder, a new scratch table."""
-        return Table(spark, self, f"{folder or scratch_folder(spark)}/{self.name}")
+    def at(self, spark: SparkSession, folder: str | None, *, database: str | None = None, buckets: int = 0) -> Table:
+        """The table of this name inside ``folder``; without a folder, a new scratch table.
+
+        A clustered table keeps the ``buckets`` of its first write, by default one per core.
+        """
+        return Table(spark, self, f"{folder or scratch_folder(spark)}/{self.name}", database, buckets)
 
     def stored(self, spark: SparkSession, path: str) -> Table:
-        """The table with this layout at ``path``, which must have been written."""
-        table = Table(spark, self, path)
+        """The table with these columns at ``path``, which must have been written."""
+        table = Table(spark, self, files.qualified(spark, str(path)))
         if not table.exists():
             raise FileNotFoundError(f"there is no finished {self.name} table at {path}")
         return table
 
 
-class _Write(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    label: str
-
-
 class Table:
-    """A stored table. Appends may run side by side; other writes need the table to themselves."""
+    """A stored table. It needs one writer at a time, and what was read before a write must be read again after it."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
-        self.spark = spark
-        self.spec = spec
-        self.path = str(path).rstrip("/")
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str, database: str | None = None, buckets: int = 0
+    ) -> None:
+        self.spark, self.spec, self.path = spark, spec, path
         self.schema = StructType.fromDDL(spec.schema)
         self.columns = self.schema.fieldNames()
+        self._database, self._buckets = database, buckets or spark.sparkContext.defaultParallelism
+        self._declared: Layout | None = None
+
+    @cached_property
+    def name(self) -> str:
+        """What SQL calls the table."""
+        database = self._database or catalog.database_of(self.spark, self.path.rpartition("/")[0])
+        return catalog.table_name(database, self.path)
+
+    @property
+    def buckets(self) -> int:
+        noted = catalog.noted_layout(self.spark, self.path)
+        return noted.buckets if noted else self._buckets
 
     def exists(self) -> bool:
-        return bool(self._live_writes())
+        return files.exists(self.spark, f"{self.path}/_SUCCESS") and bool(catalog.noted_layout(self.spark, self.path))
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(write.label == label and self._finished(write) for write in self._writes())
+        """Whether an append with this label has finished."""
+        return self.exists() and files.exists(self.spark, f"{self.path}/{PART}={label}")
 
     def read(self, parts: Iterable | None = None) -> DataFrame:
-        """The current rows; none if nothing has been written yet. With ``parts`` only their files are read."""
-        return self._current_rows(lambda scan: _in_parts(scan, parts)).selectExpr(*self.columns)
-
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of ``keys``, whose columns are part of the table's key.
-
-        Only the parts that ``keys`` fall in are read. Their other rows are dropped as they are
-        scanned, before any upserts are merged.
-        """
-        require_known("key column", keys.columns, self.spec.key)
-        parts = self.spec.part and [part for (part,) in keys.select(self.spec.part()).distinct().collect()]
-        rows = self._current_rows(lambda scan: join_small(_in_parts(scan, parts), keys, keys.columns, "left_semi"))
+        """The current rows, if any. With ``parts``, only those of the partitions that hold these values."""
+        rows = self._scan() if parts is None else self._scan(map(_part_name, parts))
         return rows.selectExpr(*self.columns)
 
+    def read_all_columns(self) -> DataFrame:
+        """The current rows with all columns that the stored table has, declared here or not."""
+        return self._scan().drop(PART)
+
     def read_labelled(self, label: str) -> DataFrame:
-        """The rows that the write with this label brought, even if later writes have replaced them."""
-        return self._rows_of([write for write in self._writes() if write.label == label and self._finished(write)])
+        """The rows of the append with this label."""
+        return self._scan([label]).selectExpr(*self.columns)
 
     def read_flagging(self, label: str, flag: str) -> DataFrame:
-        """The current rows, with a boolean column ``flag`` for those written under ``label``."""
-        written_under = F.regexp_extract("write", _WRITE_NAME, 3) == label
-        return self._current_rows().select(*self.columns, written_under.alias(flag))
+        """The current rows, with a boolean column ``flag`` for those appended under ``label``."""
+        return self._scan().select(*self.columns, (F.col(PART) == label).alias(flag))
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest finished write brought."""
-        return self._rows_of(self._live_writes()[-1:])
-
-    def missing_from(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold yet."""
-        return rows.join(self.read(), list(self.spec.key), "left_anti") if self.exists() else rows
+    def holds(self, rows: DataFrame, clear: DataFrame | None = None) -> bool:
+        """Whether ``upsert`` with these arguments would change nothing."""
+        key = F.struct(*self.spec.key).alias("_key")
+        keys = rows.select(key).union((rows if clear is None else clear).select(key)).distinct()
+        stored = lookup(self.read().select("*", key), keys, ["_key"], "left_semi").select(*self.columns)
+        signed = stored.withColumn("_sign", F.lit(-1)).unionByName(rows.withColumn("_sign", F.lit(1)))
+        return self.exists() and signed.groupBy(*self.columns).sum("_sign").where("`sum(_sign)` != 0").isEmpty()
 
     def create(self, rows: DataFrame) -> Table:
         """Write a new table, failing if there is one already."""
-        if self.exists():
+        if self.recover().exists():
             raise FileExistsError(f"table {self.path} already exists")
         return self.overwrite(rows)
 
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> Table:
-        """Make ``rows`` the whole content."""
-        return self._write(self._by_name(rows), "whole", label)
+    def overwrite(self, rows: DataFrame) -> Table:
+        """Make ``rows`` the whole content, whichever columns the table had."""
+        rows, layout = self._placed(self._by_name(rows), "initial"), self._layout()
+        if files.list_names(self.spark, self.recover().path):
+            self._claim()
+            return self._replace(rows, layout, _parts_in(self.spark, self.path))
+        catalog.note_layout(self.spark, self.path, layout)
+        if layout.partitioned:
+            return self._insert("OVERWRITE", self._arranged(rows))
+        catalog.declare(rows.sparkSession, self.name, self.path, layout, self._arranged(rows))
+        self._declared = layout
+        return self._finish()
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
-        """Add rows. Of several appends with one ``label``, only the first that finishes counts."""
+        """Add rows, creating the table if it is absent. Of several appends with one ``label`` only the first counts."""
+        if label is not None and not (self.spec.labelled and re.fullmatch(r"[A-Za-z0-9_.-]+", label)):
+            raise ValueError(f"label {label!r} needs a labelled table and only letters, digits, '_', '.' and '-'")
         if label is not None and self.has_label(label):
             return self
-        return self._write(self._by_name(rows), "append", label)
+        label = label or uuid.uuid4().hex[:12]
+        rows = self._arranged(self._placed(self._by_name(rows), label))
+        self._require_layout()._insert("OVERWRITE" if self.spec.labelled else "INTO", rows)
+        if self.spec.labelled:
+            files.make_folder(self.spark, f"{self.path}/{PART}={label}")
+        return self
 
     def append_missing(self, rows: DataFrame) -> Table:
         """Add the rows whose key the table does not hold yet."""
-        return self.append(self.missing_from(rows))
-
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, label: str | None = None) -> Table:
-        """Replace all stored rows that share a key with ``rows`` or ``clear`` by ``rows``."""
-        if not self.spec.key:
-            raise ValueError(f"table {self.spec.name} has no key to replace rows by")
-        changes = self._by_name(rows)
-        earlier = self._live_writes()
-        if len(earlier) > UPSERTS_BEFORE_REWRITE:
-            self.overwrite(self.read())
-        if earlier and clear is not None:
-            cleared = clear.select(*self.spec.key, F.lit(True).alias("cleared")).distinct()
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
-        return self._write(changes, "upsert", label)
+        return self.append(rows.join(self.recover().read(), list(self.spec.key), "left_anti"))
+
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None, by: Sequence[str] = ()) -> Table:
+        """Replace by ``rows`` all stored rows that share the key, or the columns ``by``, with ``rows`` or ``clear``.
+
+        Only the partitions that these fall in are read and rewritten. Null keys equal each other.
+        """
+        if not (self.spec.key and self.spec.part):
+            raise ValueError(f"table {self.spec.name} has no key and partitions to replace rows by")
+        rows = self._by_name(rows)
+        if not self._require_layout().exists():
+            return self.overwrite(rows)
+        changes, by = self._placed(rows).withColumn("_is_row", F.lit(True)), by or self.spec.key
+        if clear is not None:
+            changes = changes.unionByName(self._placed(clear).select(*by, PART).distinct(), allowMissingColumns=True)
+        changes, parts = materialize_measured(changes, "changes", F.to_json(F.collect_set(PART)))
+        if parts := json.loads(parts or "[]"):
+            key = F.struct(*by).alias("_key")
+            kept = join_small(self._scan(parts).select("*", key), changes.select(key), ["_key"], "left_anti")
+            merged = changes.where("_is_row").drop("_is_row").unionByName(kept.drop("_key"))
+            self._replace(merged, self._layout(), parts)
+        release(changes)
+        return self
 
     def copy_to(self, target: Table, label: str | None = None) -> Table:
-        """Make ``target`` equal to this table, whatever it held before. A copy with a ``label`` is made only once."""
+        """Make ``target`` equal to this table, whatever it held. A copy is not repeated under the same ``label``."""
         if files.qualified(self.spark, self.path) == files.qualified(self.spark, target.path):
             raise ValueError(f"cannot copy {self.path} onto itself")
-        return target if label and target.has_label(label) else target.overwrite(self.read(), label)
+        note = catalog.note_path(target.recover().path, "copy")
+        if not (label and target.exists() and files.read_bytes(self.spark, note) == label.encode()):
+            files.write_bytes(self.spark, note, b"")
+            target.overwrite(self.recover().read())
+            files.write_bytes(self.spark, note, (label or "").encode())
+        return target
+
+    def recover(self) -> Table:
+        """Insert a replacement that is written in full but not yet, or only partly, in the table."""
+        note = catalog.note_path(self.path, "pending")
+        if not (pending := files.read_bytes(self.spark, note)):
+            return self
+        name, layout, parts = json.loads(pending)
+        staged, layout = catalog.note_path(self.path, name), Layout(*layout)
+        if layout != catalog.noted_layout(self.spark, self.path):
+            catalog.note_layout(self.spark, self.path, layout)
+        columns = f"{layout.columns}, {PART} STRING" if layout.partitioned else layout.columns
+        rows = self.spark.read.schema(columns).parquet(staged)
+        self._insert("OVERWRITE", rows)
+        for part in set(parts) - set(_parts_in(self.spark, staged)) if layout.partitioned else ():
+            self._insert("OVERWRITE", rows.drop(PART).limit(0), f"PARTITION ({PART} = '{part}')")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PART} = '{part}')")
+        files.write_bytes(self.spark, note, b"")
+        return self
 
-    def _rows_of(self, writes: list[_Write]) -> DataFrame:
-        return self._scan(writes).where("cleared IS NULL").selectExpr(*self.columns)
+    def _replace(self, rows: DataFrame, layout: Layout, parts: list[str]) -> Table:
+        name = f"staged-{uuid.uuid4().hex}"
+        with files.staging_folder(self.spark, catalog.note_path(self.path, name)) as staged:
+            self._arranged(rows).write.parquet(staged, partitionBy=[PART] if layout.partitioned else [])
+            pending = json.dumps([name, layout, parts]).encode()
+            files.write_bytes(self.spark, catalog.note_path(self.path, "pending"), pending)
+            return self.recover()
+
+    def _insert(self, mode: str, rows: DataFrame, partition: str = "") -> Table:
+        self._declare()
+        rows.sparkSession.sql(f"INSERT {mode} {self.name} {partition} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        return self._finish()
+
+    def _finish(self) -> Table:
+        files.write_bytes(self.spark, f"{self.path}/_SUCCESS", b"")
+        self.spark.catalog.refreshTable(self.name)
+        return self
+
+    def _scan(self, parts: Iterable[str] | None = None) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], f"{self.spec.schema}, {PART} string").limit(0)
+        self._declare()
+        rows = self.spark.table(self.name)
+        check_columns(self.path, rows.schema, self.schema, allow_extra=True)
+        return rows if parts is None else rows.where(F.col(PART).isin(sorted(set(parts))))
+
+    def _declare(self) -> None:
+        if (layout := catalog.noted_layout(self.spark, self.path)) != self._declared:
+            catalog.declare(self.spark, self.name, self.path, layout)
+            self._declared = layout
+
+    def _layout(self) -> Layout:
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in self.schema)
+        return Layout(columns, bool(self.spec.part or self.spec.labelled), self.spec.cluster_by, self.buckets)
+
+    def _claim(self) -> Layout:
+        """The table's layout. A folder gets one only while it is empty, so no one else's files are overwritten."""
+        if noted := catalog.noted_layout(self.spark, self.path):
+            if noted.partitioned != self._layout().partitioned:
+                raise SchemaError(f"{self.path} is partitioned otherwise than a {self.spec.name} table")
+            return noted
+        if others := files.list_names(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds {others[0]}, which is no part of a {self.spec.name} table")
+        catalog.note_layout(self.spark, self.path, self._layout())
+        return self._layout()
+
+    def _require_layout(self) -> Table:
+        if self.recover()._claim() != self._layout():
+            raise SchemaError(f"{self.path} has other columns or buckets than a {self.spec.name} table")
+        return self
 
     def _by_name(self, rows: DataFrame) -> DataFrame:
         check_columns(self.spec.name, rows.schema, self.schema, allow_extra=False)
         return rows.selectExpr(*self.columns)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> Table:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"write={number:010d}-{kind}-{label or uuid.uuid4().hex[:8]}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
-        parts = ["part"] if self.spec.part else []
-        if parts:
-            # Spark would store an empty value as null.
-            rows = rows.withColumn("part", F.concat(F.lit(_PART_PREFIX), self.spec.part()))
-        if order := [*parts, *self.spec.cluster_by]:
-            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{name}", partitionBy=parts)
-        return self
+    def _placed(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        if self.spec.part:
+            name = F.lower(F.regexp_replace(F.concat_ws("", self.spec.part()), _NOT_IN_PART_NAME, "_"))
+            return rows.withColumn(PART, F.when(name == "", "_").otherwise(name.substr(1, _PART_NAME_LENGTH)))
+        return rows.withColumn(PART, F.lit(label)) if self.spec.labelled else rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Dealt to tasks so that a write makes few files. Rows that come from like buckets are not moved."""
+        if self.spec.cluster_by:
+            return rows.repartition(self.buckets, self.spec.cluster_by)
+        return rows.hint("rebalance", PART) if self.spec.part else rows
+
+
+def _part_name(value: object) -> str:
+    return re.sub(_NOT_IN_PART_NAME, "_", str(value)).lower()[:_PART_NAME_LENGTH] or "_"
+
 
-    def _current_rows(self, narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan) -> DataFrame:
-        writes = self._live_writes()
-        rows = narrow(self._scan(writes))
-        if upserts := [write for write in writes[1:] if write.kind == "upsert"]:
-            key = F.struct(*self.spec.key).alias("_key")
-            newest = narrow(self._scan(upserts)).groupBy(key).agg(F.max("write").alias("_replaced_by"))
-            rows = lookup(rows.select("*", key), newest, ["_key"])
-            rows = rows.where("_replaced_by IS NULL OR write >= _replaced_by")
-        return rows.where("cleared IS NULL")
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        schema = f"{self.spec.schema}, cleared boolean, write string, part string"
-        if not writes:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*[write.folder for write in writes])
-
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for name in files.list_names(self.spark, self.path):
-            if found := _FOLDER_NAME.fullmatch(name):
-                writes.append(_Write(f"{self.path}/{name}", int(found[1]), found[2], found[3]))
-            elif not name.startswith((".", "_")):
-                raise FileExistsError(f"{self.path} holds {name}, which is no part of a {self.spec.name} table")
-        return writes
-
-    def _finished(self, write: _Write) -> bool:
-        return files.exists(self.spark, f"{write.folder}/_SUCCESS")
-
-    def _live_writes(self) -> list[_Write]:
-        """The finished writes from the last whole one onwards, oldest first."""
-        live = []
-        for write in filter(self._finished, reversed(self._writes())):
-            live.append(write)
-            if write.kind == "whole":
-                break
-        return live[::-1]
-
-
-def _in_parts(scan: DataFrame, parts: Iterable | None) -> DataFrame:
-    return scan if parts is None else scan.where(F.col("part").isin([f"{_PART_PREFIX}{part}" for part in parts]))
+def _parts_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removeprefix(f"{PART}=") for name in files.list_names(spark, folder) if name.startswith(f"{PART}=")]

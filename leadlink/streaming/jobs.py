@@ -1,20 +1,22 @@
 """Streaming jobs. Each works off what has arrived in an input table and returns the table it maintains.
 
-No row may be dropped for being late, so there are no watermarks. State is one small value per key,
-and the results depend neither on the order of arrival nor on where batches begin.
+No row may be dropped for being late, so there are no watermarks. A batch reads only the state of
+its own keys, and the results depend neither on the order of arrival nor on where batches begin.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlink.operators import listings, postprocess, score_log, sightings
+from leadlink.operators import listings, score_log, sightings
 from leadlink.operators.listings import LEAD_KEY
+from leadlink.plans.crm_index import matcher
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize
 from leadlink.settings import LINEAR_MODEL_VERSION
 from leadlink.sources import outputs, sheets
-from leadlink.streaming.runner import DEFAULT_BATCHES, StreamJob, roll_up
+from leadlink.streaming.best_pairs import running_best
+from leadlink.streaming.runner import DEFAULT_BATCHES, StreamJob
 
 
 def stream_listing_upsert(
@@ -33,39 +35,45 @@ def stream_listing_upsert(
     with StreamJob(spark, "listing_upsert", output_dir, state_partitions) as job:
         live, quarantine = job.table(outputs.LIVE_LEADS), job.table(outputs.QUARANTINED_FEED)
 
-        def apply_changes(changed: DataFrame, _batch_id: int) -> None:
-            changed = job.store_batch(changed)
-            live.upsert(changed.where("isdeleted IS NOT TRUE").select(*live.columns), clear=changed.where("isdeleted"))
+        def apply_changes(batch: DataFrame, _batch_id: int) -> None:
+            with job.stored(batch) as changed:
+                live.upsert(changed.where("isdeleted IS NOT TRUE").select(*live.columns), changed.where("isdeleted"))
 
         feed = job.read(data_dir, "listings", batches)
         newest = listings.newest_version(
             "isdeleted", "restaurant_name", "phone_number", "restaurant_lat", "restaurant_long"
         )
-        versions = feed.where(listings.has_lead_key()).groupBy(*LEAD_KEY).agg(newest.alias("version"))
-        job.start("leads", versions.select(*LEAD_KEY, "version.*"), apply_changes)
+        leads = feed.where(listings.has_lead_key()).groupBy(*LEAD_KEY)
+        versions = leads.agg(newest.alias("version"), job.cohort(*LEAD_KEY))
+        job.start("leads", versions.select(*LEAD_KEY, "version.*", "cohort"), apply_changes)
         job.start(
             "quarantine",
             feed.where(~listings.has_lead_key()),
             lambda keyless, batch_id: quarantine.append(keyless, label=f"batch-{batch_id}"),
         )
-    return live.read()
+    return live.read().drop("cohort")
 
 
 def stream_instant_match(
     spark: SparkSession,
     data_dir: str,
     *,
+    index_in: str | None = None,
     model_version: str = LINEAR_MODEL_VERSION,
     batches: int = DEFAULT_BATCHES,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Answer sheet lines as they arrive, appending to ``answers``. A broken line gets an empty answer."""
-    match = Steps(spark, data_dir).matcher(model_version)
+    """Answer sheet lines as they arrive, appending to ``answers``. A broken line gets an empty answer.
+
+    ``index_in`` is the output folder of ``build_crm_index``. Without it the CRM side is prepared for this call.
+    """
+    match = matcher(Steps(spark, data_dir), model_version, index_in)
     with StreamJob(spark, "instant_match", output_dir) as job:
         answers = job.table(outputs.ANSWERS)
 
-        def answer(lines: DataFrame, batch_id: int) -> None:
-            answers.append(match(job.store_batch(lines)).select(*answers.columns), label=f"batch-{batch_id}")
+        def answer(batch: DataFrame, batch_id: int) -> None:
+            with job.stored(batch) as lines:
+                answers.append(match(lines).select(*answers.columns), label=f"batch-{batch_id}")
 
         job.start("answers", sheets.parse_lines(job.read(data_dir, "audit_lines", batches)), answer)
     return answers.read()
@@ -82,11 +90,10 @@ def stream_best_match(
     """Keep each lead's best match current in ``best_matches``; when a newer score refuses it, the next takes over."""
     priorities = materialize(Steps(spark, data_dir).priorities(), "priorities")
     with StreamJob(spark, "best_match", output_dir, state_partitions) as job:
-        latest, best = job.table(outputs.LATEST_SCORES), job.table(outputs.BEST_MATCHES)
-        log = job.read(data_dir, "pair_scores", batches).where(postprocess.has_well_formed_ids())
-        refresh = roll_up(latest, best, lambda scores: postprocess.best_matches(scores, priorities))
-        job.start("scores", score_log.latest_predictions(log), refresh)
-    return best.read()
+        best = job.table(outputs.BEST_MATCHES)
+        leads = running_best(job.read(data_dir, "pair_scores", batches), priorities, job.cohort("left_row_id"))
+        job.start("leads", leads, lambda changed, _batch_id: best.upsert(changed))
+    return best.read().drop("cohort")
 
 
 def stream_score_monitor(
@@ -116,6 +123,12 @@ def stream_rival_presence(
     """Track in ``rival_presence`` when each rival restaurant was first and last seen, and how widely at last."""
     with StreamJob(spark, "rival_presence", output_dir, state_partitions) as job:
         presence = job.table(outputs.RIVAL_PRESENCE)
-        visits = sightings.visits(job.read(data_dir, "rival_sightings", batches))
-        job.start("visits", visits, roll_up(job.table(outputs.RIVAL_VISITS), presence, sightings.presence))
-    return presence.read()
+
+        def apply_changes(batch: DataFrame, _batch_id: int) -> None:
+            with job.stored(batch) as changed:
+                cohorts = changed.where("day IS NULL").select("cohort").distinct().collect()
+                presence.upsert(sightings.presence(changed, presence.read(row.cohort for row in cohorts)))
+
+        days = sightings.presence_by_day(job.read(data_dir, "rival_sightings", batches), job.cohort("rival_rest_id"))
+        job.start("days", days, apply_changes)
+    return presence.read().drop("cohort")

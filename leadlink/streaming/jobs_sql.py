@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from leadlink.plans import sql_fragments as sql
 from leadlink.plans.audits_sql import AUDIT_SHEET_INGEST
+from leadlink.plans.crm_index_sql import INSTANT_MATCH
 from leadlink.plans.inputs_sql import CURRENT_VERSIONS
-from leadlink.plans.prediction_sql import INSTANT_MATCH
 from leadlink.plans.publishing_sql import IS_USABLE, MATCH_PROB, POSTPROCESS_WORKING
 
 STREAM_LISTING_UPSERT = f"""

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadlink.session import STATE_ON_DISK, configured, scratch_folder, task_count
@@ -23,7 +25,10 @@ DEFAULT_BATCHES = 3
 MAX_BATCH_BYTES_PER_CORE = 256 << 20
 
 # Every state partition writes files in every batch, so there should be no more than the data needs.
-_ROWS_PER_STATE_PARTITION = 1_000_000
+_INPUT_BYTES_PER_STATE_PARTITION = 32 << 20
+_INPUT_BYTES_PER_COHORT = 16 << 20
+# Sorted aggregation takes in a key's state before its new rows, so that ``first`` never changes.
+_STATE_FIRST = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 _SETTINGS_LOCK = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -43,6 +48,7 @@ class StreamJob:
         self.output_dir = output_dir or scratch_folder(spark)
         self._state_dir = f"{self.output_dir}/streams/{name}"
         self._state_partitions = state_partitions
+        self._slices = 1
         self._queries: list[StreamingQuery] = []
 
     def __enter__(self) -> StreamJob:
@@ -57,35 +63,46 @@ class StreamJob:
                 query.stop()
 
     def table(self, spec: TableSpec) -> Table:
-        return spec.at(self.spark, self.output_dir)
+        return spec.at(self.spark, self.output_dir).recover()
 
     def read(self, data_dir: str, table: str, batches: int) -> DataFrame:
         """Stream an input table's files with its declared schema, in ``batches`` or more micro-batches."""
         if batches < 1:
             raise ValueError("there must be at least one batch")
         folder, arrived = input_path(data_dir, table), read_input(self.spark, data_dir, table)
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._state_partitions is None:
-            needed = min(arrived.count() // _ROWS_PER_STATE_PARTITION, task_count(self.spark))
-            self._state_partitions = max(cores, needed)
         if not files.is_folder(self.spark, folder):
             folder = self._land(folder, arrived, batches)
-        batch_bytes = min(files.size_of(self.spark, folder) // batches + 1, cores * MAX_BATCH_BYTES_PER_CORE)
+        cores, size = self.spark.sparkContext.defaultParallelism, files.size_of(self.spark, folder)
+        if self._state_partitions is None:
+            self._state_partitions = max(cores, min(size // _INPUT_BYTES_PER_STATE_PARTITION, task_count(self.spark)))
+        batch_bytes = min(size // batches + 1, cores * MAX_BATCH_BYTES_PER_CORE)
+        self._slices = math.ceil(batch_bytes / _INPUT_BYTES_PER_COHORT)
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
     def start(self, name: str, rows: DataFrame, handle_batch: BatchHandler) -> None:
         """Pass each batch's new or changed rows to ``handle_batch``, which must be safe to repeat."""
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self._state_dir}/{name}")
-        settings = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self._state_partitions)}
+        settings = {**STATE_ON_DISK, **_STATE_FIRST, "spark.sql.shuffle.partitions": str(self._state_partitions)}
         with _SETTINGS_LOCK, configured(self.spark, settings):
             self._queries.append(writer.foreachBatch(handle_batch).trigger(availableNow=True).start())
 
-    def store_batch(self, batch: DataFrame) -> DataFrame:
-        """Store a batch for repeated scans and read it in the job's own session, where adaptive execution is on."""
-        path = f"{scratch_folder(self.spark)}/batch"
-        batch.write.parquet(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
+    def cohort(self, *key: str) -> Column:
+        """An aggregate for groups by ``key``: the batch in which the key first came, and a slice of that batch.
+
+        The state remembers it, and result tables are partitioned by it. A batch therefore rewrites one
+        partition of bounded size for each cohort that it touches, however long the history is.
+        """
+        place = F.concat_ws("-", F.unix_millis(F.current_timestamp()), F.pmod(F.hash(*key), F.lit(self._slices)))
+        return F.first(place).alias("cohort")
+
+    @contextmanager
+    def stored(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """A batch, stored for repeated scans and read in the job's own session, where adaptive execution is on."""
+        folder = scratch_folder(self.spark)
+        batch.write.parquet(f"{folder}/batch")
+        yield self.spark.read.schema(batch.schema).parquet(f"{folder}/batch")
+        files.remove_temporary_folder(self.spark, folder)
 
     def _land(self, file: str, rows: DataFrame, batches: int) -> str:
         """Spark streams folders only, so a table that is one file has its rows copied to one, each once.
@@ -105,17 +122,3 @@ class StreamJob:
         rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
         files.make_folder(self.spark, marker)
         return landing
-
-
-def roll_up(details: Table, summary: Table, summarize: Callable[[DataFrame], DataFrame]) -> BatchHandler:
-    """A handler that upserts a batch into ``details`` and recomputes the summary rows that it touches.
-
-    Streaming state then stays one small value per detail row. Keeping all details of a summary
-    key in a single state value instead would put a hot key's whole history into one task.
-    """
-
-    def handle_batch(changed: DataFrame, _batch_id: int) -> None:
-        touched = details.upsert(changed).read_last_write().select(*summary.spec.key)
-        summary.upsert(summarize(details.read_matching(touched)))
-
-    return handle_batch

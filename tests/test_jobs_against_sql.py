@@ -6,7 +6,7 @@ import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from leadlink.cli import all_jobs
 from tests.helpers import assert_same_rows, physical_plan
@@ -29,14 +29,20 @@ def assert_scalable(rows) -> None:
 @pytest.fixture(scope="module", autouse=True)
 def checked_writes():
     """Most jobs return a stored table, so the plans that write their tables are checked too."""
-    write = DataFrameWriter.parquet
+    write, run_sql = DataFrameWriter.parquet, SparkSession.sql
 
     def check_and_write(writer, *arguments, **options):
         assert_scalable(writer._df)
         write(writer, *arguments, **options)
 
+    def check_and_run(session, statement, **options):
+        if options.get("rows") is not None:
+            assert_scalable(options["rows"])
+        return run_sql(session, statement, **options)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        patch.setattr(SparkSession, "sql", check_and_run)
         yield
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from hashlib import md5
 from itertools import product
 
-from leadlink.plans import candidates, diagnostics, names, prediction
+from leadlink.plans import candidates, crm_index, diagnostics, names, prediction
 from tests.helpers import assert_same_rows, short
 from tests.small_town import (
     LISTINGS,
@@ -83,7 +83,7 @@ def test_a_request_gets_its_likeliest_neighbour_even_if_that_is_refused(spark, t
     requests = [claim(number, "", "", km=km) for number, km in enumerate([0, 100.5, 50, None])]
     answered = [(0, 4, "STRAY", chance_at(0.1), 1), (1, 2, "INSIDE", chance_at(1.49), 0)]
     unanswered = [(line_id, 0, None, None, None) for line_id in (2, 3)]
-    assert_same_rows(short(prediction.instant_match(spark, town_with(audit_lines=requests))), answered + unanswered)
+    assert_same_rows(short(crm_index.instant_match(spark, town_with(audit_lines=requests))), answered + unanswered)
 
 
 def test_duplicates_come_in_one_order_and_are_not_chained(spark, town_with):

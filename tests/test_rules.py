@@ -32,7 +32,7 @@ def test_only_leads_that_pass_every_input_rule_are_answered_and_status_beats_con
     ]
     expected = matches + [(lead_id, None, "no_match", None, 0) for lead_id in UNMATCHED]
     assert_same_rows(short(answers, "row_id", "sf_grid_id", "sf_status", "confidence", "n_accepted"), expected)
-    assert f"of-{MARKET}" in physical_plan(answers).split("PartitionFilters: ")[1].split("]")[0]
+    assert f"= {MARKET.lower()})" in physical_plan(answers).split("PartitionFilters: ")[1].split("]")[0]
     assert_same_rows(publishing.result_table(spark, str(run_dir.parents[1]), name="run_matches"), answers)
 
 

@@ -27,6 +27,7 @@ from leadlink.plans import (
 )
 from leadlink.sources import outputs
 from leadlink.sources.warehouse import SchemaError, check_inputs
+from leadlink.streaming import jobs as streaming
 from tests.helpers import assert_same_rows, files_under, frame, rows_of, stored_table, tables_like
 
 
@@ -66,6 +67,8 @@ def test_a_dry_run_names_its_targets_and_writes_nothing(spark, awkward_dir, out)
         (runs.match_run_delta, {"until": "brands"}),
         (runs.match_run, {"model_version": "44"}),
         (prediction.predict_matches, {"model_version": "44"}),
+        (prediction.prediction_cache_refresh, {"model_version": "44"}),
+        (streaming.stream_instant_match, {"model_version": "44"}),
         (stored_runs.rescore_stored_run, {"model_version": "44"}),
         (prediction.plugin_features, {"features": ["shoe_size"]}),
         (inputs.build_input, {"side": "middle"}),

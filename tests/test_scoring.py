@@ -2,22 +2,27 @@ from __future__ import annotations
 
 import json
 import math
+import random
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from leadlink.operators import scoring
+from leadlink.operators import scoring, trees
 from leadlink.operators.features import select_features
 from leadlink.plans.audits_sql import GOOD_LINES
 from leadlink.plans.candidates_sql import CANDIDATES_UNION
+from leadlink.plans.crm_index import match_one
+from leadlink.plans.crm_index_sql import INSTANT_MATCH
 from leadlink.plans.evaluation import catalogue_features
 from leadlink.plans.evaluation_sql import CATALOGUE_FEATURES
-from leadlink.plans.prediction import match_one, predict_csv
-from leadlink.plans.prediction_sql import INSTANT_MATCH, PREDICT_MATCHES
+from leadlink.plans.prediction import predict_csv
+from leadlink.plans.prediction_sql import PREDICT_MATCHES
+from leadlink.session import materialize
 from leadlink.sources import outputs, sheets
 from leadlink.sources.warehouse import INPUT_SCHEMAS
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, physical_plan
 
 
 def node(feature="haversine", split=1.0, yes=1, no=2, missing=3) -> dict:
@@ -41,12 +46,43 @@ def log_odds(spark, model: dict, distances: list) -> list[float]:
 
 
 def test_trees_send_low_high_missing_and_unknown_features_their_ways(spark):
-    trees = [[node(), *LEAVES], [{"leaf": 0.25}], [node("country_iso"), *LEAVES]]
+    forest = [[node(), *LEAVES], [{"leaf": 0.25}], [node("country_iso"), *LEAVES]]
     assert log_odds(
-        spark, {"intercept": -3, "trees": trees}, [1 - 1e-12, 1.0, None]
+        spark, {"intercept": -3, "trees": forest}, [1 - 1e-12, 1.0, None]
     ) == pytest.approx([1.25, 2.25, 3.25])
 
 
+def random_tree(chance: random.Random, size: int) -> list[dict]:
+    """Tests lead only to later positions, so nodes are often shared and never form a cycle."""
+    features = ["haversine", "tokenset_name_stop", "same_phone", "shoe_size"]
+    ways = (chance.choices(range(position + 1, 2 * size), k=3) for position in range(size))
+    tests = [node(chance.choice(features), chance.choice([-1e-7, 0, 0.5, 1, None]), *way) for way in ways]
+    return tests + [{"leaf": chance.gauss(0, 0.2)} for _ in range(size)]
+
+
+def test_compiled_trees_score_as_walked_ones_do_and_leave_no_lambda(spark, monkeypatch):
+    chance, values = random.Random(1), [None, math.nan, 0.0, 0.5, 0.7, 1.0]
+    sizes = {("XA", "geo"): 200, ("XA", "non-geo"): 3, ("it's", "geo"): 1, ("XB", "geo"): 0}
+    entries = [
+        {"entry_id": size, "model_name": name, "model_type": kind, "model_version": "5", "threshold": 0.5}
+        | {"model_json": json.dumps({"intercept": 0.1, "trees": [random_tree(chance, 5) for _ in range(size)]})}
+        for (name, kind), size in sizes.items()
+    ]
+    models = materialize(scoring.stored_models(frame(spark, entries, INPUT_SCHEMAS["model_catalogue"]), "5"), "models")
+    pairs = [
+        {"left_row_id": str(number), "country_iso": name, "model_type": kind}
+        | {"haversine": km, "tokenset_name_stop": score, "same_phone": same}
+        for number, ((name, kind), km, score, same) in enumerate(product(sizes, values, values, [None, 0, 1]))
+    ]
+    features = materialize(frame(spark, pairs, outputs.FEATURES.schema), "features")
+    compiled = scoring.predictions(features, models)
+    monkeypatch.setattr(trees, "MAX_COMPILED_TESTS", 0)
+    walked = scoring.predictions(features, models)
+    assert "lambda" in physical_plan(walked) and "lambda" not in physical_plan(compiled)
+    assert compiled.count() == len(pairs)
+    assert_same_rows(compiled, walked, 1e-12)
+
+
 def test_missing_and_unknown_features_add_nothing_to_a_linear_model(spark):
     model = {"intercept": 1, "weights": {"haversine": -2, "Haversine": 50, "shoe_size": 9}}
     assert log_odds(spark, model, [1.5, None]) == pytest.approx([-2, 1])

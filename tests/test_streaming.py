@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import shutil
+from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from leadlink.sources import outputs
 from leadlink.sources.tables import Table
+from leadlink.sources.warehouse import INPUT_SCHEMAS
 from leadlink.streaming import jobs, jobs_sql
-from tests.helpers import assert_same_rows, frame, physical_plan, stored_table
+from tests.helpers import assert_same_rows, short, stored_table
+from tests.small_town import DAY, score
 
 STREAMED_TABLES = {
     "stream_listing_upsert": "listings",
@@ -33,14 +39,14 @@ def test_a_stream_resumes_after_a_stop_and_picks_up_later_files(
     arrivals.mkdir()
     pq.write_table(rows[: len(rows) // 2], arrivals / "first.parquet")
 
-    write = Table._write
+    write = Table._insert
 
     def write_then_stop(*arguments):
         write(*arguments)
         raise RuntimeError("stopped after the write and before the checkpoint")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
-        patch.setattr(Table, "_write", write_then_stop)
+        patch.setattr(Table, "_insert", write_then_stop)
         job(spark, data_dir, output_dir=out)
     pq.write_table(rows[len(rows) // 2 :], arrivals / "second.parquet")
     assert_same_rows(job(spark, data_dir, output_dir=out), duck.sql(getattr(jobs_sql, name.upper())))
@@ -62,12 +68,55 @@ def test_rows_added_to_a_single_file_are_taken_in_and_lost_rows_are_refused(
         job(spark, data_dir, output_dir=out)
 
 
-def test_a_small_batch_reads_only_its_part_of_the_details(spark, out):
-    scores = frame(spark, [(f"lead {number}", "record", 1, 0.5) for number in range(200)], outputs.LATEST_SCORES.schema)
-    details = outputs.LATEST_SCORES.at(spark, out).upsert(scores)
-    touched = details.read_matching(frame(spark, [("lead 7",)], "left_row_id string"))
-    assert "= of-" in physical_plan(touched).split("PartitionFilters: ")[1].split("]")[0]
-    assert_same_rows(touched, [("lead 7", "record", 1, 0.5)])
+def score_row(number: int, lead: int) -> dict:
+    return score(number, str(lead), str(number % 2), number % 3 % 2, 0.75)
+
+
+def sighting_row(number: int, restaurant: int) -> dict:
+    return {"rival_rest_id": str(restaurant), "location_id": number, "ingestion_date": DAY}
+
+
+def deliver(data_dir: Path, table: str, name: str, rows: list[dict]) -> None:
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[table]))
+    (data_dir / f"{table}.parquet").mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), data_dir / f"{table}.parquet" / f"{name}.parquet")
+
+
+def rows_read_by(spark, action) -> int:
+    """The rows that all stages of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs_run = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs_run for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(("name", "row"), [("stream_best_match", score_row), ("stream_rival_presence", sighting_row)])
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, town, tmp_path, out, name, row):
+    table, numbers, reads = STREAMED_TABLES[name], count(), []
+    data_dir = shutil.copytree(town, tmp_path / "tables", ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    small = range(0, 200, 4)
+    for delivery, keys in enumerate([range(200), small, range(200, 2_000), small]):
+        deliver(data_dir, table, str(delivery), [row(next(numbers), key) for key in keys])
+        reads.append(rows_read_by(spark, lambda: getattr(jobs, name)(spark, str(data_dir), batches=1, output_dir=out)))
+    assert 0 < reads[3] <= 1.1 * reads[1]
+
+
+def test_the_next_pair_takes_over_whenever_the_best_of_many_gets_worse(spark, town, tmp_path, out):
+    data_dir = shutil.copytree(town, tmp_path / "tables", ignore=shutil.ignore_patterns("pair_scores.parquet"))
+    late = score(600, "hot", "G0", 1, 1.0)
+    deliveries = [
+        ([score(number, "hot", f"G{number}", 1, number / 300, day=2) for number in range(300)], 299),
+        ([score(300 + n, "hot", f"G{n}", n % 2, 0.1, day=3) for n in range(200, 300)] + [late], 199),
+        ([score(700 + number, "hot", f"G{number}", 0, 0.9, day=4) for number in range(300)] * 2, None),
+    ]
+    for delivery, (rows, best) in enumerate(deliveries):
+        deliver(data_dir, "pair_scores", str(delivery), rows)
+        winner = (f"G{best}", "unknown", best / 300) if best else (None, "no_match", None)
+        result = jobs.stream_best_match(spark, str(data_dir), batches=1, output_dir=out)
+        assert_same_rows(short(result), [("hot", *winner, 300)])
 
 
 def test_a_single_file_is_streamed_in_batches_and_only_once(spark, awkward_dir, duck, out):

@@ -1,19 +1,23 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from leadlink import session
-from leadlink.sources import tables
-from leadlink.sources.tables import TableSpec
+from leadlink.sources import catalog
+from leadlink.sources.tables import Table, TableSpec
 from leadlink.sources.warehouse import SchemaError
-from tests.helpers import assert_same_rows, files_under, frame
+from tests.helpers import assert_same_rows, files_under, frame, physical_plan
 
-SPEC = TableSpec("things", "key string, value int", key=("key",))
+PLAIN = TableSpec("things", "key string, value int", key=("key",))
+SPEC = replace(PLAIN, part=lambda: F.left("key", F.lit(1)))
+LABELLED = replace(PLAIN, labelled=True)
 
 
 @pytest.fixture
@@ -21,68 +25,135 @@ def table(spark, out):
     return SPEC.at(spark, out)
 
 
+@pytest.fixture(params=[PLAIN, SPEC, LABELLED], ids=["plain", "partitioned", "labelled"])
+def any_table(request, spark, out):
+    return request.param.at(spark, out)
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: frame(spark, values, SPEC.schema)
 
 
-def test_a_table_is_created_once(table, rows):
-    assert not table.exists() and table.read().collect() == []
-    table.create(rows())
-    assert table.exists() and table.read().dtypes == [("key", "string"), ("value", "int")]
+@pytest.fixture
+def failing(spark):
+    return spark.range(8).selectExpr("'a' AS key", "int(if(id = 7, raise_error('stopped'), id)) AS value")
+
+
+def assert_all_readers_see(table: Table, expected: list[tuple]) -> None:
+    assert_same_rows(table.spark.sql(f"SELECT key, value FROM {table.name}"), expected)
+    assert_same_rows(table.read(), expected)
+    from_files = pyarrow.dataset.dataset(table.path).to_table().to_pylist()
+    assert_same_rows([(row["key"], row["value"]) for row in from_files], expected)
+
+
+def test_a_table_is_created_once(any_table, rows):
+    assert not any_table.exists() and any_table.read().collect() == []
+    any_table.create(rows())
+    assert any_table.exists() and any_table.read().dtypes == [("key", "string"), ("value", "int")]
     with pytest.raises(FileExistsError):
-        table.create(rows(("a", 1)))
+        any_table.create(rows(("a", 1)))
+
 
+def test_a_stopped_creation_leaves_no_table_and_can_be_retried(any_table, rows, failing):
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        any_table.create(failing)
+    assert not any_table.exists()
+    assert_all_readers_see(any_table.create(rows(("a", 1))), [("a", 1)])
 
-def test_columns_are_written_by_name_and_must_fit(table, rows):
+
+def test_columns_are_written_by_name_and_must_fit(any_table, rows):
     given = rows(("a", 1))
-    assert_same_rows(table.append(given.select("value", "key")).read(), [("a", 1)])
+    assert_all_readers_see(any_table.append(given.select("value", "key")).append(given), [("a", 1)] * 2)
     for misfit in (given.drop("value"), given.withColumn("value", F.lit("1")), given.withColumn("more", F.lit(1))):
         with pytest.raises(SchemaError):
-            table.append(misfit)
+            any_table.append(misfit)
+
 
+def test_an_existing_table_gets_other_columns_only_by_an_overwrite(spark, out, any_table, rows):
+    any_table.create(rows(("a", 1)))
+    wider, given = any_table.spec.with_features(["more"]).at(spark, out), rows(("b", 2)).withColumn("more", F.lit(0.5))
+    with pytest.raises(SchemaError):
+        wider.append(given)
+    assert_same_rows(wider.overwrite(given).read(), [("b", 2, 0.5)])
 
-def test_appends_can_be_repeated_safely(table, rows):
+
+def test_appends_can_be_repeated_safely(spark, out, rows):
+    table = LABELLED.at(spark, out)
     table.append(rows(("a", 1), ("a", 1)), label="first").append(rows(("a", 1)), label="first")
-    table.append_missing(rows(("a", 2), ("b", 2)))
+    table.append_missing(rows(("a", 2), ("b", 2))).append(rows(), label="empty").append(rows(("c", 3)), label="empty")
     assert_same_rows(table.read_flagging("first", "is_first"), [("a", 1, True), ("a", 1, True), ("b", 2, False)])
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(table, rows):
-    table.create(rows(("a", 1), ("a", 2), ("b", 3), ("b", 3), ("c", 4), (None, 5)))
+    table.create(rows(("a", 1), ("a", 2), ("A", 0), ("b", 3), ("b", 3), ("c", 4), (None, 5), ("", 0), ("é/", 0)))
     table.upsert(rows(("a", 6), (None, 7), ("d", 8)), clear=rows(("a", 0), ("c", 0))).upsert(rows(("d", 9)))
-    assert_same_rows(table.read(), [("a", 6), ("b", 3), ("b", 3), (None, 7), ("d", 9)])
+    assert_all_readers_see(table, [("a", 6), ("A", 0), ("b", 3), ("b", 3), (None, 7), ("", 0), ("é/", 0), ("d", 9)])
+    assert table.holds(rows(("a", 6), (None, 7)), clear=rows(("c", 0)))
+    assert not table.holds(rows(("b", 3))) and not table.holds(rows(), clear=rows(("d", 0)))
 
 
-def test_many_upserts_are_folded_into_one_write(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", 2)
-    for value in range(6):
-        table.upsert(rows(("all", value), (f"only{value}", value)))
-    assert_same_rows(table.read(), [("all", 5), *[(f"only{value}", value) for value in range(6)]])
-    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(table, rows):
+    others = files_under(table.create(rows(("a", 1), ("b", 2))).path + "/part=b")
+    for value in range(3):
+        table.upsert(rows(("all", value), (f"also{value}", value)))
+    assert_all_readers_see(table, [("a", 1), ("b", 2), ("all", 2), *[(f"also{value}", value) for value in range(3)]])
+    assert others == files_under(f"{table.path}/part=b") and len(table.read().inputFiles()) == 2
 
 
-def test_a_failed_write_changes_nothing_and_can_be_retried(spark, table, rows):
-    table.create(rows(("a", 1)))
-    failing = spark.range(8).selectExpr("'a' AS key", "int(if(id = 7, raise_error('stopped'), id)) AS value")
-    with pytest.raises(SparkRuntimeException, match="stopped"):
-        table.upsert(failing, label="run")
-    assert not table.has_label("run")
-    assert_same_rows(table.read(), [("a", 1)])
-    assert_same_rows(table.upsert(rows(("a", 2)), label="run").read(), [("a", 2)])
+def test_a_failed_write_changes_nothing_and_can_be_retried(any_table, rows, failing):
+    any_table.create(rows(("a", 1)))
+    for write in (any_table.append, any_table.overwrite, *([any_table.upsert] if any_table.spec.part else [])):
+        with pytest.raises(SparkRuntimeException, match="stopped"):
+            write(failing)
+        assert_all_readers_see(any_table, [("a", 1)])
+    assert_all_readers_see(write(rows(("a", 2))), [("a", 2)])
+
+
+def test_a_replacement_that_stopped_half_way_is_finished_by_the_next_write(spark, out, table, rows):
+    table.create(rows(("a", 1), ("also", 1), ("b", 1), ("c", 1)))
+    insert = Table._insert
+
+    def lose_rows_and_stop(table, mode, given):
+        insert(table, mode, given.where("key = 'a'"))
+        raise RuntimeError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "_insert", lose_rows_and_stop)
+        table.upsert(rows(("a", 2), ("b", 2)), clear=rows(("c", 0)))
+    assert_all_readers_see(SPEC.at(spark, out).upsert(rows(("d", 3))), [("a", 2), ("also", 1), ("b", 2), ("d", 3)])
 
 
 def test_files_of_an_unfinished_write_are_ignored(table, rows):
     table.create(rows(("a", 1)))
-    unmarked = rows(("a", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/write=0000000002-whole-stopped")
-    assert_same_rows(table.read(), [("a", 1)])
+    rows(("a", 2)).write.parquet(f"{table.path}/_temporary/0/task_0_0000_m_000000/part=a")
+    assert_all_readers_see(table, [("a", 1)])
+    assert_all_readers_see(table.append(rows(("a", 3))), [("a", 1), ("a", 3)])
+
+
+def test_a_table_can_replace_itself_and_nothing_beside_it_is_touched(spark, out, any_table, rows):
+    before = files_under(PLAIN.named("neighbour").at(spark, out).create(rows(("n", 0))).path)
+    any_table.create(rows(("a", 1), ("b", 5)))
+    any_table.overwrite(any_table.read().where("key = 'a'").withColumn("value", F.col("value") + 1))
+    assert_all_readers_see(any_table, [("a", 2)])
+    assert before.items() <= files_under(out).items() and not list(Path(out).rglob("*staged*"))
+
+
+def test_a_later_session_finds_the_tables_with_their_buckets(spark, out, rows):
+    for name in ("one", "other"):
+        replace(SPEC, name=name, cluster_by="key").at(spark, out, buckets=3).append(rows(("a", 1), ("b", 2), ("b", 3)))
+    database = catalog.open_tables(spark, out, "found_again")
+    with session.configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.sql(f"SELECT key, count(*) FROM {database}.one JOIN {database}.other USING (key) GROUP BY key")
+        assert "Exchange" not in physical_plan(joined)
+        assert_same_rows(joined, [("a", 1), ("b", 4)])
 
 
-def test_a_table_can_replace_itself_and_nothing_is_deleted(table, rows):
-    before = files_under(table.create(rows(("a", 1))).path)
-    assert_same_rows(table.overwrite(table.read().withColumn("value", F.col("value") + 1)).read(), [("a", 2)])
-    assert before.items() <= files_under(table.path).items()
+def test_a_name_that_stands_for_another_folder_is_refused(spark, out, rows):
+    first = SPEC.at(spark, f"{out}/first", database="shared_name").create(rows(("a", 1)))
+    with pytest.raises(FileExistsError, match="another table"):
+        SPEC.at(spark, f"{out}/second", database="shared_name").overwrite(rows(("a", 2)))
+    assert_all_readers_see(first, [("a", 1)])
 
 
 def test_a_copy_replaces_its_target_but_never_its_source(spark, out, table, rows):
@@ -95,8 +166,9 @@ def test_a_copy_replaces_its_target_but_never_its_source(spark, out, table, rows
 def test_a_folder_with_other_content_is_not_taken_for_a_table(table, rows):
     Path(table.path).mkdir(parents=True)
     Path(table.path, "notes.txt").write_text("someone else's")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        table.overwrite(rows(("a", 1)))
+    for write in (table.overwrite, table.create, table.append, table.upsert):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(rows(("a", 1)))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

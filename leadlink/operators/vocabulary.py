@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leadlink.functions import text
 from leadlink.functions.columns import is_true
 from leadlink.operators.ranking import top_per_group
-from leadlink.operators.skew import lookup
-from leadlink.session import materialize_measured
+from leadlink.operators.skew import join_small, lookup
+from leadlink.session import materialize
 
 # No real token is empty. Adding this one to every name counts the names in the same pass.
 _EVERY_NAME = ""
@@ -42,35 +42,45 @@ def common_tokens(leads: DataFrame, market_settings: DataFrame, per_country: int
     )
 
 
-def fit_token_weights(leads: DataFrame) -> DataFrame:
-    """The smoothed inverse document frequency of every token. A null token stands for all unseen ones."""
-    is_total = F.col("token") == _EVERY_NAME
-    counts, n_names = materialize_measured(_document_counts(leads), "token_counts", F.max(F.when(is_total, F.col("n"))))
+def fit_token_weights(leads: DataFrame, *per: str) -> DataFrame:
+    """The smoothed inverse document frequency of every token, among all leads or those alike in ``per``.
+
+    A null token stands for all unseen ones.
+    """
+    counts, is_total = materialize(_document_counts(leads, *per), "token_counts"), F.col("token") == _EVERY_NAME
     n_documents = F.when(is_total, 0).otherwise(F.col("n"))
-    return counts.select(
+    return _with_value(counts, counts.where(is_total).select(*per, F.col("n").alias("n_names"))).select(
+        *per,
         F.when(~is_total, F.col("token")).alias("token"),
         n_documents.alias("n_documents"),
-        (F.log((1 + (n_names or 0)) / (1 + n_documents)) + 1).alias("weight"),
+        (F.log((1 + F.col("n_names")) / (1 + n_documents)) + 1).alias("weight"),
     )
 
 
-def cosine_of_names(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+def _with_value(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the last column of ``values``, which has one row for each value of its other columns."""
+    *per, name = values.columns
+    return join_small(rows, values, per) if per else rows.withColumn(name, values.scalar())
+
+
+def cosine_of_names(pairs: DataFrame, weights: DataFrame, *per: str) -> DataFrame:
     """Per ``pair_id``, the cosine of the two names' weighted token counts and the number of shared tokens.
 
     The vocabulary grows with the data, so it is joined rather than hashed or held in a model object.
+    Weights that were fitted ``per`` some columns go by the pair's values of these; without any, all tokens weigh 1.
     """
     names = F.array(*[F.split(text.normalize(name), " ") for name in ("left_name", "right_name")])
     occurrences = (
-        pairs.select("pair_id", F.posexplode(names).alias("is_right", "tokens"))
-        .select("pair_id", "is_right", F.explode_outer("tokens").alias("token"))
-        .groupBy("pair_id", "token")
+        pairs.select("pair_id", *per, F.posexplode(names).alias("is_right", "tokens"))
+        .select("pair_id", *per, "is_right", F.explode_outer("tokens").alias("token"))
+        .groupBy("pair_id", *per, "token")
         .agg(F.sum(1 - F.col("is_right")).alias("n_left"), F.sum("is_right").alias("n_right"))
     )
-    unseen = weights.where(F.isnull("token")).first()
-    weight = F.when(F.isnotnull("token"), F.coalesce("weight", F.lit(unseen.weight if unseen else 1.0)))
+    occurrences = _with_value(occurrences, weights.where(F.isnull("token")).selectExpr(*per, "weight AS unseen"))
+    weight = F.when(F.isnotnull("token"), F.coalesce("weight", "unseen", F.lit(1.0)))
     left, right = F.col("n_left") * weight, F.col("n_right") * weight
     return (
-        lookup(occurrences, weights.select("token", "weight"), ["token"])
+        lookup(occurrences, weights.select(*per, "token", "weight"), [*per, "token"])
         .groupBy("pair_id")
         .agg(
             F.try_divide(F.sum(left * right), F.sqrt(F.sum(left * left) * F.sum(right * right))).alias("cosine"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -15,20 +16,24 @@ from pyspark.sql import DataFrame
 from leadlink.plans import (
     audits,
     candidates,
+    crm_index,
     diagnostics,
     evaluation,
     inputs,
     locations,
+    model_versions,
     names,
     prediction,
     profiling,
     publishing,
+    releases,
     retraining,
     runs,
     similarity,
     stored_runs,
     text,
     training,
+    triage,
 )
 from leadlink.session import build_session
 from leadlink.settings import CandidateRules
@@ -40,6 +45,10 @@ JOB_MODULES = (
     runs,
     stored_runs,
     retraining,
+    model_versions,
+    releases,
+    crm_index,
+    triage,
     inputs,
     candidates,
     prediction,
@@ -143,4 +152,6 @@ def _how_to_read(hint) -> dict:
 
 
 def _assignments(given: str, value_type: type) -> dict:
-    return {key: value_type(value) for key, value in (assignment.split("=") for assignment in given.split(","))}
+    """A comma starts the next assignment only before ``KEY=``, so a value may hold others."""
+    assignments = (assignment.split("=", 1) for assignment in re.split(r",(?=[\w-]+=)", given))
+    return {key: value_type(value) for key, value in assignments}

@@ -2,7 +2,10 @@
 
 This is a noisy-channel decoder. The channel says what each written character may stand for and at
 what cost, which makes a lattice of readings. The source is a character 4-gram model of the corpus'
-own words. Viterbi decoding picks the cheapest path. Words with no sign of disguise are left alone.
+own words. Viterbi decoding picks the cheapest path.
+
+Any run of blanks and fillers may have been put inside a word. The model weighs all of them at once,
+and the lattice is cut at those that it would not close. Words with only one reading are left alone.
 """
 
 from __future__ import annotations
@@ -23,10 +26,12 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou",
 }
 # What is put between the letters of a word, apart from blanks. The last four are invisible.
-FILLERS = ".-_*~\u00ad\u200b\u200c\u200d"
+FILLERS = ".,-_*~/\u00ad\u200b\u200c\u200d"
 
 # Channel costs, as negative natural logarithms.
 _LOOKALIKE_COST, _FILLER_COST, _DOUBLING_COST, _STRETCH_COST = 1.0, 1.5, 3.0, 0.3
+# A blank beside a piece of several letters is nearly always a true gap.
+_SPLIT_COST = 3.5
 # The model takes symbols for gaps, which are free, so a word without letters would always be read as written.
 # There each symbol that stays costs as much as its reading as a random letter would.
 _BARE_SYMBOL_COST = 4.5
@@ -38,7 +43,9 @@ _REMEMBERED_SPANS, _REMEMBERED_LENGTH = 200_000, 64
 _GAP, _DIGIT, _OTHER_LETTERS, _N_SYMBOLS = 0, 27, 28, 32
 _ORDER = 4
 _N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
-_IS_LETTER, _IS_LOOKALIKE, _IS_FILLER = 1, 2, 4
+# Letters and lookalikes are glyphs. A symbol is a lookalike that is no digit, and no word reaches across a barrier.
+_LETTER, _LOOKALIKE, _SYMBOL, _BLANK, _BARRIER, _REPEAT = (np.uint8(1 << bit) for bit in range(6))
+_SEPARATORS = re.compile(rf"([\s{re.escape(''.join(c for c in FILLERS if c not in LOOKALIKES))}]+)")
 
 
 def _symbol(character: str) -> int:
@@ -48,12 +55,15 @@ def _symbol(character: str) -> int:
     return lower - ord("a") + 1 if lower < 128 else _OTHER_LETTERS + lower % 4
 
 
-_PLANE = [chr(code) for code in range(1 << 16)]
-_SYMBOLS = np.array([_symbol(character) for character in _PLANE], np.uint8)
-_KINDS = np.array(
-    [c.isalpha() * _IS_LETTER + (c in LOOKALIKES) * _IS_LOOKALIKE + (c in FILLERS) * _IS_FILLER for c in _PLANE],
-    np.uint8,
-)
+def _kind(character: str) -> int:
+    if character in LOOKALIKES:
+        return _LOOKALIKE if character.isdigit() else _LOOKALIKE | _SYMBOL
+    if character.isspace():
+        return _BLANK
+    return _LETTER if character.isalpha() else 0 if character in FILLERS else _BARRIER
+
+
+_SYMBOLS, _KINDS = (np.array([of(chr(code)) for code in range(1 << 16)], np.uint8) for of in (_symbol, _kind))
 
 
 class Deobfuscator:
@@ -72,9 +82,9 @@ class Deobfuscator:
     def restore(self, texts: pa.Array) -> list[str | None]:
         """The likeliest reading of each text. Null stays null."""
         originals = texts.to_pylist()
-        joined = "\n".join(text or "" for text in originals)
+        joined = "\0".join(text or "" for text in [*originals, ""])
         bounds = bounds_of([len(text or "") + 1 for text in originals])
-        starts, ends = _suspect_spans(_code_points(joined))
+        starts, ends = self._open_spans(_code_points(joined))
         parts, done_up_to = {}, bounds.tolist()
         for doc, start, end in zip((np.searchsorted(bounds, starts, "right") - 1).tolist(), starts, ends, strict=True):
             parts.setdefault(doc, []).extend([joined[done_up_to[doc] : start], self._reading(joined[start:end])])
@@ -84,12 +94,15 @@ class Deobfuscator:
         return originals
 
     def decode(self, span: str) -> str:
-        """The cheapest path through the lattice of ``span``. A state is the last three symbols of its word."""
+        """The cheapest path through the lattice of ``span``. A state is the last three symbols of its word.
+
+        Of two equally cheap readings of a character, the one that ``lattice`` lists first wins.
+        """
         cost_of, states = self._costs.item, {_GAP: (0.0, None)}
         for choices in [*lattice(span), [(" ", 0.0)]]:
             reached = {}
             for reading, channel_cost in choices:
-                symbol = _symbol(reading)
+                symbol = _symbol(reading[:1])
                 for context, (cost, path) in states.items():
                     cost += channel_cost
                     if reading:
@@ -112,10 +125,52 @@ class Deobfuscator:
         if span in self._decoded:
             return self._decoded[span]
         reading = span if _AMOUNT.fullmatch(span) else self.decode(span)
-        if len(span) <= _REMEMBERED_LENGTH and len(self._decoded) < _REMEMBERED_SPANS:
+        if len(span) <= _REMEMBERED_LENGTH and " " not in span and len(self._decoded) < _REMEMBERED_SPANS:
             self._decoded[span] = reading
         return reading
 
+    def _open_spans(self, codes: np.ndarray) -> tuple[list[int], list[int]]:
+        """The starts and ends of the stretches that need decoding. ``codes`` ends with a barrier."""
+        kinds = _kinds_in_context(codes)
+        limits = np.flatnonzero(np.diff(kinds & (_LETTER | _LOOKALIKE) != 0, prepend=False))
+        if not len(limits):
+            return [], []
+        held = np.bitwise_or.reduceat(kinds, limits)
+        starts, ends, pieces, gaps = limits[::2], limits[1::2], held[::2], held[1:-1:2]
+
+        is_single, has_letter, has_lookalike = ends - starts == 1, pieces & _LETTER != 0, pieces & _LOOKALIKE != 0
+        is_spelled_out = is_single[:-1] & is_single[1:] & (gaps & _BARRIER == 0)
+        is_spelled_out &= _shifted(is_spelled_out, -1) | _shifted(is_spelled_out, 1)
+        # Beside a lookalike the model cannot judge a gap before the piece is decoded.
+        is_doubted = has_lookalike[:-1] | has_lookalike[1:]
+        is_doubted |= self._savings(codes, ends[:-1], starts[1:]) > _SPLIT_COST
+        may_split = (gaps == _BLANK) & has_letter[:-1] & has_letter[1:]
+        is_open = is_spelled_out | (gaps == 0) | (may_split & is_doubted)
+        # After a short piece the context depends on the gap before it, so a gap there is open if that one is.
+        is_judged = is_open | ~may_split | (ends - starts >= _ORDER - 1)[:-1]
+        cuts = np.flatnonzero(~is_open[np.maximum.accumulate(np.arange(len(gaps)) * is_judged)])
+
+        firsts, lasts = np.append(0, cuts + 1), np.append(cuts, len(gaps))
+        held, starts, ends = np.bitwise_or.reduceat(pieces, firsts), starts[firsts], ends[lasts]
+        has_choice = (held & _LETTER != 0) & ((held & (_LOOKALIKE | _REPEAT) != 0) | (lasts > firsts))
+        has_choice |= (held & _SYMBOL != 0) & (ends - starts > 1)
+        return starts[has_choice].tolist(), ends[has_choice].tolist()
+
+    def _savings(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How much closing each of these gaps lowers the model's cost. The word need not end at the next gap."""
+        symbols, closed, in_word = _SYMBOLS.take(codes, mode="clip"), np.zeros(len(starts), np.int32), True
+        for back in range(_ORDER - 1):
+            symbol = symbols.take(starts - 1 - back, mode="wrap") * in_word
+            closed, in_word = closed + symbol * np.int32(_N_SYMBOLS**back), symbol != _GAP
+        savings, kept, in_word = self._costs[closed * _N_SYMBOLS + _GAP], np.zeros_like(closed), True
+        for ahead in range(_ORDER - 1):
+            symbol = symbols.take(ends + ahead, mode="clip")
+            kept, closed = kept * _N_SYMBOLS + symbol, (closed & _N_CONTEXTS - 1) * _N_SYMBOLS + symbol
+            saved = self._costs[kept] - self._costs[closed]
+            savings += saved * (in_word & ((symbol != _GAP) | (saved > 0)))
+            in_word = in_word & (symbol != _GAP)
+        return savings
+
 
 def train_deobfuscator(docs: DataFrame) -> Deobfuscator:
     """Count the character 4-grams of every ``text``. There are at most 32 ** 4, however large the corpus."""
@@ -139,15 +194,28 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
 
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
-    """Per character, what it may have been (possibly nothing) with the channel's cost of that."""
-    is_bare = len(set(span) - {" "}) > 1 and not any(map(str.isalpha, span))
-    for position, character in enumerate(span):
+    """Per glyph or run of separators, what it may have been (possibly nothing) with the channel's cost of that."""
+    parts, is_bare = _SEPARATORS.split(span), len(set(span) - {" "}) > 1 and not any(map(str.isalpha, span))
+    pieces, gaps = parts[::2], parts[1::2]
+    yield from _glyph_choices(pieces[0], is_bare)
+    for number, (gap, before, after) in enumerate(zip(gaps, pieces, pieces[1:], strict=False)):
+        if len(before) == len(after) == 1:
+            # Whoever spells a word out tends to keep to one separator.
+            cost = _STRETCH_COST if number and gap == gaps[number - 1] else _FILLER_COST
+        else:
+            cost = _SPLIT_COST if any(map(str.isspace, gap)) else _FILLER_COST
+        yield [(gap, 0.0), ("", cost)]
+        yield from _glyph_choices(after, is_bare)
+
+
+def _glyph_choices(piece: str, is_bare: bool) -> Iterator[list[tuple[str, float]]]:
+    for position, character in enumerate(piece):
         kept = _BARE_SYMBOL_COST if is_bare and character in LOOKALIKES and not character.isdigit() else 0.0
         choices = [(character, kept), *((letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(character, ""))]
-        if character == " " or character in FILLERS:
+        if character in FILLERS:
             choices.append(("", _FILLER_COST))
-        elif position and character.lower() == span[position - 1].lower():
-            is_stretched = character.lower() * 3 in span[max(position - 2, 0) : position + 2].lower()
+        elif position and character.lower() == piece[position - 1].lower():
+            is_stretched = character.lower() * 3 in piece[max(position - 2, 0) : position + 2].lower()
             choices.append(("", _STRETCH_COST if is_stretched else _DOUBLING_COST))
         yield choices
 
@@ -173,25 +241,10 @@ def _grams(text: str) -> np.ndarray:
     return grams
 
 
-def _suspect_spans(codes: np.ndarray) -> tuple[list[int], list[int]]:
-    """The starts and ends of words with a repeated letter, a symbol, or a digit, filler or blank beside a letter."""
-    kinds = _KINDS.take(codes, mode="clip")
-    is_letter, is_lookalike, is_filler = (kinds & kind != 0 for kind in (_IS_LETTER, _IS_LOOKALIKE, _IS_FILLER))
-    # An exclamation mark at the end of a word is just that.
-    is_mark = codes == ord("!")
-    is_lookalike &= ~is_mark | _shifted((is_letter | is_lookalike) & ~is_mark, 1)
-    is_glyph = is_letter | is_lookalike
-
-    is_alone = is_glyph & ~_shifted(is_glyph, -1) & ~_shifted(is_glyph, 1)
-    between_singles = (codes == ord(" ")) & _shifted(is_alone, -1) & _shifted(is_alone, 1)
-    is_joint = between_singles & (_shifted(between_singles, -2) | _shifted(between_singles, 2))
-    is_joint |= is_filler & _shifted(is_glyph, -1) & _shifted(is_glyph, 1)
-    is_repeat = (codes ^ _shifted(codes, -1)) | 0x20 == 0x20
-    is_sign = (is_lookalike | is_joint) & (_shifted(is_letter, -1) | _shifted(is_letter, 1))
-    is_sign |= is_letter & is_repeat
-    in_word, is_symbol = is_glyph | is_joint, is_lookalike & ((codes < ord("0")) | (codes > ord("9")))
-    is_sign |= is_symbol & (_shifted(in_word, -1) | _shifted(in_word, 1))
-
-    limits = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    ends = np.unique(np.searchsorted(limits, np.flatnonzero(is_sign), side="right"))
-    return limits[ends - 1].tolist(), limits[ends].tolist()
+def _kinds_in_context(codes: np.ndarray) -> np.ndarray:
+    """The kind of each character, with repeated letters marked. An exclamation mark that ends a word is just that."""
+    kinds, marks = _KINDS.take(codes, mode="clip"), np.flatnonzero(codes == ord("!"))
+    kinds[marks[(kinds[marks + 1] & (_LETTER | _LOOKALIKE) == 0) | (codes[marks + 1] == ord("!"))]] = _BARRIER
+    is_repeat = ((codes[1:] ^ codes[:-1]) | 0x20 == 0x20) & (kinds[1:] == _LETTER)
+    kinds[1:] |= is_repeat * _REPEAT
+    return kinds

@@ -42,14 +42,12 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 30_000, max_cues: int = 4_000
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, *, max_examples: int = 30_000) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the cues from those that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The classifier is fitted on at most
-    ``max_examples`` labelled documents, chosen by a hash of their id, and on the ``max_cues`` cues
-    that tell most. These two numbers bound what the fit holds in memory.
+    ``max_examples`` labelled documents, chosen by a hash of their id, which bounds what the fit holds
+    in memory. Every cue that leans to the toxic ones among them takes part.
 
     Null ids and other label values are ignored. A document with both labels is toxic, and equal
     texts are one example. Without toxic examples every score is low.
@@ -69,7 +67,7 @@ def train_toxicity_model(
     examples, n_toxic, n_clean = materialize_measured(
         examples, "examples", F.count_if("toxic"), F.count_if(~F.col("toxic"))
     )
-    cues, log_lifts = _telling_cues(examples, n_toxic, n_clean, max_cues)
+    cues, log_lifts = _telling_cues(examples, n_toxic, n_clean)
 
     def describe(texts: pa.Array) -> dict:
         rows, features, values = _features(texts, cues)
@@ -86,7 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1, which replaces a column of that name.
 
     Only the whole ``text`` is looked at, however long, so repeats score alike and ids may be null.
-    Null and empty texts get the score of a text without cues. No rows give no rows.
+    Null and empty texts get the score of a text without cues. Where two readings of a character are
+    equally likely, the written one counts, or else the first in ``LOOKALIKES``. No rows give no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -133,8 +132,8 @@ def _features(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return tuple(map(np.concatenate, zip(found, length, intercept, strict=True)))
 
 
-def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> tuple[pa.Array, np.ndarray]:
-    """The cues that lean to toxic examples most surely, by a likelihood-ratio test, and the logs of their lifts."""
+def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues that lean to toxic examples, the surest by a likelihood-ratio test first, and their log-lifts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -154,9 +153,9 @@ def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, max_cues: int
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= 2) & (F.col("toxic") * n_clean >= F.col("clean") * n_toxic * _MIN_LIFT))
-        .orderBy((surprise("toxic", n_toxic) + surprise("clean", n_clean)).desc(), "cue")
-        .limit(max_cues)
+        .withColumn("surprise", surprise("toxic", n_toxic) + surprise("clean", n_clean))
         .toArrow()
+        .sort_by([("surprise", "descending"), ("cue", "ascending")])
     )
     lifts = (best["toxic"].to_numpy() / (n_toxic + 1)) / ((best["clean"].to_numpy() + 1) / (n_clean + 1))
     return best["cue"].combine_chunks(), np.log(lifts.clip(min=_MIN_LIFT))
@@ -171,12 +170,14 @@ def _fit(examples: pa.Table, log_lifts: np.ndarray) -> np.ndarray:
     is_toxic, features, values = (examples[name].combine_chunks() for name in ("toxic", "features", "values"))
     labels, columns = is_toxic.to_numpy(zero_copy_only=False), features.flatten().to_numpy()
     order, cuts = np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns, minlength=n_cues + 2))[:-1]
-    rows_of = np.split(pc.list_parent_indices(features).to_numpy()[order], cuts)
-    values_of = np.split((values.flatten().to_numpy() * scales[columns])[order], cuts)
+    all_rows, all_cells = pc.list_parent_indices(features).to_numpy(), values.flatten().to_numpy() * scales[columns]
+    rows_of, values_of = np.split(all_rows[order], cuts), np.split(all_cells[order], cuts)
 
     weights, logits = np.zeros(n_cues + 2), np.zeros(len(labels))
-    for sweep in range(_SWEEPS):
-        for feature in [-1, *(np.flatnonzero(weights[:-1]) if sweep % 5 else range(n_cues + 1))]:
+    for _ in range(_SWEEPS):
+        # A weight leaves zero only if its slope outweighs the penalty, so most cues need no visit.
+        slopes = np.bincount(columns, all_cells * (_sigmoid(logits) - labels)[all_rows], n_cues + 2)
+        for feature in [-1, *np.flatnonzero(((weights > 0) | (slopes < -_L1_PENALTY))[:-1])]:
             rows, cells, weight = rows_of[feature], values_of[feature], weights[feature]
             chances = _sigmoid(logits[rows])
             slope, curvature = cells @ (chances - labels[rows]), cells**2 @ (chances * (1 - chances))

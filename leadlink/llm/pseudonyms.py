@@ -10,170 +10,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlink.functions.columns import let
 from leadlink.llm.batches import other_columns
+from leadlink.llm.personal_data import FORMATS, WORD_CHARACTER, Day, Format, place_of
 
 _FEISTEL_STEPS = 10
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-# The 73,049 days of these two centuries, as a product.
-_DAY_RADICES = 17, 4297
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_WORD_CHARACTER = r"[\p{L}\p{N}]"
-
-
-@dataclass(frozen=True)
-class Format:
-    """A kind of value. The matches of ``field`` in it are single letters or digits, each of which keeps its class."""
-
-    kind: str
-    pattern: str
-    field: str = r"\d"
-
-    def is_valid(self, value: Column) -> Column:
-        in_range = F.forall(self.places(value), lambda place: place["value"].between(0, place["radix"] - 1))
-        return in_range & (self.with_check_digits(value) == value)
-
-    def places(self, value: Column) -> Column:
-        return F.transform(_matches(value, self.field), lambda field, index: self.read(field, index))
-
-    def rewritten(self, value: Column, numbers: Column) -> Column:
-        fields = F.transform(_matches(value, self.field), lambda field, index: self.write(field, index, numbers[index]))
-        return let(_replace_matches(value, self.field, fields), self.with_check_digits)
-
-    def read(self, field: Column, index: Column) -> Column:
-        return _place(F.ascii(field) - _first_of_class(field), F.when(field <= "9", 10).otherwise(26))
-
-    def write(self, field: Column, index: Column, number: Column) -> Column:
-        return F.char(_first_of_class(field) + number)
-
-    def with_check_digits(self, value: Column) -> Column:
-        return value
-
-
-class Card(Format):
-    """The last digit is the Luhn check of the others."""
-
-    def with_check_digits(self, value: Column) -> Column:
-        body = F.left(value, F.length(value) - 1)
-        terms = F.transform(
-            F.reverse(_matches(body, r"\d")),
-            lambda digit, index: F.when(index % 2 == 0, F.translate(digit, "123456789", "246813579")).otherwise(digit),
-        )
-        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term.cast("int"))
-        return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
-
-
-class Iban(Format):
-    """The third and fourth character check the others, modulo 97."""
-
-    def with_check_digits(self, value: Column) -> Column:
-        def step(rest: Column, character: Column) -> Column:
-            return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-        country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
-        remainder = F.aggregate(_matches(F.concat(account, country, F.lit("00")), r"\w"), F.lit(0), step)
-        return F.concat(country, F.format_string("%02d", 98 - remainder), account)
-
-
-class Numbers(Format):
-    """The fields are numbers that keep their width and stay within their limits."""
-
-    def limits(self, field: Column, index: Column) -> tuple[Column, Column]:
-        raise NotImplementedError
-
-    def read(self, field: Column, index: Column) -> Column:
-        lowest, highest = self.limits(field, index)
-        return _place(field.cast("int") - lowest, highest - lowest + 1)
-
-    def write(self, field: Column, index: Column, number: Column) -> Column:
-        return F.lpad((self.limits(field, index)[0] + number).cast("string"), F.length(field), "0")
-
-
-class NorthAmericanPhone(Numbers):
-    """Neither the area code nor the exchange starts with 0 or 1."""
-
-    def limits(self, field: Column, index: Column) -> tuple[Column, Column]:
-        return F.when(index.isin(0, 3), 2).otherwise(0), F.lit(9)
-
-
-class UnassignablePhone(Numbers):
-    """A +1 number whose area code or exchange starts with 0 or 1. So does its pseudonym, which no other number gets."""
-
-    def limits(self, field: Column, index: Column) -> tuple[Column, Column]:
-        is_first = index.isin(0, 3)
-        return F.when(is_first & (field > "1"), 2).otherwise(0), F.when(is_first & (field <= "1"), 1).otherwise(9)
-
-
-class IpAddress(Numbers):
-    def limits(self, field: Column, index: Column) -> tuple[Column, Column]:
-        return tuple(F.element_at(F.lit(by_width), F.length(field)) for by_width in ([0, 10, 100], [9, 99, 255]))
-
-
-class SocialSecurityNumber(Numbers):
-    """No part is zero, and the area is below 900 and not 666. Area 899 takes the place that 666 leaves."""
-
-    def limits(self, field: Column, index: Column) -> tuple[Column, Column]:
-        return F.lit(1), F.lit([898, 99, 9999])[index]
-
-    def read(self, field: Column, index: Column) -> Column:
-        return super().read(self._swapped(field), index)
-
-    def write(self, field: Column, index: Column, number: Column) -> Column:
-        return self._swapped(super().write(field, index, number))
-
-    @staticmethod
-    def _swapped(field: Column) -> Column:
-        return F.when(field == "666", "899").when(field == "899", "666").otherwise(field)
-
-
-@dataclass(frozen=True)
-class Day:
-    """A real day from 1900 to 2099, written as Spark's datetime pattern ``layout`` says."""
-
-    layout: str
-    pattern: str
-    kind: str = "date"
-
-    def is_valid(self, value: Column) -> Column:
-        return F.try_to_date(value, self.layout).between(_FIRST_DAY, _LAST_DAY)
-
-    def places(self, value: Column) -> Column:
-        day, (high, low) = F.datediff(F.try_to_date(value, self.layout), F.lit(_FIRST_DAY)), _DAY_RADICES
-        return F.array(_place(F.floor(day / low), F.lit(high)), _place(day % low, F.lit(low)))
-
-    def rewritten(self, value: Column, numbers: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), numbers[0] * _DAY_RADICES[1] + numbers[1])
-        # Unlike date_format this does not pass through the session's time zone, in which a day may be missing.
-        return F.to_csv(F.struct(day), {"dateFormat": self.layout, "sep": "|"})
-
-
-# Earlier formats win where two start at the same character. Networks, countries and top-level domains are kept.
-FORMATS = (
-    Format(
-        "email",
-        _WORD_CHARACTER + r"[\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-        r"[0-9A-Za-z](?=.*\.)",
-    ),
-    Iban("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", r"(?<=.{4})\w"),
-    Card("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", r"(?<=.)\d(?=.)"),
-    NorthAmericanPhone("phone", r"\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?<!\+)\d"),
-    UnassignablePhone("phone", r"\+1\d{10}|\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"(?<!\+)\d"),
-    Format("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", r"(?<=.{3})\d"),
-    SocialSecurityNumber("ssn", r"\d{3}-\d{2}-\d{4}", r"\d+"),
-    IpAddress("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d++(?!@))", r"\d+"),
-    Day("yyyy-MM-dd", r"\d{4}-\d{2}-\d{2}"),
-    Day("yyyy/MM/dd", r"\d{4}/\d{2}/\d{2}"),
-    Day("dd.MM.yyyy", r"\d{2}\.\d{2}\.\d{4}"),
-    Day("MM/dd/yyyy", r"\d{2}/\d{2}/\d{4}"),
-    Day("MMMM d, yyyy", _MONTH + r" [1-9]\d?, \d{4}"),
-    Day("d MMMM yyyy", r"[1-9]\d? " + _MONTH + r" \d{4}"),
-)
+_END = rf"(?=T\d\d:|(?!{WORD_CHARACTER}))"
+# No format's match is this much longer than that of an earlier format at the same start.
+_LOOKAHEAD = 64
 
 
 def pseudonymize(
@@ -182,26 +30,29 @@ def pseudonymize(
     """``docs`` with pseudonyms in ``text``, and with ``n_replaced`` and ``kinds``, replacing columns of these names.
 
     Cards, IBANs, phone and social security numbers, IPv4 and e-mail addresses and dates are replaced
-    by valid values of the same format. A value that fails validation, or is part of a longer word,
-    stays. Spellings of one value get spellings of one pseudonym. ``undo`` restores the originals.
+    by valid values of the same format. Every format is tried at the start of every word, so a failed
+    check hides no shorter or later value. Of valid values that overlap, the first counts. What fails
+    validation, or is part of a longer word, stays. Spellings of one value get spellings of one pseudonym.
     Phone numbers marked +1 are replaced even if their area code or exchange cannot exist, by others of that sort.
 
+    ``undo`` restores the originals. It may add leading zeros to a date, and it misreads a pseudonym
+    that happens to form a valid value with the digits before it.
+
     A digest of ``key`` is part of the query plan, so guard plans and event logs like the key. As under
-    any permutation, one value of each format is expected to be its own pseudonym.
+    any permutation, about one value of each format is expected to be its own pseudonym.
 
     Null and empty texts stay as they are with nothing replaced, and long ones are searched whole.
     Rows are independent, so repeats and null ids need no care. No rows give no rows.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    secret = hashlib.sha256(key.encode()).hexdigest()
-    any_format = "|".join(form.pattern for form in formats)
-    pattern = rf"(?<!{_WORD_CHARACTER})(?:{any_format})(?=T\d\d:|(?!{_WORD_CHARACTER}))"
+    secret, text = hashlib.sha256(key.encode()).hexdigest(), F.col("text")
+    any_format = "|".join(dict.fromkeys(form.pattern for form in formats))
+    # This matches, without taking any text, wherever a value may start, and once at the very beginning.
+    starts = rf"(?<!{WORD_CHARACTER})(?=((?:{any_format}){_END}(?s:.{{0,{_LOOKAHEAD}}})))|\A"
 
-    def identified(value: Column) -> Column:
-        fits = (F.when(value.rlike(f"^(?:{form.pattern})$"), form.is_valid(value)) for form in formats)
-        number = F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits)))
-        return F.struct(value.alias("value"), number.alias("format"))
+    def first_valid(ahead: Column) -> Column:
+        return F.coalesce(*(_reading(ahead, form, number) for number, form in enumerate(formats)))
 
     def by_format(found: Column, result: Callable[[Format | Day], Column]) -> Column:
         return F.coalesce(*(F.when(found["format"] == number, result(form)) for number, form in enumerate(formats)))
@@ -213,23 +64,57 @@ def pseudonymize(
         value, tweak = found["value"], F.concat(F.lit(secret), kind_of(found))
         numbers = _feistel(by_format(found, lambda form: form.places(value)), tweak, undo)
         rewritten = let(numbers, lambda permuted: by_format(found, lambda form: form.rewritten(value, permuted)))
-        return F.when(found["format"].isNull(), value).otherwise(rewritten)
+        return F.when(found.isNotNull(), rewritten)
+
+    def replaced(pieces: Column) -> Column:
+        written = F.transform(pieces, lambda piece: F.concat_ws("", pseudonym(piece["found"]), piece["rest"]))
+        return _outcome(F.array_join(written, ""), F.array_compact(F.transform(pieces["found"], kind_of)))
 
     def outcome(found: Column) -> Column:
-        kinds = F.array_compact(F.transform(found, kind_of))
-        rewritten = _replace_matches(F.col("text"), pattern, F.transform(found, pseudonym))
-        return F.struct(
-            F.when(F.size(kinds) > 0, rewritten).otherwise(F.col("text")).alias("text"),
-            F.size(kinds).cast("long").alias("n_replaced"),
-            F.array_sort(F.array_distinct(kinds)).alias("kinds"),
-        )
+        changed = let(let(F.split(text, starts), lambda pieces: _without_overlaps(pieces, found)), replaced)
+        return F.when(F.exists(found, F.isnotnull), changed).otherwise(_outcome(text, F.array().cast("array<string>")))
 
     # Every format holds a digit or an at sign, which is much cheaper to look for.
-    candidates = F.when(F.col("text").rlike("[0-9@]"), _matches(F.col("text"), pattern)).otherwise(F.array())
-    outcomes = F.transform(F.array(F.transform(candidates, identified)), outcome)
+    candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(starts))).otherwise(F.array())
+    outcomes = F.transform(F.array(F.transform(candidates, first_valid)), outcome)
     return docs.select(*other_columns(docs, ["text", "n_replaced", "kinds"]), F.inline_outer(outcomes))
 
 
+def _reading(ahead: Column, form: Format | Day, number: int) -> Column:
+    """The valid value of this format that ``ahead`` starts with, and ``number``. Null if there is none."""
+
+    def checked(value: Column) -> Column:
+        found = F.struct(value.alias("value"), F.lit(number).alias("format"))
+        return F.when(value != "", F.when(form.is_valid(value), found))
+
+    return let(F.regexp_extract(ahead, f"^(?:{form.pattern}){_END}", 0), checked)
+
+
+def _without_overlaps(pieces: Column, found: Column) -> Column:
+    """Per piece of a text: what is ``found`` at its start, unless an earlier value covers that, and the ``rest``."""
+
+    def reach(covered: Column, piece: Column) -> Column:
+        return F.when((covered == 0) & piece["found"].isNotNull(), F.length(piece["found"]["value"])).otherwise(covered)
+
+    def step(state: Column, piece: Column) -> Column:
+        covered = F.greatest(reach(state["covered"], piece) - F.length(piece["text"]), F.lit(0))
+        # Each step copies the list so far, which is far cheaper for a string than for an array.
+        return F.struct(covered.alias("covered"), F.concat_ws(" ", state["listed"], state["covered"]).alias("listed"))
+
+    def cut(piece: Column, covered: Column) -> Column:
+        rest = F.substr(piece["text"], reach(covered, piece) + 1)
+        return F.struct(F.when(covered == 0, piece["found"]).alias("found"), rest.alias("rest"))
+
+    pieces = F.zip_with(pieces, found, lambda text, own: F.struct(text.alias("text"), own.alias("found")))
+    walked = F.aggregate(pieces, F.expr("named_struct('covered', 0, 'listed', CAST(NULL AS string))"), step)
+    return F.zip_with(pieces, F.split(walked["listed"], " ").cast("array<int>"), cut)
+
+
+def _outcome(text: Column, kinds: Column) -> Column:
+    n_replaced, kinds = F.size(kinds).cast("long"), F.array_sort(F.array_distinct(kinds))
+    return F.struct(text.alias("text"), n_replaced.alias("n_replaced"), kinds.alias("kinds"))
+
+
 def _feistel(places: Column, tweak: Column, undo: bool) -> Column:
     """The permuted values. Even and odd places are the halves; each in turn is shifted by the other's hash."""
 
@@ -239,26 +124,9 @@ def _feistel(places: Column, tweak: Column, undo: bool) -> Column:
 
         def shifted(digest: Column, place: Column, index: Column) -> Column:
             shift = F.pmod(F.xxhash64(digest, index), place["radix"]) * (-1 if undo else 1)
-            moved = _place(F.pmod(place["value"] + shift, place["radix"]), place["radix"])
+            moved = place_of(F.pmod(place["value"] + shift, place["radix"]), place["radix"])
             return F.when((index + number) % 2 == 0, moved).otherwise(place)
 
         return let(digest, lambda once: F.transform(state, lambda place, index: shifted(once, place, index)))
 
     return F.aggregate(F.lit(sorted(range(_FEISTEL_STEPS), reverse=undo)), places, step)["value"]
-
-
-def _place(value: Column, radix: Column) -> Column:
-    return F.struct(value.cast("int").alias("value"), radix.cast("int").alias("radix"))
-
-
-def _first_of_class(character: Column) -> Column:
-    return F.when(character <= "9", ord("0")).when(character <= "Z", ord("A")).otherwise(ord("a"))
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
-def _replace_matches(text: Column, pattern: str, replacements: Column) -> Column:
-    parts = F.zip_with(F.split(text, pattern), replacements, lambda kept, new: F.concat_ws("", kept, new))
-    return F.array_join(parts, "")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import ipaddress
+import random
 import re
 from datetime import date, datetime, timedelta
 
 import pytest
+import xxhash
 
 from leadlink.llm.pseudonyms import pseudonymize
 from leadlink.llm.queries import PSEUDONYM_KEY_SETTING, pseudonymized_documents, read_table
@@ -40,6 +43,7 @@ VALUES = {
     "Ana.55@mail9.example.com": ("email", re.compile(r".*\.com").fullmatch),
     "2024-02-29": ("date", date.fromisoformat),
     "29.02.2024": ("date", lambda value: datetime.strptime(value, "%d.%m.%Y")),
+    "25/12/1999": ("date", lambda value: datetime.strptime(value, "%d/%m/%Y").day > 12),
 }
 
 
@@ -76,6 +80,79 @@ def test_spellings_of_one_value_stay_linked(spark):
     assert datetime.fromisoformat(day) == datetime.strptime(long_day, "%B %d, %Y")
 
 
+def test_a_value_gets_one_pseudonym_whatever_surrounds_it(spark):
+    surroundings = {
+        "ES91 2100 0418 4502 0005 1332": ["{} BIC CAIXESBB", "AB12 {} 2024"],
+        "AT611904300234573201": ["{} EUR 50"],
+        "4111 1111 1111 1111": ["order 2024 {}", "order 2028 {}", "4000 {} 1225", "{0} {0} {0}"],
+        "4111111111111111": ["卡号{}です"],
+        "+44 20 7946 0958": ["{} 24 hours", "{}-7"],
+        "+351 21 123 4567": ["{} 9 to 5"],
+        "ana@example.com": ["邮箱{}谢谢"],
+        "25/12/1999": ["1 {} 2"],
+        "9.3.1987": ["born {}."],
+    }
+    alone = dict(zip(surroundings, replace(spark, surroundings), strict=True))
+    assert all(value != pseudonym for value, pseudonym in alone.items())
+    cases = [(around, value) for value, all_around in surroundings.items() for around in all_around]
+    replaced = replace(spark, [around.format(value) for around, value in cases])
+    assert replaced == [around.format(alone[value]) for around, value in cases]
+
+
+def test_day_first_dates_and_trunk_zeros_stay_linked(spark):
+    layouts = ["%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y"]
+    *days, phone, with_zero = replace(
+        spark, ["1999-03-25", "25/03/1999", "3/25/1999", "25.3.1999", "+44 20 7946 0958", "+44 (0)20 7946 0958"]
+    )
+    assert len(set(map(datetime.strptime, days, layouts))) == 1
+    assert with_zero == phone.replace("+44 ", "+44 (0)")
+
+
+def plain_feistel(kind: str, digits: list[int]) -> list[int]:
+    tweak = hashlib.sha256(KEY.encode()).hexdigest() + kind
+    for step in range(10):
+        digest = hashlib.sha256(f"{tweak}|{step}|{[10] * len(digits)}|{digits[1 - step % 2 :: 2]}".encode()).hexdigest()
+        for at in range(step % 2, len(digits), 2):
+            shift = xxhash.xxh64_digest(at.to_bytes(4, "little"), xxhash.xxh64_intdigest(digest.encode(), 42))
+            digits[at] = (digits[at] + int.from_bytes(shift, signed=True)) % 10
+    return digits
+
+
+def plain_pseudonym(value: str) -> str | None:
+    """That of a card that starts with 4 or 5, or of an Austrian or Spanish IBAN, written without blanks."""
+
+    def permuted(kind: str, digits: str) -> str:
+        return "".join(map(str, plain_feistel(kind, list(map(int, digits)))))
+
+    if re.fullmatch(r"[45]\d{15}", value) and passes_luhn(value):
+        body = value[0] + permuted("card", value[1:-1])
+        return next(filter(passes_luhn, (f"{body}{check}" for check in range(10))))
+    if re.fullmatch(r"AT\d{18}|ES\d{22}", value) and passes_mod_97(value):
+        account = permuted("iban", value[4:])
+        return next(filter(passes_mod_97, (f"{value[:2]}{check:02}{account}" for check in range(2, 99))))
+    return None
+
+
+def test_runs_of_digit_groups_equal_a_plain_scan(spark):
+    chance, texts, expected = random.Random(10), [], []
+    ibans = "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332"
+    for _ in range(300):
+        parts = [chance.choice([*ibans, "and", *[str(chance.randrange(4000, 6000))] * 20]) for _ in range(25)]
+        groups, written = " ".join(parts).split(), []
+        texts.append(" ".join(groups))
+        while groups:
+            found = next(filter(None, (plain_pseudonym("".join(groups[:size])) for size in (4, 5, 6))), groups[0])
+            written += (own := re.findall(".{1,4}", found))
+            groups = groups[len(own) :]
+        expected.append(" ".join(written))
+    assert replace(spark, texts) == expected
+
+
+def test_a_text_full_of_values_is_replaced_whole(spark):
+    alone, crowded = replace(spark, ["192.0.2.44, ", "192.0.2.44, " * 20_000])
+    assert crowded == alone * 20_000
+
+
 def test_unassignable_phone_numbers_are_permuted_among_themselves(spark):
     def starts_low(number: str) -> list[bool]:
         return [re.findall(r"\d", number)[place] in "01" for place in (1, 4)]

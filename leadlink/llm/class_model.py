@@ -2,7 +2,7 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | class of word)
 
-Every word that occurs at least ten times is clustered on its own. Rarer and unseen ones are clustered
+Every word that reaches a least count is clustered on its own. Rarer and unseen ones are clustered
 in pools of words with like endings. A word or a pool is a *unit*. Every word keeps its own emission count.
 """
 
@@ -31,8 +31,7 @@ from leadlink.session import materialize, materialize_measured, release
 SMOOTHING = 0.5
 
 _END = 0
-_ENDING_LENGTH, _N_POOLS = 3, 2048
-_MIN_CLUSTERED_COUNT = 10
+_ENDING_LENGTH = 3
 _TEXT_BYTES_AT_ONCE = 6 << 20
 
 
@@ -42,11 +41,12 @@ class Lexicon(NamedTuple):
     words: pa.Array
     counts: np.ndarray
     n_clustered: int
+    n_pools: int
 
     @property
     def n_units(self) -> int:
         """The units known here. Clustered words that are not listed have the numbers from this one up."""
-        return 1 + _N_POOLS + self.n_clustered
+        return 1 + self.n_pools + self.n_clustered
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit and the count of each distinct word. A word that is not listed here gets its pool and 0."""
@@ -54,8 +54,8 @@ class Lexicon(NamedTuple):
         places = np.full(len(vocabulary), len(self.words))
         places[found_as[found_as >= 0]] = np.flatnonzero(found_as >= 0)
         endings = pc.utf8_slice_codeunits(vocabulary, -_ENDING_LENGTH).dictionary_encode()
-        pools = (hashes_of(endings.dictionary) % _N_POOLS).astype(np.int64)[endings.indices.to_numpy()]
-        return 1 + np.where(places < self.n_clustered, _N_POOLS + places, pools), np.append(self.counts, 0)[places]
+        pools = (hashes_of(endings.dictionary) % self.n_pools).astype(np.int64)[endings.indices.to_numpy()]
+        return 1 + np.where(places < self.n_clustered, self.n_pools + places, pools), np.append(self.counts, 0)[places]
 
 
 class ClassModel(NamedTuple):
@@ -81,12 +81,16 @@ def train_class_model(
     docs: DataFrame,
     *,
     n_classes: int = 64,
-    max_sweeps: int = 6,
+    min_count: int = 10,
+    n_pools: int = 2048,
+    min_gain: float = 2e-3,
     listed_words: int = 1 << 18,
 ) -> ClassModel:
     """Count all words and bigrams of every ``text`` and cluster them into ``n_classes`` (at least 2).
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
+    Words that occur less than ``min_count`` times share ``n_pools`` units. The exchange runs until a sweep
+    gains less than ``min_gain`` nats per token, and of equally good classes a unit takes the first.
     The counts and classes of up to ``listed_words`` are broadcast and the others joined, which gives
     the same model and the same scores.
 
@@ -96,23 +100,23 @@ def train_class_model(
     word_counts = count_words(texts, split_words)
     listed = commonest_words(word_counts, listed_words)
     counts = listed["n"].to_numpy()
-    lexicon = Lexicon(listed["word"].combine_chunks(), counts, int(np.count_nonzero(counts >= _MIN_CLUSTERED_COUNT)))
+    lexicon = Lexicon(listed["word"].combine_chunks(), counts, int(np.count_nonzero(counts >= min_count)), n_pools)
     shared, is_listed = share(spark, lexicon), F.col("unit") < lexicon.n_units
 
-    units, n_clustered = materialize_measured(_number_words(word_counts), "units", F.count("*"))
-    chunks, n_units = _encode(texts, shared), 1 + _N_POOLS + n_clustered
+    units, n_clustered = materialize_measured(_number_words(word_counts, min_count, n_pools), "units", F.count("*"))
+    chunks, n_units = _encode(texts, shared), 1 + n_pools + n_clustered
     pieces = _count_bigrams(_join_unlisted(chunks, units.where(~is_listed), "unit"), n_units)
-    clustering = cluster_units(pieces, n_units, n_classes, max_sweeps)
+    clustering = cluster_units(pieces, n_units, n_classes, min_gain)
     classes, transitions = clustering.by_unit(), clustering.transitions
     word_classes = materialize(units.join(classes, "unit"), "word_classes")
     class_of = classes.where(is_listed).toArrow().sort_by("unit")["class"].to_numpy()
     release(chunks, units, clustering.blocks)
 
     n_texts = int(transitions[_END].sum())
-    unit_counts, unit_words = _pool_sizes(word_counts)
+    unit_counts, unit_words = _pool_sizes(word_counts, min_count, n_pools)
     unit_counts[_END] = n_texts
     # The end and each pool's unknown word are smoothed like the words that were seen.
-    masses = np.bincount(class_of[: 1 + _N_POOLS], unit_counts + SMOOTHING * (unit_words + 1), n_classes)
+    masses = np.bincount(class_of[: 1 + n_pools], unit_counts + SMOOTHING * (unit_words + 1), n_classes)
     for number, mass in word_classes.groupBy("class").agg(F.sum("n") + SMOOTHING * F.count("*")).collect():
         masses[number] += mass
     # Transitions are smoothed with as many imagined tokens as there are classes, shared out by mass.
@@ -184,11 +188,11 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _number_words(word_counts: DataFrame) -> DataFrame:
+def _number_words(word_counts: DataFrame, min_count: int, n_pools: int) -> DataFrame:
     """The ``unit`` of every word that is common enough. Those that a lexicon can list come first, in its order."""
-    common = word_counts.where(F.col("n") >= _MIN_CLUSTERED_COUNT)
+    common = word_counts.where(F.col("n") >= min_count)
     order = [F.octet_length("word") > MAX_LISTED_WORD_BYTES, F.desc("n"), "word"]
-    return running_total(common, [], order, F.lit(1), "unit").withColumn("unit", F.col("unit") + _N_POOLS)
+    return running_total(common, [], order, F.lit(1), "unit").withColumn("unit", F.col("unit") + n_pools)
 
 
 def _encode(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
@@ -233,11 +237,11 @@ def _count_bigrams(chunks: DataFrame, n_units: int) -> DataFrame:
     return map_batches(chunks, lambda batches: bigram_pieces(sequences(batches), n_units), PIECE_SCHEMA)
 
 
-def _pool_sizes(word_counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _pool_sizes(word_counts: DataFrame, min_count: int, n_pools: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens and the distinct words of each pool, by its unit."""
-    rare = word_counts.where(F.col("n") < _MIN_CLUSTERED_COUNT)
-    empty = Lexicon(pa.array([], pa.string()), np.zeros(0, np.int64), 0)
+    rare = word_counts.where(F.col("n") < min_count)
+    empty = Lexicon(pa.array([], pa.string()), np.zeros(0, np.int64), 0, n_pools)
     units = annotate(rare, lambda words: {"unit": empty.look_up(words)[0]}, "unit long", "word")
     sizes = units.groupBy("unit").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).toArrow()
     unit = sizes["unit"].to_numpy()
-    return tuple(np.bincount(unit, sizes[name].to_numpy(), 1 + _N_POOLS) for name in ("tokens", "words"))
+    return tuple(np.bincount(unit, sizes[name].to_numpy(), 1 + n_pools) for name in ("tokens", "words"))

@@ -5,10 +5,15 @@ bigram counts a table of tiles, each between a block and a block of neighbours.
 tiles are summed by unit and class of the neighbour. With the neighbours' classes frozen, a task then
 exchanges each unit of a block into the class where it raises the likelihood of the class bigram
 model most. Blocks share only the class-by-class totals, so there may be any number of units.
+
+The commonest units share the first block, because heavy units that move without seeing each other
+make the likelihood swing. That block's bigrams are spread over many tasks and added up in a tree, so
+the task that exchanges it reads a few sums of fixed size, however large the corpus is.
 """
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
@@ -27,13 +32,12 @@ from leadlink.session import materialize, release
 # A cell is numbered by neighbour, side and place in the block. ``gaps`` holds the steps between the cells in use.
 PIECE_SCHEMA = "block long, gaps binary, counts binary"
 
-# Sweeps stop once one gains less than this many nats per token.
-_MIN_GAIN = 2e-3
 _BLOCK_UNITS = 1 << 14
 _CELLS_AT_ONCE = 1 << 20
 # Light units move together between two updates of the totals: up to so many, with this share of a mean class.
 _GROUP_UNITS, _GROUP_SHARE = 256, 1 / 64
 _CLASSES_SCHEMA = "block long, classes binary"
+_SUMS_SCHEMA = f"{_CLASSES_SCHEMA}, gaps binary, counts binary"
 _HEADER = "<qb"
 
 
@@ -74,18 +78,31 @@ def bigram_pieces(sequences: Iterable[np.ndarray], n_units: int) -> Iterator[pa.
         yield pa.record_batch(_cut(cells, counts, block_cells, "block"))
 
 
-def cluster_units(pieces: DataFrame, n_units: int, n_classes: int, max_sweeps: int) -> Clustering:
-    """Cluster the units of a table of ``bigram_pieces``. Unit 0 stays alone in class 0."""
+def cluster_units(
+    pieces: DataFrame, n_units: int, n_classes: int, min_gain: float, *, sums_per_task: int = 8
+) -> Clustering:
+    """Cluster the units of a table of ``bigram_pieces``. Unit 0 stays alone in class 0.
+
+    Sweeps go on until one gains less than ``min_gain`` nats per token. A block's partial sums are added
+    in as many levels as it takes to give no task much more than ``sums_per_task``, which changes no result.
+    """
+    if min_gain <= 0 or min(n_classes, sums_per_task) < 2:
+        raise ValueError("the least gain must be positive, and there must be at least 2 classes and sums per task")
     tiles = materialize(_tiles(pieces), "bigrams")
-    blocks, tried = _first_classes(pieces.sparkSession, n_units, n_classes), []
+    blocks, earlier = _first_classes(pieces.sparkSession, n_units, n_classes), None
     while True:
         contexts = materialize(_class_contexts(tiles, blocks, n_classes), "contexts")
-        tried.append(Clustering(blocks, _transitions(contexts, n_classes)))
-        if len(tried) > max_sweeps or (len(tried) > 1 and tried[-1].likelihood - tried[-2].likelihood < _MIN_GAIN):
-            best = max(tried, key=lambda clustering: clustering.likelihood)
-            release(tiles, contexts, *(other.blocks for other in tried if other is not best))
-            return best
-        blocks = materialize(_sweep(contexts, tried[-1].transitions), "classes")
+        current = Clustering(blocks, _transitions(contexts, n_classes))
+        if earlier:
+            worse, better = sorted([current, earlier], key=lambda clustering: clustering.likelihood)
+            release(worse.blocks)
+            if current.likelihood - earlier.likelihood < min_gain:
+                release(tiles, contexts)
+                return better
+        sums, shares = contexts.drop("transitions"), contexts.groupBy("block").count().groupBy().max("count").first()[0]
+        while (shares := math.ceil((shares or 0) / sums_per_task)) > 1:
+            sums = _added_in_shares(sums, shares, n_classes)
+        blocks, earlier = materialize(_sweep(sums, current.transitions), "classes"), current
         release(contexts)
 
 
@@ -153,7 +170,7 @@ def _class_contexts(tiles: DataFrame, blocks: DataFrame, n_classes: int) -> Data
 
     tiles = join_small(tiles, blocks.toDF("neighbours", "neighbour_classes"), ["neighbours"], "inner")
     tiles = join_small(tiles, blocks, ["block"], "inner")
-    return map_batches(tiles, add_up, f"{_CLASSES_SCHEMA}, gaps binary, counts binary, transitions array<long>")
+    return map_batches(tiles, add_up, f"{_SUMS_SCHEMA}, transitions array<long>")
 
 
 def _transitions(contexts: DataFrame, n_classes: int) -> np.ndarray:
@@ -163,24 +180,46 @@ def _transitions(contexts: DataFrame, n_classes: int) -> np.ndarray:
     return transitions.reshape(n_classes, n_classes)
 
 
-def _sweep(contexts: DataFrame, transitions: np.ndarray) -> DataFrame:
+def _added_in_shares(sums: DataFrame, shares: int, n_classes: int) -> DataFrame:
+    """The same totals in at most ``shares`` partial sums per block."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, class_of, contexts in _block_totals(batches, n_classes):
+            cells = np.flatnonzero(contexts)
+            packed = _write_cells(cells, contexts.ravel()[cells])
+            yield pa.RecordBatch.from_pylist([{"block": block, "classes": pack(class_of), **packed}])
+
+    dealt = sums.repartition("block", F.pmod(F.xxhash64("gaps", "counts"), F.lit(shares)))
+    return map_batches(dealt.sortWithinPartitions("block"), add_up, _SUMS_SCHEMA)
+
+
+def _sweep(sums: DataFrame, transitions: np.ndarray) -> DataFrame:
     """The classes of each block after every unit has had its turn."""
-    totals = share(contexts.sparkSession, np.hstack([transitions, transitions.T]))
+    totals = share(sums.sparkSession, np.hstack([transitions, transitions.T]))
 
-    def exchange(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (block, classes), rows in groupby(_rows(batches), itemgetter("block", "classes")):
-            class_of = unpack(classes)
-            summed = np.zeros(len(class_of) * totals.value.shape[1], np.int64)
-            for cells, counts in map(_read_cells, rows):
-                summed[cells] += counts
-            class_of = _exchange(class_of, summed.reshape(len(class_of), -1), totals.value)
-            yield pa.record_batch({"block": [block], "classes": [pack(class_of)]})
+    def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, class_of, contexts in _block_totals(batches, len(totals.value)):
+            yield pa.record_batch({"block": [block], "classes": [pack(exchange(class_of, contexts, totals.value))]})
+
+    return map_batches(sums.repartition("block").sortWithinPartitions("block"), sweep, _CLASSES_SCHEMA)
+
+
+def _block_totals(batches: Iterable[pa.RecordBatch], n_classes: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """From partial sums that are sorted by block: each block, its classes and its units' contexts."""
+    for (block, classes), rows in groupby(_rows(batches), itemgetter("block", "classes")):
+        class_of = unpack(classes)
+        summed = np.zeros(len(class_of) * 2 * n_classes, np.int64)
+        for cells, counts in map(_read_cells, rows):
+            summed[cells] += counts
+        yield block, class_of, summed.reshape(len(class_of), -1)
 
-    by_block = contexts.drop("transitions").repartition("block").sortWithinPartitions("block")
-    return map_batches(by_block, exchange, _CLASSES_SCHEMA)
 
+def exchange(class_of: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The classes of some units after each, the heaviest first, has moved to where it raises the likelihood most.
 
-def _exchange(class_of: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    ``contexts`` counts per unit how often each class follows it, then how often each precedes it.
+    ``totals`` holds the same per class, over all units. Of equally good classes the first is taken.
+    """
     class_of, totals, width = class_of.copy(), totals.copy(), totals.shape[1]
     counts = contexts.sum(axis=1) * (class_of > 0)
     units = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]

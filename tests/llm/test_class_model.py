@@ -12,6 +12,8 @@ import pytest
 
 from leadlink.llm.class_model import score_texts, train_class_model
 from leadlink.llm.queries import class_model_scores
+from leadlink.llm.word_classes import PIECE_SCHEMA, bigram_pieces, cluster_units, exchange
+from leadlink.session import configured
 from tests.helpers import assert_same_rows, stored_table
 from tests.llm.corpora import documents, with_extra_columns, words_of
 
@@ -34,6 +36,47 @@ def test_exchange_finds_the_parts_of_speech(model):
     assert sorted(map(sorted, classes)) == [[1], [2], [3], [4]]
 
 
+def likelihood_in_full(sequence: list[int], own_classes: np.ndarray, neighbour_classes: np.ndarray) -> float:
+    """Of each unit given the class of its neighbour, read forwards and backwards, token by token."""
+    total = 0.0
+    for pairs in (list(pairwise(sequence)), list(pairwise(sequence[::-1]))):
+        steps = [(neighbour_classes[before], own_classes[unit], unit) for before, unit in pairs]
+        givens, sizes, counts = (Counter(column) for column in zip(*steps, strict=True))
+        follows = Counter(step[:2] for step in steps)
+        total += sum(math.log(follows[at, to] / givens[at] * counts[unit] / sizes[to]) for at, to, unit in steps)
+    return total
+
+
+def test_a_move_goes_where_the_likelihood_in_full_is_highest():
+    chance = random.Random(3)
+    sequence = [0, *chance.choices(range(12), range(1, 13), k=400), 0]
+    class_of = np.array([0, *(chance.randint(1, 4) for _ in range(11))])
+    contexts = np.zeros((12, 10), np.int64)
+    for before, after in pairwise(sequence):
+        contexts[before, class_of[after]] += 1
+        contexts[after, 5 + class_of[before]] += 1
+    totals = np.array([contexts[class_of == number].sum(axis=0) for number in range(5)])
+    for unit in range(1, 12):
+        moved = (np.where(np.arange(12) == unit, number, class_of) for number in range(1, 5))
+        best = 1 + np.argmax([likelihood_in_full(sequence, classes, class_of) for classes in moved])
+        assert exchange(class_of[[unit]], contexts[[unit]], totals).tolist() == [best]
+
+
+def test_of_equally_good_classes_the_first_is_taken():
+    totals = np.array([[0, 0], [1, 50], [9, 0], [9, 0]])
+    assert exchange(np.array([1]), np.array([[1, 0]]), totals).tolist() == [2]
+
+
+def test_adding_partial_sums_in_levels_changes_no_class(spark):
+    chance = np.random.default_rng(5)
+    sequences = [np.append(0, chance.integers(1, 11, 500) + 10 * (np.arange(500) % 3)) for _ in range(12)]
+    pieces = pa.Table.from_batches([piece for units in sequences for piece in bigram_pieces([units], 31)])
+    pieces = spark.createDataFrame(pieces, PIECE_SCHEMA).repartition(12)
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}):
+        flat, levelled = (cluster_units(pieces, 31, 4, math.inf, sums_per_task=sums) for sums in (100, 2))
+    assert_same_rows(levelled.by_unit(), flat.by_unit())
+
+
 def test_scores_are_transitions_times_emissions(spark, sentences, model):
     def class_of(word):
         return 0 if word is None else model.class_of[model.lexicon.value.look_up(pa.array([word]))[0][0]]
@@ -69,7 +112,7 @@ def test_long_texts_count_whole(spark, model):
 
 def test_joined_counts_give_the_same_scores_as_listed_ones(spark, sentences):
     docs = documents(spark, sentences)
-    models = (train_class_model(docs, listed_words=listed, max_sweeps=1) for listed in (2, 100))
+    models = (train_class_model(docs, listed_words=listed, min_gain=math.inf) for listed in (2, 100))
     assert_same_rows(*(score_texts(docs, model) for model in models))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,13 @@ class _Phrases(NamedTuple):
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window: int = 10, shard_bytes: int = 1 << 20, block_bytes: int = 8 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window: int = 10,
+    shard_bytes: int = 1 << 20,
+    block_bytes: int = 8 << 20,
+    blocks_per_pass: int = 4,
 ) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit``, ``spans`` and ``item_ids``, replacing columns of these names.
 
@@ -50,8 +57,8 @@ def find_contamination(
     any occurrence are hit. ``spans`` are the longest runs of hit words, as word numbers from 0 with
     the end left out. ``item_ids`` are the distinct items found, sorted as strings.
 
-    The benchmark is broadcast in blocks of ``block_bytes`` plus one item, and each further block
-    costs one more pass. Neither that size nor ``shard_bytes`` has an effect on the result.
+    The benchmark is broadcast in blocks of ``block_bytes`` plus one item. A shard's index is built
+    once for every ``blocks_per_pass`` of them. None of these sizes has an effect on the result.
 
     Null and empty texts have no words, and long ones count whole. An item without an id hits words
     but is not listed. Each row is judged by its text alone, so repeats and null ids need no care.
@@ -59,12 +66,13 @@ def find_contamination(
     """
     nothing_yet = F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids")
     found, stored = docs.select(*other_columns(docs, ["spans", "item_ids"]), *nothing_yet), []
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+    blocks = (share(docs.sparkSession, _phrases(items, window)) for items in _blocks(benchmark, block_bytes))
+    for number, shared in enumerate(iter(lambda: list(islice(blocks, blocks_per_pass)), [])):
         if number:
             found = materialize(found, "contamination")
             release(*stored)
             stored = [found]
-        search = partial(_search_shard, share(docs.sparkSession, _phrases(items, window)))
+        search = partial(_search_shard, shared)
         found = annotate(found, search, _FINDINGS, "text", "spans", "item_ids", max_bytes=shard_bytes)
     return found
 
@@ -112,18 +120,19 @@ def _phrases(items: pa.Table, window: int) -> _Phrases:
     return _Phrases(words, starts, starts + widths[item], item, items["item_id"].combine_chunks())
 
 
-def _search_shard(shared: Broadcast, texts: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> dict:
-    phrases, words = shared.value, split_words(texts, ALPHANUMERIC_WORD)
-    starts, ends, docs_found, items_found = _occurrences(words, phrases)
-
+def _search_shard(blocks: list[Broadcast], texts: pa.Array, known_spans: pa.Array, known_items: pa.Array) -> dict:
+    words = split_words(texts, ALPHANUMERIC_WORD)
+    index = FmIndex(np.insert(words.codes + _FIRST_WORD, words.bounds[1:], _SEPARATOR))
+    known, offsets = known_spans.flatten(), words.bounds[pc.list_parent_indices(known_spans).to_numpy()]
+    hits = [[offsets + known.field(name).to_numpy() for name in ("start", "end")]]
     item_ids = [set(ids) for ids in known_items.to_pylist()]
-    for doc, item_id in zip(docs_found.tolist(), phrases.item_ids.take(items_found).to_pylist(), strict=True):
-        item_ids[doc].add(item_id)
+    for phrases in (block.value for block in blocks):
+        starts, ends, docs_found, items_found = _occurrences(index, words, phrases)
+        hits.append([starts, ends])
+        for doc, item_id in zip(docs_found.tolist(), phrases.item_ids.take(items_found).to_pylist(), strict=True):
+            item_ids[doc].add(item_id)
 
-    known, offsets = known_spans.flatten(), words.bounds[pc.list_parent_indices(known_spans).to_numpy()]
-    starts = np.concatenate([starts, offsets + known.field("start").to_numpy()])
-    ends = np.concatenate([ends, offsets + known.field("end").to_numpy()])
-    docs, starts, ends = _merged(starts, ends, words.bounds)
+    docs, starts, ends = _merged(*np.hstack(hits), words.bounds)
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return {
         "n_words": np.diff(words.bounds),
@@ -133,9 +142,8 @@ def _search_shard(shared: Broadcast, texts: pa.Array, known_spans: pa.Array, kno
     }
 
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, ...]:
+def _occurrences(index: FmIndex, words: Words, phrases: _Phrases) -> tuple[np.ndarray, ...]:
     """Where in the shard's words each occurrence starts and ends, then the distinct pairs of document and item."""
-    index = FmIndex(np.insert(words.codes + _FIRST_WORD, words.bounds[1:], _SEPARATOR))
     codes = pc.index_in(phrases.words.vocabulary, words.vocabulary).fill_null(-1).to_numpy()[phrases.words.codes]
     absent_before = bounds_of(codes < 0)
     tried = np.flatnonzero(absent_before[phrases.starts] == absent_before[phrases.ends])

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from leadlink.llm.decontamination import cut_spans, drop_contaminated, find_contamination
 from leadlink.llm.fm_index import FmIndex, suffix_array
-from tests.helpers import assert_same_rows, frame, physical_plan
+from leadlink.llm.queries import benchmark_hits
+from tests.helpers import assert_same_rows, frame, physical_plan, stored_table
 from tests.llm.corpora import documents, with_extra_columns, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,7 +46,7 @@ def test_the_index_finds_every_occurrence(symbols, data):
     assert sorted(index.locate(np.arange(row, row + count))) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 150}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 150, "blocks_per_pass": 2}])
 def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, sizes):
     chance = random.Random(5)
 
@@ -58,6 +60,20 @@ def test_hits_equal_brute_force_for_any_shards_and_blocks(spark, sizes):
     assert_same_rows(found, brute_force(rows, items, 4))
 
 
+def test_hits_in_the_sample_corpus_equal_brute_force(spark, test_data):
+    folder = str(test_data / "sf0.001")
+    rows, items = (
+        [(row[key], row["text"]) for row in stored_table(folder, name).to_pylist()]
+        for name, key in (("documents", "doc_id"), ("benchmark", "item_id"))
+    )
+    expected = [
+        (doc_id, n_words, n_hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), n_hit > 0)
+        for doc_id, n_words, n_hit, _, _, found in brute_force(rows, items, 10)
+    ]
+    assert any(row[-1] for row in expected)
+    assert_same_rows(benchmark_hits(spark, folder), expected)
+
+
 def test_odd_rows_and_cut_spans(spark):
     filler = "la " * 200_000
     rows = [(1, None), (2, ""), (3, "..."), (None, "Né: RED fox!"), (5, "red"), (5, "fox")]

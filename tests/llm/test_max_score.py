@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlink.llm.max_score import Shard, quantized_terms, top_k
-from tests.helpers import assert_same_rows, frame, rows_of
+from leadlink.llm.queries import embedding_neighbours
+from tests.helpers import assert_same_rows, frame, rows_of, stored_table
 from tests.llm.corpora import with_extra_columns
 
 SCHEMA = "id long, terms map<string, long>"
@@ -39,6 +40,16 @@ def test_sparse_search_equals_brute_force_across_shards_and_blocks(spark, lowest
     assert_same_rows(found, brute_force(documents, queries, 4, exclude_own_id))
 
 
+def test_neighbours_of_the_sample_embeddings_equal_brute_force(spark, medium_dir):
+    vectors = [
+        (row["vec_id"], dict(enumerate(math.floor(256 * part) for part in row["embedding"])))
+        for row in stored_table(medium_dir, "embeddings").to_pylist()
+        if row["embedding"] is not None and all(part is not None and math.isfinite(part) for part in row["embedding"])
+    ]
+    queries = [(vec_id, terms) for vec_id, terms in vectors if vec_id % 50 == 0]
+    assert_same_rows(embedding_neighbours(spark, medium_dir), brute_force(vectors, queries, 5, True))
+
+
 def test_most_documents_are_ruled_out_by_the_bounds():
     weights = np.random.default_rng(0).integers(-60, 60, (3000, 32))
     terms = pa.array([list(enumerate(row)) for row in weights.tolist()], pa.map_(pa.int32(), pa.int64()))

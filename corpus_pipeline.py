@@ -7,13 +7,20 @@ whole, however long, and no documents give no rows.
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlink.llm.decontamination import drop_contaminated
+from leadlink.llm.mixing import in_fair_order
 from leadlink.llm.near_duplicates import drop_near_duplicates
 from leadlink.llm.queries import export_tokens, read_table, training_mix
+from leadlink.llm.token_files import require_unfinished
 from leadlink.llm.toxicity import drop_toxic, train_toxicity_model
-from leadlink.session import materialize, release
+from leadlink.session import materialize, release, stored_once
+from leadlink.sources import files
+from leadlink.sources.warehouse import input_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write every row to token files, repeats too, and return its digest. A null text is empty; null ids come first."""
-    return export_tokens(docs, output_dir)
+    """Write every row to token files in the order of the fair queue, and return its digest.
+
+    Repeats and null ids are written too, and a null text is empty.
+    """
+    return export_tokens(in_fair_order(docs.select("doc_id", "text", "source"), "offset"), output_dir, "offset")
 
 
 STAGES = [
@@ -57,11 +67,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet. The token files go to ``output_dir``."""
-    docs, stored = read_table(spark, sf_dir, "documents"), []
+    """Apply all stages to ``documents``, storing each result as Parquet.
+
+    With an ``output_dir`` the token files go there, and the stages' results to its subfolder ``stages``.
+    A stopped run then resumes after its last finished stage, unless the input tables have changed.
+    A folder with finished token files is refused before any work is done.
+    """
+    if output_dir:
+        require_unfinished(spark, output_dir)
+    docs, scratch = read_table(spark, sf_dir, "documents"), []
+    kept_in = output_dir and f"{output_dir}/stages/{_input_version(spark, sf_dir)}"
     *filters, (_, last_stage) = STAGES
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-        release(*stored)
-        stored = [docs]
+        if kept_in:
+            docs = stored_once(spark, f"{kept_in}/{name}", partial(stage, spark, docs, sf_dir))
+        else:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+            release(*scratch)
+            scratch = [docs]
     return last_stage(spark, docs, sf_dir, output_dir=output_dir)
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the input tables' places, times of change and sizes."""
+    paths = [files.qualified(spark, input_path(sf_dir, table)) for table in ("documents", "labels", "benchmark")]
+    states = [(path, files.version_of(spark, path), files.size_of(spark, path)) for path in paths]
+    return hashlib.sha256(repr(states).encode()).hexdigest()[:12]

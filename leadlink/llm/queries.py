@@ -68,13 +68,13 @@ def token_file_digests(spark: SparkSession, data_dir: str, *, output_dir: str |
     return export_tokens(read_table(spark, data_dir, "documents"), output_dir)
 
 
-def export_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
+def export_tokens(docs: DataFrame, output_dir: str | None = None, order_by: str = "doc_id") -> DataFrame:
     """Write ``docs`` as token files, read these back and give each document's place, length and checksum.
 
     Without ``output_dir`` the files go to the shared folder and last until Spark shuts down.
     """
     folder = output_dir or f"{scratch_folder(docs.sparkSession)}/tokens"
-    token_files.write_token_files(docs, folder, Encoder(), end_id=END_ID)
+    token_files.write_token_files(docs, folder, Encoder(), end_id=END_ID, order_by=order_by)
     stored = token_files.read_token_files(docs.sparkSession, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

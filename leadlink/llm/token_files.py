@@ -1,14 +1,16 @@
 """Token ids in compact binary files, in the order of their documents.
 
-A folder holds the ``*.svb`` files and ``manifest``, a Parquet table that lists them with the
-position of their first token. The manifest is written last and marks the folder as complete.
+Each attempt at an export writes ``*.svb`` files to a subfolder of its own. ``manifest``, a Parquet
+table, lists those of the attempt that finished, with the position of their first token. It appears
+last, all at once, and marks the folder as complete.
 
 Each file ranks the ids by how often they occur in it, so that the commonest 256 take one byte, and
 stores that ranking. It can be read on its own, and the corpus is encoded only once. Its parts, all
 little-endian, are:
 
     header    8 magic bytes, then as uint64 the numbers of documents, of null ids and of ranks
-    doc_ids   int64 per document; documents with a null id come first and hold 0
+    doc_ids   int64 per document, with 0 for a null id
+    unnamed   uint32 per null id: the number of its document in the file
     lengths   uint32 per document
     ranking   uint32 per rank: its token id
     control   the Stream VByte control bytes of all ranks
@@ -35,30 +37,36 @@ from leadlink.llm import stream_vbyte
 from leadlink.llm.batches import as_binary, as_lists, bounds_of, map_batches, run_bounds, share, text_chunks
 from leadlink.llm.tokenizing import Encoder, Tokens
 from leadlink.operators.ranking import running_total
-from leadlink.session import materialize, task_count
+from leadlink.session import materialize, stored_once, task_count
 from leadlink.sources import files
 
-_MAGIC = b"TOKSVB01"
+_MAGIC = b"TOKSVB02"
 _HEADER = "<8sQQQ"
 _TOKENS_AT_ONCE = 1 << 16
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: Encoder, *, end_id: int, tokens_per_file: int = 1 << 24
+    docs: DataFrame,
+    folder: str,
+    encoder: Encoder,
+    *,
+    end_id: int,
+    order_by: str = "doc_id",
+    tokens_per_file: int = 1 << 24,
 ) -> None:
-    """Encode every ``text`` of ``docs``, append ``end_id`` and write all to a new ``folder`` by ascending ``doc_id``.
+    """Encode every ``text`` of ``docs``, append ``end_id`` and write all to ``folder`` by ascending ``order_by``.
 
     A file is closed after the chunk of documents that takes it to ``tokens_per_file``, so no
     document is split, however long. A repeated task writes the same files again, each under its
-    name only once it is whole. PyArrow must be able to open ``folder`` on the executors.
+    name only once it is whole. An export that was stopped can be started again, but a finished one is
+    refused. PyArrow must be able to open ``folder`` on the executors.
 
-    A null or empty text is the end id alone. Null ids come first. Every repeated row is written,
-    rows with one id in a fixed order. Other columns are ignored. No rows give an empty manifest.
+    A null or empty text is the end id alone. Nulls sort first. Every repeated row is written, and
+    tied rows in a fixed order. Other columns are ignored. No rows give an empty manifest.
     """
     spark = docs.sparkSession
-    if files.exists(spark, folder):
-        raise FileExistsError(folder)
-    location, shared = files.qualified(spark, folder), share(spark, encoder)
+    require_unfinished(spark, folder)
+    location, shared = files.qualified(spark, files.next_export(spark, folder)), share(spark, encoder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _open_folder(location)
@@ -69,17 +77,24 @@ def write_token_files(
             with file_system.open_output_stream(draft) as stream:
                 _write_file(stream, chunks)
             file_system.move(draft, f"{path}/{name}")
-            yield pa.record_batch({"file": [name], "n_tokens": [n_tokens]})
+            yield pa.record_batch({"file": [f"{location.rpartition('/')[2]}/{name}"], "n_tokens": [n_tokens]})
 
-    order = "doc_id", "text_hash"
+    order = "place", "doc_id", "text_hash"
     ordered = (
-        docs.select("text", F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
+        docs.select("text", order_by, F.col("doc_id").cast("long"), F.xxhash64("text"))
+        .toDF("text", *order)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
     written = materialize(map_batches(ordered, write, "file string, n_tokens long"), "token_files")
     listed = running_total(written, [], ["file"], F.col("n_tokens"), "end")
-    listed.selectExpr("file", "end - n_tokens AS start", "n_tokens").write.parquet(f"{folder}/manifest")
+    stored_once(spark, f"{folder}/manifest", lambda: listed.selectExpr("file", "end - n_tokens AS start", "n_tokens"))
+
+
+def require_unfinished(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds a finished export."""
+    if files.exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} holds finished token files")
 
 
 def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
@@ -114,7 +129,7 @@ def read_file(stream: BinaryIO) -> tuple[pa.Array, Tokens]:
     magic, n_docs, n_unnamed, n_ranks = struct.unpack(_HEADER, stream.read(struct.calcsize(_HEADER)))
     if magic != _MAGIC:
         raise ValueError("not a token file")
-    doc_ids = pa.array(take(n_docs, "<i8"), mask=np.arange(n_docs) < n_unnamed)
+    doc_ids = pa.array(take(n_docs, "<i8"), mask=np.isin(np.arange(n_docs), take(n_unnamed, "<u4")))
     bounds, ranking = bounds_of(take(n_docs, "<u4")), take(n_ranks, "<u4")
     control = take((int(bounds[-1]) + 3) // 4, "u1")
     ids = np.empty(len(control) * 4, "<u4")
@@ -153,8 +168,9 @@ def _write_file(stream: BinaryIO, chunks: list[tuple[pa.Array, Tokens]]) -> None
     control, data = zip(*(stream_vbyte.encode(rank_of.take(some)) for some in slices), strict=True)
 
     stream.write(struct.pack(_HEADER, _MAGIC, len(doc_ids), doc_ids.null_count, len(ranking)))
-    tables = doc_ids.fill_null(0).to_numpy().astype("<i8"), lengths.astype("<u4"), ranking.astype("<u4")
-    for part in (*tables, *control, *data):
+    unnamed = np.flatnonzero(doc_ids.is_null().to_numpy(zero_copy_only=False))
+    tables = (table.astype("<u4") for table in (unnamed, lengths, ranking))
+    for part in (doc_ids.fill_null(0).to_numpy().astype("<i8"), *tables, *control, *data):
         stream.write(part)
 
 

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from leadlink.llm.mixing import cycled_weights, mix_sources
+from leadlink.llm.mixing import cycled_weights, in_fair_order, mix_sources
 from leadlink.llm.queries import training_mix
+from leadlink.session import materialize
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import with_extra_columns
 
@@ -29,6 +30,21 @@ def reshared_targets(sizes: dict, weight_of: dict) -> dict:
         capped |= over
 
 
+def test_the_order_of_a_stored_mix_is_found_again(spark):
+    def queues(rows):
+        ordered = rows.orderBy("offset").collect()
+        return {source: [row.doc_id for row in ordered if row.source == source] for source in ("a", "b", None)}
+
+    chance = random.Random(1)
+    rows = [(number, "w " * chance.randint(1, 9), chance.choice(["a", "b", None])) for number in range(300)]
+    docs = frame(spark, rows, SCHEMA)
+    mixed = materialize(training_mix(docs).apply(docs, "offset"), "mixed")
+    assert queues(in_fair_order(mixed.withColumn("offset", F.lit("x")), "offset")) == queues(mixed)
+
+    odd = [(None, "no id", "a"), (1, None, "empty"), (1, None, "empty"), (2, "", None)]
+    assert_same_rows(in_fair_order(frame(spark, odd, SCHEMA), "offset").drop("offset"), odd)
+
+
 def test_sources_end_within_one_document_of_their_reshared_targets(spark):
     chance, weight_of = random.Random(7), {"B": 5, "a": 2, "b": 1, "hot": 5, "é": 2, None: 1}
     sources = chance.choices(list(weight_of), [1, 3, 8, 14, 8, 6], k=1500)

@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import pairwise
+from unittest.mock import Mock
+
+import pytest
 
 import corpus_pipeline
 from leadlink.llm.token_files import read_token_files
 from leadlink.session import materialize
-from tests.helpers import frame
-from tests.llm.corpora import made_up_words, with_extra_columns
+from tests.helpers import files_under, frame, stored_table
+from tests.llm.corpora import made_up_words, with_extra_columns, words_of
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -26,7 +30,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     texts |= {number: f"{texts[number]} {'stupid idiot' if number < 150 else '$tup1d i d i o t'}" for number in toxic}
     leak = " ".join(made_up_words(chance, 15))
     texts |= {201: texts[1], 202: texts[2] + " more", 203: f"{texts[5][:200]} {leak}", 204: None, 205: ""}
-    texts |= {206: " ".join(made_up_words(chance, 5_000)), None: "no id"}
+    texts |= {206: " ".join(made_up_words(chance, 150_000)), None: "no id"}
     rows = [(doc_id, text, None if doc_id == 3 else "web") for doc_id, text in texts.items()]
     folder = write_tables(spark, tmp_path, [(number, int(number in toxic)) for number in range(100)], [(1, leak)])
 
@@ -44,6 +48,31 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert Counter(row.doc_id for row in encode(spark, docs, folder).collect()) == mixed
 
 
+def test_a_run_stopped_in_the_export_resumes_and_writes_a_fair_queue(spark, medium_dir, out, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("leadlink.llm.token_files.stored_once", Mock(side_effect=InterruptedError))
+        corpus_pipeline.run(spark, medium_dir, output_dir=out)
+    stages = files_under(f"{out}/stages")
+    order = [row.doc_id for row in corpus_pipeline.run(spark, medium_dir, output_dir=out).orderBy("start").collect()]
+    assert files_under(f"{out}/stages") == stages
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, medium_dir, output_dir=out)
+
+    docs = {row["doc_id"]: row for row in stored_table(medium_dir, "documents").to_pylist()}
+    copies = [(doc_id, docs[doc_id]["source"], len(words_of(docs[doc_id]["text"]))) for doc_id in order]
+    totals, served, seen, epochs, finishes = Counter(), Counter(), Counter(), Counter(), []
+    for _, source, size in copies:
+        totals[source] += size
+    for doc_id, source, size in copies:
+        served[source] += size
+        seen[doc_id] += 1
+        assert seen[doc_id] >= epochs[source]
+        epochs[source] = seen[doc_id]
+        finishes.append(served[source] / totals[source])
+    assert finishes == sorted(finishes) and max(epochs.values()) == 2
+    assert 0.4 < sum(one < other for one, other in pairwise(order)) / len(order) < 0.6
+
+
 def test_a_run_over_no_documents_writes_no_tokens(spark, tmp_path, out):
     frame(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []), output_dir=out).count() == 0

@@ -6,8 +6,11 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import accumulate, pairwise
 from pathlib import Path
+from statistics import mode
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadlink.llm import stream_vbyte, tokenizing
+from leadlink.llm import stream_vbyte, token_files, tokenizing
 from leadlink.llm.queries import sentence_token_counts, token_file_digests
 from leadlink.llm.token_attribution import LINES, SENTENCES, attribute_tokens, join_fields
 from leadlink.llm.token_files import read_file, read_token_files, write_token_files
 from leadlink.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
+from leadlink.session import configured
 from tests.helpers import assert_same_rows, frame, rows_of, stored_table
 from tests.llm.corpora import documents, made_up_words, with_extra_columns
 
@@ -82,13 +86,24 @@ def test_files_hold_every_row_in_order(spark, tmp_path, library):
     expected = [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(rows, starts, ids)]
     assert_same_rows(read_token_files(spark, folder), expected)
 
-    largest = max(Path(folder).glob("*.svb"), key=os.path.getsize)
+    largest = max(Path(folder).glob("*/*.svb"), key=os.path.getsize)
     with largest.open("rb") as stream:
         assert os.path.getsize(largest) < 1.3 * len(read_file(stream)[1].ids)
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, Encoder(), end_id=2)
 
 
+def test_an_export_in_any_order_can_be_started_again_after_a_stop(spark, out, monkeypatch):
+    rows = [(7, "a", 0), (None, "b", 1), (3, "c", 2), (None, None, 3), (7, "a", 4), (0, "d", 4)]
+    docs = frame(spark, rows, "doc_id long, text string, turn int")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(token_files, "stored_once", Mock(side_effect=InterruptedError))
+        write_token_files(docs.union(docs), out, Encoder(), end_id=2)
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_token_files(docs, out, Encoder(), end_id=2, order_by="turn")
+    assert [row.doc_id for row in read_token_files(spark, out).orderBy("start").collect()] == [7, None, 3, None, 0, 7]
+
+
 def test_no_documents_give_an_empty_manifest(spark, out):
     write_token_files(documents(spark, []), out, Encoder(), end_id=2)
     assert read_token_files(spark, out).count() == 0
@@ -131,6 +146,17 @@ def test_attribution_equals_brute_force(spark, library, rule):
         assert (row.n_tokens, row.n_unattributed) == (len(offsets), len(offsets) - round(sum(expected)))
 
 
+def test_each_sentence_of_the_sample_corpus_gets_its_tokens(spark, test_data, library):
+    folder, expected = str(test_data / "sf0.001"), []
+    for row in stored_table(folder, "documents").to_pylist():
+        sentences = [sentence.span() for sentence in re.finditer(SENTENCES, row["text"] or "")]
+        sentence_at = [number for number, (start, end) in enumerate(sentences) for _ in range(start, end)]
+        tokens = Counter(mode(sentence_at[first:last]) for first, last in library(row["text"]).offsets)
+        expected += [(row["doc_id"], number, *span, tokens[number]) for number, span in enumerate(sentences)]
+    counted = sentence_token_counts(spark, folder).where("sentence IS NOT NULL")
+    assert_same_rows(counted.select("doc_id", "sentence", "char_start", "char_end", "n_tokens"), expected)
+
+
 def test_fields_share_the_token_that_spans_their_separator(spark):
     rows, fields = frame(spark, [("Hello", "world again"), (None, "a")], "title string, text string"), ["title", "text"]
     counted = attribute_tokens(join_fields(rows, fields, " "), Encoder(), F.col("sections"))

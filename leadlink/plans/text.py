@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlink.functions import text, transliteration
+from leadlink.functions import similarity, text, transliteration
 from leadlink.functions.columns import with_computed
 from leadlink.operators.listings import distinct_deliveries
 from leadlink.operators.markets import with_stop_words
 from leadlink.operators.preprocess import prepare_columns
+from leadlink.operators.spelling import with_ascii_spelling
 from leadlink.sources.warehouse import read_input
 
 
@@ -53,6 +54,17 @@ def transliterate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spell names of every script in ASCII, and score each spelling against the source's own Latin name.
+
+    The score tells for which scripts and sources a comparison of spellings can stand in for a translation.
+    """
+    delivered = _deliveries(spark, data_dir, "restaurant_name_translated")
+    spelled = with_ascii_spelling(delivered, "restaurant_name", "name_ascii")
+    agreement = similarity.token_set_score(F.col("name_ascii"), text.normalize("restaurant_name_translated"))
+    return spelled.select("listing_id", "name_ascii", agreement.alias("translation_score"))
+
+
 def romanize_hangul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell the names that hold Korean syllables in Latin letters."""
     korean = _deliveries(spark, data_dir).where(transliteration.has_hangul(F.col("restaurant_name")))

@@ -65,7 +65,8 @@ def with_priority(pairs: DataFrame, priorities: DataFrame) -> DataFrame:
 
 
 def status_of(priority: Column) -> Column:
-    return F.element_at(F.lit(list(STATUSES)), priority)
+    """Null for a null priority, which ``element_at`` on a constant list would read as the last place."""
+    return F.get(F.lit(list(STATUSES)), priority - 1)
 
 
 def ranked(accepted: DataFrame) -> DataFrame:

@@ -29,11 +29,11 @@ def of_labelled_leads(sightings: DataFrame, judgements: DataFrame) -> DataFrame:
     return lookup(sightings, leads, ["rival_rest_id"], "left_semi").select(*sightings.columns)
 
 
-def presence_by_day(sightings: DataFrame, *aggregates: Column) -> DataFrame:
+def presence_by_day(sightings: DataFrame, cohort: Column) -> DataFrame:
     """Per restaurant, one row for each ``day`` and one with a null day for all. This also runs on a stream.
 
     Repeated sightings change nothing. Locations are told apart one by one and only their count is
-    grouped, so a restaurant that is seen everywhere is spread over all tasks.
+    grouped, so a restaurant that is seen everywhere is spread over all tasks. A row keeps its first ``cohort``.
     """
     distance, visit = F.col("place.distance"), ["rival_rest_id", "ingestion_date", "location_id"]
     seen = sightings.where(F.isnotnull("rival_rest_id"))
@@ -41,6 +41,7 @@ def presence_by_day(sightings: DataFrame, *aggregates: Column) -> DataFrame:
     return (
         seen.unionByName(visits, allowMissingColumns=True)
         .withColumn("day", F.explode(F.array("ingestion_date", F.lit(None))))
+        .withColumn("cohort", cohort)
         .groupBy("rival_rest_id", "day")
         .agg(
             F.min("ingestion_date").alias("first_seen"),
@@ -48,7 +49,7 @@ def presence_by_day(sightings: DataFrame, *aggregates: Column) -> DataFrame:
             F.count("is_visit").alias("n_locations"),
             F.min(F.when(geo.is_distance(distance), distance)).alias("nearest_km"),
             F.bool_or(is_true(~F.col("is_closed"))).alias("seen_open"),
-            *aggregates,
+            F.first("cohort").alias("cohort"),
         )
     )
 

@@ -59,7 +59,7 @@ class _Share(StatefulProcessor):
 def running_best(log: DataFrame, priorities: DataFrame, cohort: Column) -> DataFrame:
     """From a stream of scores, each lead's winning pair or the status ``no_match``, and how many pairs it has.
 
-    Only usable scores with well-formed ids count, and of those each pair's latest. ``cohort`` is an aggregate.
+    Only usable scores with well-formed ids count, and of those each pair's latest. A lead keeps its first ``cohort``.
     """
     scores = postprocess.with_priority(log.where(score_log.is_usable()), priorities).select(
         "left_row_id",
@@ -75,7 +75,8 @@ def running_best(log: DataFrame, priorities: DataFrame, cohort: Column) -> DataF
     )
     standing = F.struct("revision", "n_pairs", F.struct("match_priority", "doubt", "right_row_id").alias("offer"))
     latest = [F.max(F.when(F.col("share") == share, standing)) for share in range(SHARES)]
-    leads = standings.groupBy("left_row_id").agg(F.array_compact(F.array(*latest)).alias("shares"), cohort)
+    leads = standings.withColumn("cohort", cohort).groupBy("left_row_id")
+    leads = leads.agg(F.array_compact(F.array(*latest)).alias("shares"), F.first("cohort").alias("cohort"))
     best = F.array_min(F.filter("shares.offer", lambda offer: offer["match_priority"].isNotNull()))
     return leads.withColumn("best", best).select(
         "left_row_id",

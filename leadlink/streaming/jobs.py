@@ -7,6 +7,7 @@ its own keys, and the results depend neither on the order of arrival nor on wher
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadlink.operators import listings, score_log, sightings
 from leadlink.operators.listings import LEAD_KEY
@@ -43,8 +44,8 @@ def stream_listing_upsert(
         newest = listings.newest_version(
             "isdeleted", "restaurant_name", "phone_number", "restaurant_lat", "restaurant_long"
         )
-        leads = feed.where(listings.has_lead_key()).groupBy(*LEAD_KEY)
-        versions = leads.agg(newest.alias("version"), job.cohort(*LEAD_KEY))
+        leads = feed.where(listings.has_lead_key()).withColumn("cohort", job.cohort(*LEAD_KEY))
+        versions = leads.groupBy(*LEAD_KEY).agg(newest.alias("version"), F.first("cohort").alias("cohort"))
         job.start("leads", versions.select(*LEAD_KEY, "version.*", "cohort"), apply_changes)
         job.start(
             "quarantine",

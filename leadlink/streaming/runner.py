@@ -88,13 +88,12 @@ class StreamJob:
             self._queries.append(writer.foreachBatch(handle_batch).trigger(availableNow=True).start())
 
     def cohort(self, *key: str) -> Column:
-        """An aggregate for groups by ``key``: the batch in which the key first came, and a slice of that batch.
+        """The present batch, and the slice of it that ``key`` falls in.
 
-        The state remembers it, and result tables are partitioned by it. A batch therefore rewrites one
-        partition of bounded size for each cohort that it touches, however long the history is.
+        An aggregation by ``key`` keeps the ``first`` of these in its state, and result tables are partitioned
+        by that. A batch therefore rewrites one partition of bounded size for each cohort that it touches.
         """
-        place = F.concat_ws("-", F.unix_millis(F.current_timestamp()), F.pmod(F.hash(*key), F.lit(self._slices)))
-        return F.first(place).alias("cohort")
+        return F.concat_ws("-", F.unix_millis(F.current_timestamp()), F.pmod(F.hash(*key), F.lit(self._slices)))
 
     @contextmanager
     def stored(self, batch: DataFrame) -> Iterator[DataFrame]:

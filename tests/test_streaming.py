@@ -41,9 +41,11 @@ def test_a_stream_resumes_after_a_stop_and_picks_up_later_files(
 
     write = Table._insert
 
-    def write_then_stop(*arguments):
-        write(*arguments)
-        raise RuntimeError("stopped after the write and before the checkpoint")
+    def write_then_stop(table, *arguments):
+        written = write(table, *arguments)
+        if table.path.startswith(out):
+            raise RuntimeError("stopped after the write and before the checkpoint")
+        return written
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
         patch.setattr(Table, "_insert", write_then_stop)

@@ -22,7 +22,8 @@ from leadlink.functions import similarity
 from leadlink.functions.columns import any_of, first_that_applies, is_true, with_computed
 from leadlink.operators import pairs
 from leadlink.operators.pairs import NAME_COMPARISONS, USUALLY_EQUAL
-from leadlink.operators.spatial import radius_join
+from leadlink.operators.preprocess import prepare_columns
+from leadlink.operators.spatial import in_cells_of, radius_join
 from leadlink.settings import DEFAULT_RULES, LEFT, RIGHT, CandidateRules, require_known
 
 GEO_GEO, GEO_NON, NON_ALL = STAGES = ("geo_geo", "geo_non", "non_all")
@@ -44,6 +45,7 @@ _ROUTES = (
     _Route(GEO_NON, left_has_point=True, right_has_point=False),
     _Route(NON_ALL, left_has_point=False, right_has_point=None),
 )
+_ROUTE_KEY = ("global_entity_id", "route", "route_phone")
 
 
 def stage_of(left_has_point: Column, right_has_point: Column) -> Column:
@@ -68,18 +70,33 @@ def find_candidates(
     routes = tuple(route for route in _ROUTES if route.stage in stages)
     # The phone route leaves the pairs that lie close together to the route by nearness.
     passes = F.when(F.col("route_phone") == "", _name_or_phone(rules)).otherwise(pairs.distance_km() > rules.near_km)
-    route_km = F.lit([float(rules.city_km if route.by_city else rules.near_km) for route in routes])
     found = radius_join(
         _on_routes(left, LEFT, routes),
         _on_routes(right, RIGHT, routes),
-        ["global_entity_id", "route", "route_phone"],
-        F.get(route_km, "route"),
+        _ROUTE_KEY,
+        _route_km(routes, rules),
         point="route_",
         condition=passes if condition is None else condition & passes,
     )
     return pairs.with_similarities(found.withColumn("candidate_source", _stage()), profiled=True)
 
 
+def leads_in_reach(leads: DataFrame, records: DataFrame, rules: CandidateRules = DEFAULT_RULES) -> DataFrame:
+    """The left input rows that may have a candidate among a few stored right input rows. None that has one is lost.
+
+    Only points and phones are prepared for this, so the other leads cost no work on their names.
+    """
+
+    def routed(rows: DataFrame, side: str) -> DataFrame:
+        located = [f"{name} AS {side}_{name}" for name in ("phone_number", "lat", "lng", "city_lat", "city_lng")]
+        half = rows.selectExpr("global_entity_id", "struct(*) AS delivered", "array('') AS stop_words", *located)
+        return prepare_columns(half, f"{side}_").select("global_entity_id", "delivered", _route_entries(side, _ROUTES))
+
+    left, right = routed(leads, LEFT), routed(records, RIGHT)
+    near = in_cells_of(left, right, _ROUTE_KEY, _route_km(_ROUTES, rules), point="route_")
+    return near.select("delivered.*").dropDuplicates(["row_id"])
+
+
 def judge_pairs(known_pairs: DataFrame, rules: CandidateRules = DEFAULT_RULES) -> DataFrame:
     """Tell for pairs that are already at hand whether ``find_candidates`` would find them.
 
@@ -95,6 +112,10 @@ def judge_pairs(known_pairs: DataFrame, rules: CandidateRules = DEFAULT_RULES) -
     return pairs.with_similarities(judged.withColumns(verdict), profiled=False)
 
 
+def _route_km(routes: tuple[_Route, ...], rules: CandidateRules) -> Column:
+    return F.get(F.lit([float(rules.city_km if route.by_city else rules.near_km) for route in routes]), "route")
+
+
 def _stage() -> Column:
     return stage_of(F.isnotnull("left_lat"), F.isnotnull("right_lat"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadlink.functions import geo
 from leadlink.functions.columns import sum_of
 from leadlink.functions.geo import Point, SearchGrid
-from leadlink.operators.skew import tiled_join
+from leadlink.operators.skew import join_small, tiled_join
 
 _ROUNDING_SLACK_KM = 1e-6
 
@@ -55,6 +55,19 @@ def radius_join(
     return pairs.where(wanted).drop("_band", "_column", *positions)
 
 
+def in_cells_of(
+    left: DataFrame, right: DataFrame, on: Sequence[str], radius_km: Column | float, *, point: str = ""
+) -> DataFrame:
+    """The left rows that ``radius_join`` would compare with some right row. ``right`` should come from a stored table.
+
+    No pairs are formed, and if that table is small the left rows are not even shuffled.
+    """
+    grid, cell = SearchGrid(F.lit(radius_km)), [*on, "_band", "_column"]
+    reached = _in_reachable_cells(right, Point.prefixed(f"right_{point}"), grid).select(*cell)
+    own = _in_own_cell(left, Point.prefixed(f"left_{point}"), grid)
+    return join_small(own, reached, cell, "left_semi").drop("_band", "_column")
+
+
 def _positioned(rows: DataFrame, point: Point, side: str) -> DataFrame:
     position = [value.alias(f"_{side}_{axis}") for axis, value in geo.cartesian_km(point).items()]
     return rows.where(point.lat.isNotNull() & point.lng.isNotNull()).select("*", *position)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,7 +28,8 @@ from leadlink.plans import (
 from leadlink.sources import outputs
 from leadlink.sources.warehouse import SchemaError, check_inputs
 from leadlink.streaming import jobs as streaming
-from tests.helpers import assert_same_rows, files_under, frame, rows_of, stored_table, tables_like
+from tests import small_town
+from tests.helpers import assert_same_rows, files_under, frame, rows_of, short, stored_table, tables_like
 
 
 def test_a_sharded_run_resumes_and_replaces_only_its_own_scope(spark, awkward_dir, duck, out):
@@ -111,6 +112,17 @@ def test_a_stopped_delta_run_has_merged_nothing_and_merges_once(spark, awkward_d
         assert_same_rows(runs.match_run_delta(spark, awkward_dir, output_dir=out), duck.sql(runs_sql.MATCH_RUN_DELTA))
 
 
+def test_a_delta_run_prepares_only_the_leads_within_reach_of_a_change(spark, town_with):
+    reached = {"INSIDE": "refused", "SAME CITY": "caller", "IN TOWN": "no point", "NO POINT": "has point"}
+    today = {"last_updated": datetime(2024, 9, 30)}
+    listings = small_town.numbered(*(row | today if row["lead_id"] in reached else row for row in small_town.LISTINGS))
+    unmatched = [small_town.published(row["lead_id"], None) for row in listings]
+    taken = runs.match_run_delta(spark, town_with(listings=listings, published_matches=unmatched), until="processed")
+    # These two are too far from the record without a point, but share its search cell.
+    in_the_same_cell = "new 1", "new 3"
+    assert_same_rows(short(taken, "row_id"), zip([*reached, *reached.values(), *in_the_same_cell]))
+
+
 def test_an_input_table_is_never_overwritten(spark, awkward_dir, out):
     records = inputs.build_right_input(spark, awkward_dir, right_source="maps", output_dir=out).collect()
     assert {record.row_id.split("|")[2] for record in records} == {"maps"}

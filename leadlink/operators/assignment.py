@@ -1,12 +1,12 @@
 """Greedy one-to-one assignment: each lead gets one CRM record, each record one lead per source.
 
 The result is that of going through all pairs from best to worst and keeping each one whose lead
-and record are still free. Every pass cuts that order into ranges and walks them side by side. A
-range keeps the pairs whose fate does not hang on an earlier range, and leaves the others open.
+and record are still free. A pair that is the best of both its lead and its record is kept in any case,
+so passes of plain joins take these for as long as each halves the open pairs.
 
-So each pass settles the whole first range, every pair that is the best of both its lead and its
-record, and the chains of displacements that follow from these within a range. The pairs of a
-catch-all record are spread over the ranges like any others.
+What is left are long chains of displacements. Further passes cut their order into ranges and walk them
+side by side. A range keeps the pairs whose fate does not hang on an earlier range, and leaves the
+others open. The pairs of a catch-all record are spread over the ranges like any others.
 """
 
 from __future__ import annotations
@@ -36,18 +36,25 @@ _FIRSTS = {"_first_of_lead": _LEAD, "_first_of_seat": _SEAT}
 def assign_one_to_one(accepted: DataFrame, min_range: int = MIN_RANGE) -> DataFrame:
     """The rows of ``accepted`` (working rows, one per pair) that the greedy assignment keeps."""
     open_pairs, n_open = materialize_measured(accepted, "open_pairs", F.count("*"))
-    kept = [accepted.limit(0)]
+    kept, is_halving = [accepted.limit(0)], True
     while n_open:
         n_ranges = math.ceil(max(min(n_open / min_range, task_count(accepted.sparkSession)), n_open / MAX_RANGE))
-        kept.append(materialize(_surely_kept(open_pairs, n_ranges), "kept_pairs"))
-        before = open_pairs
+        chosen = _best_of_both(open_pairs) if is_halving else _surely_kept(open_pairs, n_ranges)
+        kept.append(materialize(chosen, "kept_pairs"))
+        before, n_before = open_pairs, n_open
         for taken in (_LEAD, _SEAT):
             open_pairs = lookup(open_pairs, kept[-1].select(*taken), taken, "left_anti")
         open_pairs, n_open = materialize_measured(open_pairs, "open_pairs", F.count("*"))
+        is_halving &= 2 * (n_open or 0) <= n_before
         release(before)
     return reduce(DataFrame.unionByName, kept)
 
 
+def _best_of_both(open_pairs: DataFrame) -> DataFrame:
+    of_leads, of_seats = (first_per_group(open_pairs, key, preference()) for key in (_LEAD, _SEAT))
+    return of_leads.join(of_seats, list(PAIR_KEY), "left_semi")
+
+
 def _surely_kept(open_pairs: DataFrame, n_ranges: int) -> DataFrame:
     flagged = open_pairs
     for flag, key in _FIRSTS.items():

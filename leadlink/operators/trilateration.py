@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from leadlink.functions import geo
 from leadlink.functions.geo import EARTH_RADIUS_KM, Point
 from leadlink.operators.skew import lookup
-from leadlink.session import materialize, materialize_measured
+from leadlink.session import materialize, materialize_measured, release
 
 HELD_OBSERVATIONS = 10_000
 MAX_STEPS = 200
@@ -55,12 +55,15 @@ def estimate_locations(sightings: DataFrame, held: int = HELD_OBSERVATIONS, max_
         (F.sum(seen_from.lat * copies) / F.sum(copies)).alias("start_lat"),
         (F.sum(seen_from.lng * copies) / F.sum(copies)).alias("start_lng"),
     )
-    moving, solved = _initial_state(starts), []
+    moving, solved, spent = _initial_state(starts), [], []
     for _ in range(max_steps):
         stepped = _one_pass(observations, moving, held, max_steps)
-        state, n_moving = materialize_measured(stepped, "estimates", F.count_if("is_moving"))
-        solved.append(state.where("NOT is_moving"))
-        moving = state.where("is_moving")
+        state, n_moving, n_rows = materialize_measured(stepped, "estimates", F.count_if("is_moving"), F.count("*"))
+        release(*spent)
+        # A pass that solves nothing is read by the next one only.
+        moving, spent = state.where("is_moving"), [state] if n_moving and n_moving == n_rows else []
+        if not spent:
+            solved.append(state.where("NOT is_moving"))
         if not n_moving:
             break
     else:

@@ -32,6 +32,18 @@ def test_assignment_of_the_scoring_log(spark, awkward_dir, duck):
     assert_same_rows(result, brute_force.greedy_assignment(working))
 
 
+def test_pairs_without_long_chains_are_assigned_without_python(spark, monkeypatch):
+    monkeypatch.delattr("leadlink.operators.assignment._walk_range")
+    pairs = [(f"lead{number}", record, "maps", 1, 0.9) for number in range(50) for record in ("any", f"own{number}")]
+    assert_same_rows(assign_one_to_one(frame(spark, pairs, ACCEPTED)), brute_force.greedy_assignment(pairs))
+
+
+def test_the_passes_of_clustering_leave_only_the_result_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadlink.session.shared_folder", lambda _: str(tmp_path))
+    link_clusters(frame(spark, pairwise("dbfaec"), "left_row_id string, right_row_id string"))
+    assert [table.name for table in tmp_path.glob("*/*")] == ["members"]
+
+
 def test_a_chain_of_displacements_across_several_ranges_is_settled_exactly(spark):
     chance = random.Random(2)
     chain = [(f"lead{(step + 1) // 2}", f"record{step // 2}", "maps", 1, 1 - step / 1000) for step in range(600)]

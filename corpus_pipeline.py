@@ -13,10 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlink.llm.decontamination import drop_contaminated
-from leadlink.llm.mixing import in_fair_order
 from leadlink.llm.near_duplicates import drop_near_duplicates
 from leadlink.llm.queries import export_tokens, read_table, training_mix
-from leadlink.llm.token_files import require_unfinished
+from leadlink.llm.token_files import require_unfinished, stored_order
 from leadlink.llm.toxicity import drop_toxic, train_toxicity_model
 from leadlink.session import materialize, release, stored_once
 from leadlink.sources import files
@@ -44,17 +43,18 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the training mix takes it: not at all, once or twice, under its own id.
 
-    Null is a source of its own. Documents without words add nothing to a mix and are left out.
+    Rows come in the order of the fair queue. Null is a source of its own. Documents without words add
+    nothing to a mix and are left out.
     """
     return training_mix(docs).apply(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write every row to token files in the order of the fair queue, and return its digest.
+    """Write every row to token files in the order in which it was stored, and return its digest.
 
     Repeats and null ids are written too, and a null text is empty.
     """
-    return export_tokens(in_fair_order(docs.select("doc_id", "text", "source"), "offset"), output_dir, "offset")
+    return export_tokens(docs, output_dir, stored_order())
 
 
 STAGES = [

@@ -36,15 +36,17 @@ class Mix(NamedTuple):
         )
 
     def apply(self, docs: DataFrame, offset_column: str | None = None) -> DataFrame:
-        """The rows of the mixed ``docs``, each as often as it is taken.
+        """The rows of the mixed ``docs``, each as often as it is taken, in the order of the mix.
 
-        Sorting by ``offset_column``, which replaces a column of its name, gives the order of the mix.
+        ``offset_column``, which replaces a column of its name, holds the size of all that comes before a row.
         """
-        distinct = docs.select(_key().alias("key"), F.struct("*").alias("doc")).dropDuplicates(["key"])
+        # With the very type of the stored keys, the join reuses the shuffle that drops the repeats.
+        key = _key().cast(self.stream.schema["key"].dataType)
+        distinct = docs.select(key.alias("key"), F.struct("*").alias("doc")).dropDuplicates(["key"])
         copies = self.stream.select("key", "mix_offset").join(distinct, "key")
         if offset_column:
             copies = copies.withColumn("doc", F.col("doc").withField(offset_column, F.col("mix_offset")))
-        return copies.select("doc.*")
+        return copies.orderBy("mix_offset").select("doc.*")
 
 
 def mix_sources(
@@ -68,37 +70,26 @@ def mix_sources(
     repeated weights add up. Null and empty texts have size 0 and are not taken. Repeated rows and
     null ids count as documents of their own. Equal finish times go by source. No rows give no rows.
     """
-    sized, total_size, n_rows = materialize_measured(_sized(docs, size), "sizes", F.sum("size"), F.count("*"))
+    size = F.regexp_count("text", F.lit(SPACED_WORD)) if size is None else size
+    sized = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        _key().alias("key"),
+        F.struct("source").alias("queue"),
+        F.greatest(size, F.lit(0)).cast("long").alias("size"),
+    )
+    sized, total_size, n_rows = materialize_measured(sized, "sizes", F.sum("size"), F.count("*"))
     budget = budget_share * (total_size or 0)
     rows = join_small(sized, _targets(sized, weights, budget, max_epochs), ["queue"])
 
     epochs = F.sequence(F.lit(1), F.ceil(F.col("target") / F.col("source_size")))
     queued = rows.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
-    queued = _with_served(queued.withColumn("draw", _draw(seed)), n_rows)
+    queued = _with_served(queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key")), n_rows)
     started = queued.where("served - size < target").selectExpr("row", "key", "size", "served / target AS finish")
     merged = running_total(started, [], ["finish", "key.source"], F.col("size"), "sent")
     stream = merged.where(F.col("sent") <= budget).selectExpr("row", "key", "size", "sent - size AS mix_offset")
     return Mix(rows, stream)
 
 
-def in_fair_order(mixed: DataFrame, offset_column: str, *, size: Column | None = None, seed: int = 0) -> DataFrame:
-    """All rows of a mix whose order was not stored, with ``offset_column``, which sorts them into a fair queue again.
-
-    The n-th copy of a document belongs to the n-th epoch of its source, in which it has the place that
-    ``mix_sources`` drew under this ``seed``. Each source's target is the size that it has in ``mixed``.
-
-    Null is a source like any other, and null ids need no care. Rows of size 0 stay, and share the offset
-    of the next. Equal finish times go by source. A column of that name is replaced. No rows give no rows.
-    """
-    sized = materialize(_sized(mixed, size), "sizes")
-    targets = materialize(sized.groupBy("queue").agg(F.sum("size").alias("target")), "targets")
-    queued = rank_within(sized, ["key"], ["row"], "epoch").withColumn("draw", _draw(seed))
-    queued = running_total(queued, ["queue"], ["epoch", "draw", "row"], F.col("size"), "served")
-    timed = join_small(queued, targets, ["queue"]).withColumn("finish", F.try_divide("served", "target"))
-    merged = running_total(timed, [], ["finish", "queue", "epoch", "draw"], F.col("size"), "sent")
-    return Mix(sized, merged.selectExpr("row", "key", "size", "sent - size AS mix_offset")).apply(mixed, offset_column)
-
-
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights for the sources of ``docs``, which take those of ``cycle`` in turn: by code point, null last."""
     sources = materialize(docs.select("source").distinct(), "sources")
@@ -111,21 +102,6 @@ def _key() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
 
 
-def _sized(docs: DataFrame, size: Column | None) -> DataFrame:
-    size = F.regexp_count("text", F.lit(SPACED_WORD)) if size is None else size
-    return docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        _key().alias("key"),
-        F.struct("source").alias("queue"),
-        F.greatest(size, F.lit(0)).cast("long").alias("size"),
-    )
-
-
-def _draw(seed: int) -> Column:
-    """What shuffles the documents of an epoch."""
-    return F.xxhash64(F.lit(seed), F.col("epoch").cast("long"), "key")
-
-
 def _with_served(queued: DataFrame, n_rows: int) -> DataFrame:
     """Add ``served``: the size of each copy's queue up to and including it.
 

@@ -68,7 +68,7 @@ def token_file_digests(spark: SparkSession, data_dir: str, *, output_dir: str |
     return export_tokens(read_table(spark, data_dir, "documents"), output_dir)
 
 
-def export_tokens(docs: DataFrame, output_dir: str | None = None, order_by: str = "doc_id") -> DataFrame:
+def export_tokens(docs: DataFrame, output_dir: str | None = None, order_by: Column | str = "doc_id") -> DataFrame:
     """Write ``docs`` as token files, read these back and give each document's place, length and checksum.
 
     Without ``output_dir`` the files go to the shared folder and last until Spark shuts down.

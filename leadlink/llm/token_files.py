@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlink.llm import stream_vbyte
@@ -51,7 +51,7 @@ def write_token_files(
     encoder: Encoder,
     *,
     end_id: int,
-    order_by: str = "doc_id",
+    order_by: Column | str = "doc_id",
     tokens_per_file: int = 1 << 24,
 ) -> None:
     """Encode every ``text`` of ``docs``, append ``end_id`` and write all to ``folder`` by ascending ``order_by``.
@@ -91,6 +91,12 @@ def write_token_files(
     stored_once(spark, f"{folder}/manifest", lambda: listed.selectExpr("file", "end - n_tokens AS start", "n_tokens"))
 
 
+def stored_order() -> Column:
+    """Sorts the rows of a scan as Spark wrote them: by the number of their file, then by their place in it."""
+    file = F.input_file_name()
+    return F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def require_unfinished(spark: SparkSession, folder: str) -> None:
     """Refuse a folder that holds a finished export."""
     if files.exists(spark, f"{folder}/manifest"):

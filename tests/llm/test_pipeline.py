@@ -3,15 +3,17 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 import corpus_pipeline
+from leadlink.llm.queries import training_mix
 from leadlink.llm.token_files import read_token_files
 from leadlink.session import materialize
-from tests.helpers import files_under, frame, stored_table
-from tests.llm.corpora import made_up_words, with_extra_columns, words_of
+from tests.helpers import files_under, frame
+from tests.llm.corpora import made_up_words, with_extra_columns
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -58,17 +60,15 @@ def test_a_run_stopped_in_the_export_resumes_and_writes_a_fair_queue(spark, medi
     with pytest.raises(FileExistsError):
         corpus_pipeline.run(spark, medium_dir, output_dir=out)
 
-    docs = {row["doc_id"]: row for row in stored_table(medium_dir, "documents").to_pylist()}
-    copies = [(doc_id, docs[doc_id]["source"], len(words_of(docs[doc_id]["text"]))) for doc_id in order]
-    totals, served, seen, epochs, finishes = Counter(), Counter(), Counter(), Counter(), []
-    for _, source, size in copies:
-        totals[source] += size
-    for doc_id, source, size in copies:
+    (unmixed,) = Path(out).glob("stages/*/decontamination")
+    usage = {row.doc_id: row for row in training_mix(spark.read.parquet(str(unmixed))).usage().collect()}
+    served, seen, epochs, finishes = Counter(), Counter(), Counter(), []
+    for doc_id, size, _, target, _, source in map(usage.get, order):
         served[source] += size
         seen[doc_id] += 1
         assert seen[doc_id] >= epochs[source]
         epochs[source] = seen[doc_id]
-        finishes.append(served[source] / totals[source])
+        finishes.append(served[source] / target)
     assert finishes == sorted(finishes) and max(epochs.values()) == 2
     assert 0.4 < sum(one < other for one, other in pairwise(order)) / len(order) < 0.6
 

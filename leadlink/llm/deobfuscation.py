@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlink.llm.batches import annotate, bounds_of, map_batches, share, text_chunks
+from leadlink.llm.batches import annotate, bounds_of, map_batches, owners, ranges, run_bounds, share, text_chunks
 
 # The letters that a symbol can stand for.
 LOOKALIKES = {
@@ -38,6 +40,9 @@ _BARE_SYMBOL_COST = 4.5
 _AMOUNT = re.compile(r"[$€+]?\d[\d .-]*[$€+]?")
 _BACKOFF_WEIGHT = 8.0
 _REMEMBERED_SPANS, _REMEMBERED_LENGTH = 200_000, 64
+_CHARACTERS_AT_ONCE = 1 << 15
+# The reading of what is left out. No character has this code.
+_NOTHING = 0x110000
 
 # The model's alphabet: the gap between words, a to z, any digit, and four shares of all other letters.
 _GAP, _DIGIT, _OTHER_LETTERS, _N_SYMBOLS = 0, 27, 28, 32
@@ -45,7 +50,6 @@ _ORDER = 4
 _N_CONTEXTS = _N_SYMBOLS ** (_ORDER - 1)
 # Letters and lookalikes are glyphs. A symbol is a lookalike that is no digit, and no word reaches across a barrier.
 _LETTER, _LOOKALIKE, _SYMBOL, _BLANK, _BARRIER, _REPEAT = (np.uint8(1 << bit) for bit in range(6))
-_SEPARATORS = re.compile(rf"([\s{re.escape(''.join(c for c in FILLERS if c not in LOOKALIKES))}]+)")
 
 
 def _symbol(character: str) -> int:
@@ -64,6 +68,7 @@ def _kind(character: str) -> int:
 
 
 _SYMBOLS, _KINDS = (np.array([of(chr(code)) for code in range(1 << 16)], np.uint8) for of in (_symbol, _kind))
+_LETTERS_MEANT = np.array([[LOOKALIKES.get(chr(code), "")] for code in range(1 << 16)], "S").view(np.uint8)
 
 
 class Deobfuscator:
@@ -85,49 +90,61 @@ class Deobfuscator:
         joined = "\0".join(text or "" for text in [*originals, ""])
         bounds = bounds_of([len(text or "") + 1 for text in originals])
         starts, ends = self._open_spans(_code_points(joined))
-        parts, done_up_to = {}, bounds.tolist()
-        for doc, start, end in zip((np.searchsorted(bounds, starts, "right") - 1).tolist(), starts, ends, strict=True):
-            parts.setdefault(doc, []).extend([joined[done_up_to[doc] : start], self._reading(joined[start:end])])
+        readings = self._readings([joined[start:end] for start, end in zip(starts, ends, strict=True)])
+        docs, parts, done_up_to = (np.searchsorted(bounds, starts, "right") - 1).tolist(), {}, bounds.tolist()
+        for doc, start, end, reading in zip(docs, starts, ends, readings, strict=True):
+            parts.setdefault(doc, []).extend([joined[done_up_to[doc] : start], reading])
             done_up_to[doc] = end
         for doc, restored in parts.items():
             originals[doc] = "".join(restored) + joined[done_up_to[doc] : bounds[doc + 1] - 1]
         return originals
 
-    def decode(self, span: str) -> str:
-        """The cheapest path through the lattice of ``span``. A state is the last three symbols of its word.
+    def decode(self, spans: list[str]) -> list[str]:
+        """The cheapest path through the lattice of each span. All spans advance together, position by position.
 
-        Of two equally cheap readings of a character, the one that ``lattice`` lists first wins.
+        A state is the last three symbols of its word. Of equally cheap readings the alphabetically first wins.
         """
-        cost_of, states = self._costs.item, {_GAP: (0.0, None)}
-        for choices in [*lattice(span), [(" ", 0.0)]]:
-            reached = {}
-            for reading, channel_cost in choices:
-                symbol = _symbol(reading[:1])
-                for context, (cost, path) in states.items():
-                    cost += channel_cost
-                    if reading:
-                        gram = context * _N_SYMBOLS + symbol
-                        cost, context = cost + cost_of(gram), _GAP if symbol == _GAP else gram % _N_CONTEXTS
-                    if context not in reached or cost < reached[context][0]:
-                        reached[context] = cost, (path, reading)
-            states = reached
-        readings, (path, _) = [], states[_GAP][1]
-        while path:
-            path, reading = path
-            readings.append(reading)
-        return "".join(reversed(readings))
+        codes = _code_points("\0".join([*spans, ""]))
+        arcs = _lattice(codes)
+        is_end, symbols = codes[arcs.starts] == 0, _SYMBOLS.take(arcs.readings, mode="clip")
+        n_arcs, is_written, row_of = np.diff(arcs.bounds), arcs.readings != _NOTHING, owners(arcs.bounds)
+        rows, history = np.append(0, np.flatnonzero(is_end)[:-1] + 1), []
+        contexts, costs = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        while len(rows):
+            parents, taken = np.repeat(np.arange(len(rows)), n_arcs[rows]), ranges(arcs.bounds[rows], n_arcs[rows])
+            contexts, symbol, counts = contexts[parents], symbols[taken], is_written[taken]
+            grams = contexts * _N_SYMBOLS + symbol
+            costs = costs[parents] + arcs.costs[taken] + self._costs[grams] * counts
+            contexts = np.where(counts, (grams & _N_CONTEXTS - 1) * (symbol != _GAP), contexts)
+            best = _cheapest(rows[parents] * _N_CONTEXTS + contexts, costs)
+            history.append((parents[best].astype(np.int32), taken[best].astype(np.int32)))
+            best = best[~is_end[rows[parents[best]]]]
+            rows, contexts, costs = rows[parents[best]] + 1, contexts[best], costs[best]
+
+        chosen, on_path = np.zeros(len(n_arcs), np.int64), np.zeros(0, np.int64)
+        for parents, taken in reversed(history):
+            has_ended = is_end[row_of[taken]]
+            on_path = np.append(np.flatnonzero(~has_ended)[on_path], np.flatnonzero(has_ended))
+            chosen[row_of[taken[on_path]]], on_path = taken[on_path], parents[on_path]
+        decoded = codes.copy()
+        decoded[arcs.starts] = arcs.readings[chosen]
+        stays = np.repeat(is_written[chosen], np.diff(arcs.starts, append=len(codes)))
+        return decoded[stays].tobytes().decode("utf-32-le").split("\0")[:-1]
 
     def cost(self, text: str) -> float:
         """The negative natural logarithm of the model's probability of the words of ``text``."""
         return float(self._costs[_grams(text)].sum())
 
-    def _reading(self, span: str) -> str:
-        if span in self._decoded:
-            return self._decoded[span]
-        reading = span if _AMOUNT.fullmatch(span) else self.decode(span)
-        if len(span) <= _REMEMBERED_LENGTH and " " not in span and len(self._decoded) < _REMEMBERED_SPANS:
-            self._decoded[span] = reading
-        return reading
+    def _readings(self, spans: list[str]) -> list[str]:
+        """Each distinct span is decoded once, together with others of about its length."""
+        known = {span: span if _AMOUNT.fullmatch(span) else self._decoded.get(span) for span in set(spans)}
+        unknown = sorted((span for span, reading in known.items() if reading is None), key=len)
+        for first, last in pairwise(run_bounds(np.cumsum(list(map(len, unknown))) // _CHARACTERS_AT_ONCE)):
+            known.update(zip(unknown[first:last], self.decode(unknown[first:last]), strict=True))
+        if len(self._decoded) < _REMEMBERED_SPANS:
+            words = (span for span in unknown if len(span) <= _REMEMBERED_LENGTH and " " not in span)
+            self._decoded.update((word, known[word]) for word in words)
+        return [known[span] for span in spans]
 
     def _open_spans(self, codes: np.ndarray) -> tuple[list[int], list[int]]:
         """The starts and ends of the stretches that need decoding. ``codes`` ends with a barrier."""
@@ -195,29 +212,58 @@ def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
 
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """Per glyph or run of separators, what it may have been (possibly nothing) with the channel's cost of that."""
-    parts, is_bare = _SEPARATORS.split(span), len(set(span) - {" "}) > 1 and not any(map(str.isalpha, span))
-    pieces, gaps = parts[::2], parts[1::2]
-    yield from _glyph_choices(pieces[0], is_bare)
-    for number, (gap, before, after) in enumerate(zip(gaps, pieces, pieces[1:], strict=False)):
-        if len(before) == len(after) == 1:
-            # Whoever spells a word out tends to keep to one separator.
-            cost = _STRETCH_COST if number and gap == gaps[number - 1] else _FILLER_COST
-        else:
-            cost = _SPLIT_COST if any(map(str.isspace, gap)) else _FILLER_COST
-        yield [(gap, 0.0), ("", cost)]
-        yield from _glyph_choices(after, is_bare)
-
-
-def _glyph_choices(piece: str, is_bare: bool) -> Iterator[list[tuple[str, float]]]:
-    for position, character in enumerate(piece):
-        kept = _BARE_SYMBOL_COST if is_bare and character in LOOKALIKES and not character.isdigit() else 0.0
-        choices = [(character, kept), *((letter, _LOOKALIKE_COST) for letter in LOOKALIKES.get(character, ""))]
-        if character in FILLERS:
-            choices.append(("", _FILLER_COST))
-        elif position and character.lower() == piece[position - 1].lower():
-            is_stretched = character.lower() * 3 in piece[max(position - 2, 0) : position + 2].lower()
-            choices.append(("", _STRETCH_COST if is_stretched else _DOUBLING_COST))
-        yield choices
+    arcs = _lattice(_code_points(span + "\0"))
+    for (start, end), (first, last) in zip(pairwise(arcs.starts), pairwise(arcs.bounds), strict=False):
+        others = ["" if code == _NOTHING else chr(code) for code in arcs.readings[first + 1 : last]]
+        yield list(zip([span[start:end], *others], arcs.costs[first:last].tolist(), strict=True))
+
+
+class _Arcs(NamedTuple):
+    """Position ``i`` starts at the character ``starts[i]``. Its arcs start at ``bounds[i]``, with the written one."""
+
+    starts: np.ndarray
+    bounds: np.ndarray
+    readings: np.ndarray
+    costs: np.ndarray
+
+
+def _lattice(codes: np.ndarray) -> _Arcs:
+    """The lattice of spans of which each ends with a zero."""
+    kinds, firsts = _KINDS.take(codes, mode="clip"), np.append(0, np.flatnonzero(codes == 0) + 1)
+    span_of, is_glyph = owners(firsts), kinds & (_LETTER | _LOOKALIKE) != 0
+    is_varied = np.logical_or.reduceat((codes != codes[firsts[span_of]]) & (codes > ord(" ")), firsts[:-1])
+    is_bare = is_varied & (np.bitwise_or.reduceat(kinds, firsts[:-1]) & _LETTER == 0)
+    kept = _BARE_SYMBOL_COST * (is_bare[span_of] & (kinds & _SYMBOL != 0))
+
+    is_repeat = is_glyph & (codes | 0x20 == _shifted(codes, -1) | 0x20)
+    is_stretched = is_repeat & (_shifted(is_repeat, -1) | _shifted(is_repeat, 1))
+    conditions = [np.isin(codes, list(map(ord, FILLERS))), is_stretched, is_repeat]
+    dropped = np.select(conditions, [_FILLER_COST, _STRETCH_COST, _DOUBLING_COST], np.inf)
+
+    is_separator = ~is_glyph & (codes != 0)
+    limits = np.flatnonzero(np.diff(is_separator, prepend=False))
+    gaps, has_blank = limits[::2], np.bitwise_or.reduceat(kinds, limits)[::2] & _BLANK != 0
+    is_spelled_out = ~is_glyph.take(gaps - 2, mode="wrap") & ~is_glyph.take(limits[1::2] + 1, mode="clip")
+    # Whoever spells a word out tends to keep to one separator.
+    styles = np.add.reduceat(codes, limits, dtype=np.int64)[::2] + (span_of[gaps] << 40)
+    conditions = [is_spelled_out & (styles == _shifted(styles, -1)), is_spelled_out | ~has_blank]
+    dropped[gaps] = np.select(conditions, [_STRETCH_COST, _FILLER_COST], _SPLIT_COST)
+
+    starts = np.flatnonzero(~(is_separator & _shifted(is_separator, -1)))
+    letters = _LETTERS_MEANT.take(codes[starts], axis=0, mode="clip")
+    readings = np.column_stack([codes[starts], letters, np.full(len(starts), _NOTHING, np.uint32)])
+    costs = np.column_stack([kept[starts], np.where(letters, _LOOKALIKE_COST, np.inf), dropped[starts]])
+    exists = costs < np.inf
+    return _Arcs(starts, bounds_of(exists.sum(axis=1)), readings[exists], costs[exists])
+
+
+def _cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """By ascending key, the index of the first of its cheapest elements."""
+    order = np.argsort(keys, kind="stable")
+    keys, costs = keys[order], costs[order]
+    bounds = run_bounds(keys)
+    cheapest = np.flatnonzero(costs == np.repeat(np.minimum.reduceat(costs, bounds[:-1]), np.diff(bounds)))
+    return order[cheapest[run_bounds(keys[cheapest])[:-1]]]
 
 
 def _code_points(text: str) -> np.ndarray:

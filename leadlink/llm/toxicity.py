@@ -84,8 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1, which replaces a column of that name.
 
     Only the whole ``text`` is looked at, however long, so repeats score alike and ids may be null.
-    Null and empty texts get the score of a text without cues. Where two readings of a character are
-    equally likely, the written one counts, or else the first in ``LOOKALIKES``. No rows give no rows.
+    Null and empty texts get the score of a text without cues. Of equally likely readings of a word
+    the alphabetically first counts. No rows give no rows.
     """
     shared = share(docs.sparkSession, model)
 

@@ -19,7 +19,7 @@ _FAILED, _ROOT = 0, 1
 
 
 class PhraseTrie:
-    """Holds one or more distinct ``phrases``, given as lists of words, in at most 16 cells per phrase and one per arc."""
+    """Holds one or more distinct ``phrases``, as lists of words, in at most 16 cells per phrase and one per arc."""
 
     def __init__(self, phrases: pa.Array) -> None:
         words = phrases.flatten().dictionary_encode()
@@ -76,4 +76,5 @@ class PhraseTrie:
         return children
 
     def _grow(self, n_cells: int) -> None:
-        self._base, self._check = np.pad(self._base, (0, n_cells)), np.pad(self._check, (0, n_cells), constant_values=-1)
+        self._base = np.pad(self._base, (0, n_cells))
+        self._check = np.pad(self._check, (0, n_cells), constant_values=-1)

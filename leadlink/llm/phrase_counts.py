@@ -56,7 +56,7 @@ _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PhraseCounts(NamedTuple):
-    """``phrases`` has ``lang``, ``words`` and ``count``. ``totals`` has the number ``n`` of all words of each ``lang``."""
+    """``phrases`` has ``lang``, ``words`` and ``count``. ``totals`` has each ``lang``'s number of words ``n``."""
 
     phrases: DataFrame
     totals: DataFrame
@@ -77,7 +77,8 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, *, block_byte
     if min(min_count, max_words, block_bytes) < 1 or block_bytes > 1 << 30:
         raise ValueError("counts and sizes must be positive, and a block cannot exceed a gigabyte")
     texts = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
-    shards = materialize(map_batches(texts, _encode, "tokens array<string>, counts array<int>, codes binary"), "shards")
+    shards = map_batches(texts, _encode, "tokens array<string>, counts array<int>, codes binary")
+    shards = materialize(shards.withColumn("hashes", F.transform("tokens", lambda token: F.hash(token))), "shards")
     seen = shards.select(F.inline(F.arrays_zip("tokens", "counts"))).toDF("token", "n").where("token != ''")
     seen = materialize(seen.groupBy("token").agg(F.sum("n").alias("bound")), "tokens")
     totals = seen.groupBy(_language(F.col("token")).alias("lang")).agg(F.sum("bound").alias("n"))
@@ -89,7 +90,8 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, *, block_byte
             levels.append(placed.select("tokens", F.col("bound").alias("count")))
             break
         n_parts = max(task_count(docs.sparkSession), math.ceil(n_occurrences / n_blocks / _REPORTS_PER_PART))
-        sums = (_count_block(shards, placed, block, n_parts, min_count, n_words < max_words) for block in range(n_blocks))
+        extend = n_words < max_words
+        sums = (_count_block(shards, placed, block, n_parts, min_count, extend) for block in range(n_blocks))
         sums = lookup(reduce(DataFrame.union, sums), placed.drop("bound"), ["block", "place"], "inner")
         sums = materialize(sums.drop("block", "place"), "phrases")
         release(placed)
@@ -99,7 +101,7 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, *, block_byte
 
     words = F.transform("tokens", lambda token: F.substring_index(token, " ", 1))
     phrases = reduce(DataFrame.union, levels).select(_language(F.col("tokens")[0]), words, "count")
-    return PhraseCounts(phrases.toDF("lang", "words", "count"), totals)
+    return PhraseCounts(materialize(phrases.toDF("lang", "words", "count"), "phrases"), totals)
 
 
 def _language(token: Column) -> Column:
@@ -128,7 +130,7 @@ def _piece_ends(texts: pa.Array) -> np.ndarray:
     continues = np.append(False, in_word)
     continues[bounds] = False
     word_starts = np.flatnonzero(in_word & ~continues[:-1])
-    return np.union1d(np.searchsorted(word_starts, np.flatnonzero(_IS_BREAK.take(data))), np.searchsorted(word_starts, bounds))
+    return tally(np.searchsorted(word_starts, np.append(np.flatnonzero(_IS_BREAK.take(data)), bounds)))[0]
 
 
 def _in_blocks(candidates: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
@@ -174,7 +176,7 @@ def _count_block(
             keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
         yield pa.record_batch({"key": keys[counts >= min_count], "count": counts[counts >= min_count]})
 
-    hashes = [F.transform("tokens", lambda token: F.hash(token)).alias("hashes")] if extend else []
+    hashes = ["hashes"] if extend else []
     reports = map_batches(shards.select("tokens", "codes", *hashes), walk, "part long, keys binary, counts binary")
     sums = materialize(reports.groupBy("part").applyInArrow(add_up, schema), "sums")
     shared.destroy()

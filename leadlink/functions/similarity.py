@@ -99,10 +99,20 @@ def profile_score(left: Column, right: Column) -> Column:
 
 
 def may_reach(left: Column, right: Column, threshold: float) -> Column:
-    """A test of a few bit operations that every pair scoring at least ``threshold`` passes.
+    """A test of a few bit operations that every pair scoring at least ``threshold`` passes."""
+    keepable, compared = _keepable_of_compared(left, right)
+    return keepable >= (threshold - _ROUNDING_SLACK) * compared
 
-    A bit that only one character sketch has stands for a character without a counterpart, which
-    bounds how many characters any alignment can keep.
+
+def score_bound(left: Column, right: Column) -> Column:
+    """A number that ``profile_score`` never exceeds, as cheap as ``may_reach``; null if nothing can be compared."""
+    return F.try_divide(*_keepable_of_compared(left, right)) + _ROUNDING_SLACK
+
+
+def _keepable_of_compared(left: Column, right: Column) -> tuple[Column, Column]:
+    """The most characters that any alignment of two profiles can keep, and the fewest that their score divides by.
+
+    A bit that only one character sketch has stands for a character without a counterpart.
     """
 
     def matchable(one: Column, other: Column) -> Column:
@@ -110,7 +120,7 @@ def may_reach(left: Column, right: Column, threshold: float) -> Column:
 
     lengths = left["length"], right["length"]
     compared = F.when(_may_share_token(left, right), F.least(*lengths)).otherwise(F.greatest(*lengths))
-    return F.least(matchable(left, right), matchable(right, left)) >= (threshold - _ROUNDING_SLACK) * compared
+    return F.least(matchable(left, right), matchable(right, left)), compared
 
 
 def token_set_score(left: Column | str, right: Column | str) -> Column:

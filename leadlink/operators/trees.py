@@ -27,7 +27,8 @@ def compiled_leaf_sum(models: Sequence[Row], features: Sequence[str]) -> Column
         return None
     # A whole stage is one Java method, which the JVM would only interpret at this size. This call, in a branch
     # that no row takes, has no generated form. Spark then compiles the expression alone, into small methods.
-    leaf_sum = F.when(F.length("model_name") < 0, F.expr("double(reflect('java.lang.Integer', 'signum', 0))"))
+    # The condition reads no column, because the branch would be optimised away wherever that column is a constant.
+    leaf_sum = F.when(F.spark_partition_id() < 0, F.expr("double(reflect('java.lang.Integer', 'signum', 0))"))
     for model in models:
         is_own = (F.col("model_name") == model.model_name) & (F.col("model_type") == model.model_type)
         leaf_sum = leaf_sum.when(is_own, F.expr(_sum([_branches(tree.nodes, 0, features) for tree in model.trees])))

@@ -19,7 +19,7 @@ from leadlink.plans.evaluation import catalogue_features
 from leadlink.plans.evaluation_sql import CATALOGUE_FEATURES
 from leadlink.plans.prediction import predict_csv
 from leadlink.plans.prediction_sql import PREDICT_MATCHES
-from leadlink.session import materialize
+from leadlink.session import configured, materialize
 from leadlink.sources import outputs, sheets
 from leadlink.sources.warehouse import INPUT_SCHEMAS
 from tests.helpers import assert_same_rows, frame, physical_plan
@@ -83,6 +83,29 @@ def test_compiled_trees_score_as_walked_ones_do_and_leave_no_lambda(spark, monke
     assert_same_rows(compiled, walked, 1e-12)
 
 
+def test_a_large_forest_compiles_also_when_one_model_is_named_for_all_rows(spark):
+    chance, distances = random.Random(2), [number / 20 for number in range(20)]
+    forest = [
+        [node(split=chance.random(), yes=2 * at + 1, no=2 * at + 2, missing=2 * at + 1) for at in range(15)]
+        + [{"leaf": chance.gauss(0, 0.1)} for _ in range(16)]
+        for _ in range(200)
+    ]
+
+    def leaf(tree: list[dict], km: float, at: int = 0) -> float:
+        here = tree[at]
+        return here["leaf"] if "leaf" in here else leaf(tree, km, here["yes" if km < here["split"] else "no"])
+
+    entry = {"entry_id": 1, "model_name": "all", "model_type": "geo", "model_version": "5", "threshold": 0.5}
+    entry["model_json"] = json.dumps({"intercept": 0, "trees": forest})
+    models = materialize(scoring.stored_models(frame(spark, [entry], INPUT_SCHEMAS["model_catalogue"]), "5"), "models")
+    pairs = frame(spark, [{"model_type": "geo", "haversine": km} for km in distances], outputs.FEATURES.schema)
+    scored = scoring.with_match_prob(materialize(pairs.coalesce(1), "features"), models, "all")
+    expected = [(km, 1 / (1 + math.exp(-sum(leaf(tree, km) for tree in forest)))) for km in distances]
+    with configured(spark, {"spark.sql.codegen.fallback": "false", "spark.sql.codegen.factoryMode": "CODEGEN_ONLY"}):
+        assert "lambda" not in physical_plan(scored)
+        assert_same_rows(scored.select("haversine", "match_prob"), expected)
+
+
 def test_missing_and_unknown_features_add_nothing_to_a_linear_model(spark):
     model = {"intercept": 1, "weights": {"haversine": -2, "Haversine": 50, "shoe_size": 9}}
     assert log_odds(spark, model, [1.5, None]) == pytest.approx([-2, 1])

@@ -70,19 +70,20 @@ class SearchGrid:
     them in at most two columns. Columns wrap at the date line and get fewer towards the poles.
     """
 
-    def __init__(self, radius_km: Column) -> None:
-        self._angle = radius_km * (_CELL_MARGIN / EARTH_RADIUS_KM)
+    def __init__(self, radius_km: Column, radii_per_cell: int = _RADII_PER_CELL) -> None:
+        if radii_per_cell <= 2:
+            raise ValueError("a cell must be wider than a search circle")
+        self._angle, self._width = radius_km * (_CELL_MARGIN / EARTH_RADIUS_KM), radii_per_cell
 
     def band(self, lat: Column, radii_north: float = 0) -> Column:
-        return F.floor((F.radians(lat) / self._angle + radii_north) / _RADII_PER_CELL)
+        return F.floor((F.radians(lat) / self._angle + radii_north) / self._width)
 
     def column_count(self, band: Column) -> Column:
         """A band within reach of a pole is a single cell."""
-        poleward_edge = (F.abs(band + 0.5) + 0.5) * _RADII_PER_CELL * self._angle
+        poleward_edge = (F.abs(band + 0.5) + 0.5) * self._width * self._angle
         longitude_reach = F.asin(F.sin(self._angle) / F.cos(poleward_edge))
-        fitting = F.floor(2 * math.pi / _RADII_PER_CELL / longitude_reach)
+        fitting = F.floor(2 * math.pi / self._width / longitude_reach)
         return F.greatest(F.when(poleward_edge + self._angle < math.pi / 2, fitting), F.lit(1))
 
-    @staticmethod
-    def column(lng: Column, column_count: Column, radii_east: float = 0) -> Column:
-        return F.pmod(F.floor(lng / 360 * column_count + radii_east / _RADII_PER_CELL), column_count)
+    def column(self, lng: Column, column_count: Column, radii_east: float = 0) -> Column:
+        return F.pmod(F.floor(lng / 360 * column_count + radii_east / self._width), column_count)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlink.functions.columns import first_that_applies
-from leadlink.functions.geo import Point, SearchGrid
+from leadlink.functions.geo import Point, SearchGrid, is_valid
 from leadlink.operators import pairs
 from leadlink.operators.features import with_features
 from leadlink.operators.preprocess import prepare_columns
@@ -24,19 +24,24 @@ REQUEST_SCHEMA = """
     line_id bigint, global_entity_id string, vendor_name string, address string, phone string,
     latitude double, longitude double"""
 ANSWER_COLUMNS = ("n_compared", "right_row_id", "match_prob", "predicted_label")
-# Areas are cells of the search grid for this radius, about 120 km wide. The earth has fewer than 40,000.
-MAX_RADIUS_KM = 20.0
+# Areas are cells of a search grid, about 120 km wide. The earth has fewer than 40,000. Stored indexes depend on them.
+MAX_RADIUS_KM, _RADII_PER_AREA = 20.0, 6
 
 
 @cache
 def area_of(point: str = "", km_north: float = 0, km_east: float = 0) -> Column:
     """The market and area of the point with this prefix, or of a place beside it. Without a point, the market alone."""
-    grid, (lat, lng) = SearchGrid(F.lit(MAX_RADIUS_KM)), Point.prefixed(point)
+    grid, (lat, lng) = SearchGrid(F.lit(MAX_RADIUS_KM), _RADII_PER_AREA), Point.prefixed(point)
     band = grid.band(lat, km_north / MAX_RADIUS_KM)
     column = grid.column(lng, grid.column_count(band), km_east / MAX_RADIUS_KM)
     return F.concat_ws("_", "global_entity_id", band, column)
 
 
+def in_areas(rows: DataFrame, areas: Iterable[str]) -> DataFrame:
+    """The input or prepared rows that have a valid point in one of these values of ``area_of``."""
+    return rows.where(F.when(is_valid(Point.prefixed()), area_of().isin(sorted(areas))))
+
+
 def _profiled_half(prepared: DataFrame, side: str) -> DataFrame:
     compared = prepared.selectExpr("row_id", "global_entity_id", "country_iso", *pairs.COMPARED_COLUMNS)
     return pairs.with_name_profiles(pairs.as_side(compared, side), side)

@@ -7,8 +7,9 @@ so that an older version which is loaded later cannot win.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ def instant_match(
 ) -> DataFrame:
     """Answer each good line of the field staff's sheets with the likeliest CRM record around it.
 
-    ``index_in`` is the output folder of ``build_crm_index``. Without it the CRM side is prepared for this call.
+    ``index_in`` is the output folder of ``build_crm_index``. Without it the records around the requests are
+    prepared for this call.
     """
     steps = Steps(spark, data_dir)
     return matcher(steps, model_version, index_in)(steps.claims()).select("line_id", *instant.ANSWER_COLUMNS)
@@ -125,14 +127,25 @@ def crm_index_refresh(
 
 
 def matcher(steps: Steps, model_version: str, index_in: str | None) -> Callable[[DataFrame], DataFrame]:
-    """``instant.answer_requests`` with the models and the index made ready, for repeated calls."""
+    """``instant.answer_requests`` with the models made ready. Without an index every call scans the CRM listings."""
     steps.require_models(model_version)
     if index_in is None:
-        index = outputs.CRM_INDEX.at(steps.spark, None).create(steps.prepared(RIGHT).where(F.isnotnull("lat")))
+        records_in = partial(_prepared_in, steps)
     else:
-        index = outputs.CRM_INDEX.stored(steps.spark, f"{index_in}/{outputs.CRM_INDEX.name}")
+        records_in = outputs.CRM_INDEX.stored(steps.spark, f"{index_in}/{outputs.CRM_INDEX.name}").read
     settings, models = steps.table("markets"), steps.models(model_version)
-    return lambda requests: instant.answer_requests(requests, index.read, settings, models)
+    return lambda requests: instant.answer_requests(requests, records_in, settings, models)
+
+
+def scratch_index(steps: Steps) -> str:
+    """Build an index that takes no loads and lasts until Spark shuts down, and return its folder."""
+    folder = scratch_folder(steps.spark)
+    outputs.CRM_INDEX.at(steps.spark, folder).create(steps.prepared(RIGHT).where(F.isnotnull("lat")))
+    return folder
+
+
+def _prepared_in(steps: Steps, areas: Iterable[str]) -> DataFrame:
+    return materialize(prepare_sides(instant.in_areas(steps.inputs(RIGHT), areas), steps.table("markets")), "records")
 
 
 def _crm_listings(feed: DataFrame, loaded_from: date | None, loaded_before: date | None) -> DataFrame:

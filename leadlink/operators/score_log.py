@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from leadlink.functions.columns import is_true
 from leadlink.operators.pairs import PAIR_KEY
-from leadlink.operators.ranking import first_per_group
+from leadlink.operators.ranking import first_per_group, rank_within
+from leadlink.operators.skew import lookup
+from leadlink.session import materialize
+
+_DAY_KEY = ("score_day", "model_version", "model_type")
 
 
 def is_usable() -> Column:
@@ -31,19 +35,46 @@ def latest_scores(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return latest.withColumn("match_prob", match_prob())
 
 
-def daily_activity(log: DataFrame) -> DataFrame:
-    """Volume, unusable scores, accepted pairs and mean match probability per day and model; repeats count once."""
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """From a stream in update mode, each score in the one batch that first brings it, with its day and model.
+
+    ``match_prob`` is null for an unusable score. Unlike ``dropDuplicates`` an aggregation merges copies
+    before the shuffle, so any number of them reach the state as one row per task.
+    """
     usable = is_true(is_usable())
+    scores = log.withColumns(
+        {
+            "score_day": F.to_date("scored_at"),
+            "is_accepted": usable & is_accepted(),
+            "match_prob": F.when(usable, match_prob()),
+            # In a stream this is the time of the batch, which stays the same when the batch is repeated.
+            "arrival": F.current_timestamp(),
+        }
+    )
+    copies = scores.groupBy("score_id", *_DAY_KEY, "is_accepted", "match_prob")
+    return copies.agg((F.min("arrival") == F.max("arrival")).alias("is_new")).where("is_new").drop("is_new")
+
+
+def updated_days(days: DataFrame, scores: DataFrame, batch_id: int) -> DataFrame:
+    """The daily rows that a batch of ``first_arrivals`` changes: volume, unusable, accepted and mean probability.
+
+    Each row notes its ``last_batch``, so a batch that is repeated after a stop adds nothing twice.
+    """
+    added = scores.groupBy(F.struct(*_DAY_KEY).alias("day")).agg(
+        F.count("*").alias("n_scores"),
+        F.count_if(F.isnull("match_prob")).alias("n_unusable"),
+        F.count_if("is_accepted").alias("n_accepted"),
+        F.sum("match_prob").alias("prob_sum"),
+    )
+    earlier = days.select(F.struct(*_DAY_KEY).alias("day"), F.struct("*").alias("earlier"))
+    counts = {name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in ("n_scores", "n_unusable", "n_accepted")}
+    earlier_sum = F.col("earlier.mean_match_prob") * (F.col("earlier.n_scores") - F.col("earlier.n_unusable"))
+    mean = F.try_divide(F.zeroifnull("prob_sum") + F.zeroifnull(earlier_sum), counts["n_scores"] - counts["n_unusable"])
     return (
-        log.drop(*PAIR_KEY)
-        .dropDuplicates(["score_id"])
-        .groupBy(F.to_date("scored_at").alias("score_day"), "model_version", "model_type")
-        .agg(
-            F.count("*").alias("n_scores"),
-            F.count_if(~usable).alias("n_unusable"),
-            F.count_if(usable & is_accepted()).alias("n_accepted"),
-            F.avg(F.when(usable, match_prob())).alias("mean_match_prob"),
-        )
+        added.join(earlier, "day", "left")
+        .where(~F.col("earlier.last_batch").eqNullSafe(batch_id))
+        .withColumns({**counts, "mean_match_prob": mean, "last_batch": F.lit(batch_id).cast("long")})
+        .select("day.*", *counts, "mean_match_prob", "last_batch")
     )
 
 
@@ -68,3 +99,16 @@ def conflicts(scores: DataFrame) -> DataFrame:
             F.get("choices.prob", 1).alias("second_prob"),
         )
     )
+
+
+def ranked_conflicts(scores: DataFrame) -> DataFrame:
+    """The lists of ``conflicts`` as one row per pair, so that no task holds all pairs of a lead.
+
+    ``conflict_rank`` counts from 1, ties by record. ``behind_top`` is how much likelier the lead's first pair is.
+    """
+    accepted = materialize(scores.where(is_accepted()).select(*PAIR_KEY, "prob"), "accepted")
+    leads = accepted.groupBy("left_row_id").agg(F.count("*").alias("n_accepted"), F.max("prob").alias("top_prob"))
+    contested = lookup(accepted, leads.where(F.col("n_accepted") > 1), ["left_row_id"], "inner")
+    ranked = rank_within(contested, ["left_row_id"], [F.desc("prob"), "right_row_id"], "conflict_rank")
+    behind_top = (F.col("top_prob") - F.col("prob")).alias("behind_top")
+    return ranked.select("left_row_id", "n_accepted", "conflict_rank", "right_row_id", "prob", behind_top)

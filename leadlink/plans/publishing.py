@@ -165,10 +165,18 @@ def best_lead_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the leads for which the model accepted more than one CRM record."""
+    """List the leads for which the model accepted more than one CRM record.
+
+    A lead's records are one value. Where that could be too large, use ``match_conflict_pairs``.
+    """
     return score_log.conflicts(Steps(spark, data_dir).scores())
 
 
+def match_conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the accepted pairs of every lead that has several, one row per pair, however many a lead has."""
+    return score_log.ranked_conflicts(Steps(spark, data_dir).scores())
+
+
 def match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each restaurant lead what publishing the new answers would change."""
     steps = Steps(spark, data_dir)

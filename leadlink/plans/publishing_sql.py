@@ -81,6 +81,13 @@ MATCH_CONFLICTS = f"""
         max(prob) AS top_prob, list(prob ORDER BY prob DESC)[2] AS second_prob
     FROM ({CURRENT_SCORES}) WHERE predicted_label = 1 GROUP BY left_row_id HAVING count(*) > 1"""
 
+MATCH_CONFLICT_PAIRS = f"""
+    SELECT left_row_id, count(*) OVER own AS n_accepted,
+        (row_number() OVER (own ORDER BY prob DESC, right_row_id))::INTEGER AS conflict_rank,
+        right_row_id, prob, max(prob) OVER own - prob AS behind_top
+    FROM ({CURRENT_SCORES}) WHERE predicted_label = 1
+    WINDOW own AS (PARTITION BY left_row_id) QUALIFY n_accepted > 1"""
+
 MATCH_CHANGES = using(
     f"""
     SELECT {LEAD}, o.sf_grid_id AS old_grid, n.sf_grid_id AS new_grid,

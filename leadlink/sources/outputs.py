@@ -218,7 +218,7 @@ BEST_MATCHES = TableSpec(
 DAILY_SCORES = TableSpec(
     "daily_scores",
     """score_day date, model_version string, model_type string, n_scores bigint, n_unusable bigint,
-    n_accepted bigint, mean_match_prob double""",
+    n_accepted bigint, mean_match_prob double, last_batch bigint""",
     key=("score_day", "model_version", "model_type"),
     part=partial(F.year, "score_day"),
 )

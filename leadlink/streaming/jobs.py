@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlink.operators import listings, score_log, sightings
 from leadlink.operators.listings import LEAD_KEY
-from leadlink.plans.crm_index import matcher
+from leadlink.plans.crm_index import matcher, scratch_index
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize
 from leadlink.settings import LINEAR_MODEL_VERSION
@@ -68,7 +68,9 @@ def stream_instant_match(
 
     ``index_in`` is the output folder of ``build_crm_index``. Without it the CRM side is prepared for this call.
     """
-    match = matcher(Steps(spark, data_dir), model_version, index_in)
+    steps = Steps(spark, data_dir)
+    steps.require_models(model_version)
+    match = matcher(steps, model_version, index_in or scratch_index(steps))
     with StreamJob(spark, "instant_match", output_dir) as job:
         answers = job.table(outputs.ANSWERS)
 
@@ -108,9 +110,12 @@ def stream_score_monitor(
     """Watch the scoring service per day and model in ``daily_scores``, counting each score once."""
     with StreamJob(spark, "score_monitor", output_dir, state_partitions) as job:
         daily = job.table(outputs.DAILY_SCORES)
-        log = job.read(data_dir, "pair_scores", batches)
-        job.start("days", score_log.daily_activity(log), lambda changed, _batch_id: daily.upsert(changed))
-    return daily.read()
+
+        def add_scores(scores: DataFrame, batch_id: int) -> None:
+            daily.upsert(score_log.updated_days(daily.read(), scores, batch_id))
+
+        job.start("scores", score_log.first_arrivals(job.read(data_dir, "pair_scores", batches)), add_scores)
+    return daily.read().drop("last_batch")
 
 
 def stream_rival_presence(

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leadlink.operators import ranking, skew
+from leadlink.operators import ranking, score_log, skew
 from leadlink.operators.skew import lookup, tiled_join
 from leadlink.session import materialize
 from tests.helpers import assert_same_rows, frame, physical_plan, rows_of
@@ -90,6 +90,28 @@ def test_ranks_continue_across_the_tasks_that_share_a_group(spark, as_if_large):
     assert len({row.task for row in ranked if row.key == 0}) > 4
 
 
+def test_the_conflicts_of_a_lead_with_half_of_all_pairs_are_ranked_by_many_tasks(spark, as_if_large):
+    scores = half_on_one_key(spark, 6000).selectExpr(
+        "string(coalesce(key, -id)) AS left_row_id",
+        "string(id) AS right_row_id",
+        "int(id % 7 > 0) AS predicted_label",
+        "0.5 + id % 5 / 10 AS prob",
+    )
+    ranked = score_log.ranked_conflicts(scores).withColumn("task", F.spark_partition_id()).collect()
+    accepted = defaultdict(list)
+    for lead, record, _, prob in scores.where("predicted_label = 1").collect():
+        accepted[lead].append((-prob, record))
+    expected = [
+        (lead, len(offers), rank, record, -doubt, doubt - offers[0][0])
+        for lead, offers in zip(accepted, map(sorted, accepted.values()), strict=True)
+        for rank, (doubt, record) in enumerate(offers, 1)
+        if len(offers) > 1
+    ]
+    assert_same_rows([row[:-1] for row in ranked], expected)
+    assert max(Counter(row.task for row in ranked).values()) < len(ranked) / 4
+    assert score_log.ranked_conflicts(scores.limit(0)).collect() == []
+
+
 def test_quantiles_are_exact(spark, as_if_large):
     chance = random.Random(5)
     groups = {"many": [chance.random() for _ in range(1000)], None: [1.0, 1.0, 2.0, 7.0], "one": [3.0], "none": []}

@@ -84,15 +84,19 @@ def deliver(data_dir: Path, table: str, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), data_dir / f"{table}.parquet" / f"{name}.parquet")
 
 
-def rows_read_by(spark, action) -> int:
-    """The rows that all stages of an action read from files."""
+def stages_of(spark, action) -> list:
+    """The metrics of all stages that an action runs."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     action()
     context.listenerBus().waitUntilEmpty()
     jobs_run = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
     stages = {stage for job in jobs_run for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read_by(spark, action) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 @pytest.mark.parametrize(("name", "row"), [("stream_best_match", score_row), ("stream_rival_presence", sighting_row)])
@@ -121,6 +125,23 @@ def test_the_next_pair_takes_over_whenever_the_best_of_many_gets_worse(spark, to
         assert_same_rows(short(result), [("hot", *winner, 300)])
 
 
+def test_copies_of_a_score_are_merged_before_the_shuffle_and_count_once_across_batches(spark, town, tmp_path, out):
+    data_dir = shutil.copytree(town, tmp_path / "tables", ignore=shutil.ignore_patterns("pair_scores.parquet"))
+    unusable, copied, refused = score(1, "a", "G", 1, 7.0), score(2, "a", "G", 1, 0.9), score(3, "b", "G", 0, 0.7)
+    deliveries = [
+        ([unusable], (1, 1, 0, None)),
+        ([copied] * 20_000, (2, 1, 1, 0.9)),
+        ([copied, unusable], (2, 1, 1, 0.9)),
+        ([refused, copied], (3, 1, 1, 0.6)),
+    ]
+    for delivery, (rows, expected) in enumerate(deliveries):
+        deliver(data_dir, "pair_scores", str(delivery), rows)
+        stages = stages_of(spark, lambda: jobs.stream_score_monitor(spark, str(data_dir), batches=1, output_dir=out))
+        assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 20
+        days = outputs.DAILY_SCORES.at(spark, out).read()
+        assert_same_rows(days.select("n_scores", "n_unusable", "n_accepted", "mean_match_prob"), [expected])
+
+
 def test_a_single_file_is_streamed_in_batches_and_only_once(spark, awkward_dir, duck, out):
     settings = spark.conf.getAll
     for _ in range(2):

@@ -13,7 +13,7 @@ from leadlink.functions.columns import is_true
 EARTH_RADIUS_KM = 6371.0
 
 # Larger cells mean fewer copies of the rows near their borders, but more distances to check.
-_RADII_PER_CELL = 6
+_RADII_PER_CELL = 3
 # Cells are made slightly too large, so that rounding cannot hide a pair on the very limit.
 _CELL_MARGIN = 1.001
 

@@ -30,7 +30,7 @@ def radius_join(
     Each side has a ``<side>_row_id`` and its point in ``<side>_<point>lat`` and
     ``<side>_<point>lng``, which is valid or null. The radius may depend on the ``on`` columns.
     A left row goes to its own grid cell and a right row to every cell within its reach, fewer than
-    two on average. Crowded cells are tiled over many tasks.
+    three on average. Crowded cells are tiled over many tasks.
 
     ``condition`` is checked inside the join, after a straight-line test that needs no
     trigonometry and before the exact distance.

@@ -26,15 +26,45 @@ REQUEST_SCHEMA = """
 ANSWER_COLUMNS = ("n_compared", "right_row_id", "match_prob", "predicted_label")
 # Areas are cells of a search grid, about 120 km wide. The earth has fewer than 40,000. Stored indexes depend on them.
 MAX_RADIUS_KM, _RADII_PER_AREA = 20.0, 6
+# A region is a block of areas. The earth has at most 126, which bounds the folders that a market has in an index.
+_BANDS_PER_REGION, _COLUMNS_PER_REGION = 32, 16
+_NUMBERS_PER_BAND = 1000
 
 
 @cache
-def area_of(point: str = "", km_north: float = 0, km_east: float = 0) -> Column:
-    """The market and area of the point with this prefix, or of a place beside it. Without a point, the market alone."""
+def _band_and_column(point: str = "", km_north: float = 0, km_east: float = 0) -> tuple[Column, Column]:
     grid, (lat, lng) = SearchGrid(F.lit(MAX_RADIUS_KM), _RADII_PER_AREA), Point.prefixed(point)
     band = grid.band(lat, km_north / MAX_RADIUS_KM)
-    column = grid.column(lng, grid.column_count(band), km_east / MAX_RADIUS_KM)
-    return F.concat_ws("_", "global_entity_id", band, column)
+    return band, grid.column(lng, grid.column_count(band), km_east / MAX_RADIUS_KM)
+
+
+def area_of(point: str = "", km_north: float = 0, km_east: float = 0) -> Column:
+    """The market and area of the point with this prefix, or of a place beside it. Without a point, the market alone."""
+    return F.concat_ws("_", "global_entity_id", *_band_and_column(point, km_north, km_east))
+
+
+def region_of() -> Column:
+    """The market and region of a prepared row. Without a point, the market alone."""
+    band, column = _band_and_column()
+    block = F.floor(band / _BANDS_PER_REGION), F.floor(column / _COLUMNS_PER_REGION)
+    return F.concat_ws("_", "global_entity_id", *block)
+
+
+def index_rows(prepared: DataFrame) -> DataFrame:
+    """Prepared rows with the number of their ``area``, which is null without a point."""
+    band, column = _band_and_column()
+    return prepared.withColumn("area", (band * _NUMBERS_PER_BAND + column).cast("int"))
+
+
+def indexed_in(rows_in: Callable[[Iterable[str]], DataFrame], areas: Iterable[str]) -> DataFrame:
+    """An index's records around these values of ``area_of``. ``rows_in`` reads it for values of ``region_of``."""
+    places = [(market, int(band), int(column)) for market, band, column in (area.rsplit("_", 2) for area in areas)]
+    regions = {
+        f"{market}_{band // _BANDS_PER_REGION}_{column // _COLUMNS_PER_REGION}" for market, band, column in places
+    }
+    numbers = sorted({band * _NUMBERS_PER_BAND + column for _, band, column in places})
+    # As text, the whole list reaches Spark in one call.
+    return rows_in(regions).where(f"area IN ({', '.join(map(str, numbers)) or 'NULL'})").drop("area")
 
 
 def in_areas(rows: DataFrame, areas: Iterable[str]) -> DataFrame:
@@ -44,7 +74,7 @@ def in_areas(rows: DataFrame, areas: Iterable[str]) -> DataFrame:
 
 def _profiled_half(prepared: DataFrame, side: str) -> DataFrame:
     compared = prepared.selectExpr("row_id", "global_entity_id", "country_iso", *pairs.COMPARED_COLUMNS)
-    return pairs.with_name_profiles(pairs.as_side(compared, side), side)
+    return pairs.with_street_profile(pairs.with_name_profiles(pairs.as_side(compared, side), side), side)
 
 
 def answer_requests(
@@ -78,9 +108,10 @@ def answer_requests(
     leads, areas = materialize_measured(leads, "requests", F.to_json(F.collect_set("areas")))
     in_reach = _profiled_half(records_in(set().union(*json.loads(areas or "[]"))), RIGHT)
     around = radius_join(leads, in_reach, ["global_entity_id"], radius_km)
+    compared = pairs.with_similarities(around, profiled=True, streets_profiled=True)
     offer = F.struct((-F.col("match_prob")).alias("doubt"), *ANSWER_COLUMNS[1:])
     answers = (
-        with_match_prob(with_features(pairs.with_similarities(around, profiled=True)), models)
+        with_match_prob(with_features(compared), models)
         .groupBy(F.col("left_row_id").alias("line_id"))
         .agg(F.count("*").alias("n_compared"), F.min(offer).alias("best"))
         .select("line_id", "n_compared", "best.*")

@@ -1,6 +1,7 @@
 """A lasting table of prepared CRM records, and the instant matches that are served from it.
 
-``crm_index`` is partitioned by market and area, so a request reads only its surroundings. Beside it
+``crm_index`` is partitioned by market and region and sorted by area, so a request reads only its
+surroundings, and the number of folders stays bounded however many towns there are. Beside it
 ``crm_versions`` remembers each record's newest listing, also of those that are deleted or excluded,
 so that an older version which is loaded later cannot win.
 """
@@ -35,7 +36,7 @@ def build_crm_index(
     steps = Steps(spark, data_dir)
     current = listings.current_versions(_crm_listings(steps.table("listings"), None, loaded_before))
     versions = outputs.CRM_VERSIONS.at(spark, output_dir).overwrite(current)
-    return outputs.CRM_INDEX.at(spark, output_dir).overwrite(_prepared(steps, versions.read())).read()
+    return outputs.CRM_INDEX.at(spark, output_dir).overwrite(_prepared(steps, versions.read())).read().drop("area")
 
 
 def apply_crm_load(
@@ -65,7 +66,7 @@ def apply_crm_load(
     named_ids = in_markets.select(row_ids.pack(*row_ids.ID_FIELDS).alias("row_id"))
     index.upsert(_prepared(steps, named), clear=index.read().join(named_ids, "row_id", "left_semi"))
     release(named)
-    return index.read()
+    return index.read().drop("area")
 
 
 def instant_match(
@@ -132,7 +133,8 @@ def matcher(steps: Steps, model_version: str, index_in: str | None) -> Callable[
     if index_in is None:
         records_in = partial(_prepared_in, steps)
     else:
-        records_in = outputs.CRM_INDEX.stored(steps.spark, f"{index_in}/{outputs.CRM_INDEX.name}").read
+        index = outputs.CRM_INDEX.stored(steps.spark, f"{index_in}/{outputs.CRM_INDEX.name}")
+        records_in = partial(instant.indexed_in, index.read)
     settings, models = steps.table("markets"), steps.models(model_version)
     return lambda requests: instant.answer_requests(requests, records_in, settings, models)
 
@@ -140,7 +142,7 @@ def matcher(steps: Steps, model_version: str, index_in: str | None) -> Callable[
 def scratch_index(steps: Steps) -> str:
     """Build an index that takes no loads and lasts until Spark shuts down, and return its folder."""
     folder = scratch_folder(steps.spark)
-    outputs.CRM_INDEX.at(steps.spark, folder).create(steps.prepared(RIGHT).where(F.isnotnull("lat")))
+    outputs.CRM_INDEX.at(steps.spark, folder).create(instant.index_rows(steps.prepared(RIGHT).where(F.isnotnull("lat"))))
     return folder
 
 
@@ -155,4 +157,5 @@ def _crm_listings(feed: DataFrame, loaded_from: date | None, loaded_before: date
 
 
 def _prepared(steps: Steps, versions: DataFrame) -> DataFrame:
-    return prepare_sides(inputs.input_rows(steps.screened(RIGHT, feed=versions)), steps.table("markets"))
+    kept = inputs.input_rows(steps.screened(RIGHT, feed=versions))
+    return instant.index_rows(prepare_sides(kept, steps.table("markets")))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from leadlink.functions import characters, fuzzy, similarity
+from leadlink.functions.columns import with_computed
 from leadlink.operators.text_scores import with_text_scores
 from leadlink.plans.names import approx_name_neighbours
 from leadlink.plans.names_sql import EXACT_NAME_NEIGHBOURS
@@ -49,6 +50,14 @@ def test_the_cheap_bound_never_loses_a_pair(spark, text_pairs, threshold):
     assert len(passed) < len({pair for pair in text_pairs if None not in pair})
 
 
+def test_the_cheap_bound_refuses_the_same_letters_in_swapped_halves(spark):
+    kept = [("abcdefghijkl", "defghijklabc"), ("abcdefghijkl", "ghijkl"), ("abcdefghijkl", "abcdef"), ("a", "ab")]
+    texts = frame(spark, [("abcdefghijkl", "ghijklabcdef"), *kept], "a string, b string")
+    profiled = with_computed(texts, {"of_a": similarity.token_profile("a"), "of_b": similarity.token_profile("b")})
+    assert [brute_force.token_set_score(*pair) for pair in kept] == [0.5] * len(kept)
+    assert_same_rows(profiled.where(similarity.may_reach(F.col("of_a"), F.col("of_b"), 0.5)).select("a", "b"), kept)
+
+
 def test_long_texts_count_to_their_last_character(spark):
     stem = "x" * 3000
     pair = frame(spark, [(f"{stem}a", f"{stem}b")], "a string, b string")

@@ -9,7 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadlink.functions.columns import sum_of
+
 HASHES_PER_BAND = 4
+_BITMAP_WORDS = ("low_bits", "high_bits")
+BITMAP_COLUMNS = ("n_members", *_BITMAP_WORDS)
+_ROUNDING_SLACK = 1e-9
 
 # An odd multiplier with well mixed bits: 2^64 divided by the golden ratio.
 _MIXER = 0x9E3779B97F4A7C15
@@ -41,3 +46,26 @@ def band_keys(members: Column, bands: int) -> Column:
         return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, keys.view(np.int64).ravel())
 
     return F.arrow_udf(keys_of_batch, "array<bigint>")(F.transform(members, lambda member: F.xxhash64(member)))
+
+
+def bitmap(members: Column) -> dict[str, Column]:
+    """``BITMAP_COLUMNS`` of a set: its size, and 128 bits of which each member marks one."""
+
+    def word(number: int) -> Column:
+        def mark(seen: Column, digest: Column) -> Column:
+            is_own = (F.getbit(digest, F.lit(6)) == number).cast("long")
+            return seen.bitwiseOR(F.call_function("shiftleft", is_own, digest.bitwiseAND(63)))
+
+        return F.aggregate(F.transform(members, lambda member: F.hash(member)), F.lit(0).cast("long"), mark)
+
+    return {"n_members": F.size(members), **{name: word(number) for number, name in enumerate(_BITMAP_WORDS)}}
+
+
+def may_reach(left: str, right: str, jaccard: float) -> Column:
+    """A test of the bitmaps with these two prefixes that all sets with at least this similarity pass.
+
+    A bit that only one bitmap has stands for a member that only one set has.
+    """
+    unshared = sum_of(F.bit_count(F.col(left + word).bitwiseXOR(F.col(right + word))) for word in _BITMAP_WORDS)
+    sizes = F.col(f"{left}n_members") + F.col(f"{right}n_members")
+    return unshared <= ((1 - jaccard) / (1 + jaccard) + _ROUNDING_SLACK) * sizes

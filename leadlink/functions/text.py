@@ -70,8 +70,8 @@ def reverse_words(text: Column | str) -> Column:
 
 def trigrams(text: Column) -> Column:
     """The distinct substrings of three code points; none for a shorter text."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    pieces = F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    # One pass over the text. ``substring`` would count from its start for every piece.
+    pieces = F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
     return F.when(F.length(text) >= 3, pieces).otherwise(F.array())
 
 

@@ -105,18 +105,29 @@ def trigram_neighbours(prepared: DataFrame, threshold: float, miss_chance: float
     """Different left and right names of one market whose trigram sets have a high Jaccard similarity.
 
     MinHash bands propose the pairs and the exact similarity decides. A pair exactly on the
-    threshold is missed with ``miss_chance``, more similar ones far less often.
+    threshold is missed with ``miss_chance``, more similar ones far less often. Names that merely share
+    a word meet in numbers that grow with the square of the market, so bitmaps refuse them inside the join.
     """
-    names = prepared.select("side", *_NAME).distinct()
-    bands = minhash.band_keys(text.trigrams(F.col("name_stop")), minhash.bands_needed(threshold, miss_chance))
-    banded = materialize(names.withColumn("bands", bands), "name_bands").where(F.length("name_stop") >= 3)
+    names = prepared.select("side", *_NAME).distinct().withColumn("trigrams", text.trigrams(F.col("name_stop")))
+    bands = minhash.band_keys(F.col("trigrams"), minhash.bands_needed(threshold, miss_chance))
+    sketched = names.withColumns({"bands": bands, **minhash.bitmap(F.col("trigrams"))}).drop("trigrams")
+    # Storing the names fixes their ids, which stand in for them until each pair is left once.
+    banded = materialize(sketched.withColumn("id", F.monotonically_increasing_id()), "name_bands")
+    sides = {side: banded.where((F.col("side") == side) & (F.col("n_members") > 0)) for side in (LEFT, RIGHT)}
     left, right = (
-        banded.where(F.col("side") == side).select(
-            "global_entity_id", F.col("name_stop").alias(f"{side}_name"), F.explode("bands").alias("band")
+        rows.selectExpr(
+            "global_entity_id",
+            *[f"{name} AS {side}_{name}" for name in ("id", *minhash.BITMAP_COLUMNS)],
+            "explode(bands) AS band",
         )
-        for side in (LEFT, RIGHT)
+        for side, rows in sides.items()
     )
-    proposed = tiled_join(left, right, ["global_entity_id", "band"], left_id="left_name", right_id="right_name")
+    proposed = tiled_join(left, right, ["global_entity_id", "band"], left_id="left_id", right_id="right_id")
+    hopeful = proposed.where(minhash.may_reach("left_", "right_", threshold))
+    hopeful = hopeful.select("global_entity_id", "left_id", "right_id").distinct()
+    for side, rows in sides.items():
+        named = rows.selectExpr(f"id AS {side}_id", f"name_stop AS {side}_name")
+        hopeful = lookup(hopeful, named, [f"{side}_id"], "inner").drop(f"{side}_id")
     jaccard = similarity.trigram_jaccard(F.col("left_name"), F.col("right_name"))
-    checked = with_computed(proposed.drop("band").where("left_name != right_name").distinct(), {"jaccard": jaccard})
+    checked = with_computed(hopeful.where("left_name != right_name"), {"jaccard": jaccard})
     return checked.where(F.col("jaccard") >= threshold)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 from itertools import product
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadlink.functions import characters, fuzzy, similarity
 from leadlink.functions.columns import with_computed
+from leadlink.operators import name_matching
 from leadlink.operators.text_scores import with_text_scores
 from leadlink.plans.names import approx_name_neighbours
 from leadlink.plans.names_sql import EXACT_NAME_NEIGHBOURS
@@ -174,3 +176,22 @@ def test_approximate_neighbours_are_true_ones_and_nearly_all(spark, request, fol
     assert len(found) == len(set(found))
     assert set(found) <= exact
     assert len(found) >= 0.95 * len(exact) > 0
+
+
+def test_names_that_merely_share_a_word_never_leave_the_join(spark, monkeypatch):
+    chance, checked = random.Random(6), []
+    sides = ["left", "right"] * 200
+    names = [(side, "pizzeria " + "".join(chance.choices(string.ascii_lowercase, k=7))) for side in sides]
+    names += [("left", "abcdef"), ("right", "abcdeg")]
+    prepared = frame(spark, names, "side string, name_stop string").withColumn("global_entity_id", F.lit("A"))
+    monkeypatch.setattr(name_matching, "with_computed", lambda *args: checked.append(args[0]) or with_computed(*args))
+    assert ("A", "abcdef", "abcdeg", 0.6) in rows_of(name_matching.trigram_neighbours(prepared, 0.6, 0.001))
+    assert checked[0].count() < len(names)
+
+
+def test_trigram_jaccard_follows_its_definition(spark):
+    texts = ["abc", "abcabc", "a\nbc\n", "𠀋a𠀋bc", "ab𠀋", "a𠀋b𠀋𠀋"]
+    grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in texts}
+    pairs = frame(spark, product(texts, texts), "a string, b string")
+    expected = [(a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in product(texts, texts)]
+    assert_same_rows(pairs.select("*", similarity.trigram_jaccard(F.col("a"), F.col("b"))), expected)

@@ -209,6 +209,9 @@ ANSWERS = TableSpec(
     predicted_label int""",
     labelled=True,
 )
+LATEST_SCORES = TableSpec(
+    "latest_scores", f"{_PAIR_IDS}, match_priority int, prob double, cohort string", key=_PAIR, part=_BY_COHORT
+)
 BEST_MATCHES = TableSpec(
     "best_matches",
     f"{_PAIR_IDS}, sf_status string, confidence double, n_pairs bigint, cohort string",

@@ -1,88 +1,52 @@
-"""Each lead's best pair while scores arrive, from keyed state rather than from the history.
+"""Each lead's best pair while scores arrive, from the latest score of each pair rather than from the history.
 
-A lead's pairs are dealt to a fixed number of shares. For each share, Spark's state store keeps a map
-of its pairs' latest scores and the best of them. A new score touches one entry of that map. Only
-when the best pair gets worse is the share's map scanned, entry by entry. A built-in aggregation then
-keeps the latest word of every share, and so the best of the lead.
+A built-in aggregation keeps those scores in Spark's state store, one entry per pair, and each lead's cohort
+in a further entry. The pairs that a batch names are stored under their lead's cohort, so the other pairs of
+these leads are found without reading the remaining cohorts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from leadlink.operators import postprocess, score_log
-
-# The state depends on this number, so a stream cannot change it once it has started.
-SHARES = 16
-
-_STANDING = "revision long, n_pairs long, match_priority int, doubt double, right_row_id string"
-_NO_PAIR = None, None, None
+from leadlink.operators.pairs import PAIR_KEY
+from leadlink.operators.skew import lookup
 
 
-class _Share(StatefulProcessor):
-    """An offer is a priority, a doubt and a record, and the smallest is the best. A refused pair has no priority."""
+def running_scores(log: DataFrame, priorities: DataFrame, cohort: Column) -> DataFrame:
+    """From a stream of scores, each pair's latest, and a row without a record that keeps each lead's first ``cohort``.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        score = "scored_at long, score_id long, match_priority int, doubt double"
-        self._scores = handle.getMapState("scores", "right_row_id string", score)
-        self._standing = handle.getValueState("standing", _STANDING)
+    Only usable scores with well-formed ids count. A refused pair has no ``match_priority``.
+    """
+    priority = F.when(score_log.is_accepted(), F.col("match_priority")).alias("match_priority")
+    entries = postprocess.with_priority(log.where(score_log.is_usable()), priorities).select(
+        "left_row_id",
+        F.explode(F.array("right_row_id", F.lit(None))).alias("right_row_id"),
+        F.struct("scored_at", "score_id", priority, "prob").alias("score"),
+        cohort.alias("cohort"),
+    )
+    latest = entries.groupBy(*PAIR_KEY).agg(F.max("score").alias("score"), F.first("cohort").alias("cohort"))
+    return latest.select(*PAIR_KEY, "score.match_priority", "score.prob", "cohort")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], _timers: object) -> Iterator[Row]:
-        revision, n_pairs, *best = self._standing.get() or (0, 0, *_NO_PAIR)
-        best, has_changed, is_withdrawn = tuple(best), False, False
-        for row in rows:
-            record, score = row.right_row_id, (row.scored_at, row.score_id, row.match_priority, row.doubt)
-            earlier = self._scores.getValue((record,)) if n_pairs else None
-            if earlier is not None and tuple(earlier[:2]) >= score[:2]:
-                continue
-            self._scores.updateValue((record,), score)
-            n_pairs, has_changed, offer = n_pairs + (earlier is None), True, (*score[2:], record)
-            if row.match_priority is not None and (best == _NO_PAIR or offer <= best):
-                best, is_withdrawn = offer, False
-            elif record == best[2]:
-                is_withdrawn = True
-        if is_withdrawn:
-            offers = ((*score[2:], *record) for record, score in self._scores.iterator() if score[2] is not None)
-            best = min(offers, default=_NO_PAIR)
-        if has_changed:
-            standing = revision + 1, n_pairs, *best
-            self._standing.update(standing)
-            yield Row("left_row_id", "share", "revision", "n_pairs", "match_priority", "doubt", "right_row_id")(
-                *key, *standing
-            )
 
+def leads_and_pairs(changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The leads and the pairs in a stored batch of ``running_scores``, both with the lead's cohort."""
+    leads = changed.where(F.isnull("right_row_id")).select("left_row_id", "cohort")
+    return leads, lookup(changed.where(F.isnotnull("right_row_id")).drop("cohort"), leads, ["left_row_id"], "inner")
 
-def running_best(log: DataFrame, priorities: DataFrame, cohort: Column) -> DataFrame:
-    """From a stream of scores, each lead's winning pair or the status ``no_match``, and how many pairs it has.
 
-    Only usable scores with well-formed ids count, and of those each pair's latest. A lead keeps its first ``cohort``.
-    """
-    scores = postprocess.with_priority(log.where(score_log.is_usable()), priorities).select(
-        "left_row_id",
-        F.pmod(F.hash("right_row_id"), F.lit(SHARES)).alias("share"),
-        "right_row_id",
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', scored_at)").alias("scored_at"),
-        "score_id",
-        F.when(score_log.is_accepted(), F.col("match_priority")).alias("match_priority"),
-        (-F.col("prob")).alias("doubt"),
-    )
-    standings = scores.groupBy("left_row_id", "share").transformWithState(
-        _Share(), f"left_row_id string, share int, {_STANDING}", "update", "none"
-    )
-    standing = F.struct("revision", "n_pairs", F.struct("match_priority", "doubt", "right_row_id").alias("offer"))
-    latest = [F.max(F.when(F.col("share") == share, standing)) for share in range(SHARES)]
-    leads = standings.withColumn("cohort", cohort).groupBy("left_row_id")
-    leads = leads.agg(F.array_compact(F.array(*latest)).alias("shares"), F.first("cohort").alias("cohort"))
-    best = F.array_min(F.filter("shares.offer", lambda offer: offer["match_priority"].isNotNull()))
-    return leads.withColumn("best", best).select(
+def best_of(pairs: DataFrame) -> DataFrame:
+    """From its pairs' latest scores, each lead's winning pair or the status ``no_match``, and their number."""
+    offer = F.struct("match_priority", (-F.col("prob")).alias("doubt"), "right_row_id")
+    best = F.min(F.when(F.isnotnull("match_priority"), offer))
+    leads = pairs.groupBy("left_row_id", "cohort").agg(best.alias("best"), F.count("*").alias("n_pairs"))
+    return leads.select(
         "left_row_id",
         "best.right_row_id",
         F.coalesce(postprocess.status_of(F.col("best.match_priority")), F.lit(postprocess.NO_MATCH)).alias("sf_status"),
         (-F.col("best.doubt")).alias("confidence"),
-        F.aggregate("shares.n_pairs", F.lit(0).cast("long"), lambda total, count: total + count).alias("n_pairs"),
+        "n_pairs",
         "cohort",
     )

@@ -16,7 +16,7 @@ from leadlink.plans.steps import Steps
 from leadlink.session import materialize
 from leadlink.settings import LINEAR_MODEL_VERSION
 from leadlink.sources import outputs, sheets
-from leadlink.streaming.best_pairs import running_best
+from leadlink.streaming import best_pairs
 from leadlink.streaming.runner import DEFAULT_BATCHES, StreamJob
 
 
@@ -93,9 +93,17 @@ def stream_best_match(
     """Keep each lead's best match current in ``best_matches``; when a newer score refuses it, the next takes over."""
     priorities = materialize(Steps(spark, data_dir).priorities(), "priorities")
     with StreamJob(spark, "best_match", output_dir, state_partitions) as job:
-        best = job.table(outputs.BEST_MATCHES)
-        leads = running_best(job.read(data_dir, "pair_scores", batches), priorities, job.cohort("left_row_id"))
-        job.start("leads", leads, lambda changed, _batch_id: best.upsert(changed))
+        latest, best = job.table(outputs.LATEST_SCORES), job.table(outputs.BEST_MATCHES)
+
+        def apply_changes(batch: DataFrame, _batch_id: int) -> None:
+            with job.stored(batch) as changed:
+                leads, pairs = best_pairs.leads_and_pairs(changed)
+                cohorts = [row.cohort for row in leads.select("cohort").distinct().collect()]
+                standings = best_pairs.best_of(latest.upsert(pairs).read(cohorts))
+                best.upsert(standings.join(leads, leads.columns, "left_semi"))
+
+        log = job.read(data_dir, "pair_scores", batches)
+        job.start("leads", best_pairs.running_scores(log, priorities, job.cohort("left_row_id")), apply_changes)
     return best.read().drop("cohort")
 
 

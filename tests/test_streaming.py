@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from leadlink.sources import outputs
@@ -125,6 +126,16 @@ def test_the_next_pair_takes_over_whenever_the_best_of_many_gets_worse(spark, to
         assert_same_rows(short(result), [("hot", *winner, 300)])
 
 
+def test_the_best_match_stream_keeps_its_state_without_python(spark, town, tmp_path, out, monkeypatch):
+    data_dir = shutil.copytree(town, tmp_path / "tables", ignore=shutil.ignore_patterns("pair_scores.parquet"))
+    deliver(data_dir, "pair_scores", "only", [score(1, "a", "G", 1, 0.9), score(2, "a", "H", 0, 0.9)])
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: started.append(start(writer)) or started[-1])
+    result = jobs.stream_best_match(spark, str(data_dir), batches=1, output_dir=out)
+    assert_same_rows(short(result), [("a", "G", "unknown", 0.9, 2)])
+    assert [state.operatorName for state in started[0].lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_copies_of_a_score_are_merged_before_the_shuffle_and_count_once_across_batches(spark, town, tmp_path, out):
     data_dir = shutil.copytree(town, tmp_path / "tables", ignore=shutil.ignore_patterns("pair_scores.parquet"))
     unusable, copied, refused = score(1, "a", "G", 1, 7.0), score(2, "a", "G", 1, 0.9), score(3, "b", "G", 0, 0.7)

@@ -53,9 +53,9 @@ def nearest_records(left: DataFrame, right: DataFrame, k: int, leaf_records: int
 
     spots = left.select(*_SPOT).dropna().distinct().withColumn("spot_id", F.monotonically_increasing_id())
     # Storing the spots fixes their ids. Each is then weighed against many cubes, so all cores should take part.
-    spots = materialize(spots, "spots").repartition(task_count(left.sparkSession), "spot_id")
+    spots = _with_first_reach(materialize(spots, "spots"), cubes, depth, k)
+    spots = spots.repartition(task_count(left.sparkSession), "spot_id")
     frontier = spots.withColumns(_position("left_")).withColumns(_cube_at(F.lit(0)))
-    frontier = frontier.withColumn("certain_within", F.lit(math.inf))
     for level in range(1, depth + 1):
         frontier = _descend(frontier, cubes.where(F.col("level") == level), k)
 
@@ -97,6 +97,20 @@ def _distances_to_box() -> dict[str, Column]:
     }
 
 
+def _with_first_reach(spots: DataFrame, cubes: DataFrame, depth: int, k: int) -> DataFrame:
+    """Add ``certain_within``, a distance that holds ``k`` records, from the cubes that the spot itself lies in.
+
+    Cubes beyond it are then refused inside each join of the descent, before they are sorted or shuffled.
+    """
+    child = _cube_at(F.col("level"), "child")
+    filled = cubes.where((F.col("level") <= depth) & (F.col("n_records") >= k))
+    levels = spots.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(depth))))
+    placed = levels.withColumns(_position("left_")).withColumns(child)
+    own = lookup(placed, filled, ["global_entity_id", "level", *child])
+    reach = F.coalesce(F.min(_distances_to_box()["at_most"]), F.lit(math.inf))
+    return own.groupBy(*spots.columns).agg(reach.alias("certain_within"))
+
+
 def _descend(frontier: DataFrame, cubes: DataFrame, k: int) -> DataFrame:
     """Replace each spot's cubes by those of their children that may hold one of its ``k`` nearest records."""
     # The k closest cubes hold at least k records, and so may a single one. A cube that begins beyond them is out.

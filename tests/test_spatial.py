@@ -9,8 +9,10 @@ from leadlink.functions import geo
 from leadlink.functions.geo import Point
 from leadlink.operators.nearest import nearest_records
 from leadlink.operators.spatial import radius_join
+from leadlink.session import configured
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame
+from tests.test_streaming import stages_of
 
 CENTRES = [(0, 0), (45, 180), (-70, -180), (90, 0), (-90, 0), (89.5, 77), (-33, 18)]
 
@@ -75,3 +77,14 @@ def test_nearest_records_are_exact_at_any_distance_and_density(spark):
         expected += [(lead, rank, record, km) for rank, (km, record) in enumerate(by_distance[:3], 1)]
     found = nearest_records(half(spark, "left", left), half(spark, "right", right), 3, leaf_records=4)
     assert_same_rows(found.select("left_row_id", "near_rank", "right_row_id", "distance_km"), expected)
+
+
+def test_leads_with_records_close_by_are_not_shuffled_once_for_every_other_town(spark):
+    left = [("A", str(number), 10 + number / 1e6, 10.0) for number in range(1000)]
+    close_by = [("A", f"close{number}", 10 + number / 1e3, 10.0) for number in range(3)]
+    towns = [("A", f"{lat},{lng}", lat + 0.5, lng + 0.5) for lat in range(20) for lng in range(20)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = nearest_records(half(spark, "left", left), half(spark, "right", close_by + towns), 3)
+        shuffled = sum(stage.shuffleWriteRecords() for stage in stages_of(spark, found.collect))
+    assert {row.right_row_id for row in found.collect()} == {row[1] for row in close_by}
+    assert shuffled < 30 * len(left)

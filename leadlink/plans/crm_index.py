@@ -142,7 +142,8 @@ def matcher(steps: Steps, model_version: str, index_in: str | None) -> Callable[
 def scratch_index(steps: Steps) -> str:
     """Build an index that takes no loads and lasts until Spark shuts down, and return its folder."""
     folder = scratch_folder(steps.spark)
-    outputs.CRM_INDEX.at(steps.spark, folder).create(instant.index_rows(steps.prepared(RIGHT).where(F.isnotnull("lat"))))
+    located = steps.prepared(RIGHT).where(F.isnotnull("lat"))
+    outputs.CRM_INDEX.at(steps.spark, folder).create(instant.index_rows(located))
     return folder
 
 

@@ -112,13 +112,18 @@ def _score_of_tokens(left: Column, right: Column, left_length: Column, right_len
     return let(F.array(*[F.array_join(tokens, " ") for tokens in unshared]), best_ratio)
 
 
+def _is_null(profile: Profile) -> Column:
+    """A struct is tested whole. If Spark can prune its fields below a generator, it drops the wrong columns there."""
+    return (profile if isinstance(profile, Column) else profile["length"]).isNull()
+
+
 def profile_score(left: Profile, right: Profile) -> Column:
     """The token-set score of two profiles, from 0 to 1; null if either is null."""
     lengths = left["length"], right["length"]
     both = F.array(profile_tokens(left), profile_tokens(right))
     by_tokens = let(both, lambda tokens: _score_of_tokens(tokens[0], tokens[1], *lengths))
     return (
-        F.when(lengths[0].isNull() | lengths[1].isNull(), None)
+        F.when(_is_null(left) | _is_null(right), None)
         .when(F.least(*lengths) == 0, 0.0)
         .when(left["text"] == right["text"], 1.0)
         .when(_may_share_token(left, right), by_tokens)

@@ -1,15 +1,16 @@
 """Jaro-Winkler and common-subsequence scores, which Spark has no built-in for.
 
-Only the character-level comparisons run in Python, on whole Arrow batches (see ``characters``).
-Splitting, sorting and blending stay native expressions. Jobs on stored pairs apply these measures
-through ``operators.text_scores``, which hands Python only the distinct pairs that need it.
+Only the character-level comparisons and their blending run in Python, on whole Arrow batches (see
+``characters``). Splitting and sorting stay native expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -69,23 +70,40 @@ def token_set_ratio(first: Column, second: Column) -> Column:
 
 def weighted_ratio(first: Column, second: Column) -> Column:
     """One blended score from 0 to 100: whole texts count if their lengths are alike, else parts."""
-    stretch = F.try_divide(F.greatest(F.length(first), F.length(second)), F.least(F.length(first), F.length(second)))
-    alike, overlap = stretch < 1.5, F.arrays_overlap(words(first), words(second))
-
-    def only_if(needed: Column, shape: Callable[[Column], Column] = lambda text: text) -> list[Column]:
-        """Spark runs Python functions outside any branch, so unneeded arguments are made null."""
-        return [F.when(needed, shape(text)) for text in (first, second)]
-
-    whole_tokens = F.greatest(token_sort_ratio(*only_if(alike)), token_set_ratio(*only_if(alike)))
-    partial_tokens = F.when(overlap, 100.0).otherwise(
-        F.greatest(
-            partial_ratio(*only_if(~alike & ~overlap, _in_token_order)),
-            partial_ratio(*only_if(~alike & ~overlap, lambda text: F.array_join(sorted_tokens(text), " "))),
-        )
-    )
-    discount = F.when(stretch < 8, 0.9).otherwise(0.6)
-    parts = F.greatest(discount * partial_ratio(*only_if(~alike)), 0.95 * discount * partial_tokens)
-    return F.greatest(ratio(first, second), F.when(alike, 0.95 * whole_tokens).otherwise(parts))
+    tokens = [F.sort_array(words(text)) for text in (first, second)]
+    shared = F.array_intersect(*tokens)
+    orders = *tokens, shared, *(F.array_union(shared, of_one) for of_one in tokens)
+    return F.arrow_udf(_blend, DoubleType())(first, second, *(F.array_join(order, " ") for order in orders))
+
+
+def _blend(*texts: pa.Array) -> pa.Array:
+    """``weighted_ratio`` from both texts, both in token order, their shared tokens, and both with these in front."""
+    whole, in_order, shared, as_sets = texts[:2], texts[2:4], texts[4], texts[5:]
+
+    def length(some: pa.Array) -> np.ndarray:
+        return pc.utf8_length(some).fill_null(0).to_numpy()
+
+    def score(measure: characters.Measure, pair: tuple[pa.Array, ...], needed: np.ndarray) -> np.ndarray:
+        scores = np.zeros(len(needed))
+        scores[needed] = characters.score_pairs(measure, *(some.filter(needed) for some in pair)).to_numpy()
+        return scores
+
+    is_given = pc.equal(*whole).is_valid().to_numpy(zero_copy_only=False)
+    sets_differ = pc.or_(*map(pc.not_equal, in_order, as_sets)).fill_null(False).to_numpy(zero_copy_only=False)
+
+    def by_tokens(measure: characters.Measure, needed: np.ndarray) -> np.ndarray:
+        return np.maximum(score(measure, in_order, needed), score(measure, as_sets, needed & sets_differ))
+
+    (shorter, longer), n_shared = np.sort([*map(length, whole)], axis=0), length(shared)
+    stretch = longer / np.maximum(shorter, 1)
+    alike, unlike = (shorter > 0) & (stretch < 1.5), (shorter > 0) & (stretch >= 1.5)
+    shared_against_whole = 200.0 * n_shared / np.maximum(n_shared + np.minimum(*map(length, as_sets)), 1)
+    whole_tokens = np.maximum(by_tokens(characters.RATIO, alike), shared_against_whole)
+    partial_tokens = np.where(n_shared > 0, 100.0, by_tokens(characters.PARTIAL_RATIO, unlike & (n_shared == 0)))
+    discount = np.where(stretch < 8, 0.9, 0.6)
+    parts = np.maximum(discount * score(characters.PARTIAL_RATIO, whole, unlike), 0.95 * discount * partial_tokens)
+    best = np.maximum(score(characters.RATIO, whole, is_given), np.where(alike, 0.95 * whole_tokens, parts))
+    return pa.array(best, mask=~is_given)
 
 
 # What each measure gives for two equal texts.

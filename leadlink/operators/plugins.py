@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from leadlink.functions import fuzzy, similarity, text
 from leadlink.operators.features import FEATURES, with_features
 from leadlink.operators.pairs import PAIR_KEY
-from leadlink.operators.text_scores import Measure, with_text_scores
-from leadlink.operators.vocabulary import cosine_of_names
+from leadlink.operators.text_scores import Measure, text_score
+from leadlink.operators.vocabulary import with_name_cosine
 from leadlink.settings import require_known
 
 # The one feature that needs a table: the saved token weights.
@@ -41,28 +41,28 @@ def with_plugins(
 ) -> DataFrame:
     """Add those of the named features that are not built in. The token weights are fetched only if needed.
 
-    Some features scan the pairs again, or their ``source`` if that is cheaper to read.
+    Only the cosine moves the pairs. It also scans them again, or their ``source`` if that is cheaper to read.
     """
     require_known("feature", names, (*FEATURES, *plugin_names()))
-    source = pairs if source is None else source
-    if COSINE_NAME in names:
-        named = source.select(F.struct(*PAIR_KEY).alias("pair_id"), "left_name", "right_name")
-        cosines = cosine_of_names(named, token_weights()).select("pair_id.*", F.col("cosine").alias(COSINE_NAME))
-        pairs = pairs.join(cosines, list(PAIR_KEY))
+    shaped, scores = {}, {}
     for name in filter(_MEASURES.get, dict.fromkeys(names)):
         measure, left, right, shape = _MEASURES[name]
         values = [shape(F.col(side)) if shape else F.col(side) for side in (left, right)]
         if measure in fuzzy.PERFECT_SCORES:
-            pairs = with_text_scores(pairs, *values, {name: measure}, source)
+            texts = f"_{name}_first", f"_{name}_second"
+            shaped.update(zip(texts, values, strict=True))
+            scores[name] = text_score(measure, *map(F.col, texts))
         else:
-            both_given = F.isnotnull(left) & F.isnotnull(right)
-            pairs = pairs.withColumn(name, F.when(both_given, measure(*values).cast("double")))
-    return pairs
+            scores[name] = F.when(F.isnotnull(left) & F.isnotnull(right), measure(*values).cast("double"))
+    measured = pairs.withColumns(shaped).withColumns(scores).drop(*shaped)
+    if COSINE_NAME not in names:
+        return measured
+    return with_name_cosine(measured, token_weights(), COSINE_NAME, source=pairs if source is None else source)
 
 
 def feature_table(candidates: DataFrame, names: Sequence[str], token_weights: Callable[[], DataFrame]) -> DataFrame:
     """Stored candidates in the columns of the features table, followed by the named plug-in features."""
-    measured = with_plugins(with_features(candidates, stored=True), names, token_weights, candidates)
+    measured = with_plugins(with_features(candidates), names, token_weights, candidates)
     return measured.select(*PAIR_KEY, "country_iso", "model_type", *dict.fromkeys([*FEATURES, *names]))
 
 

@@ -1,4 +1,4 @@
-"""Character-level scores for pairs of texts, of which Python sees each distinct pair once."""
+"""Character-level scores for pairs of texts, either row by row or once for each distinct pair."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ from leadlink.operators.skew import lookup
 Measure = Callable[[Column, Column], Column]
 
 
+def text_score(measure: Measure, first: Column, second: Column) -> Column:
+    """The value that ``with_text_scores`` gives, computed where the row lies."""
+    return F.when(_is_open(first, second), measure(first, second)).otherwise(_settled(measure, first, second))
+
+
 def with_text_scores(
     rows: DataFrame, first: Column, second: Column, measures: Mapping[str, Measure], source: DataFrame | None = None
 ) -> DataFrame:
@@ -26,10 +31,15 @@ def with_text_scores(
     named = {"_first": first, "_second": second}
     texts, first, second = rows.withColumns(named), F.col("_first"), F.col("_second")
     open_pairs = with_computed(rows if source is None else source, named).select(*named)
-    open_pairs = open_pairs.where((first != second) & (first != "") & (second != "")).distinct()
+    open_pairs = open_pairs.where(_is_open(first, second)).distinct()
     scores = open_pairs.withColumns({name: measure(first, second) for name, measure in measures.items()})
-    settled = {
-        name: F.coalesce(name, (first == second).cast("double") * PERFECT_SCORES[measure])
-        for name, measure in measures.items()
-    }
+    settled = {name: F.coalesce(name, _settled(measure, first, second)) for name, measure in measures.items()}
     return lookup(texts, scores, open_pairs.columns).withColumns(settled).drop(*open_pairs.columns)
+
+
+def _is_open(first: Column, second: Column) -> Column:
+    return (first != second) & (first != "") & (second != "")
+
+
+def _settled(measure: Measure, first: Column, second: Column) -> Column:
+    return (first == second).cast("double") * PERFECT_SCORES[measure]

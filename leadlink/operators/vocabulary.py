@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlink.functions import text
@@ -10,6 +12,7 @@ from leadlink.functions.columns import is_true
 from leadlink.operators.ranking import top_per_group
 from leadlink.operators.skew import join_small, lookup
 from leadlink.session import materialize
+from leadlink.settings import SIDES
 
 # No real token is empty. Adding this one to every name counts the names in the same pass.
 _EVERY_NAME = ""
@@ -64,26 +67,49 @@ def _with_value(rows: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def cosine_of_names(pairs: DataFrame, weights: DataFrame, *per: str) -> DataFrame:
-    """Per ``pair_id``, the cosine of the two names' weighted token counts and the number of shared tokens.
+    """Per ``pair_id``, the cosine of ``with_name_cosine`` and the number of shared tokens."""
+    shared = F.array_size(F.array_intersect(*(_tokens(f"{side}_name") for side in SIDES)))
+    return (
+        with_name_cosine(pairs, weights, "cosine", per)
+        .groupBy("pair_id")
+        .agg(F.max("cosine").alias("cosine"), F.coalesce(F.max(shared), F.lit(0)).alias("n_shared"))
+    )
+
 
-    The vocabulary grows with the data, so it is joined rather than hashed or held in a model object.
+def with_name_cosine(
+    pairs: DataFrame, weights: DataFrame, column: str, per: Sequence[str] = (), source: DataFrame | None = None
+) -> DataFrame:
+    """Add the cosine of the two names' weighted token counts as ``column``.
+
+    The vocabulary grows with the data, so it is joined rather than hashed or held in a model object. Each
+    distinct name meets it once. To find these the pairs are scanned again, or a cheaper ``source`` with their names.
     Weights that were fitted ``per`` some columns go by the pair's values of these; without any, all tokens weigh 1.
     """
-    names = F.array(*[F.split(text.normalize(name), " ") for name in ("left_name", "right_name")])
-    occurrences = (
-        pairs.select("pair_id", *per, F.posexplode(names).alias("is_right", "tokens"))
-        .select("pair_id", *per, "is_right", F.explode_outer("tokens").alias("token"))
-        .groupBy("pair_id", *per, "token")
-        .agg(F.sum(1 - F.col("is_right")).alias("n_left"), F.sum("is_right").alias("n_right"))
-    )
-    occurrences = _with_value(occurrences, weights.where(F.isnull("token")).selectExpr(*per, "weight AS unseen"))
-    weight = F.when(F.isnotnull("token"), F.coalesce("weight", "unseen", F.lit(1.0)))
-    left, right = F.col("n_left") * weight, F.col("n_right") * weight
+    keys = {side: F.struct(*per, F.col(f"{side}_name").alias("name")) for side in SIDES}
+    names = (pairs if source is None else source).select(F.inline(F.array(*keys.values()))).distinct()
+    vectors = materialize(_name_vectors(names, weights, per), "name_vectors")
+    for side, key in keys.items():
+        of_side = vectors.select(F.struct(*per, "name").alias("_name"), F.col("vector").alias(f"_{side}_vector"))
+        pairs = lookup(pairs.withColumn("_name", key), of_side, ["_name"]).drop("_name")
+    left, right = (F.col(f"_{side}_vector") for side in SIDES)
+    shared = F.array_intersect(F.map_keys(left), F.map_keys(right))
+    product = F.aggregate(shared, F.lit(0.0), lambda total, token: total + left[token] * right[token])
+    squares = [F.aggregate(F.map_values(one), F.lit(0.0), lambda total, x: total + x * x) for one in (left, right)]
+    cosine = F.try_divide(product, F.sqrt(squares[0] * squares[1]))
+    return pairs.withColumn(column, cosine).drop("_left_vector", "_right_vector")
+
+
+def _tokens(name: str) -> Column:
+    return F.split(text.normalize(name), " ")
+
+
+def _name_vectors(names: DataFrame, weights: DataFrame, per: Sequence[str]) -> DataFrame:
+    """For each name that has tokens, a map from these, in sorted order, to their weighted counts."""
+    counts = names.select("*", F.explode_outer(_tokens("name")).alias("token")).groupBy(*per, "name", "token").count()
+    counts = _with_value(counts, weights.where(F.isnull("token")).selectExpr(*per, "weight AS unseen"))
+    entry = F.struct("token", F.col("count") * F.coalesce("weight", "unseen", F.lit(1.0)))
     return (
-        lookup(occurrences, weights.select(*per, "token", "weight"), [*per, "token"])
-        .groupBy("pair_id")
-        .agg(
-            F.try_divide(F.sum(left * right), F.sqrt(F.sum(left * left) * F.sum(right * right))).alias("cosine"),
-            F.count_if(left * right > 0).cast("int").alias("n_shared"),
-        )
+        lookup(counts.where(F.isnotnull("token")), weights.select(*per, "token", "weight"), [*per, "token"])
+        .groupBy(*per, "name")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("vector"))
     )

@@ -7,6 +7,7 @@ from datetime import date
 
 from leadlink.plans.steps import Steps
 from leadlink.settings import LEFT
+from leadlink.sources import files
 from tests.helpers import physical_plan
 
 
@@ -40,3 +41,10 @@ def test_all_candidates_come_from_one_join_with_one_shuffle_per_side(spark, awkw
     assert "levenshtein" in join
     assert plan.count(" Exchange ") == 2
     assert "Python" not in plan
+
+
+def test_buckets_keep_all_cores_busy_to_the_end(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    for needed, expected in ((0, cores), (cores, cores), (cores + 1, 2 * cores)):
+        monkeypatch.setattr(files, "size_of", lambda *_, size=needed * (32 << 20): size)
+        assert Steps(spark, "tables").buckets() == expected

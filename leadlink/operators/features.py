@@ -13,7 +13,6 @@ from leadlink.functions.columns import is_true
 from leadlink.operators import pairs
 from leadlink.operators.markets import with_stop_words
 from leadlink.operators.preprocess import prepare_columns
-from leadlink.operators.text_scores import with_text_scores
 from leadlink.settings import GEO, NON_GEO, SIDES, require_known
 
 FEATURES = (
@@ -38,16 +37,13 @@ FEATURE_INPUTS = (
 )
 
 
-def with_features(candidates: DataFrame, *, stored: bool = False) -> DataFrame:
+def with_features(candidates: DataFrame) -> DataFrame:
     """Complete the features of pairs that have their distance and token-set scores.
 
-    ``stored`` pairs are cheap to scan twice, so Python compares each distinct pair of their names once.
-    Pairs that come straight out of a join are compared where they are, which spares storing them.
+    Names are compared where the pairs lie, which costs less than shuffling them to find the repeated ones.
     """
-    completed, names = candidates.withColumns(_plain_features()), (F.col("left_name"), F.col("right_name"))
-    if stored:
-        return with_text_scores(completed, *names, {"jaro_winkler_name": fuzzy.jaro_winkler})
-    return completed.withColumn("jaro_winkler_name", fuzzy.jaro_winkler(*names))
+    completed = candidates.withColumns(_plain_features())
+    return completed.withColumn("jaro_winkler_name", fuzzy.jaro_winkler("left_name", "right_name"))
 
 
 @cache
@@ -62,7 +58,7 @@ def _plain_features() -> dict[str, Column]:
 
 def feature_rows(candidates: DataFrame) -> DataFrame:
     """Stored candidates in the columns of the features table."""
-    return with_features(candidates, stored=True).select(*pairs.PAIR_KEY, "country_iso", "model_type", *FEATURES)
+    return with_features(candidates).select(*pairs.PAIR_KEY, "country_iso", "model_type", *FEATURES)
 
 
 def select_features(features: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -131,12 +131,47 @@ def profile_score(left: Profile, right: Profile) -> Column:
     )
 
 
-def may_reach(left: Profile, right: Profile, threshold: float) -> Column:
-    """A test of a few bit operations that every pair scoring at least ``threshold`` passes."""
+def _bounds(left: Profile, right: Profile, threshold: float) -> tuple[Column, Column, Column]:
+    """Whether ``threshold`` may be reached by shared tokens, by edits with these in front, and by edits alone."""
     lengths, keepable = (left["length"], right["length"]), _keepable(left, right)
     of_shorter, of_longer = ((threshold - _ROUNDING_SLACK) * pick(*lengths) for pick in (F.least, F.greatest))
-    as_they_stand = (keepable >= of_longer) & (_keepable_in_order(left, right) >= of_longer)
-    return F.when(_may_share_token(left, right), keepable >= of_shorter).otherwise(as_they_stand)
+    rearranged = keepable >= of_longer
+    return keepable >= of_shorter, rearranged, rearranged & (_keepable_in_order(left, right) >= of_longer)
+
+
+def may_reach(left: Profile, right: Profile, threshold: float) -> Column:
+    """A test of a few bit operations that every pair scoring at least ``threshold`` passes."""
+    by_shared, _, as_they_stand = _bounds(left, right, threshold)
+    return F.when(_may_share_token(left, right), by_shared).otherwise(as_they_stand)
+
+
+def reaches(left: Profile, right: Profile, threshold: float) -> Column:
+    """True exactly if ``profile_score`` is at least ``threshold``, which is above 0.
+
+    This is cheaper than the score: each way to the threshold is tried only if its own bound allows it,
+    edits are counted only as far as they can be afforded, and there is no lambda that Spark would interpret.
+    """
+    shorter, longer = (pick(left["length"], right["length"]) for pick in (F.least, F.greatest))
+    affordable = ((1 - threshold + _ROUNDING_SLACK) * longer).cast("int")
+
+    def few_edits(one: Column, other: Column) -> Column:
+        # Too many edits are reported as -1, which the remainder turns into the whole length.
+        edits = F.pmod(F.call_function("levenshtein", one, other, affordable), longer + 1)
+        return 1 - F.try_divide(edits, longer) >= threshold
+
+    by_shared, rearranged, as_they_stand = _bounds(left, right, threshold)
+    texts, tokens = (left["text"], right["text"]), (profile_tokens(left), profile_tokens(right))
+    enough_shared = (texts[0] == texts[1]) | (1 - (shorter - _shared_length(*tokens)) / shorter >= threshold)
+    unshared = (F.array_join(F.array_except(*order), " ") for order in (tokens, tokens[::-1]))
+    return (
+        F.when(_is_null(left) | _is_null(right), False)
+        .when(_may_share_token(left, right), by_shared & (enough_shared | (rearranged & few_edits(*unshared))))
+        .otherwise(as_they_stand & few_edits(*texts))
+    )
+
+
+def _shared_length(left: Column, right: Column) -> Column:
+    return F.length(F.array_join(F.array_intersect(left, right), " "))
 
 
 def score_bound(left: Profile, right: Profile) -> Column:

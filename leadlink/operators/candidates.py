@@ -128,14 +128,14 @@ def _stage() -> Column:
 
 @cache
 def _name_or_phone(rules: CandidateRules) -> Column:
-    """Each score is computed only if it compares new texts and a cheap bound leaves it a chance."""
+    """A variant of the names is tested only if it compares new texts."""
     tests = [pairs.same_phone()]
-    for score, (left_name, right_name) in NAME_COMPARISONS.items():
+    for left_name, right_name in NAME_COMPARISONS.values():
         profiles = pairs.profile(LEFT, left_name), pairs.profile(RIGHT, right_name)
-        worth_scoring = similarity.may_reach(*profiles, rules.name_threshold)
+        alike = similarity.reaches(*profiles, rules.name_threshold)
         if right_name in USUALLY_EQUAL:
-            worth_scoring = (pairs.differs(LEFT, left_name) | pairs.differs(RIGHT, right_name)) & worth_scoring
-        tests.append(worth_scoring & (pairs.name_score(score, profiled=True) >= rules.name_threshold))
+            alike = (pairs.differs(LEFT, left_name) | pairs.differs(RIGHT, right_name)) & alike
+        tests.append(alike)
     return any_of(tests)
 
 

@@ -52,6 +52,15 @@ def test_the_cheap_bound_never_loses_a_pair(spark, text_pairs, threshold):
     assert len(passed) < len({pair for pair in text_pairs if None not in pair})
 
 
+@pytest.mark.parametrize("threshold", [0.2, 1 / 3, 0.5, 0.8, 1.0])
+def test_a_threshold_is_decided_exactly_without_the_whole_score(spark, text_pairs, threshold):
+    texts = frame(spark, text_pairs, "a string, b string")
+    profiled = with_computed(texts, {"of_a": similarity.token_profile("a"), "of_b": similarity.token_profile("b")})
+    alike = profiled.where(similarity.reaches(F.col("of_a"), F.col("of_b"), threshold))
+    expected = [pair for pair in text_pairs if (brute_force.token_set_score(*pair) or 0) >= threshold]
+    assert_same_rows(alike.select("a", "b"), expected)
+
+
 def test_the_cheap_bound_refuses_the_same_letters_in_swapped_halves(spark):
     kept = [("abcdefghijkl", "defghijklabc"), ("abcdefghijkl", "ghijkl"), ("abcdefghijkl", "abcdef"), ("a", "ab")]
     texts = frame(spark, [("abcdefghijkl", "ghijklabcdef"), *kept], "a string, b string")

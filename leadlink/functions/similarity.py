@@ -216,6 +216,20 @@ def token_set_score(left: Column | str, right: Column | str) -> Column:
     return F.when(both_given, let(F.array(sorted_tokens(left), sorted_tokens(right)), score))
 
 
+def prepared_score(left: Column | str, right: Column | str) -> Column:
+    """``token_set_score`` of two texts whose only white space is blanks, without patterns or lambdas.
+
+    It is meant as a column of its own: only outside filters and branches does Spark evaluate its repeated parts once.
+    """
+    tokens = [F.array_remove(F.split(text, " "), "") for text in (left, right)]
+    unshared = [F.array_join(F.sort_array(F.array_except(*order)), " ") for order in (tokens, tokens[::-1])]
+    shared = _shared_length(*tokens)
+    rests = (pick(*map(F.length, unshared)) for pick in (F.least, F.greatest))
+    shorter, longer = (shared + F.least(shared, rest, F.lit(1)) + rest for rest in rests)
+    ratios = 1 - F.try_divide(shorter - shared, shorter), 1 - F.try_divide(F.levenshtein(*unshared), longer)
+    return F.greatest(*ratios, F.when(F.isnotnull(left) & F.isnotnull(right), 0.0))
+
+
 def trigram_jaccard(left: Column, right: Column) -> Column:
     """Shared trigrams as a share of those in either text; null if neither has any."""
 

@@ -145,7 +145,7 @@ def name_score(score: str, *, profiled: bool) -> Column:
 def street_score(*, profiled: bool = False) -> Column:
     if profiled:
         return similarity.profile_score(profile(LEFT, "street_stop"), profile(RIGHT, "street_stop"))
-    return similarity.token_set_score("left_street_stop", "right_street_stop")
+    return similarity.prepared_score("left_street_stop", "right_street_stop")
 
 
 @cache

@@ -15,6 +15,7 @@ from leadlink.operators.markets import Names
 from leadlink.operators.pairs import PAIR_KEY
 from leadlink.operators.plugins import feature_table, plugin_names
 from leadlink.operators.preprocess import PREPARED_COLUMNS
+from leadlink.operators.skew import lookup
 from leadlink.plans.steps import Steps
 from leadlink.session import materialize, materialize_measured
 from leadlink.settings import BOOSTED_MODEL_VERSION, LINEAR_MODEL_VERSION, RIGHT, require_known
@@ -130,12 +131,9 @@ def prediction_cache_refresh(
     news, n_news = materialize_measured(logged.join(cache.read(), cache.columns, "left_anti"), "news", F.count("*"))
     if n_news:
         cache.upsert(news)
-    left, right = steps.halves()
-    candidates = find_candidates(left, right).select(*PAIR_KEY)
-    known = materialize(candidates.join(cache.read(), list(PAIR_KEY), "left"), "known")
-    hits, misses = known.where(F.isnotnull("predicted_label")), known.where(F.isnull("predicted_label"))
-    compared = pairs.with_similarities(pairs.attach_sides(misses.select(*PAIR_KEY), left, right), profiled=False)
-    features = feature_rows(materialize(compared.select(*FEATURE_INPUTS), "misses"))
+    known = materialize(lookup(steps.candidates().select(*FEATURE_INPUTS), cache.read(), PAIR_KEY), "known")
+    hits = known.where(F.isnotnull("predicted_label")).select(*cache.columns)
+    features = feature_rows(known.where(F.isnull("predicted_label")).select(*FEATURE_INPUTS))
     fresh = materialize(scoring.predictions(features, steps.models(model_version)).select(*cache.columns), "fresh")
     cache.append(fresh)
     return hits.withColumn("from_cache", F.lit(True)).unionByName(fresh.withColumn("from_cache", F.lit(False)))

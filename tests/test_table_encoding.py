@@ -1,0 +1,19 @@
+from __future__ import annotations
+
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
+from leadlink.sources.tables import TableSpec
+from tests.helpers import assert_same_rows
+
+
+@pytest.mark.parametrize("labelled", [False, True])
+def test_only_columns_with_few_values_are_written_through_a_dictionary(spark, out, labelled):
+    rows = spark.range(9000, numPartitions=1).selectExpr("'lead ' || id % 3000 AS name", "'feed ' || id % 5 AS source")
+    table = TableSpec("leads", "name string, source string", labelled=labelled).at(spark, out).create(rows)
+    (file,) = Path(table.path).rglob("*.parquet")
+    group = pq.read_metadata(file).row_group(0)
+    assert [group.column(number).has_dictionary_page for number in (0, 1)] == [False, True]
+    assert_same_rows(table.read(), rows)

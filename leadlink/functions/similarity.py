@@ -59,8 +59,8 @@ def token_profile(text: Column | str) -> Column:
     """
     nothing = F.lit(0).cast("long")
 
-    def characters(part: Column) -> Column:
-        return F.aggregate(F.array_remove(F.split(part, ""), ""), nothing, _count_character)
+    def characters(part: Column, is_empty: Column) -> Column:
+        return F.when(is_empty, nothing).otherwise(F.aggregate(F.split(part, ""), nothing, _count_character))
 
     def sketched(tokens: Column) -> Column:
         def of_text(joined: Column) -> Column:
@@ -68,8 +68,8 @@ def token_profile(text: Column | str) -> Column:
             return F.struct(
                 joined.alias("text"),
                 F.transform(tokens, lambda token: F.hash(token)).alias("digests"),
-                characters(F.left(joined, middle)).alias("head"),
-                characters(F.substr(joined, middle + 1)).alias("tail"),
+                characters(F.left(joined, middle), middle == 0).alias("head"),
+                characters(F.substr(joined, middle + 1), joined == "").alias("tail"),
             )
 
         return let(F.array_join(tokens, " "), of_text)

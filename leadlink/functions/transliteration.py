@@ -42,13 +42,17 @@ def _base_letters() -> dict[str, str]:
     return {letter: base for letter, base in bases.items() if base != letter}
 
 
-def fold_accents(normalized: Column) -> Column:
-    """Spell accented Latin letters, composed or not, as plain ones. Other scripts stay."""
+def _folded(normalized: Column) -> Column:
     bases = _base_letters()
     folded = F.translate(normalized, "".join(bases) + _COMBINING_MARKS, "".join(bases.values()))
     for letter, spelling in _PLAIN_SPELLINGS.items():
         folded = F.replace(folded, F.lit(letter), F.lit(spelling))
-    return F.when(is_ascii(normalized), normalized).otherwise(folded)
+    return folded
+
+
+def fold_accents(normalized: Column) -> Column:
+    """Spell accented Latin letters, composed or not, as plain ones. Other scripts stay."""
+    return F.when(is_ascii(normalized), normalized).otherwise(_folded(normalized))
 
 
 def has_hangul(text: Column) -> Column:
@@ -71,8 +75,8 @@ def spell_hangul(text: Column) -> Column:
 
 
 def transliterate(normalized: Column) -> Column:
-    """``fold_accents`` followed by ``spell_hangul``."""
-    return let(fold_accents(normalized), spell_hangul)
+    """``fold_accents`` and ``spell_hangul``. Only Korean texts go through a lambda, which Spark interprets."""
+    return F.when(is_ascii(normalized), normalized).otherwise(_folded(spell_hangul(normalized)))
 
 
 @cache

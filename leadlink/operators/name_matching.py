@@ -26,8 +26,8 @@ _NAME = ["global_entity_id", "name_stop"]
 
 def with_name_stop(rows: DataFrame, name: str, market_settings: DataFrame) -> DataFrame:
     """Add ``name_stop``: the raw column ``name``, normalised and without the market's stop words."""
-    name_stop = text.without_stop_words(text.normalize(name), "stop_words")
-    return with_stop_words(rows, market_settings).withColumn("name_stop", name_stop).drop("stop_words")
+    normalized = with_stop_words(rows, market_settings).withColumn("name_stop", text.normalize(name))
+    return normalized.withColumn("name_stop", text.without_stop_words("name_stop", "stop_words")).drop("stop_words")
 
 
 def similar_names(
